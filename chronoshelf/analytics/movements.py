@@ -19,6 +19,8 @@ from chronoshelf.operators.timeline import (
 )
 from chronoshelf.prices import PRICES
 
+_BEYOND_ANY_PRICE = 2**31
+
 
 def named(changes: DataFrame) -> DataFrame:
     return changes.where("name IS NOT NULL").select("seq", "name", "price", "changed_at")
@@ -141,25 +143,22 @@ def prior_lows(changes: DataFrame, period_days: int = 30) -> DataFrame:
     """
     question, enters, leaves = range(3)
     period = period_days * MICROS_PER_DAY
-    event, block, price = F.col("event"), F.col("block"), F.col("price")
+    event, price = F.col("event"), F.col("price")
     events = (
         positively_priced(changes)
         .select("seq", "name", "price", to_micros("changed_at").alias("at"))
         .withColumn("event", F.explode(F.lit([question, enters, leaves])))
         .withColumn("at", F.col("at") + F.when(event == leaves, period).otherwise(0))
     )
-
-    def in_own_block(nearest: str) -> Column:
-        return F.when(F.col(nearest)["block"] == block, F.col(nearest)["price"])
-
-    low = F.least(in_own_block("entered"), in_own_block("leaving"), "in_force")
+    # Offsetting prices by their block puts those of other blocks beyond any real price.
+    block = F.expr(f"(at - pmod(at, {period})) DIV {period}") * _BEYOND_ANY_PRICE
+    low = F.least(F.col("entered") + block, F.col("leaving") - block, "in_force").try_cast("int")
     return (
         Timeline.of(events, ["name"], ["at", "event", "seq"], drop_copies=True)
-        .with_columns(block=F.col("at") - F.pmod("at", F.lit(period)))
         .annotate(
-            entered=min_before(F.when(event == enters, F.struct(-block, price, block))),
+            entered=min_before(F.when(event == enters, price - block)),
             in_force=last_before(F.when(event == leaves, price)),
-            leaving=min_after(F.when(event == leaves, F.struct(block, price))),
+            leaving=min_after(F.when(event == leaves, price + block)),
         )
         .rows()
         .where(event == question)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds
-from chronoshelf.functions.keys import nulls_last
 from chronoshelf.functions.text import normal_form
 from chronoshelf.operators.components import components
 from chronoshelf.operators.skew import lookup_join
@@ -124,7 +123,7 @@ def joined_history(history: DataFrame, changes: DataFrame, products: DataFrame)
     named = lookup_join(versions, product_of_names(versions, products), ["name"], "left")
     pool = materialize(named.withColumn("product", F.coalesce("product", "name")))
     end = F.coalesce(F.col("next.start_dt") - seconds(1), "end_dt", instant(OPEN))
-    order = ["start_dt", "seq", *nulls_last("end_dt", "price"), F.xxhash64("name")]
+    order = ["start_dt", F.col("seq").isNotNull(), "seq", "end_dt", "price", F.xxhash64("name")]
     return (
         Timeline.of(pool, ["product"], order, drop_copies=True)
         .annotate(next=following("start_dt"), earlier=rows_before())

@@ -8,6 +8,8 @@ here does, apart from reading the clock.
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from chronoshelf.functions.keys import as_column
+
 # The end bound that marks a version as open.
 OPEN = "2999-12-31 23:59:59"
 
@@ -18,10 +20,6 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def instant(text: str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
@@ -41,7 +39,7 @@ def read_clock(spark: SparkSession) -> str:
 
 def to_text(value: Column | str) -> Column:
     """`YYYY-MM-DD HH:MM:SS`, then the fraction, if any, without trailing zeros."""
-    return _column(value).cast("string")
+    return as_column(value).cast("string")
 
 
 def from_text(text: Column | str) -> Column:
@@ -54,7 +52,7 @@ def from_text(text: Column | str) -> Column:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    return ((_column(later) - _column(earlier)).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return ((as_column(later) - as_column(earlier)).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
 def to_micros(value: Column | str) -> Column:
@@ -66,7 +64,7 @@ def from_micros(micros: Column) -> Column:
 
 
 def day_of(value: Column | str) -> Column:
-    return _column(value).cast("date")
+    return as_column(value).cast("date")
 
 
 def month_of(value: Column | str) -> Column:

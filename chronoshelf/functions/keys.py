@@ -8,6 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def all_present(columns: Sequence[str]) -> Column:
     """Whether no column is null. As in SQL, a key with a null in it matches nothing."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
@@ -18,6 +22,6 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def nulls_last(*columns: str) -> list[Column]:
-    """Sort keys that put nulls last, also when they are compared inside a struct."""
-    return [key for name in columns for key in (F.col(name).isNull(), F.col(name))]
+def nulls_last(*columns: Column | str) -> list[Column]:
+    """Fields for a struct that compares by the columns with nulls last; structs put them first."""
+    return [key for column in map(as_column, columns) for key in (column.isNull(), column)]

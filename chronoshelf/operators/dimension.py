@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant
-from chronoshelf.functions.keys import all_present, holds, nulls_last
+from chronoshelf.functions.keys import all_present, holds
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,13 @@ class Dimension:
     def columns(self) -> list[str]:
         return [*self.keys, *self.attributes, self.start, self.end]
 
-    def change_order(self) -> list[Column | str]:
-        return [self.changed_at, *nulls_last(*self.tiebreak)]
+    @property
+    def change_order(self) -> list[str]:
+        return [self.changed_at, *self.tiebreak]
 
-    def version_order(self) -> list[Column | str]:
-        return [self.start, *nulls_last(self.end, *self.attributes)]
+    @property
+    def version_order(self) -> list[str]:
+        return [self.start, self.end, *self.attributes]
 
     def has_key(self) -> Column:
         return all_present(self.keys)

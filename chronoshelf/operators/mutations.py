@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoshelf.functions.keys import all_present, holds
+from chronoshelf.functions.keys import all_present, holds, nulls_last
 from chronoshelf.operators.skew import lookup_join
 
 
@@ -48,8 +48,7 @@ def delete_by_key(table: DataFrame, listed: DataFrame, keys: Sequence[str]) -> D
 def lookup_first(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each request with `found` and the values of one row with its key: the least, nulls last."""
     values = _other_columns(table, keys)
-    ranking = [key for name in values for key in (F.col(name).isNull(), F.col(name))]
-    firsts = table.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("_row"))
+    firsts = table.groupBy(*keys).agg(F.min(F.struct(*nulls_last(*values))).alias("_row"))
     return lookup_join(requests, firsts, keys, "left").select(
         *requests.columns,
         F.col("_row").isNotNull().alias("found"),

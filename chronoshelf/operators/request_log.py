@@ -138,8 +138,10 @@ class RequestLog:
     ) -> Timeline:
         leaves_rows = F.when(can_change_table() & all_present(self.keys), _can_append())
         tries = is_op(INSERT) | (is_op(GET_OR_CREATE) & ~F.col("_present"))
+        # Inserts that stand for stored rows have no time, and come first.
+        order = [F.col(self.order[0]).isNotNull(), *self.order]
         return (
-            Timeline.of(calls, self.keys, self.order, drop_copies=True, sample_from=sample_from)
+            Timeline.of(calls, self.keys, order, drop_copies=True, sample_from=sample_from)
             .annotate(_present=last_before(leaves_rows), **measures)
             .with_columns(_present=holds(F.col("_present")))
             .with_columns(created=tries & ~F.col("refused"), failed=tries & F.col("refused"))

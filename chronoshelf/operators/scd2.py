@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds
-from chronoshelf.functions.keys import holds, nulls_last
+from chronoshelf.functions.keys import holds
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.operators.skew import lookup_join
 from chronoshelf.operators.timeline import Timeline, following, previous, rows_before
@@ -18,7 +18,7 @@ NEXT_CHANGE = "next_change_at"
 
 def change_timeline(changes: DataFrame, dim: Dimension, changed_only: bool = False) -> Timeline:
     """Each key's changes in order; with `changed_only`, without those that alter no attribute."""
-    line = Timeline.of(changes, dim.keys, dim.change_order(), drop_copies=dim.redelivered)
+    line = Timeline.of(changes, dim.keys, dim.change_order, drop_copies=dim.redelivered)
     if not changed_only:
         return line
     repeats = dim.has_key() & F.col("_before").eqNullSafe(F.struct(*dim.attributes))
@@ -142,7 +142,7 @@ def backfill(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFram
     affected = F.col("_gains").isNotNull() & F.col(dim.start).isNotNull()
 
     pool = materialize(stored.where(affected).unionByName(added, allowMissingColumns=True))
-    order = [dim.start, "added", *nulls_last(*dim.tiebreak, dim.end, *dim.attributes)]
+    order = [dim.start, "added", *dim.tiebreak, dim.end, *dim.attributes]
     next_start = F.when(dim.has_key(), F.col("_next")[dim.start])
     chained = (
         Timeline.of(pool, dim.keys, order)

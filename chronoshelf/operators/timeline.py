@@ -13,17 +13,20 @@ The cut points and the slice summaries are broadcast. Their number follows from
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chronoshelf.functions.keys import as_column, nulls_last
 from chronoshelf.operators.skew import KEY_HASH, PIECES_PER_TASK, HotKeys, find_hot_keys
 from chronoshelf.workspace import materialize
 
 _SAMPLES_PER_SLICE = 16
-_SLICE, _HOT = "_slice", "_hot"
+_LANE, _SLICE, _HOT, _TIE = "_lane", "_slice", "_hot", "_tie"
 
 
 @dataclass(frozen=True)
@@ -33,19 +36,19 @@ class Frames:
     partition: Sequence[str]
     order: Sequence[Column | str]
 
+    @cached_property
     def ordered(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition).orderBy(*self.order)
+        return Window.partitionBy(*self.partition).orderBy(*map(F.asc_nulls_last, self.order))
 
     def earlier(self) -> WindowSpec:
-        return self.ordered().rowsBetween(Window.unboundedPreceding, -1)
+        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     def later(self) -> WindowSpec:
         # Spark recomputes a frame that runs to the end for every row, so sort the other way.
-        backwards = Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
-        return backwards.rowsBetween(Window.unboundedPreceding, -1)
+        return self.earlier().orderBy(*map(F.desc_nulls_first, self.order))
 
     def whole(self) -> WindowSpec:
-        return self.ordered().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class Measure:
 
     `scan` is the window function itself. `summarize` reduces a slice to the one value that stands
     for it, given the value and the row's position. `combine` joins the result within a slice to
-    the result over the other slices. An `additive` measure changes if a row is repeated.
+    the result over the summaries. An `additive` measure changes if a row is repeated.
     """
 
     value: Column
@@ -64,18 +67,24 @@ class Measure:
     additive: bool = False
 
 
+def _neighbour(columns: Sequence[str], shift: Callable, pick: Callable) -> Measure:
+    def scan(row: Column, frames: Frames) -> Column:
+        # Shifting field by field is much faster than shifting the struct.
+        window = frames.ordered
+        fields = (shift(row[name]).over(window).alias(name) for name in columns)
+        return F.when(shift(row.isNotNull()).over(window), F.struct(*fields))
+
+    return Measure(F.struct(*columns), scan, pick, F.coalesce)
+
+
 def previous(*columns: str) -> Measure:
     """A struct of the previous row's columns; null for a key's first row."""
-    return Measure(
-        F.struct(*columns), lambda v, frames: F.lag(v).over(frames.ordered()), F.max_by, F.coalesce
-    )
+    return _neighbour(columns, F.lag, F.max_by)
 
 
 def following(*columns: str) -> Measure:
     """A struct of the next row's columns; null for a key's last row."""
-    return Measure(
-        F.struct(*columns), lambda v, frames: F.lead(v).over(frames.ordered()), F.min_by, F.coalesce
-    )
+    return _neighbour(columns, F.lead, F.min_by)
 
 
 def _nearest(value: Column, frame: Callable[[Frames], WindowSpec], pick: Callable) -> Measure:
@@ -97,51 +106,47 @@ def first_after(value: Column) -> Measure:
     return _nearest(value, Frames.later, F.min_by)
 
 
-def _least(value: Column, frame: Callable[[Frames], WindowSpec]) -> Measure:
+def _aggregate(
+    value: Column, function: Callable, frame: Callable[[Frames], WindowSpec], combine: Callable
+) -> Measure:
     return Measure(
-        value, lambda v, frames: F.min(v).over(frame(frames)), lambda v, _: F.min(v), F.least
+        value, lambda v, frames: function(v).over(frame(frames)), lambda v, _: function(v), combine
     )
 
 
-def _greatest(value: Column, frame: Callable[[Frames], WindowSpec]) -> Measure:
-    return Measure(
-        value, lambda v, frames: F.max(v).over(frame(frames)), lambda v, _: F.max(v), F.greatest
-    )
-
-
-def _total(value: Column, frame: Callable[[Frames], WindowSpec]) -> Measure:
-    return Measure(
-        value,
-        lambda v, frames: F.coalesce(F.sum(v).over(frame(frames)), F.lit(0)),
-        lambda v, _: F.sum(v),
-        lambda within, others: within + F.coalesce(others, F.lit(0)),
-        additive=True,
-    )
+def _prefer_all_slices(within: Column, across: Column) -> Column:
+    return F.coalesce(across, within)
 
 
 def min_before(value: Column) -> Measure:
-    return _least(value, Frames.earlier)
+    return _aggregate(value, F.min, Frames.earlier, F.least)
 
 
 def min_after(value: Column) -> Measure:
-    return _least(value, Frames.later)
+    return _aggregate(value, F.min, Frames.later, F.least)
 
 
 def max_before(value: Column) -> Measure:
-    return _greatest(value, Frames.earlier)
+    return _aggregate(value, F.max, Frames.earlier, F.greatest)
 
 
 def max_of_key(value: Column) -> Measure:
-    return _greatest(value, Frames.whole)
+    return _aggregate(value, F.max, Frames.whole, _prefer_all_slices)
 
 
-def sum_before(value: Column) -> Measure:
-    """The sum over earlier rows; 0 for a key's first row."""
-    return _total(value, Frames.earlier)
+def sum_of_key(value: Column) -> Measure:
+    return replace(_aggregate(value, F.sum, Frames.whole, _prefer_all_slices), additive=True)
 
 
-def sum_of_key(value: Column) -> Measure:
-    return _total(value, Frames.whole)
+def sum_before(value: Column) -> Measure:
+    """The sum over earlier rows; 0 for a key's first row."""
+    return Measure(
+        value,
+        lambda v, frames: F.coalesce(F.sum(v).over(frames.earlier()), F.lit(0)),
+        lambda v, _: F.sum(v),
+        lambda within, across: within + F.coalesce(across, F.lit(0)),
+        additive=True,
+    )
 
 
 def rows_before() -> Measure:
@@ -150,8 +155,8 @@ def rows_before() -> Measure:
 
 
 def _position(order: Sequence[Column | str]) -> Column:
-    columns = (F.col(item) if isinstance(item, str) else item for item in order)
-    return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
+    """A struct that compares as the rows are ordered."""
+    return F.struct(*(key.alias(f"by_{index}") for index, key in enumerate(nulls_last(*order))))
 
 
 @dataclass(frozen=True)
@@ -212,8 +217,7 @@ class Timeline:
 
     _rows: DataFrame
     _keys: Sequence[str]
-    _order: Sequence[Column | str]
-    _sliced: bool
+    _frames: Frames
     # The same rows, perhaps with copies, before any shuffle. Summaries come cheaper from these.
     _unshuffled: DataFrame | None = None
 
@@ -227,45 +231,48 @@ class Timeline:
         drop_copies: bool = False,
         sample_from: DataFrame | None = None,
     ) -> Timeline:
-        """Order each key's rows ascending, nulls first. Null keys form a key of their own.
+        """Order each key's rows ascending, nulls last. Null keys form a key of their own.
 
         With `drop_copies`, rows that agree in key and order count once. Without it they stay, in
         an order that holds for one `annotate` only. `sample_from` is a frame with the same hot
         keys as `rows` that is cheaper to compute.
         """
         sampled = rows if sample_from is None else sample_from
-        hot = find_hot_keys(sampled, keys)
-        if hot:
+        partition = list(keys)
+        if hot := find_hot_keys(sampled, keys):
             cuts = _Cuts.sample(sampled, keys, order, hot)
             if cuts.tied and drop_copies:
                 rows = rows.distinct()
             elif cuts.tied:
-                rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-                order = [*order, "_tie"]
+                rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+                order = [*order, _TIE]
                 cuts = _Cuts.sample(rows, keys, order, hot)
             rows = cuts.slice(rows, keys, order)
-        line = cls(rows, keys, order, hot is not None, rows)
+            partition += [_SLICE, _HOT]
+        # Sorting by a hash first spares most comparisons of long keys.
+        rows = rows.withColumn(_LANE, F.xxhash64(*partition))
+        line = cls(rows, keys, Frames([_LANE, *partition], order), rows)
         if not drop_copies:
             return line
-        position = _position(order)
-        is_copy = F.lag(position).over(line._frames().ordered()).eqNullSafe(position)
+        window = line._frames.ordered
+        alike = (F.lag(item).over(window).eqNullSafe(item) for item in map(as_column, order))
+        is_copy = reduce(operator.and_, alike, F.row_number().over(window) > 1)
         return replace(line, _rows=rows.withColumn("_copy", is_copy).where("NOT _copy"))
 
     def annotate(self, **measures: Measure) -> Timeline:
         """Add a column for each measure."""
-        frames = self._frames()
         rows = self._rows.withColumns(
-            {name: measure.scan(measure.value, frames) for name, measure in measures.items()}
+            {name: measure.scan(measure.value, self._frames) for name, measure in measures.items()}
         )
-        if self._sliced:
-            same_slice = F.struct(*frames.partition) == F.col("_carry.slice")
-            combined = {
-                name: measure.combine(F.col(name), F.col(f"_carry.values.{name}"))
-                for name, measure in measures.items()
-            }
-            carries = F.broadcast(self._carries(measures))
-            rows = rows.join(carries, same_slice, "left").withColumns(combined).drop("_carry")
-        return self._with_rows(rows)
+        if _SLICE not in self._frames.partition:
+            return self._with_rows(rows)
+        same_slice = F.struct(*self._frames.partition) == F.col("_carry.slice")
+        combined = {
+            name: measure.combine(F.col(name), F.col(f"_carry.values.{name}"))
+            for name, measure in measures.items()
+        }
+        joined = rows.join(F.broadcast(self._carries(measures)), same_slice, "left")
+        return self._with_rows(joined.withColumns(combined).drop("_carry"))
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Later measures see only these."""
@@ -275,27 +282,24 @@ class Timeline:
         return self._with_rows(self._rows.withColumns(columns))
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _HOT, "_tie", "_copy")
+        return self._rows.drop(_LANE, _SLICE, _HOT, _TIE, "_copy")
 
     def _with_rows(self, rows: DataFrame) -> Timeline:
         return replace(self, _rows=rows, _unshuffled=None)
 
-    def _frames(self) -> Frames:
-        return Frames([*self._keys, _SLICE] if self._sliced else self._keys, self._order)
-
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice of a hot key, every measure over the key's other slices."""
+        """For each slice of a hot key, every measure over the summaries of the key's slices."""
         source = self._unshuffled
         if source is None or any(measure.additive for measure in measures.values()):
             source = self._rows
-        position, slices = _position(self._order), Frames(self._keys, [_SLICE])
+        position, slices = _position(self._frames.order), Frames(self._keys, [_SLICE])
         summaries = (
             source.where(_HOT)
-            .groupBy(*self._keys, _SLICE)
+            .groupBy(*self._frames.partition)
             .agg(*(m.summarize(m.value, position).alias(name) for name, m in measures.items()))
         )
         values = F.struct(*(m.scan(F.col(name), slices).alias(name) for name, m in measures.items()))
-        identity = F.struct(*self._keys, _SLICE)
+        identity = F.struct(*self._frames.partition)
         return summaries.select(
             F.struct(identity.alias("slice"), values.alias("values")).alias("_carry")
         )

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit the jobs. The library works in any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -18,3 +21,14 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     if cores:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

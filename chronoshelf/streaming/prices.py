@@ -104,9 +104,9 @@ class LookupPricing(StreamJob):
         )
         is_question, change = F.col("lookup_id").isNotNull(), F.col("change")
         valid = F.col("at").between(change["at"] + seconds(1), instant(OPEN))
-        # With its null seq, a question sorts before the changes made at the very same instant.
+        # Having no lookup_id, changes sort after the questions asked at the very same instant.
         return (
-            Timeline.of(events, ["name"], ["at", "seq", "lookup_id"], drop_copies=True)
+            Timeline.of(events, ["name"], ["at", "lookup_id", "seq"], drop_copies=True)
             .annotate(change=last_before(F.when(~is_question, F.struct("at", "seq", "price"))))
             .rows()
             .where(is_question)
