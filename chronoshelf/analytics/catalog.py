@@ -19,6 +19,11 @@ def highest_prices(products: DataFrame) -> DataFrame:
     return _by_name(products).agg(F.max("price").alias("price"))
 
 
+def list_prices(products: DataFrame) -> DataFrame:
+    """Each title that has a positive price, as `name` with the highest as `list_price`."""
+    return highest_prices(products.where("price > 0")).withColumnRenamed("price", "list_price")
+
+
 def categories(products: DataFrame) -> DataFrame:
     """Each title that has a category, as `name` with its lowest `category_id`."""
     categorized = products.where("category_id IS NOT NULL")

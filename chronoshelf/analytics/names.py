@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chronoshelf.functions.instants import OPEN, instant, seconds
 from chronoshelf.functions.text import normal_form
 from chronoshelf.operators.components import components
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, following, rows_before
 from chronoshelf.operators.typos import one_edit_matches
 from chronoshelf.workspace import materialize
@@ -121,7 +121,7 @@ def joined_history(history: DataFrame, changes: DataFrame, products: DataFrame)
         changes.select("seq", "name", "price", starts), allowMissingColumns=True
     ).dropna(subset=["name", "start_dt"])
     named = lookup_join(versions, product_of_names(versions, products), ["name"], "left")
-    pool = materialize(named.withColumn("product", F.coalesce("product", "name")))
+    pool = prepare_for_sampling(named.withColumn("product", F.coalesce("product", "name")))
     end = F.coalesce(F.col("next.start_dt") - seconds(1), "end_dt", instant(OPEN))
     order = ["start_dt", F.col("seq").isNotNull(), "seq", "end_dt", "price", F.xxhash64("name")]
     return (

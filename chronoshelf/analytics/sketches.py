@@ -68,6 +68,8 @@ def most_repriced(changes: DataFrame, share: float = 0.001, error: float = 0.000
         .select("name", F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)).alias("merge_task"))
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        # Spark fails on merging no sketches at all; with a key, empty input has no group.
+        .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("count") / F.col("total") >= share)

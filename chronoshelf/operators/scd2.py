@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chronoshelf.functions.instants import OPEN, instant, seconds
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators.dimension import Dimension
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, following, previous, rows_before
 from chronoshelf.workspace import materialize
 
@@ -141,7 +141,7 @@ def backfill(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFram
     stored = lookup_join(history, gaining, dim.keys, "left").withColumn("added", F.lit(False))
     affected = F.col("_gains").isNotNull() & F.col(dim.start).isNotNull()
 
-    pool = materialize(stored.where(affected).unionByName(added, allowMissingColumns=True))
+    pool = prepare_for_sampling(stored.where(affected).unionByName(added, allowMissingColumns=True))
     order = [dim.start, "added", *dim.tiebreak, dim.end, *dim.attributes]
     next_start = F.when(dim.has_key(), F.col("_next")[dim.start])
     chained = (

@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronoshelf.workspace import materialize
+
 MIN_HOT_ROWS = "spark.chronoshelf.skew.minHotRows"
 MIN_INPUT_BYTES = "spark.chronoshelf.skew.minInputBytes"
-_DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 1 << 20}
+_DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 4 << 20}
 
 # A hot key holds at least 1 / MAX_HOT_KEYS of the rows. This bounds the number of hot keys and of
 # their pieces, and with them everything that is collected or broadcast, whatever the input's size.
@@ -44,8 +46,16 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that Spark would not even split their reading."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
+
+
+def prepare_for_sampling(rows: DataFrame) -> DataFrame:
+    """Materialize costly rows, so that looking for hot keys does not compute them a second time."""
+    return rows if _is_small(rows) else materialize(rows)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -54,9 +64,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     They are found in a thin sample of the key columns. The sample only decides how work is
     divided: results are the same whichever keys it picks.
     """
-    spark = rows.sparkSession
-    if _estimated_bytes(rows) < _setting(spark, MIN_INPUT_BYTES):
+    if _is_small(rows):
         return None
+    spark = rows.sparkSession
     min_rows = _setting(spark, MIN_HOT_ROWS)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
     largest = (

@@ -5,13 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronoshelf.analytics import catalog
 from chronoshelf.prices import as_text
 from chronoshelf.sources import csv_files, deliveries, workbooks
 from chronoshelf.sources.inputs import load
 from chronoshelf.streaming import ingest, keyed, monitoring, prices
 from chronoshelf.streaming.job import StreamJob
 from chronoshelf.streaming.replay import Feed, FileFeed, replay
-from chronoshelf.workspace import Workspace
+from chronoshelf.workspace import Workspace, materialize
 
 
 def _over_changes(
@@ -49,8 +50,8 @@ def stream_repricing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a streamed price is at least double or at most half the list price."""
-    alerts = partial(monitoring.PriceJumpAlerts, products=load(spark, data_dir, "products"))
-    return _over_changes(spark, data_dir, alerts)
+    listed = materialize(catalog.list_prices(load(spark, data_dir, "products")))
+    return _over_changes(spark, data_dir, partial(monitoring.PriceJumpAlerts, list_prices=listed))
 
 
 def stream_lookup_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

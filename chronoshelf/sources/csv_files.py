@@ -1,8 +1,8 @@
 """Delivered CSV files, checked record by record against a declared schema.
 
-Spark's multi-line CSV scan assumes one kind of line end per file and rewrites line breaks inside
-quotes. So a file is first cut into records, and Spark's CSV parser then reads each record. That
-also gives every record its position, and keeps a bad one from disturbing its neighbours.
+Spark's CSV parser does not keep every text intact: it assumes one kind of line end per file,
+rewrites line breaks inside quotes and drops some control characters. So files are cut into records
+and fields by pattern, still inside the JVM. That also gives every record its position.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StructType
 
 from chronoshelf.functions.coercion import to_int
+from chronoshelf.functions.keys import holds
 from chronoshelf.sources import files
 from chronoshelf.workspace import materialize
 
 PATTERN = "*.csv"
 BAD_RECORD = "path STRING, record_no INT, problem STRING, raw STRING"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf"(?:{_QUOTED})?[^,\n]*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
 
 
-def _fields(record: Column, names: list[str]) -> Column:
-    """A struct of a record's fields as text. `_malformed` is set if there are too few or many."""
-    as_text = ", ".join(f"`{name}` STRING" for name in [*names, "_malformed"])
-    return F.from_csv(F.regexp_replace(record, r"\r\z", ""), as_text, _OPTIONS)
+def _fields(record: Column) -> Column:
+    """A record's fields as an array of text, without their quoting."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, rf"\A{_QUOTED}", "$1")
+        return F.when(field.startswith('"'), F.regexp_replace(inside, '""', '"')).otherwise(field)
+
+    terminated = F.concat(F.regexp_replace(record, r"\r\z", ""), F.lit(","))
+    return F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1), unquoted)
 
 
 def _convert(text: Column, declared: DataType) -> Column:
@@ -41,14 +47,14 @@ def check(delivered: DataFrame, declared: str) -> DataFrame:
     declared names gives one bad record and nothing else.
     """
     schema = StructType.fromDDL(declared)
-    names, fields, records = schema.names, F.col("fields"), F.col("records")
-    header = _fields(F.get(records, 0), names)
-    headed = F.coalesce(header == _fields(F.lit(",".join(names)), names), F.lit(False))
+    names, records = schema.names, F.col("records")
+    text = {name: F.get("fields", index) for index, name in enumerate(names)}
+    headed = holds(_fields(F.get(records, 0)) == F.lit(names))
 
     problem = F.when(~F.col("headed"), "wrong header")
-    problem = problem.when(fields["_malformed"].isNotNull(), "wrong number of fields")
+    problem = problem.when(F.size("fields") != len(names), "wrong number of fields")
     for name in names:
-        problem = problem.when(F.col(name).isNull() & (fields[name] != ""), f"bad {name}")
+        problem = problem.when(F.col(name).isNull() & (text[name] != ""), f"bad {name}")
 
     to_read = F.when(F.col("headed"), records).otherwise(F.array(F.get(records, 0)))
     return (
@@ -56,8 +62,8 @@ def check(delivered: DataFrame, declared: str) -> DataFrame:
         .withColumn("headed", headed)
         .select("path", "headed", F.posexplode(to_read).alias("record_no", "raw"))
         .where((F.col("record_no") > 0) | ~F.col("headed"))
-        .withColumn("fields", _fields(F.col("raw"), names))
-        .withColumns({f.name: _convert(fields[f.name], f.dataType) for f in schema})
+        .withColumn("fields", _fields(F.col("raw")))
+        .withColumns({f.name: _convert(text[f.name], f.dataType) for f in schema})
         .withColumn("problem", problem)
         .withColumn("raw", F.when(F.col("problem").isNotNull(), F.col("raw")))
         .select("path", "record_no", *names, "problem", "raw")

@@ -9,7 +9,7 @@ from chronoshelf.functions.instants import instant, month_of, read_clock
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators import scd2, temporal
 from chronoshelf.operators.dimension import Dimension
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.sources import tables
 from chronoshelf.sources.batch_table import BatchTable
 from chronoshelf.sources.folder_table import Batch, FolderTable, partition_value
@@ -162,7 +162,7 @@ class SplicedHistory(BatchTable):
             reach = pool.groupBy(*dim.keys).agg(F.min(dim.changed_at).alias("_earliest"))
             stored = lookup_join(self.scan(), reach, dim.keys, "inner")
             exposed = stored.where(~holds(F.col(scd2.NEXT_CHANGE) < F.col("_earliest")))
-            pool = materialize(pool.unionByName(exposed.select(self._change_columns)))
+            pool = prepare_for_sampling(pool.unionByName(exposed.select(self._change_columns)))
         self.write(scd2.link(pool, self._dim), batch, before_commit)
 
     def load(

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronoshelf.functions.instants import day_of
-from chronoshelf.operators.skew import task_count
-from chronoshelf.session import overriding
 from chronoshelf.sources.batch_table import BatchTable
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class StreamJob(ABC):
     """A consumer of a stream whose whole state lies in one folder.
@@ -44,10 +40,7 @@ class StreamJob(ABC):
         """Consume what has arrived and stop, or keep looking at an interval such as `1 minute`."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
-        # By default a file source spends one task on looking up each file of a batch. The stream
-        # takes its own copy of the session's settings as it starts.
-        with overriding(self.spark, _LISTING_TASKS, task_count(self.spark)):
-            return writer.start(checkpointLocation=f"{self.folder}/offsets")
+        return writer.start(checkpointLocation=f"{self.folder}/offsets")
 
 
 def days_touched(changes: DataFrame) -> list[date]:
@@ -74,4 +67,5 @@ class Journal(BatchTable):
 
     def on(self, days: list[date]) -> DataFrame:
         """The changes of some days. Files are sorted by day, so Parquet skips most of the rest."""
-        return self.scan().where(F.col("change_day").isin(days))
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return self.scan().where(f"change_day IN ({listed or 'NULL'})")

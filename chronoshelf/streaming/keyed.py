@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from chronoshelf import keyed
 from chronoshelf.operators.request_log import INSERT, can_change_table
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.sources.batch_table import UpsertTable
 from chronoshelf.streaming.job import StreamJob
-from chronoshelf.workspace import materialize
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -41,7 +40,7 @@ class KeyedTable(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         calls = keyed.screen(batch).where(can_change_table()).drop("refused")
         records = lookup_join(self._state.scan(), calls.select("id").distinct(), ["id"], "left_semi")
-        pool = materialize(self._state.resolve(records).unionByName(calls, allowMissingColumns=True))
+        pool = prepare_for_sampling(self._state.resolve(records).unionByName(calls, allowMissingColumns=True))
         changed = (
             keyed.REQUESTS.resolve(pool.withColumn("refused", F.lit(False)))
             .where("erased OR NOT (created <=> live)")

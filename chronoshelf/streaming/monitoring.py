@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoshelf.analytics import catalog
 from chronoshelf.functions.instants import hour_of, seconds
 from chronoshelf.functions.keys import holds
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, last_before, max_before
 from chronoshelf.prices import CHANGE
 from chronoshelf.sources.batch_table import UpsertTable
 from chronoshelf.streaming.job import Journal, StreamJob, days_touched
-from chronoshelf.workspace import materialize
 
 
 class HourlyCounts(StreamJob):
@@ -48,13 +46,14 @@ class HourlyCounts(StreamJob):
 
 
 class PriceJumpAlerts(StreamJob):
-    """One alert for each change that is `factor` times above or below the list price."""
+    """One alert for each change that is `factor` times above or below the list price.
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, factor: int = 2):
+    `list_prices` has one row (`name`, `list_price`) per product, and is read for every batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, list_prices: DataFrame, factor: int = 2):
         super().__init__(spark, folder)
-        listed = catalog.highest_prices(products.where("price > 0"))
-        self._list_prices = materialize(listed.withColumnRenamed("price", "list_price"))
-        self._factor = factor
+        self._list_prices, self._factor = list_prices, factor
         self._alerts = Journal(spark, f"{folder}/alerts", f"{CHANGE}, list_price INT, direction STRING")
 
     def has_applied(self, batch_id: int) -> bool:
@@ -116,7 +115,7 @@ class RepricingSessions(StreamJob):
         """
         reach = changes.groupBy("name").agg((F.min("changed_at") - self._gap).alias("reach"))
         records = lookup_join(self._sessions.scan(), reach, ["name"], "inner")
-        return materialize(self._sessions.resolve(records.where("last_at >= reach").drop("reach")))
+        return prepare_for_sampling(self._sessions.resolve(records.where("last_at >= reach").drop("reach")))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """The sessions that gained a change, and the deletion of stored ones that they swallowed."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds
 from chronoshelf.operators.mutations import last_per_key
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, last_before
 from chronoshelf.prices import CHANGE, PRICES
 from chronoshelf.sources.batch_table import BatchTable, LatestTable, UpsertTable
@@ -100,7 +100,7 @@ class LookupPricing(StreamJob):
 
     def _answer(self, questions: DataFrame) -> DataFrame:
         events = questions.withColumnRenamed("asked_at", "at").unionByName(
-            materialize(self._candidates(questions)), allowMissingColumns=True
+            prepare_for_sampling(self._candidates(questions)), allowMissingColumns=True
         )
         is_question, change = F.col("lookup_id").isNotNull(), F.col("change")
         valid = F.col("at").between(change["at"] + seconds(1), instant(OPEN))

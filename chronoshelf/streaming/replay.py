@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import from_micros, to_micros
+from chronoshelf.operators.skew import task_count
+from chronoshelf.session import LISTING_TASKS, overriding
 from chronoshelf.sources import files
 from chronoshelf.streaming.job import StreamJob
 
@@ -73,5 +75,6 @@ def replay(
         for feed, portion in zip(feeds, arrivals):
             feed.deliver(portion)
         job = open_job()
-        job.start(combine(*(feed.stream() for feed in feeds))).awaitTermination()
+        with overriding(job.spark, LISTING_TASKS, task_count(job.spark)):
+            job.start(combine(*(feed.stream() for feed in feeds))).awaitTermination()
     return job.result()
