@@ -10,7 +10,9 @@ from chronoshelf.session import build_session
 
 def main(arguments: list[str] | None = None) -> None:
     jobs = plans.jobs()
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    summaries = (
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
+    )
     parser = argparse.ArgumentParser(
         prog="chronoshelf",
         epilog="jobs:\n" + "\n".join(summaries),

@@ -27,14 +27,16 @@ def time_weighted_prices(history: DataFrame, first: date, last: date) -> DataFra
         .groupBy("name", "month_start")
         .agg(
             F.sum("weight").alias("covered_micros"),
-            (F.sum(F.col("price").cast("double") * F.col("weight")) / F.sum("weight")).alias("mean_price"),
+            F.expr("sum(double(price) * weight) / sum(weight)").alias("mean_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
     )
 
 
-def chained_by_category(history: DataFrame, products: DataFrame, base: date, last: date) -> DataFrame:
+def chained_by_category(
+    history: DataFrame, products: DataFrame, base: date, last: date
+) -> DataFrame:
     """A chained Jevons index per category, which is 100 at the end of the `base` month.
 
     Each month's `link` is the geometric mean price ratio of the products priced at both its ends,
@@ -81,7 +83,7 @@ def _month_equations(changes: DataFrame) -> DataFrame:
     return (
         per_product.select(F.col("seen.month").alias("months"), "mean", F.inline("seen"))
         .groupBy("months", "month")
-        .agg(F.count("*").alias("products"), F.sum(F.col("level") - F.col("mean")).alias("deviation"))
+        .agg(F.count("*").alias("products"), F.expr("sum(level - mean)").alias("deviation"))
         .withColumn("other", F.explode("months"))
         .groupBy("month", "other")
         .agg(

@@ -120,7 +120,8 @@ def temporary_cuts(changes: DataFrame, min_percent: int = 10, within_days: int =
 def outliers(changes: DataFrame, factor: int = 5, min_prices: int = 5) -> DataFrame:
     """Prices that are `factor` times above or below the median of their product's positive ones."""
     positive = positively_priced(changes).drop("changed_at")
-    typical = medians(positive, ["name"], "price", identity=["seq"]).where(F.col("size") >= min_prices)
+    typical = medians(positive, ["name"], "price", identity=["seq"])
+    typical = typical.where(F.col("size") >= min_prices)
     price, median = F.col("price").cast("long"), F.col("median")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (

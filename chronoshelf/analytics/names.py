@@ -95,8 +95,9 @@ def product_of_names(used: DataFrame, products: DataFrame) -> DataFrame:
     forms = materialize(
         names.groupBy("form").agg(F.min("name").alias("hub"), F.max("listed").alias("listed"))
     )
+    listed, unlisted = (forms.where(side).select("form") for side in ("listed", "NOT listed"))
     slips = (
-        one_edit_matches(forms.where("NOT listed").select("form"), forms.where("listed").select("form"))
+        one_edit_matches(unlisted, listed)
         .where("matches = 1")
         .join(forms.selectExpr("form AS text", "hub AS name"), "text")
         .join(forms.selectExpr("form AS first", "hub"), "first")

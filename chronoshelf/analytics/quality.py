@@ -47,6 +47,7 @@ def feed_health(changes: DataFrame) -> DataFrame:
     """Per day of arrival, how many changes came again, incomplete, or after a newer one."""
     day = day_of("received_at").alias("received_day")
     name, changed_at = F.col("name"), F.col("changed_at")
+    overtaken = changed_at < F.col("newest_so_far")
     once = (
         Timeline.of(changes, ["name"], ["received_at", "seq"], drop_copies=True)
         .annotate(newest_so_far=max_before(changed_at))
@@ -55,7 +56,7 @@ def feed_health(changes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("changes"),
             F.count_if(name.isNull() | F.col("price").isNull()).alias("incomplete"),
-            F.count_if(name.isNotNull() & (changed_at < F.col("newest_so_far"))).alias("out_of_order"),
+            F.count_if(name.isNotNull() & overtaken).alias("out_of_order"),
             F.max(micros_between(changed_at, "received_at")).alias("max_delay_micros"),
         )
     )

@@ -25,14 +25,16 @@ def _activity(changes: DataFrame, cutoff: str, horizon_days: int) -> DataFrame:
     known by the cutoff. Ages are measured in horizons.
     """
     age = F.col("age")
-    seen_from = F.when(F.col("rehearsal"), instant(cutoff) - days(horizon_days)).otherwise(instant(cutoff))
+    end, horizon = instant(cutoff), days(horizon_days)
+    seen_from = F.when(F.col("rehearsal"), end - horizon).otherwise(end)
+    horizons_ago = micros_between("changed_at", seen_from) / (horizon_days * MICROS_PER_DAY)
     return (
         movements.named(changes)
-        .where(F.col("changed_at") < instant(cutoff) + days(horizon_days))
+        .where(F.col("changed_at") < end + horizon)
         .drop("price")
         .distinct()
         .withColumn("rehearsal", F.explode(F.lit([True, False])))
-        .withColumn("age", micros_between("changed_at", seen_from) / (horizon_days * MICROS_PER_DAY))
+        .withColumn("age", horizons_ago)
         .groupBy("name", "rehearsal")
         .agg(
             F.count_if(age > 0).alias("past_changes"),

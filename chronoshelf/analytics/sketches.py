@@ -50,7 +50,7 @@ def version_lifetimes(history: DataFrame) -> DataFrame:
         .groupBy(month_of(start).alias("month_start"))
         .agg(
             F.count("*").alias("versions"),
-            *((quantiles[i] / 1e6).alias(f"p{percent}_seconds") for i, percent in enumerate(percents)),
+            *((quantiles[i] / 1e6).alias(f"p{p}_seconds") for i, p in enumerate(percents)),
         )
     )
 
@@ -62,12 +62,13 @@ def most_repriced(changes: DataFrame, share: float = 0.001, error: float = 0.000
     order. Sketches are merged in two steps, so that no task has to take in those of all others.
     """
     tracked, reported = int(_FREQUENT_ITEMS_ERROR / error), int(1 / (share - error)) + 1
+    sketch = f"approx_top_k_accumulate(name, {tracked})"
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
     return (
         changes.where("name IS NOT NULL")
         .select("name", F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)).alias("merge_task"))
         .groupBy("merge_task")
-        .agg(F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("rows"))
         # Spark fails on merging no sketches at all; with a key, empty input has no group.
         .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("rows").alias("total"))

@@ -48,8 +48,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
             (F.pow(F.max(count) / (F.sum(count) + 1), 2) * 1e6).cast("long").alias("weight"),
         )
     )
+    words = titles.select("title", F.explode(_words()).alias("word"))
     predictions = (
-        lookup_join(titles.select("title", F.explode(_words()).alias("word")), model, ["word"], "inner")
+        lookup_join(words, model, ["word"], "inner")
         .repartition("title")
         .groupBy("title", "vote")
         .agg(F.sum("weight").alias("weight"))
@@ -75,10 +76,12 @@ def estimate_prices(products: DataFrame) -> DataFrame:
     brand each multiply the price. Estimates are kept within the range seen in training.
     """
     highest = F.max(F.when(F.col("price") > 0, F.col("price")))
-    titles = _per_title(products, highest.alias("known_price"), F.min("category_id").alias("category"))
+    category = F.min("category_id").alias("category")
+    titles = _per_title(products, highest.alias("known_price"), category)
     terms = F.array_append(_words(), F.concat_ws(":", F.lit("#"), "category"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    examples = hashing.transform(titles.withColumns({"terms": terms, "label": F.log("known_price")}))
+    labelled = titles.withColumns({"terms": terms, "label": F.log("known_price")})
+    examples = hashing.transform(labelled)
     training = examples.where("NOT held_out AND known_price IS NOT NULL")
 
     low, high = training.agg(F.min("label"), F.max("label")).first()

@@ -7,7 +7,7 @@ from chronoshelf.functions.coercion import is_too_long, to_varchar
 from chronoshelf.operators.request_log import RequestLog
 from chronoshelf.schemas import KEYED_TABLE, VALUE_LENGTH
 from chronoshelf.sources import tables
-from chronoshelf.workspace import materialize
+from chronoshelf.workspace import materialize, removing_steps
 
 REQUESTS = RequestLog(keys=("id",), order=("requested_at", "seq"))
 
@@ -22,6 +22,7 @@ def screen(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"val": stored, "refused": is_too_long(val, VALUE_LENGTH)})
 
 
+@removing_steps()
 def run_requests(table_name: str, requests: DataFrame, failures_folder: str) -> DataFrame:
     """Apply a log of calls to a table, creating it if absent, and return a scan of the new state.
 

@@ -66,7 +66,8 @@ def components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) ->
     links, passes = _simplified(links.toDF("a", "b")), []
     while links.count() > max_links_in_task:
         parents = _choose_parents(links, seed=len(passes))
-        links = _simplified(_replace(prepare_for_sampling(_replace(links, "a", parents)), "b", parents))
+        half_merged = prepare_for_sampling(_replace(links, "a", parents))
+        links = _simplified(_replace(half_merged, "b", parents))
         passes.append(parents)
     roots = materialize(_finish(links))
     for parents in reversed(passes):

@@ -42,7 +42,8 @@ def split(rows: DataFrame, declared: str) -> tuple[DataFrame, DataFrame]:
     errors = [f"{name}_error" for name in StructType.fromDDL(declared).names]
     checked = conform(rows.withColumn("_original", F.struct(*rows.columns)), declared)
     fits = F.coalesce(*errors).isNull()
-    return checked.where(fits).select(rows.columns), checked.where(~fits).select("_original.*", *errors)
+    good = checked.where(fits).select(rows.columns)
+    return good, checked.where(~fits).select("_original.*", *errors)
 
 
 def strictly(rows: DataFrame, declared: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant
@@ -43,6 +43,9 @@ class Dimension:
     def version_order(self) -> list[str]:
         return [self.start, self.end, *self.attributes]
 
+    def once_each(self, changes: DataFrame) -> DataFrame:
+        return changes.distinct() if self.redelivered else changes
+
     def has_key(self) -> Column:
         return all_present(self.keys)
 

@@ -102,8 +102,9 @@ class RequestLog:
         and removed it; they are null for rows that were there at first and at last.
         """
         calls = calls.where(can_change_table())
+        next_delete = first_after(self._deletion())
         added = (
-            self._timeline(self._after(table, calls), calls, deleted_by=first_after(self._deletion()))
+            self._timeline(self._after(table, calls), calls, deleted_by=next_delete)
             .rows()
             .where(self._is_call() & F.col("created"))
             .select(*table.columns, F.struct(*self.order).alias("created_by"), "deleted_by")

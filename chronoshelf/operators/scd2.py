@@ -6,7 +6,7 @@ Each function takes a whole log and gives what applying its changes one by one w
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoshelf.functions.instants import OPEN, instant, seconds
+from chronoshelf.functions.instants import OPEN, instant, seconds, to_text
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
@@ -77,7 +77,7 @@ def apply(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFrame:
     """The history after a log of changes, with `effect`: kept, closed or opened.
 
     Every change makes a version, even one that repeats the attributes. Changes are taken to be
-    newer than the history; `flag_late` finds those that are not.
+    newer than the history; `split_late` finds those that are not.
     """
     closings = changes.groupBy(*dim.keys).agg(
         F.min(dim.changed_at).alias("_at"), F.lit("closed").alias("_effect")
@@ -119,12 +119,23 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, dim: Dimension, at:
     return _close(history, closings, dim).unionByName(_open(differences.where(listed), dim, at))
 
 
-def flag_late(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFrame:
-    """Changes with `late`: whether an open version of their key comes from a later change."""
-    newest = history.where(dim.is_open()).groupBy(*dim.keys).agg(F.max(dim.start).alias("_newest"))
-    late = holds(F.col("_newest") > F.col(dim.changed_at) + seconds(1))
-    joined = lookup_join(changes, newest, dim.keys, "left")
-    return joined.select(*changes.columns, late.alias("late"))
+def split_late(
+    history: DataFrame, changes: DataFrame, dim: Dimension
+) -> tuple[DataFrame, DataFrame]:
+    """The changes that are on time, and those older than what made an open version of their key.
+
+    Only changes from before the newest open version of all can be late. Usually those are few, and
+    the others pass without being joined.
+    """
+    open_versions = history.where(dim.is_open())
+    own_start = F.col(dim.changed_at) + seconds(1)
+    newest_of_all = open_versions.agg(to_text(F.max(dim.start))).first()[0]
+    suspect = holds(own_start < instant(newest_of_all))
+    newest = open_versions.groupBy(*dim.keys).agg(F.max(dim.start).alias("_newest"))
+    judged = materialize(lookup_join(changes.where(suspect), newest, dim.keys, "left"))
+    late = holds(own_start < F.col("_newest"))
+    on_time = changes.where(~suspect).unionByName(judged.where(~late).drop("_newest"))
+    return on_time, judged.where(late).select(changes.columns)
 
 
 def backfill(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFrame:
@@ -134,10 +145,10 @@ def backfill(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFram
     starts. Other keys, and versions without a start, are untouched.
     """
     changes = changes.select(*dim.keys, *dim.attributes, dim.changed_at, *dim.tiebreak)
-    added = materialize(changes.distinct() if dim.redelivered else changes).withColumns(
+    added = dim.once_each(changes).withColumns(
         {dim.start: F.col(dim.changed_at) + seconds(1), "added": F.lit(True)}
     )
-    gaining = added.select(*dim.keys, F.lit(True).alias("_gains")).distinct()
+    gaining = changes.select(*dim.keys, F.lit(True).alias("_gains")).distinct()
     stored = lookup_join(history, gaining, dim.keys, "left").withColumn("added", F.lit(False))
     affected = F.col("_gains").isNotNull() & F.col(dim.start).isNotNull()
 

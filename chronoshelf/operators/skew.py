@@ -16,7 +16,7 @@ from chronoshelf.workspace import materialize
 
 MIN_HOT_ROWS = "spark.chronoshelf.skew.minHotRows"
 MIN_INPUT_BYTES = "spark.chronoshelf.skew.minInputBytes"
-_DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 4 << 20}
+_DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 1 << 20}
 
 # A hot key holds at least 1 / MAX_HOT_KEYS of the rows. This bounds the number of hot keys and of
 # their pieces, and with them everything that is collected or broadcast, whatever the input's size.
@@ -47,12 +47,22 @@ def _setting(spark: SparkSession, name: str) -> int:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so few bytes that Spark would not even split their reading."""
+    """Whether the rows come from so few bytes that Spark would give them to one task anyway."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
     return sum(int(str(size)) for size in sizes) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
 
 
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows to all cores by the hash of some columns, ahead of work that is costly per row.
+
+    Adaptive execution goes by bytes, and would gather such rows into too few tasks.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores if _is_small(rows) else max(cores, task_count(spark)), *by)
+
+
 def prepare_for_sampling(rows: DataFrame) -> DataFrame:
     """Materialize costly rows, so that looking for hot keys does not compute them a second time."""
     return rows if _is_small(rows) else materialize(rows)
@@ -118,13 +128,21 @@ def _replicate(
     return _with_salt(rows, key_hash, hot, name, every_salt)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Join rows of any skew to a table with one row per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Neither side has to be small; Spark
-    still broadcasts one if it measures it to be.
+    still broadcasts one if it measures it to be. `sample_from` is a frame with the same hot keys
+    as `rows` that is cheaper to compute.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     copies = _replicate(lookup, keys, hot, "_salt", rows)
@@ -146,9 +164,9 @@ def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> DataFrame:
+def cluster_by(rows: DataFrame, keys: Sequence[str], *, sample_from: DataFrame) -> DataFrame:
     """Bring each key's rows into one task, or into several if the key is hot."""
-    tasks = task_count(rows.sparkSession)
+    hot = find_hot_keys(sample_from, keys)
     if hot is None:
-        return rows.repartition(tasks, *keys)
-    return _scatter(rows, keys, hot, "_salt").repartition(tasks, *keys, "_salt").drop("_salt")
+        return spread(rows, *keys)
+    return spread(_scatter(rows, keys, hot, "_salt"), *keys, "_salt").drop("_salt")

@@ -298,7 +298,9 @@ class Timeline:
             .groupBy(*self._frames.partition)
             .agg(*(m.summarize(m.value, position).alias(name) for name, m in measures.items()))
         )
-        values = F.struct(*(m.scan(F.col(name), slices).alias(name) for name, m in measures.items()))
+        values = F.struct(
+            *(measure.scan(F.col(name), slices).alias(name) for name, measure in measures.items())
+        )
         identity = F.struct(*self._frames.partition)
         return summaries.select(
             F.struct(identity.alias("slice"), values.alias("values")).alias("_carry")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.text import without_character
-from chronoshelf.operators.skew import task_count
+from chronoshelf.operators.skew import spread
 from chronoshelf.workspace import materialize
 
 # Stems meet in a slot: the position of a replaced character, or one of these two.
@@ -24,7 +24,7 @@ def _stem() -> Column:
 def _stem_hashes(texts: DataFrame) -> DataFrame:
     """A narrow row for each stem of each text, and one at position 0 for the text itself."""
     return (
-        texts.repartition(task_count(texts.sparkSession), "text_id")
+        spread(texts, "text_id")
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .select("text_id", "position", F.xxhash64(_stem()).alias("stem_hash"))
     )
@@ -34,7 +34,8 @@ def _spelt_out(hits: DataFrame, texts: DataFrame, as_shorter: int, as_longer: in
     """The exact stem of each hit, once for every slot in which it can meet the other side."""
     text, position = F.col("text"), F.col("position")
     # Dropping any letter of a run of equal letters gives the same stem; only the first counts.
-    starts_run = (position == 1) | (text.substr(position, F.lit(1)) != text.substr(position - 1, F.lit(1)))
+    letter, letter_before = (text.substr(at, F.lit(1)) for at in (position, position - 1))
+    starts_run = (position == 1) | (letter != letter_before)
     slots = (
         F.when(position == 0, F.array(F.lit(as_shorter)))
         .when(starts_run, F.array(position, F.lit(as_longer)))

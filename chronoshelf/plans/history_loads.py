@@ -44,10 +44,17 @@ def price_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(table.versions())
 
 
+def late_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes that a merge would hold back, so they can be checked before a backfill."""
+    history = load(spark, data_dir, "price_history")
+    _, late = scd2.split_late(history, load(spark, data_dir, "price_changes"), PRICES)
+    return PRICES.once_each(late)
+
+
 def price_dimension_run(
     spark: SparkSession, data_dir: str, at: str = "2024-11-07 18:10:48"
 ) -> DataFrame:
-    """Apply every call at the time it was received, then report history, as-of and current prices."""
+    """Apply every call at the time it was received; report history, as-of and current prices."""
     name = Workspace(spark).table("price_history")
     prices.price_table(spark, name).append(load(spark, data_dir, "price_history"))
     return prices.run_price_job(name, load(spark, data_dir, "price_changes"), at)
@@ -56,7 +63,8 @@ def price_dimension_run(
 def price_history_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history by month of arrival, stopping within one batch and resuming afterwards."""
     workspace = Workspace(spark)
-    changes = load(spark, data_dir, "price_changes").withColumn("batch_month", month_of("received_at"))
+    changes = load(spark, data_dir, "price_changes")
+    changes = changes.withColumn("batch_month", month_of("received_at"))
     by_month = workspace.store("arrivals", changes.drop("received_at"), partition_by="batch_month")
     schema = f"{prices.CHANGE}, batch_month DATE"
 
@@ -70,7 +78,7 @@ def price_history_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame
 def price_history_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splice the changes that a merge would hold back into the history, where they belong."""
     history = load(spark, data_dir, "price_history")
-    late = scd2.flag_late(history, load(spark, data_dir, "price_changes"), PRICES).where("late")
+    _, late = scd2.split_late(history, load(spark, data_dir, "price_changes"), PRICES)
     name = Workspace(spark).table("price_history")
     return as_text(tables.replace(name, scd2.backfill(history, late, PRICES)))
 
@@ -95,7 +103,8 @@ def catalog_snapshot_merge(
 def catalog_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version category, title and price per product id, from the delivered CSV files."""
     workspace = Workspace(spark)
-    inbox = deliveries.unpack_catalogs(load(spark, data_dir, "catalog_files"), workspace.folder("inbox"))
+    delivered = load(spark, data_dir, "catalog_files")
+    inbox = deliveries.unpack_catalogs(delivered, workspace.folder("inbox"))
     records = csv_files.read(spark, inbox, CATALOG_CSV, workspace.folder("quarantine"))
     attributes = Dimension(
         keys=("id",),
@@ -137,7 +146,7 @@ def composite_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_with_defaults(
     spark: SparkSession, data_dir: str, clock: datetime | None = datetime(2025, 6, 1)
 ) -> DataFrame:
-    """Insert versions with both bounds, with a start only and with neither; defaults fill the rest."""
+    """Insert versions with both bounds, a start only, or neither; defaults fill in the rest."""
     name = Workspace(spark).table("price_history")
     tables.create(spark, name, prices.columns_with_defaults(clock))
     start = (F.col("changed_at") + seconds(1)).alias("start_dt")

@@ -43,7 +43,8 @@ def timestamp_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every question for a product's price at an instant, or say why there is no answer."""
-    lookups, history = load(spark, data_dir, "price_lookups"), load(spark, data_dir, "price_history")
+    lookups = load(spark, data_dir, "price_lookups")
+    history = load(spark, data_dir, "price_history")
     return prices.answer_lookups(lookups, history)
 
 
@@ -72,6 +73,8 @@ def price_diff_between_instants(
     )
 
 
-def prices_as_known(spark: SparkSession, data_dir: str, at: str = "2025-03-01 00:00:00") -> DataFrame:
+def prices_as_known(
+    spark: SparkSession, data_dir: str, at: str = "2025-03-01 00:00:00"
+) -> DataFrame:
     """Compare the prices reported at an instant with what late changes showed them to be."""
     return movements.as_known(load(spark, data_dir, "price_changes"), at)

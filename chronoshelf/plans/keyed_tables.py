@@ -28,7 +28,7 @@ def _staged_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_create_and_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill the table, show that creating it again does no harm, and append the inserts."""
+    """Create and fill the table, check that creating it again does no harm, and append inserts."""
     workspace = Workspace(spark)
     name = workspace.table("kv")
     tables.create(spark, name, KEYED_TABLE)
@@ -51,7 +51,8 @@ def scripted_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table through a staging table by running one multi-statement SQL script."""
     workspace = Workspace(spark)
     names = {role: workspace.table(role) for role in ("source", "staging", "target")}
-    tables.create(spark, names["source"], KEYED_TABLE, location=inputs.location(data_dir, "kv_rows"))
+    stored = inputs.location(data_dir, "kv_rows")
+    tables.create(spark, names["source"], KEYED_TABLE, location=stored)
     script = (resources.files(__package__) / "scripts" / "staged_copy.sql").read_text("utf-8")
     sql_scripts.run(spark, script, **names)
     return tables.scan(spark, names["target"])
@@ -89,7 +90,8 @@ def keyed_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each requested id that the table lacks, with the value of its first usable request."""
     requests = _requests(spark, data_dir).where(is_op(GET_OR_CREATE) & ~F.col("refused"))
-    table = mutations.get_or_create(load(spark, data_dir, "kv_rows"), requests, ["id"], REQUESTS.order)
+    stored = load(spark, data_dir, "kv_rows")
+    table = mutations.get_or_create(stored, requests, ["id"], REQUESTS.order)
     name = Workspace(spark).table("kv")
     return tables.replace(name, table.selectExpr("id", "val", "seq AS created_seq"))
 

@@ -30,7 +30,7 @@ def catalog_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprice_probability(
     spark: SparkSession, data_dir: str, cutoff: str = "2025-05-01 00:00:00"
 ) -> DataFrame:
-    """Predict which products are repriced in the two weeks after a cutoff, from what came before."""
+    """Predict, from what came before a cutoff, which products are repriced in the next 14 days."""
     changes = load(spark, data_dir, "price_changes")
     predicted = repricing_models.reprice_probabilities(changes, cutoff)
     stored = Workspace(spark).store("probabilities", predicted)

@@ -17,14 +17,15 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the changes that came again, incomplete or out of order, and the worst delay."""
+    """Count each day's repeated, incomplete and out-of-order changes, and give its worst delay."""
     return quality.feed_health(load(spark, data_dir, "price_changes"))
 
 
 def catalog_price_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the catalogue's list prices from the open versions of the history."""
     products, history = load(spark, data_dir, "products"), load(spark, data_dir, "price_history")
-    return tables.replace(Workspace(spark).table("products"), catalog.sync_prices(products, history))
+    synced = catalog.sync_prices(products, history)
+    return tables.replace(Workspace(spark).table("products"), synced)
 
 
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +92,5 @@ def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_repriced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products with a thousandth or more of all deliveries, which make the history grow."""
+    """Find the products that make the history grow most: a thousandth or more of all deliveries."""
     return sketches.most_repriced(load(spark, data_dir, "price_changes"))

@@ -1,6 +1,6 @@
 WITH parts AS (
-    SELECT *, regexp_extract(id_text, '^ *([+-]?)(\d+)(?:\.(\d)\d*)? *$', ['sign', 'whole', 'tenth'])
-                  AS part
+    SELECT *, regexp_extract(id_text, '^ *([+-]?)(\d+)(?:\.(\d)\d*)? *$',
+                             ['sign', 'whole', 'tenth']) AS part
     FROM sheet_rows
 ), converted AS (
     SELECT row_id,

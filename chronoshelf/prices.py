@@ -70,14 +70,15 @@ def answer_lookups(lookups: DataFrame, history: DataFrame) -> DataFrame:
     priced = materialize(matches.select("lookup_id", F.lit("priced").alias("status"), "price"))
     why_not = F.when(F.col("at").isNull(), "bad_instant").otherwise("no_version")
     unpriced = questions.join(priced.select("lookup_id").distinct(), "lookup_id", "left_anti")
-    return priced.unionByName(unpriced.select("lookup_id", why_not.alias("status")), True)
+    return priced.union(unpriced.select("lookup_id", why_not, F.lit(None)))
 
 
 class MonthEndLists(FolderTable):
     """Stored price lists, one folder per month end, so that a month can be read or redone alone."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "month_end DATE, name STRING, price INT", "month_end")
+        schema = "month_end DATE, name STRING, price INT"
+        super().__init__(spark, root, schema, partition_by="month_end")
 
     def refresh(self, history: DataFrame, first: date, last: date) -> None:
         """Replace the lists from the month of `first` to that of `last`, and keep all others."""

@@ -5,12 +5,13 @@ Reading merges the records of a key. To keep folders few, every eighth batch tak
 before it, every sixty-fourth the seven such merges before it, and so on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoshelf.operators.mutations import last_per_key
+from chronoshelf.restart import BeforeCommit
 from chronoshelf.sources.folder_table import Batch, FolderTable
 
 _FAN_IN = 8
@@ -43,9 +44,7 @@ class BatchTable(FolderTable):
         latest = self.commits.latest().batch
         return latest is not None and batch <= latest
 
-    def write(
-        self, records: DataFrame, batch: Batch, before_commit: Callable[[], None] | None = None
-    ) -> None:
+    def write(self, records: DataFrame, batch: Batch, before_commit: BeforeCommit = None) -> None:
         """Store a batch's records. If `before_commit` raises, readers never see them."""
         base = self.commits.latest()
         loads = list(dict.fromkeys(map(_load_of, base.parts)))
@@ -64,9 +63,16 @@ class LatestTable(BatchTable):
     """One row per key: the last by `order`, whichever batch brought it."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str]
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        dated_by: str | None = None,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, dated_by=dated_by)
         self._keys, self._order = keys, order
 
     def merge(self, records: DataFrame) -> DataFrame:
@@ -80,9 +86,17 @@ class LatestTable(BatchTable):
 class UpsertTable(LatestTable):
     """One row per key: the one written last. A record with `deleted` true removes its key."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        dated_by: str | None = None,
+    ):
         columns = f"{schema}, deleted BOOLEAN, commit_no BIGINT"
-        super().__init__(spark, root, columns, keys, ["commit_no"])
+        super().__init__(spark, root, columns, keys, ["commit_no"], dated_by=dated_by)
 
     def resolve(self, records: DataFrame) -> DataFrame:
         """The rows that records stand for. Narrowing `scan()` first saves merging other keys."""

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, IntegerType, StructType
 
 from chronoshelf.functions.coercion import to_int
 from chronoshelf.functions.keys import holds
+from chronoshelf.operators.skew import spread
 from chronoshelf.sources import files
 from chronoshelf.workspace import materialize
 
@@ -57,11 +58,15 @@ def check(delivered: DataFrame, declared: str) -> DataFrame:
         problem = problem.when(F.col(name).isNull() & (text[name] != ""), f"bad {name}")
 
     to_read = F.when(F.col("headed"), records).otherwise(F.array(F.get(records, 0)))
-    return (
+    cut = (
         delivered.withColumn("records", F.regexp_extract_all(files.utf8_text(), F.lit(_RECORD), 0))
         .withColumn("headed", headed)
         .select("path", "headed", F.posexplode(to_read).alias("record_no", "raw"))
         .where((F.col("record_no") > 0) | ~F.col("headed"))
+    )
+    # Only the cutting is done file by file; a large file is then checked by many tasks.
+    return (
+        spread(cut, "path", "record_no")
         .withColumn("fields", _fields(F.col("raw")))
         .withColumns({f.name: _convert(text[f.name], f.dataType) for f in schema})
         .withColumn("problem", problem)

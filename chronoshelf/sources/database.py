@@ -42,15 +42,15 @@ class Database:
     def configured(cls, spark: SparkSession) -> Database:
         """The database named by `spark.chronoshelf.jdbc.url`.
 
-        A local session without that setting gets the Derby database that ships with Spark. It runs
-        inside the session's JVM, so executors in other processes could not reach it.
+        Without that setting, a session that runs and stores locally gets the Derby database that
+        ships with Spark. It lives in the session's JVM, out of reach of executors elsewhere.
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if not is_local(spark):
-            raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         folder = shared_folder(spark).removeprefix("file:")
+        if not is_local(spark) or ":/" in folder:
+            raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
         os.makedirs(folder, exist_ok=True)
         jvm_properties = spark._jvm.System.getProperties()
         jvm_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
@@ -98,8 +98,12 @@ class Database:
         compare text exactly in a database that pads it or cannot compare long text.
         """
         name, count = checked_name(name), self.connections
-        options = {"fetchsize": _ROWS_PER_REQUEST, "pushDownPredicate": str(push_filters)}
-        properties = {**self.properties, **options}
+        properties = {
+            **self.properties,
+            "fetchsize": _ROWS_PER_REQUEST,
+            "pushDownPredicate": str(push_filters),
+            "preferTimestampNTZ": "true",
+        }
         schema = self.spark.read.jdbc(self.url, name, properties=properties).schema
 
         def term(column: str) -> str:

@@ -46,7 +46,8 @@ def read(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     empty = _empty_files(folder, pattern)
     if not empty:
         return files
-    return files.union(spark.createDataFrame(pa.table({"path": empty, "content": [b""] * len(empty)})))
+    empty_files = spark.createDataFrame(pa.table({"path": empty}))
+    return files.union(empty_files.withColumn("content", F.lit(b"")))
 
 
 def watch(

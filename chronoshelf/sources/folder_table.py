@@ -8,22 +8,26 @@ lists the folders that make up the table, and the batch that was applied:
     prices/_commits/00000002.json      {"batch": 7, "parts": ["load=5f0c.../shelf=open", ...]}
 
 A job that stops before writing that file has changed nothing. One writer at a time is assumed.
-Folders that the latest commit does not list are left for the owner's retention policy.
+Nothing is deleted, since readers may still use an older commit; see `FolderTable.unlisted`.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronoshelf.functions.instants import day_of
 from chronoshelf.sources.hadoop import Folder
 
 Batch = int | str | None
 
+_DAY = "_day"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -37,7 +41,7 @@ class Commits:
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, f"{root}/_commits")
-        self._latest = self._read(len(self._folder.names()))
+        self._latest = self._read(self._folder.count("*.json"))
 
     @staticmethod
     def _name(number: int) -> str:
@@ -68,37 +72,79 @@ def partition_value(part: str) -> str:
     return part.rpartition("=")[2]
 
 
-class FolderTable:
-    """The rows of the committed folders. With `partition_by`, each value has its own folders."""
+def first_day(rows: DataFrame, column: str) -> Column:
+    """The earliest date in a timestamp column, as a constant that `scan_since` can push down."""
+    return F.lit(rows.agg(day_of(F.min(column)).cast("string")).first()[0]).cast("date")
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: str | None = None):
+
+class FolderTable:
+    """The rows of the committed folders.
+
+    With `partition_by`, each value of that column has its own folders. With `dated_by`, the files
+    also hold the date of that timestamp column: Spark lets Parquet skip data on a date filter, but
+    not on a `TIMESTAMP_NTZ` one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        *,
+        partition_by: str | None = None,
+        dated_by: str | None = None,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.commits = Commits(spark, root)
         self._root = Folder(spark, root)
-        self._partition_by = partition_by
+        self._stored_schema = f"{schema}, {_DAY} DATE, load STRING"
+        self._partition_by, self._dated_by = partition_by, dated_by
 
     def scan(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of some folders; by default, of those in the latest commit."""
+        return self._read(parts, F.lit(True))
+
+    def scan_since(self, day: Column) -> DataFrame:
+        """The rows dated on or after a day, and those without a date."""
+        return self._read(None, (F.col(_DAY) >= day) | F.col(_DAY).isNull())
+
+    def scan_days(self, days: Sequence[date]) -> DataFrame:
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return self._read(None, F.expr(f"{_DAY} IN ({listed or 'NULL'})"))
+
+    def _read(self, parts: Sequence[str] | None, condition: Column) -> DataFrame:
         parts = self.commits.latest().parts if parts is None else parts
         if not parts:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("load", "string"))
-        paths = (f"{self._root.path}/{part}" for part in parts)
-        return reader.option("basePath", self._root.path).parquet(*paths).select(self.schema.names)
+            return self.spark.range(0).to(self.schema).limit(0)
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self._root.path)
+        stored = reader.parquet(*(f"{self._root.path}/{part}" for part in parts))
+        return stored.where(condition).select(self.schema.names)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which stay invisible until a commit lists them."""
         load = f"load={uuid.uuid4().hex}"
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        typed.write.parquet(f"{self._root.path}/{load}", partitionBy=self._partition_by)
-        if self._partition_by is None:
-            return [load]
-        return [f"{load}/{name}" for name in self._root.names(load)]
+        rows = rows.to(self.schema)
+        if self._dated_by:
+            rows = rows.withColumn(_DAY, day_of(self._dated_by))
+        if self._dated_by and not self._partition_by:
+            rows = rows.sortWithinPartitions(_DAY)
+        rows.write.parquet(f"{self._root.path}/{load}", partitionBy=self._partition_by)
+        return self._parts_of(load)
 
     def append(self, rows: DataFrame, replacing: Callable[[str], bool] = lambda _: False) -> None:
         """Add rows, and in the same commit retire the partitions whose value is `replacing`."""
         base = self.commits.latest()
         kept = [part for part in base.parts if not replacing(partition_value(part))]
         self.commits.add(base, kept + self.stage(rows))
+
+    def unlisted(self) -> list[str]:
+        """The folders that were retired or never committed, for a retention job to expire."""
+        listed = set(self.commits.latest().parts)
+        found = (part for load in self._root.names() for part in self._parts_of(load))
+        return [f"{self._root.path}/{part}" for part in found if part not in listed]
+
+    def _parts_of(self, load: str) -> list[str]:
+        if self._partition_by is None:
+            return [load]
+        return [f"{load}/{name}" for name in self._root.names(load)]

@@ -23,9 +23,12 @@ class Folder:
         """The sorted names in a subfolder, without those that Spark treats as hidden."""
         if not self.exists(subfolder):
             return []
-        found = (status.getPath().getName() for status in self._fs.listStatus(self._child(subfolder)))
+        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._child(pattern)))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -43,3 +46,6 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._child(""), True)

@@ -2,18 +2,19 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoshelf.functions.instants import instant, month_of, read_clock
+from chronoshelf.functions.instants import day_of, instant, month_of, read_clock
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators import scd2, temporal
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
+from chronoshelf.restart import BeforeCommit
 from chronoshelf.sources import tables
 from chronoshelf.sources.batch_table import BatchTable
-from chronoshelf.sources.folder_table import Batch, FolderTable, partition_value
-from chronoshelf.workspace import materialize
+from chronoshelf.sources.folder_table import Batch, FolderTable, first_day, partition_value
+from chronoshelf.workspace import removing_steps
 
 _OPEN, _CLOSED, _ARCHIVE = "open", "closed", "archive-"
 
@@ -32,8 +33,8 @@ class HistoryTable:
 
     def __init__(self, spark: SparkSession, name: str, schema: str, dim: Dimension):
         self._spark, self._name, self._dim = spark, name, dim
-        folder = tables.folder_for(spark, name)
-        self._table = FolderTable(spark, folder, f"{schema}, shelf STRING", partition_by="shelf")
+        folder, columns = tables.folder_for(spark, name), f"{schema}, shelf STRING"
+        self._table = FolderTable(spark, folder, columns, partition_by="shelf", dated_by=dim.end)
 
     def create(self, *, if_absent: bool = False) -> None:
         latest = self._table.commits.latest()
@@ -43,24 +44,23 @@ class HistoryTable:
             raise FileExistsError(f"The history {self._name} exists already")
 
     def versions(self) -> DataFrame:
-        return self._shelves(lambda _: True).drop("shelf")
+        return self._shelves().drop("shelf")
 
     def versions_by_tier(self) -> DataFrame:
         """All versions with their `tier`, live or archive, and their folder's `archive_month`."""
         archived = F.col("shelf").startswith(_ARCHIVE)
         month = F.when(archived, F.substr("shelf", F.lit(len(_ARCHIVE) + 1)).cast("date"))
         tier = F.when(archived, "archive").otherwise("live")
-        everything = self._shelves(lambda _: True)
+        everything = self._shelves()
         return everything.withColumns({"tier": tier, "archive_month": month}).drop("shelf")
 
     def current(self) -> DataFrame:
         return temporal.current(self._open_versions(), self._dim)
 
     def as_of(self, at: str | None) -> DataFrame:
-        """The versions valid at an instant. Archive folders of earlier months are not read."""
-        shelf = F.col("shelf")
-        over = shelf.startswith(_ARCHIVE) & (shelf < self._archive_shelf(instant(at)))
-        return temporal.as_of(self._shelves(lambda _: True).where(~over), self._dim, at)
+        """The versions valid at an instant. Files of versions that ended earlier are skipped."""
+        self._require_created()
+        return temporal.as_of(self._table.scan_since(day_of(instant(at))), self._dim, at)
 
     def append(self, versions: DataFrame) -> None:
         """Add finished versions as they are."""
@@ -74,18 +74,18 @@ class HistoryTable:
         """Apply every change, without asking whether it is late."""
         self._replace_open(scd2.apply(self._open_versions(), changes, self._dim))
 
+    @removing_steps()
     def merge(self, changes: DataFrame, quarantine: str | None = None) -> None:
         """Apply the changes that are not late, and add the late ones to the `quarantine` folder.
 
         Without a quarantine, a late change raises `LateChangeError` and nothing is applied.
         """
-        flagged = materialize(scd2.flag_late(self._open_versions(), changes, self._dim))
-        late = flagged.where("late").drop("late")
+        on_time, late = scd2.split_late(self._open_versions(), changes, self._dim)
         if quarantine is not None:
-            (late.distinct() if self._dim.redelivered else late).write.parquet(quarantine, "append")
+            self._dim.once_each(late).write.parquet(quarantine, "append")
         elif not late.isEmpty():
             raise LateChangeError(f"{late.count()} changes are late, such as {late.first()}")
-        self.apply(flagged.where("NOT late"))
+        self.apply(on_time)
 
     def set_now(self, values: DataFrame) -> str:
         """Change each key to its row of `values` at one clock reading, which is returned."""
@@ -98,28 +98,29 @@ class HistoryTable:
 
     def archive(self, before: str) -> None:
         """Move the closed versions that ended before an instant to a folder per month of ending."""
-        closed = self._shelves(lambda shelf: shelf == _CLOSED)
+        closed = self._shelves(_CLOSED)
         due = F.col(self._dim.end) < instant(before)
         if closed.where(due).isEmpty():
             return
-        shelf = F.when(due, self._archive_shelf(F.col(self._dim.end))).otherwise(_CLOSED)
+        month = month_of(self._dim.end).cast("string")
+        shelf = F.when(due, F.concat(F.lit(_ARCHIVE), month)).otherwise(_CLOSED)
         self._table.append(closed.withColumn("shelf", shelf), lambda shelf: shelf == _CLOSED)
 
-    @staticmethod
-    def _archive_shelf(end: Column) -> Column:
-        return F.concat(F.lit(_ARCHIVE), month_of(end).cast("string"))
+    def unlisted(self) -> list[str]:
+        """The folders that are no longer part of the table, for a retention job to expire."""
+        return self._table.unlisted()
 
-    def _parts(self) -> list[str]:
-        latest = self._table.commits.latest()
-        if latest.number == 0:
+    def _require_created(self) -> None:
+        if self._table.commits.latest().number == 0:
             raise FileNotFoundError(f"The history {self._name} has not been created")
-        return latest.parts
 
-    def _shelves(self, wanted: Callable[[str], bool]) -> DataFrame:
-        return self._table.scan([part for part in self._parts() if wanted(partition_value(part))])
+    def _shelves(self, only: str | None = None) -> DataFrame:
+        self._require_created()
+        parts = self._table.commits.latest().parts
+        return self._table.scan([part for part in parts if only in (None, partition_value(part))])
 
     def _open_versions(self) -> DataFrame:
-        return self._shelves(lambda shelf: shelf == _OPEN).drop("shelf")
+        return self._shelves(_OPEN).drop("shelf")
 
     def _replace_open(self, versions: DataFrame) -> None:
         self._publish(versions, replacing=lambda shelf: shelf == _OPEN)
@@ -138,7 +139,8 @@ class SplicedHistory(BatchTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, dim: Dimension):
-        super().__init__(spark, root, f"{schema}, {scd2.NEXT_CHANGE} TIMESTAMP_NTZ")
+        columns = f"{schema}, {scd2.NEXT_CHANGE} TIMESTAMP_NTZ"
+        super().__init__(spark, root, columns, dated_by=scd2.NEXT_CHANGE)
         self._dim = dim
         self._change_columns = self.schema.names[:-1]
 
@@ -149,24 +151,32 @@ class SplicedHistory(BatchTable):
     def versions(self) -> DataFrame:
         return scd2.with_bounds(self.read(), self._dim)
 
-    def splice(
-        self, changes: DataFrame, batch: Batch, before_commit: Callable[[], None] | None = None
-    ) -> None:
-        """Chain a batch into the history, together with the stored versions that it can shorten.
-
-        Those are, for each key of the batch, the versions that last until its earliest change.
-        """
+    @removing_steps()
+    def splice(self, changes: DataFrame, batch: Batch, before_commit: BeforeCommit = None) -> None:
+        """Chain a batch into the history. Only new and shortened versions are written."""
         pool = changes.select(self._change_columns)
-        if self.commits.latest().parts:
-            dim = self._dim
-            reach = pool.groupBy(*dim.keys).agg(F.min(dim.changed_at).alias("_earliest"))
-            stored = lookup_join(self.scan(), reach, dim.keys, "inner")
-            exposed = stored.where(~holds(F.col(scd2.NEXT_CHANGE) < F.col("_earliest")))
-            pool = prepare_for_sampling(pool.unionByName(exposed.select(self._change_columns)))
-        self.write(scd2.link(pool, self._dim), batch, before_commit)
+        if not self.commits.latest().parts:
+            self.write(scd2.link(pool, self._dim), batch, before_commit)
+            return
+        pool = prepare_for_sampling(pool.unionByName(self._exposed(pool), allowMissingColumns=True))
+        end = F.col(scd2.NEXT_CHANGE)
+        shortened = (end >= F.col("_earliest")) & ~end.eqNullSafe(F.col("_stored_end"))
+        news = scd2.link(pool, self._dim).where(F.col("_earliest").isNull() | shortened)
+        self.write(news, batch, before_commit)
+
+    def _exposed(self, changes: DataFrame) -> DataFrame:
+        """The records that a batch can shorten: those lasting until their key's earliest change."""
+        dim = self._dim
+        reach = changes.groupBy(*dim.keys).agg(F.min(dim.changed_at).alias("_earliest"))
+        recent = self.scan_since(first_day(changes, dim.changed_at))
+        return (
+            lookup_join(recent, reach, dim.keys, "inner")
+            .withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end")
+            .where(~holds(F.col("_stored_end") < F.col("_earliest")))
+        )
 
     def load(
-        self, changes: DataFrame, batch_column: str, before_commit: Callable[[], None] | None = None
+        self, changes: DataFrame, batch_column: str, before_commit: BeforeCommit = None
     ) -> None:
         """Splice in one batch per value of a calendar column, oldest first.
 

@@ -2,20 +2,22 @@
 
 import re
 
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.coercion import is_too_long, to_int, to_varchar
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, spread
 from chronoshelf.schemas import VALUE_LENGTH
 from chronoshelf.sources import files
 from chronoshelf.sources.folder_table import FolderTable
-from chronoshelf.workspace import materialize
+from chronoshelf.workspace import materialize, removing_steps
 
 PATTERN = "*.sql"
 
+_STATEMENTS_PER_PIECE = 500
+
 # In Spark SQL a semicolon ends a statement unless it is quoted or in a comment.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
@@ -25,7 +27,10 @@ _SPARK_STATEMENT = re.compile(rf"(?:{_QUOTED}|{_COMMENT}|[^;])+", re.DOTALL)
 _STATEMENT = r"(?=[^;\s])(?:[^;']++|'[^']*+'?)++"
 _WORD = r"[\p{L}_][\p{L}\p{N}_$]*+"
 _TABLE = rf"({_WORD}(?:\s*\.\s*{_WORD})?+)"
-_CREATE = rf"(?i)\Acreate\s+table\s+{_TABLE}\s*\(\s*id\s+int\s*,\s*val\s+varchar\s*\(\s*10\s*\)\s*\)\s*\z"
+_CREATE = (
+    rf"(?i)\Acreate\s+table\s+{_TABLE}\s*"
+    r"\(\s*id\s+int\s*,\s*val\s+varchar\s*\(\s*10\s*\)\s*\)\s*\z"
+)
 _INSERT = (
     rf"(?i)\Ainsert\s+into\s+{_TABLE}\s*\(\s*id\s*,\s*val\s*\)\s*values\s*"
     r"\(\s*(?:null|([+-]?\s*[0-9]+))\s*,\s*(?:null|('(?:[^']++|'')*+'))\s*\)\s*\z"
@@ -71,10 +76,14 @@ def _checked_statements(scripts: DataFrame) -> DataFrame:
         .when((digits != "") & to_int(digits).isNull(), "id does not fit 32 bits")
         .when(is_too_long(text, VALUE_LENGTH), "val is too long")
     )
-    return (
+    cut = (
         scripts.withColumn("all", F.regexp_extract_all(files.utf8_text(), F.lit(_STATEMENT), 0))
         .withColumn("table_name", _table_name(F.get("all", 0), _CREATE))
         .select("script_id", "table_name", F.posexplode_outer("all").alias("position", "statement"))
+    )
+    # Only the cutting is done script by script; a large script is then checked by many tasks.
+    return (
+        spread(cut, "script_id", F.floor(position / _STATEMENTS_PER_PIECE))
         .withColumns(
             {
                 "target": _table_name(statement, _INSERT),
@@ -107,16 +116,20 @@ class ScriptTables:
         )
         self._store = FolderTable(spark, root, schema, partition_by="record")
 
+    @removing_steps()
     def load(self, scripts: DataFrame) -> None:
         """Load scripts (`script_id`, `content`) as if run in order, each wholly or not at all."""
         statements = materialize(_checked_statements(scripts))
         verdicts = materialize(self._judge(statements))
         passed = verdicts.where("reason IS NULL").select("script_id")
-        inserts = statements.where("statement_no > 1").select("script_id", "table_name", "id", "val")
+        inserts = statements.where("statement_no > 1").drop("problem")
         rows = lookup_join(inserts, passed, ["script_id"], "left_semi")
         outcomes = verdicts.withColumn("record", F.expr("if(reason IS NULL, 'table', 'failure')"))
-        records = rows.withColumn("record", F.lit("row")).unionByName(outcomes, True)
-        self._store.append(records.sortWithinPartitions("record", "table_name"))
+        records = outcomes.unionByName(
+            rows.withColumn("record", F.lit("row")), allowMissingColumns=True
+        )
+        by_table = records.repartitionByRange("table_name", "statement_no", "script_id")
+        self._store.append(by_table.sortWithinPartitions("record", "table_name"))
 
     def rows(self) -> DataFrame:
         """The rows of all tables."""
@@ -136,8 +149,8 @@ class ScriptTables:
 
     def _judge(self, statements: DataFrame) -> DataFrame:
         """Each script with the `reason` why it fails, which is null if it loads."""
-        first_problem = F.min(F.when(F.col("problem").isNotNull(), F.struct("statement_no", "problem")))
-        scripts = statements.groupBy("script_id", "table_name").agg(first_problem.alias("first"))
+        problem = F.when(F.col("problem").isNotNull(), F.struct("statement_no", "problem"))
+        scripts = statements.groupBy("script_id", "table_name").agg(F.min(problem).alias("first"))
         creators = (
             scripts.where("first IS NULL")
             .groupBy("table_name")

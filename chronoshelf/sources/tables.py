@@ -1,4 +1,4 @@
-"""Typed Parquet tables in Spark's catalog, addressed by name."""
+"""Typed, unpartitioned Parquet tables in Spark's catalog, addressed by name."""
 
 import re
 import uuid
@@ -49,7 +49,7 @@ def append(name: str, rows: DataFrame) -> None:
 
 
 def append_text(name: str, rows: DataFrame, declared: str) -> None:
-    """Convert text to the `declared` types and append it. One bad row means that none is written."""
+    """Convert text to the `declared` types and append it. If any row is bad, none is written."""
     append(name, conform.strictly(rows, declared))
 
 

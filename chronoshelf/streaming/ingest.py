@@ -5,7 +5,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoshelf.functions.instants import day_of
-from chronoshelf.operators.skew import cluster_by, find_hot_keys
+from chronoshelf.operators.skew import cluster_by
 from chronoshelf.schemas import CATALOG_CSV, PRICE_CHANGES, PRODUCTS
 from chronoshelf.sources import csv_files, deliveries, workbook_import
 from chronoshelf.sources.batch_table import BatchTable, LatestTable
@@ -35,9 +35,9 @@ class ChangeLanding(StreamJob):
         existing = sorted(touched.intersection(self._days.names()))
         if existing:
             new = new.join(self._read(*existing), "seq", "left_anti")
-        # Its own attempt number keeps the write from adopting files that a crashed one left pending.
+        # With an attempt number of its own, the write cannot adopt files that a crash left pending.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        clustered = cluster_by(new, ["change_day"], find_hot_keys(dated, ["change_day"]))
+        clustered = cluster_by(new, ["change_day"], sample_from=dated)
         clustered.write.options(**attempt).parquet(self._days.path, "append", "change_day")
 
     def result(self) -> DataFrame:
@@ -76,7 +76,8 @@ class CatalogUpsert(StreamJob):
         super().__init__(spark, folder)
         origin = "delivered_at TIMESTAMP_NTZ, file_id BIGINT, record_no INT"
         order = ["delivered_at", "file_id", "record_no"]
-        self._catalog = LatestTable(spark, f"{folder}/catalog", f"{PRODUCTS}, {origin}", ["id"], order)
+        record = f"{PRODUCTS}, {origin}"
+        self._catalog = LatestTable(spark, f"{folder}/catalog", record, ["id"], order)
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", csv_files.BAD_RECORD)
 
     def has_applied(self, batch_id: int) -> bool:

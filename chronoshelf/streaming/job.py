@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chronoshelf.functions.instants import day_of
 from chronoshelf.sources.batch_table import BatchTable
+from chronoshelf.workspace import removing_steps
 
 
 class StreamJob(ABC):
@@ -32,6 +33,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job keeps, as of the last committed batch."""
 
+    @removing_steps()
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self.has_applied(batch_id):
             self.apply(batch, batch_id)
@@ -49,10 +51,10 @@ def days_touched(changes: DataFrame) -> list[date]:
 
 
 class Journal(BatchTable):
-    """Every change seen so far, once, with its `change_day` and the `batch_id` that brought it."""
+    """Every change seen so far, once, with the `batch_id` that brought it."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
-        super().__init__(spark, root, f"{schema}, change_day DATE, batch_id BIGINT")
+        super().__init__(spark, root, f"{schema}, batch_id BIGINT", dated_by="changed_at")
 
     def record(self, changes: DataFrame, batch_id: int, days: list[date]) -> DataFrame:
         """Store the changes that are new, and return them as stored.
@@ -60,12 +62,6 @@ class Journal(BatchTable):
         Copies of a call share its day, so only the batch's `days` are searched for them.
         """
         if not self.holds_batch(batch_id):
-            new = changes.distinct().join(self.on(days), "seq", "left_anti")
-            stamps = {"change_day": day_of("changed_at"), "batch_id": F.lit(batch_id)}
-            self.write(new.withColumns(stamps).sortWithinPartitions("change_day"), batch_id)
-        return self.scan().where(F.col("batch_id") == batch_id)
-
-    def on(self, days: list[date]) -> DataFrame:
-        """The changes of some days. Files are sorted by day, so Parquet skips most of the rest."""
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return self.scan().where(f"change_day IN ({listed or 'NULL'})")
+            stamped = changes.withColumn("batch_id", F.lit(batch_id)).select(self.schema.names)
+            self.write(stamped.distinct().join(self.scan_days(days), "seq", "left_anti"), batch_id)
+        return self.scan(self.commits.latest().parts[-1:]).where(F.col("batch_id") == batch_id)

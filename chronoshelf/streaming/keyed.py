@@ -23,7 +23,8 @@ class KeyedTable(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
         super().__init__(spark, folder)
         call = "requested_at TIMESTAMP_NTZ, seq BIGINT, op STRING, id BIGINT, val STRING"
-        self._state = UpsertTable(spark, f"{folder}/table", f"{call}, live BOOLEAN", ["requested_at", "seq"])
+        columns = f"{call}, live BOOLEAN"
+        self._state = UpsertTable(spark, f"{folder}/table", columns, keyed.REQUESTS.order)
         if initial is not None and not self._state.holds_batch(_BEFORE_FIRST_BATCH):
             # Initial rows are inserts without a time, which sort before every call.
             as_calls = {
@@ -39,8 +40,9 @@ class KeyedTable(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         calls = keyed.screen(batch).where(can_change_table()).drop("refused")
-        records = lookup_join(self._state.scan(), calls.select("id").distinct(), ["id"], "left_semi")
-        pool = prepare_for_sampling(self._state.resolve(records).unionByName(calls, allowMissingColumns=True))
+        touched = calls.select("id").distinct()
+        stored = self._state.resolve(lookup_join(self._state.scan(), touched, ["id"], "left_semi"))
+        pool = prepare_for_sampling(stored.unionByName(calls, allowMissingColumns=True))
         changed = (
             keyed.REQUESTS.resolve(pool.withColumn("refused", F.lit(False)))
             .where("erased OR NOT (created <=> live)")

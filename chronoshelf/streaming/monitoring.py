@@ -9,6 +9,7 @@ from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, last_before, max_before
 from chronoshelf.prices import CHANGE
 from chronoshelf.sources.batch_table import UpsertTable
+from chronoshelf.sources.folder_table import first_day
 from chronoshelf.streaming.job import Journal, StreamJob, days_touched
 
 
@@ -20,7 +21,9 @@ class HourlyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = "hour_start TIMESTAMP_NTZ, changes BIGINT, distinct_names BIGINT, bad_prices BIGINT"
+        counts = (
+            "hour_start TIMESTAMP_NTZ, changes BIGINT, distinct_names BIGINT, bad_prices BIGINT"
+        )
         self._journal = Journal(spark, f"{folder}/changes", CHANGE)
         self._counts = UpsertTable(spark, f"{folder}/counts", counts, ["hour_start"])
 
@@ -31,7 +34,7 @@ class HourlyCounts(StreamJob):
         days = days_touched(batch)
         self._journal.record(batch, batch_id, days)
         counts = (
-            self._journal.on(days)
+            self._journal.scan_days(days)
             .groupBy(hour_of("changed_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("changes"),
@@ -54,7 +57,8 @@ class PriceJumpAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, list_prices: DataFrame, factor: int = 2):
         super().__init__(spark, folder)
         self._list_prices, self._factor = list_prices, factor
-        self._alerts = Journal(spark, f"{folder}/alerts", f"{CHANGE}, list_price INT, direction STRING")
+        alert = f"{CHANGE}, list_price INT, direction STRING"
+        self._alerts = Journal(spark, f"{folder}/alerts", alert)
 
     def has_applied(self, batch_id: int) -> bool:
         return self._alerts.holds_batch(batch_id)
@@ -86,7 +90,9 @@ class RepricingSessions(StreamJob):
         )
         self._gap = seconds(60 * gap_minutes)
         self._journal = Journal(spark, f"{folder}/changes", CHANGE)
-        self._sessions = UpsertTable(spark, f"{folder}/sessions", session, ["name", "first_at"])
+        self._sessions = UpsertTable(
+            spark, f"{folder}/sessions", session, ["name", "first_at"], dated_by="last_at"
+        )
 
     def has_applied(self, batch_id: int) -> bool:
         return self._sessions.holds_batch(batch_id)
@@ -113,22 +119,26 @@ class RepricingSessions(StreamJob):
 
         A session's end only moves later, so this keeps its newest record if it keeps any.
         """
-        reach = changes.groupBy("name").agg((F.min("changed_at") - self._gap).alias("reach"))
-        records = lookup_join(self._sessions.scan(), reach, ["name"], "inner")
-        return prepare_for_sampling(self._sessions.resolve(records.where("last_at >= reach").drop("reach")))
+        reaching = changes.withColumn("reach", F.col("changed_at") - self._gap)
+        reach = reaching.groupBy("name").agg(F.min("reach").alias("reach"))
+        recent = self._sessions.scan_since(first_day(reaching, "reach"))
+        records = lookup_join(recent, reach, ["name"], "inner").where("last_at >= reach")
+        return prepare_for_sampling(self._sessions.resolve(records.drop("reach")))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that gained a change, and the deletion of stored ones that they swallowed."""
+        """The sessions that gained a change, and deletions for the stored ones they swallowed."""
         first_at, is_new = F.col("first_at"), F.col("seq").isNotNull()
         opening = F.when(~holds(first_at <= F.col("end_so_far") + self._gap), first_at)
         swallowed = ~is_new & (first_at != F.col("session"))
+        # Every piece counts towards its session; a swallowed one also stands for its own deletion.
+        roles = F.when(swallowed, F.lit([False, True])).otherwise(F.lit([False]))
         return (
             Timeline.of(pieces, ["name"], ["first_at", "seq"])
             .annotate(end_so_far=max_before(F.col("last_at")))
             .annotate(session=last_before(opening))
             .rows()
             .withColumn("session", F.coalesce(opening, "session"))
-            .withColumn("deleted", F.explode(F.when(swallowed, F.lit([False, True])).otherwise(F.lit([False]))))
+            .withColumn("deleted", F.explode(roles))
             .withColumn("first_at", F.when(F.col("deleted"), first_at).otherwise(F.col("session")))
             .groupBy("name", "first_at", "deleted")
             .agg(

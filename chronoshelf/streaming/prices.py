@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoshelf.functions.instants import OPEN, instant, seconds
+from chronoshelf.functions.instants import OPEN, day_of, instant, seconds
 from chronoshelf.operators.mutations import last_per_key
 from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, last_before
 from chronoshelf.prices import CHANGE, PRICES
 from chronoshelf.sources.batch_table import BatchTable, LatestTable, UpsertTable
+from chronoshelf.sources.folder_table import first_day
 from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.streaming.job import StreamJob
 from chronoshelf.workspace import materialize
@@ -36,7 +37,7 @@ class CurrentPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._prices = LatestTable(spark, f"{folder}/prices", CHANGE, ["name"], ["changed_at", "seq"])
+        self._prices = LatestTable(spark, f"{folder}/prices", CHANGE, ["name"], PRICES.change_order)
 
     def has_applied(self, batch_id: int) -> bool:
         return self._prices.holds_batch(batch_id)
@@ -59,7 +60,9 @@ class LookupPricing(StreamJob):
         super().__init__(spark, folder)
         answer = "lookup_id BIGINT, name STRING, asked_at TIMESTAMP_NTZ, seq BIGINT, price INT"
         self._changes = BatchTable(spark, f"{folder}/changes", CHANGE)
-        self._answers = UpsertTable(spark, f"{folder}/answers", answer, ["lookup_id"])
+        self._answers = UpsertTable(
+            spark, f"{folder}/answers", answer, ["lookup_id"], dated_by="asked_at"
+        )
 
     @staticmethod
     def combine(lookups: DataFrame, changes: DataFrame) -> DataFrame:
@@ -75,28 +78,28 @@ class LookupPricing(StreamJob):
         changes = batch.where("lookup_id IS NULL AND name IS NOT NULL")
         if not self._changes.holds_batch(batch_id):
             self._changes.write(changes, batch_id)
-        question = ["lookup_id", "name", "asked_at"]
-        reach = changes.groupBy("name").agg(F.min("changed_at").alias("earliest"))
-        answered = lookup_join(self._answers.scan().select(question), reach, ["name"], "inner")
-        in_doubt = answered.where("asked_at > earliest").select(question)
-        questions = materialize(batch.where("lookup_id IS NOT NULL").select(question).union(in_doubt))
+        asked = batch.where("lookup_id IS NOT NULL").select("lookup_id", "name", "asked_at")
+        questions = materialize(asked.union(self._put_in_doubt(changes).select(asked.columns)))
         self._answers.upsert(self._answer(questions), batch_id)
 
     def result(self) -> DataFrame:
         return self._answers.read().select("lookup_id", "seq", "price")
 
+    def _put_in_doubt(self, changes: DataFrame) -> DataFrame:
+        """The stored answers to questions that were asked after one of the changes was made."""
+        reach = changes.groupBy("name").agg(F.min("changed_at").alias("earliest"))
+        recent = self._answers.scan_since(first_day(changes, "changed_at"))
+        return lookup_join(recent, reach, ["name"], "inner").where("asked_at > earliest")
+
     def _candidates(self, questions: DataFrame) -> DataFrame:
-        """The changes that could answer: of those before a product's first question, only the last."""
-        span = questions.groupBy("name").agg(
-            F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")
-        )
-        own_group = F.when(F.col("changed_at") >= F.col("first_asked"), F.col("seq"))
-        relevant = (
-            lookup_join(self._changes.scan(), span, ["name"], "inner")
-            .where("changed_at < last_asked")
-            .select("name", own_group.alias("group"), F.col("changed_at").alias("at"), "seq", "price")
-        )
-        return last_per_key(relevant, ["name", "group"], ["at", "seq"]).drop("group")
+        """The changes that could answer. Of older ones, only each product's last is shuffled."""
+        changes = self._changes.scan().withColumnRenamed("changed_at", "at")
+        is_recent = day_of("at") >= first_day(questions, "asked_at")
+        recent = changes.where(is_recent)
+        possible = last_per_key(changes.where(~is_recent), ["name"], ["at", "seq"]).union(recent)
+        asked = questions.groupBy("name").agg(F.max("asked_at").alias("last_asked"))
+        joined = lookup_join(possible, asked, ["name"], "inner", sample_from=recent)
+        return joined.where("at < last_asked").drop("last_asked")
 
     def _answer(self, questions: DataFrame) -> DataFrame:
         events = questions.withColumnRenamed("asked_at", "at").unionByName(

@@ -1,15 +1,23 @@
 """Working storage in the folder that the whole cluster shares.
 
 Everything is written below `<spark.checkpoint.dir>/chronoshelf/<application id>`. Results are
-read lazily from there, so the library leaves the folder in place; expire it by application.
+read lazily from there, so the library leaves that folder in place; expire it by application.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronoshelf.sources.hadoop import Folder
+
+_steps_to_remove: ContextVar[list[Folder] | None] = ContextVar("steps_to_remove", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -40,7 +48,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table outlives executors, and later steps can prune its columns
     and see its true size.
     """
-    return store(rows, f"{shared_folder(rows.sparkSession)}/steps/{uuid.uuid4().hex}")
+    folder = f"{shared_folder(rows.sparkSession)}/steps/{uuid.uuid4().hex}"
+    stored = store(rows, folder)
+    if (steps := _steps_to_remove.get()) is not None:
+        steps.append(Folder(rows.sparkSession, folder))
+    return stored
+
+
+@contextmanager
+def removing_steps() -> Iterator[None]:
+    """Remove whatever is materialized within a block once it ends. Also works as a decorator.
+
+    For code that stores its result rather than returning it, above all the batches of a stream.
+    """
+    steps = []
+    token = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(token)
+        for step in steps:
+            step.remove()
 
 
 class Workspace:
@@ -56,11 +84,13 @@ class Workspace:
 
     def table(self, name: str) -> str:
         """The full name for a table in this run's own catalog database."""
-        self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self._name} LOCATION :folder",
-            args={"folder": self.folder("tables")},
-        )
-        return f"{self._name}.{name}"
+        return f"{self._database}.{name}"
+
+    @cached_property
+    def _database(self) -> str:
+        location = {"folder": self.folder("tables")}
+        self._spark.sql(f"CREATE DATABASE {self._name} LOCATION :folder", args=location)
+        return self._name
 
     def store(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         return store(rows, self.folder(name), partition_by)

@@ -12,6 +12,8 @@ from tests.support import job_runs, odd_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        # A task may fail once, as on a cluster.
+        "spark.master": "local[4,2]",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # A zone with daylight saving exposes any instant that passes through the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

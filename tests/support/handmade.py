@@ -20,6 +20,7 @@ def _relationships(*links):
 def workbook(rows_xml: str, shared_xml: str = "", sheet: str = "sheet1", styles_xml: str = ""):
     """A workbook whose data sheet comes second, after one that must not be read."""
     decoy = '<row r="2"><c r="A2"><v>999</v></c></row>'
+    worksheet = f"<worksheet {_MAIN}><sheetData>{{}}</sheetData></worksheet>"
     parts = {
         "_rels/.rels": _relationships(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": _relationships(
@@ -30,8 +31,8 @@ def workbook(rows_xml: str, shared_xml: str = "", sheet: str = "sheet1", styles_
         ),
         "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_KINDS}"><sheets>'
         f'<sheet name="notes" r:id="r0"/><sheet name="{sheet}" r:id="r1"/></sheets></workbook>',
-        "xl/worksheets/sheet1.xml": f"<worksheet {_MAIN}><sheetData>{decoy}</sheetData></worksheet>",
-        "xl/worksheets/data.xml": f"<worksheet {_MAIN}><sheetData>{rows_xml}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": worksheet.format(decoy),
+        "xl/worksheets/data.xml": worksheet.format(rows_xml),
         "xl/strings.xml": f"<sst {_MAIN}>{shared_xml}</sst>",
         "xl/styles.xml": f"<styleSheet {_MAIN}>{styles_xml}</styleSheet>",
     }

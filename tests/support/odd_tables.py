@@ -41,8 +41,9 @@ _ID_TEXTS += ["2147483647.4", "2147483647.5", "9" * 50, "1.", ".5", "1e3", "\t1"
 _BAD_INSTANTS = ["2024-02-30", "2024-1-1", "0000-01-01", "2024-01-01 24:00:00", "now", "", None]
 
 # Month ends, the instants that jobs report on, and times in daylight-saving gaps.
-_HISTORY_EDGES = ["2024-02-01", "2024-03-10 02:30", "2024-06-01", "2024-07-01", "2024-11-07 18:10:48"]
-_CHANGE_EDGES = ["2024-11-07 18:10:48", "2025-01-01", "2025-03-01", "2025-03-09 02:30", "2025-05-01"]
+_REPORTED_AT = "2024-11-07 18:10:48"
+_HISTORY_EDGES = ["2024-02-01", "2024-03-10 02:30", "2024-06-01", "2024-07-01", _REPORTED_AT]
+_CHANGE_EDGES = [_REPORTED_AT, "2025-01-01", "2025-03-01", "2025-03-09 02:30", "2025-05-01"]
 _NEAR = [timedelta(seconds=s) for s in (0, 0, 1e-6, -1e-6, 0.5, 1, -1, 1800, 3600, -30 * 86400)]
 
 
@@ -87,7 +88,10 @@ def _price_lookups(random):
         usual = [str(at), str(at), at.isoformat(), f" {at.date()} ", str(OPEN), "3000-01-01"]
         return random.choice([*usual, random.choice(_BAD_INSTANTS)])
 
-    return [(n, random.choice(_NAMES), typed(), _instant(random, _CHANGE_EDGES)) for n in range(200)]
+    return [
+        (number, random.choice(_NAMES), typed(), _instant(random, _CHANGE_EDGES))
+        for number in range(200)
+    ]
 
 
 def _products(random):
@@ -175,7 +179,8 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
 
     def delivered(contents):
         numbered = enumerate(contents, start=-1)
-        return [(n, "same name", datetime(2025, 3, pick([1, 9, 20]), 2, 30), c) for n, c in numbered]
+        times = [datetime(2025, 3, day, 2, 30) for day in (1, 9, 20)]
+        return [(number, "same name", pick(times), content) for number, content in numbered]
 
     def shipment():
         day = pick([None, *(datetime(1998, 1, day) for day in range(1, 9))])

@@ -61,13 +61,16 @@ def apply_requests(table, requests):
     return table, outcomes
 
 
-def catalog_records(text):
-    """The good (id, category_id, title, price) records of a CSV file."""
+def catalog_body(text):
+    """The records below a CSV file's header, or None if the header is wrong."""
     lines = io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")
     records = [record for record in csv.reader(lines) if record]
-    if records[:1] != [["id", "category_id", "title", "price"]]:
-        return
-    for record in records[1:]:
+    return records[1:] if records[:1] == [["id", "category_id", "title", "price"]] else None
+
+
+def catalog_records(text):
+    """The good (id, category_id, title, price) records of a CSV file."""
+    for record in catalog_body(text) or []:
         try:
             number, category, title, price = (field or None for field in record)
             number, category, price = (n and integer_text(n) for n in (number, category, price))
@@ -90,8 +93,10 @@ def sheet_cells(content):
     def text(element, tag):
         return "".join(n.data for e in element.getElementsByTagName(tag) for n in e.childNodes)
 
-    links = [dict(e.attributes.items()) for e in elements("_rels/workbook.xml.rels", "Relationship")]
-    sheets = {e.getAttribute("name"): e.getAttribute("r:id") for e in elements("workbook.xml", "sheet")}
+    relationships = elements("_rels/workbook.xml.rels", "Relationship")
+    links = [dict(element.attributes.items()) for element in relationships]
+    listed = elements("workbook.xml", "sheet")
+    sheets = {sheet.getAttribute("name"): sheet.getAttribute("r:id") for sheet in listed}
     if "sheet1" not in sheets:
         return "no_sheet"
     tables = (link["Target"] for link in links if link["Type"].endswith("sharedStrings"))
@@ -156,15 +161,15 @@ def _script_table(script):
 
 
 def run_scripts(scripts):
-    """(script id, table, id, val) for every row that scripts (script id, name, text) load."""
+    """For each of the scripts (id, name, text) that succeeds, its table and rows by its id."""
     tables = {}
     for script_id, _, script in sorted(scripts):
         try:
             table, rows = _script_table(script)
         except ValueError:
             continue
-        tables.setdefault(table, [(script_id, table, *row) for row in rows])
-    return [row for rows in tables.values() for row in rows]
+        tables.setdefault(table, (script_id, rows))
+    return {script_id: (table, rows) for table, (script_id, rows) in tables.items()}
 
 
 def one_edit_apart(a, b):

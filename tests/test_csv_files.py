@@ -16,7 +16,7 @@ HEADER = "id,category_id,title,price\n"
 def test_any_title_survives_any_quoting_and_mix_of_line_ends(spark):
     random, text, expected = Random(5), io.StringIO(HEADER), []
     text.seek(len(HEADER))
-    pieces = ["a", " ", '"', ",", "\n", "\r", "\r\n", "я", "#", "\\", "\t", "😀", "\x00", chr(0xFFFF)]
+    pieces = [*'a ",\n\rя#\\\t😀\x00', "\r\n", chr(0xFFFF)]
     for number in range(3000):
         title = "".join(random.choices(pieces, k=random.randint(1, 5)))
         quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -33,7 +33,8 @@ def test_any_title_survives_any_quoting_and_mix_of_line_ends(spark):
 
 def test_bad_records_and_files_are_quarantined_with_a_reason(spark, workspace, tmp_path):
     # The faults are made up for the test.
-    (tmp_path / "mixed.csv").write_text(HEADER + '1,2,a\n\n1,2,"b",3.5\n1,,17" screen, 4 \n1,2,d,3,\n')
+    records = '1,2,a\n\n1,2,"b",3.5\n1,,17" screen, 4 \n1,2,d,3,\n'
+    (tmp_path / "mixed.csv").write_text(HEADER + records)
     (tmp_path / "headless.csv").write_text("1,2,a,3\n1,2,b,3\n")
     (tmp_path / "header only.csv").write_text(HEADER)
     (tmp_path / "empty.csv").write_text("")
@@ -74,6 +75,16 @@ def test_catalog_csv_load(run):
     assert_same_rows(run.rows, expected)
 
 
+@runs("catalog_csv_rejects")
+def test_every_record_that_does_not_load_is_reported(run):
+    expected = []
+    for file_id, *_, text in run.input("catalog_files"):
+        body = one_by_one.catalog_body(text)
+        rejects = 1 if body is None else len(body) - len(list(one_by_one.catalog_records(text)))
+        expected += [(file_id, body is None)] * rejects
+    assert_same_rows([(row[0], row[2] == "wrong header") for row in run.rows], expected)
+
+
 @runs("catalog_attribute_history")
 def test_catalog_attribute_history(run):
     expected = []

@@ -2,15 +2,16 @@
 
 import uuid
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from chronoshelf.plans.exchange import database_filtered_scan
-from chronoshelf.schemas import INPUTS, KEYED_TABLE
+from chronoshelf.schemas import INPUTS, KEYED_TABLE, PRICE_HISTORY
 from chronoshelf.sources.database import Database
-from tests.support.frames import assert_same_rows, frame, plan_of
+from tests.support.frames import OPEN, assert_same_rows, frame, plan_of
 
 ROWS = [(1, "a"), (1, "a"), (1, "a "), (-7, ""), (2**62, "😀" * 10), (None, "n"), (None, None)]
 
@@ -61,6 +62,14 @@ def test_rows_that_a_rerun_task_wrote_twice_arrive_once(spark, database, table,
     assert_same_rows(database.read(table, ["id"]), [*ROWS, (5, "once")])
 
 
+def test_a_history_keeps_its_long_names_and_exact_bounds(spark, database):
+    name = f"history_{uuid.uuid4().hex}"
+    versions = [("я" * 40_000, 1, datetime(2024, 11, 7, 18, 10, 48, 1), OPEN), (None,) * 4]
+    database.create_table(name, PRICE_HISTORY)
+    database.append(name, frame(spark, PRICE_HISTORY, versions))
+    assert_same_rows(database.read(name, ["price"]), versions)
+
+
 def test_text_compares_exactly_when_filters_stay_in_spark(database, table):
     assert database.read(table, ["id"], push_filters=False).where("val = 'a'").count() == 2
 

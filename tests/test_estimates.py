@@ -105,7 +105,10 @@ def test_the_adjusted_index_equals_a_dense_least_squares_fit(run):
 
 def test_a_month_that_no_product_links_to_the_base_has_no_index(spark):
     seen = [("a", 10, 1), ("a", 20, 2), ("b", 500, 2), ("b", 250, 3), ("c", 1, 4), ("c", 2, 5)]
-    changes = [(seq, name, price, datetime(2025, month, 9)) for seq, (name, price, month) in enumerate(seen)]
+    changes = [
+        (seq, name, price, datetime(2025, month, 9))
+        for seq, (name, price, month) in enumerate(seen)
+    ]
     expected = [(1, 1, 50.0), (2, 2, 100.0), (3, 1, 50.0), (4, 1, None), (5, 1, None)]
     assert_same_rows(
         indexes.product_adjusted(frame(spark, CHANGE, changes)),

@@ -40,6 +40,7 @@ def test_a_batch_does_not_rewrite_closed_versions(spark, table):
     assert closed_files and closed_files < set(table.versions().inputFiles())
     assert not closed_files & set(table.current().inputFiles())
     assert_same_rows(table.current(), [("tea", 13), ("jam", 5)])
+    assert [folder.rpartition("/")[2] for folder in table.unlisted()] == ["shelf=open"]
 
 
 def test_a_late_change_stops_the_merge_unless_there_is_a_quarantine(spark, workspace, table):
@@ -61,7 +62,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 def test_setting_a_price_now_uses_one_clock_reading(spark, table):
-    now = datetime.fromisoformat(table.set_now(frame(spark, "name STRING, price INT", [("tea", 20)])))
+    new_prices = frame(spark, "name STRING, price INT", [("tea", 20)])
+    now = datetime.fromisoformat(table.set_now(new_prices))
     assert_same_rows(table.versions(), one_by_one.apply_changes(STORED, [(9, "tea", 20, now)]))
 
 
@@ -100,7 +102,8 @@ def test_one_month_end_list_can_be_replaced_alone(spark, workspace):
 def test_a_stopped_load_shows_whole_batches_only_and_resumes(spark, workspace, stop):
     batches = [[EARLIER[0], ON_TIME], [EARLIER[2], EARLIER[3]], [EARLIER[1], LATE]]
     schema = f"{CHANGE}, week INT"
-    changes = frame(spark, schema, [(*c, week) for week, batch in enumerate(batches) for c in batch])
+    weekly = [(*change, week) for week, batch in enumerate(batches) for change in batch]
+    changes = frame(spark, schema, weekly)
 
     def history():
         return SplicedHistory(spark, workspace.folder("history"), schema, PRICES)
@@ -130,7 +133,10 @@ def test_clock_stamped_price_update(spark, odd_dir, either_plan):
     for _, _, title, price in table_rows(odd_dir, "products"):
         if title is not None:
             listed.setdefault(title, []).extend([] if price is None else [price])
-    expected = [(t, max(p, default=None), start, as_text(OPEN), "opened") for t, p in listed.items()]
+    expected = [
+        (title, max(found, default=None), start, as_text(OPEN), "opened")
+        for title, found in listed.items()
+    ]
     for name, price, start_dt, end_dt in table_rows(odd_dir, "price_history"):
         end, effect = (now, "closed") if name in listed and end_dt == OPEN else (end_dt, "kept")
         expected.append((name, price, as_text(start_dt), as_text(end), effect))

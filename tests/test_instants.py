@@ -14,8 +14,8 @@ def test_typed_instants_and_their_standard_text(spark):
         ("1582-10-10", "1582-10-10 00:00:00"),
         ("9999-12-31 23:59:59.999999", "9999-12-31 23:59:59.999999"),
     ]
-    invalid = ["2023-02-29", "1500-02-29", "0000-01-01", "2024", "2024-1-1", "2024-01-01 10:00", None]
-    invalid += ["2024-01-01 23:59:60", "2024-01-01 00:00:00.1234567", "2024-01-01T00:00:00Z"]
+    invalid = ["2023-02-29", "1500-02-29", "0000-01-01", "2024", "2024-1-1", "2024-01-01 10:00"]
+    invalid += ["2024-01-01 23:59:60", "2024-01-01 00:00:00.1234567", "2024-01-01T00:00:00Z", None]
     cases += [(text, None) for text in [*invalid, "2024-01-01\n", "\t2024-01-01", "epoch", ""]]
     typed = frame(spark, "text STRING", [case[:1] for case in cases])
     assert_same_rows(typed.select("text", instants.to_text(instants.from_text("text"))), cases)
@@ -29,4 +29,4 @@ def test_arithmetic_ignores_the_daylight_saving_gap_of_the_session_zone(spark):
         instants.micros_between(instants.instant("2024-03-10"), at + instants.days(1)),
         instants.from_micros(instants.to_micros(at)),
     )
-    assert_same_rows(result, [(datetime(2024, 3, 10, 2), 26 * 3600 * 10**6 + 1800 * 10**6 + 7, moment)])
+    assert_same_rows(result, [(datetime(2024, 3, 10, 2), (26 * 3600 + 1800) * 10**6 + 7, moment)])

@@ -58,7 +58,8 @@ def test_every_short_sequence_of_calls_equals_applying_it_one_by_one(spark, work
         for step, (op, val) in enumerate([*sequence, ("select", None)]):
             requests.append((-len(requests), op, key, val, datetime(2025, 1, 1 + step)))
     final, outcomes = one_by_one.apply_requests(stored, requests)
-    table, log = frame(spark, INPUTS["kv_rows"], stored), frame(spark, INPUTS["kv_requests"], requests)
+    table = frame(spark, INPUTS["kv_rows"], stored)
+    log = frame(spark, INPUTS["kv_requests"], requests)
 
     result = keyed.REQUESTS.outcomes(table, keyed.screen(log))
     assert_same_rows(result.select("seq", "outcome", "rows_before"), outcomes)

@@ -10,7 +10,7 @@ from chronoshelf.operators.components import components
 from chronoshelf.operators.typos import one_edit_matches
 from chronoshelf.prices import CHANGE
 from chronoshelf.schemas import PRICE_HISTORY, PRODUCTS
-from tests.support.frames import OPEN, SECOND, assert_same_rows, frame, rows_of
+from tests.support.frames import OPEN, SECOND, assert_same_rows, frame
 from tests.support.job_runs import runs
 from tests.support.one_by_one import one_edit_apart
 

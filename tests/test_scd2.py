@@ -38,7 +38,8 @@ CURRENT = [("Чай", 550), ("Кофе", 950), (None, 1), (None, 2)]
 
 
 def apply(spark, versions, changes):
-    history = scd2.apply(frame(spark, PRICE_HISTORY, versions), frame(spark, CHANGE, changes), PRICES)
+    stored, log = frame(spark, PRICE_HISTORY, versions), frame(spark, CHANGE, changes)
+    history = scd2.apply(stored, log, PRICES)
     return rows_of(history.drop("effect"))
 
 
@@ -89,7 +90,8 @@ def test_a_change_closes_every_open_version_and_touches_no_other(spark):
     ],
 )
 def test_as_of(spark, instant, expected):
-    assert_same_rows(temporal.as_of(frame(spark, PRICE_HISTORY, VERSIONS), PRICES, instant), expected)
+    history = frame(spark, PRICE_HISTORY, VERSIONS)
+    assert_same_rows(temporal.as_of(history, PRICES, instant), expected)
 
 
 def test_current(spark):
@@ -109,13 +111,15 @@ def test_all_column_names_are_parameters(spark):
 
 def test_merging_a_snapshot_again_changes_nothing(spark):
     snapshot = frame(spark, "name STRING, price INT", [("Чай", 600), ("Какао", None)])
-    once = scd2.merge_snapshot(frame(spark, PRICE_HISTORY, VERSIONS), snapshot, PRICES, "2025-01-01")
+    history = frame(spark, PRICE_HISTORY, VERSIONS)
+    once = scd2.merge_snapshot(history, snapshot, PRICES, "2025-01-01")
     assert_same_rows(
         once.where("effect <> 'kept'").select("name", "effect"),
         [("Чай", "closed"), ("Чай", "opened"), ("Кофе", "retired"), ("Какао", "opened")],
     )
     stored = frame(spark, PRICE_HISTORY, rows_of(once.drop("effect")))
-    assert_same_rows(scd2.merge_snapshot(stored, snapshot, PRICES, "2025-02-01").drop("effect"), stored)
+    twice = scd2.merge_snapshot(stored, snapshot, PRICES, "2025-02-01")
+    assert_same_rows(twice.drop("effect"), stored)
 
 
 def test_backfilling_a_held_back_change_gives_the_history_of_the_whole_log(spark):
@@ -133,7 +137,8 @@ def test_a_repaired_history_passes_the_audit(spark):
     damaged = VERSIONS[1:5] * 2 + [("Чай", 1, at("18:00:01"), OPEN), ("Кофе", 2, at("19:00"), None)]
     history = frame(spark, PRICE_HISTORY, damaged)
     assert rows_of(chains.audit(history, PRICES).select("sound")) == [(False,)] * 2
-    assert rows_of(chains.audit(chains.repair(history, PRICES), PRICES).select("sound")) == [(True,)] * 2
+    repaired = chains.repair(history, PRICES)
+    assert rows_of(chains.audit(repaired, PRICES).select("sound")) == [(True,)] * 2
 
 
 def test_one_run_may_span_all_slices_of_a_hot_key(spark, split_hot_keys):

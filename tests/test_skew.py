@@ -22,7 +22,8 @@ def test_salted_lookup_equals_the_plain_join_though_key_types_differ(spark, spli
 
 def test_salted_inner_join_equals_the_plain_join(spark, split_hot_keys):
     left = frame(spark, "key BIGINT, a INT", FACTS)
-    right = frame(spark, "key BIGINT, b INT", [(key, n) for key in (1, 2) for n in range(20)] + [(3, 0)])
+    crowded = [(key, n) for key in (1, 2) for n in range(20)]
+    right = frame(spark, "key BIGINT, b INT", [*crowded, (3, 0)])
     assert_same_rows(skew.inner_join(left, right, ["key"]), left.join(right, "key"))
 
 

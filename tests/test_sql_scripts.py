@@ -46,6 +46,15 @@ def test_loaded_tables_are_read_by_name_and_failures_have_reasons(spark, workspa
 
 @runs("sql_script_load")
 def test_sql_script_load(run):
-    expected = one_by_one.run_scripts(run.input("sql_scripts"))
+    loaded = one_by_one.run_scripts(run.input("sql_scripts"))
+    expected = [(script, table, *row) for script, (table, rows) in loaded.items() for row in rows]
     assert expected
     assert_same_rows(run.rows, expected)
+
+
+@runs("sql_script_failures")
+def test_every_script_that_does_not_load_is_reported(run):
+    scripts = run.input("sql_scripts")
+    failing = {script[0] for script in scripts} - one_by_one.run_scripts(scripts).keys()
+    assert sorted(script_id for script_id, _ in run.rows) == sorted(failing)
+    assert all(reason.startswith("statement ") for _, reason in run.rows)

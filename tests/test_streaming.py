@@ -99,7 +99,7 @@ def test_a_stop_between_two_commits_of_one_batch_loses_nothing(spark, workspace,
     assert_same_rows(open_job().result(), [("tea", change(1, 0)[3], change(3, 61)[3], 4, 1, 4)])
 
 
-def test_a_stream_that_fails_after_storing_a_batch_does_not_store_it_again(spark, workspace, tmp_path):
+def test_a_stream_that_fails_after_storing_a_batch_does_not_repeat_it(spark, workspace, tmp_path):
     class Failing(ingest.WorkbookIngest):
         def process(self, batch, batch_id):
             super().process(batch, batch_id)
@@ -121,14 +121,15 @@ def test_a_stream_that_fails_after_storing_a_batch_does_not_store_it_again(spark
 
 def test_an_older_catalogue_file_that_arrives_later_does_not_win(spark, workspace, tmp_path):
     job = ingest.CatalogUpsert(spark, workspace.folder("state"))
-    for name, records in [("1@200.csv", "1,,new,\n1,oops\n"), ("2@100.csv", "1,1,old,1\n2,2,only,2")]:
+    arrivals = {"1@200.csv": "1,,new,\n1,oops\n", "2@100.csv": "1,1,old,1\n2,2,only,2"}
+    for name, records in arrivals.items():
         (tmp_path / name).write_text("id,category_id,title,price\n" + records)
         job.start(files.watch(spark, str(tmp_path), csv_files.PATTERN)).awaitTermination()
     assert_same_rows(job.result(), [(1, None, "new", None, 1), (2, 2, "only", 2, 2)])
     assert_same_rows(job.quarantined().select("raw"), [("1,oops",)])
 
 
-def test_landing_completes_a_half_written_batch_and_has_one_folder_per_day(spark, odd_dir, tmp_path):
+def test_landing_completes_a_half_written_batch_in_one_folder_per_day(spark, odd_dir, tmp_path):
     changes = sorted(set(table_rows(odd_dir, "price_changes")))[:20]
     job = ingest.ChangeLanding(spark, str(tmp_path))
     for written in (changes[:10], changes):

@@ -3,12 +3,14 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from chronoshelf import prices, workspace as working_storage
+from chronoshelf import prices
 from chronoshelf.functions.instants import read_clock
 from chronoshelf.schemas import KEYED_TABLE
 from chronoshelf.sources import tables
 from chronoshelf.sources.batch_table import UpsertTable
 from chronoshelf.sources.folder_table import Commits
+from chronoshelf.sources.hadoop import Folder
+from chronoshelf.workspace import materialize, removing_steps
 from tests.support.frames import OPEN, assert_same_rows, frame, rows_of
 
 
@@ -74,7 +76,8 @@ def test_upserts_and_deletions_survive_the_merging_of_folders(spark, workspace):
     expected = {}
     for batch in range(17):
         rows = [(batch, batch, False), (-1, batch, False), (batch - 9, None, True)]
-        table.upsert(frame(spark, "key INT, value INT, deleted BOOLEAN", rows[: 2 + (batch > 8)]), batch)
+        written = rows if batch > 8 else rows[:2]
+        table.upsert(frame(spark, "key INT, value INT, deleted BOOLEAN", written), batch)
         expected |= {batch: batch, -1: batch}
         if batch > 8:
             del expected[batch - 9]
@@ -84,5 +87,12 @@ def test_upserts_and_deletions_survive_the_merging_of_folders(spark, workspace):
 
 def test_working_storage_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    files = working_storage.materialize(spark.range(3)).inputFiles()
+    files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_a_block_removes_the_steps_that_it_made_and_no_others(spark):
+    (kept,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with removing_steps():
+        (removed,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert Folder(spark, kept).exists() and not Folder(spark, removed).exists()

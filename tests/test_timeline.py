@@ -65,7 +65,8 @@ def test_every_measure_equals_a_walk_through_the_rows(spark, either_plan):
             sum_of_key=timeline.sum_of_key(value),
         )
         .rows()
-        .withColumns({n: F.expr(f"if({n} IS NULL, -1, {n}.value)") for n in ("previous", "following")})
+        .withColumn("previous", F.expr("if(previous IS NULL, -1, previous.value)"))
+        .withColumn("following", F.expr("if(following IS NULL, -1, following.value)"))
     )
     assert_same_rows(result, [row for group in groups for row in expected_measures(group)])
 
