@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StringType
 
 from chronoshelf.workspace import materialize
 
@@ -27,6 +28,7 @@ _SAMPLES_PER_HOT_KEY = 32
 PIECES_PER_TASK = 8
 
 KEY_HASH = "_key_hash"
+_HASHABLE = (NumericType, StringType, DatetimeType)
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,8 @@ def _with_salt(
 def _scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
     # The partition number parts identical rows. Unlike a random number, it and the row's hash come
     # out the same when a lost task is run again.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.col("_pieces"))
     return _with_salt(rows, F.xxhash64(*keys), hot, name, salt)
 
 
@@ -128,21 +131,13 @@ def _replicate(
     return _with_salt(rows, key_hash, hot, name, every_salt)
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    *,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows of any skew to a table with one row per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Neither side has to be small; Spark
-    still broadcasts one if it measures it to be. `sample_from` is a frame with the same hot keys
-    as `rows` that is cheaper to compute.
+    still broadcasts one if it measures it to be.
     """
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     copies = _replicate(lookup, keys, hot, "_salt", rows)

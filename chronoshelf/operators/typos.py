@@ -6,7 +6,11 @@ equi-join on stems. Only hashes of stems are shuffled at first; the few that bot
 then spelt out and compared exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.text import without_character
@@ -15,39 +19,60 @@ from chronoshelf.workspace import materialize
 
 # Stems meet in a slot: the position of a replaced character, or one of these two.
 _CHARACTER_MISSING, _CHARACTER_EXTRA = -1, -2
+_HASH_BASE = 0x9E3779B97F4A7C15
+_TEXTS_AT_A_TIME = 1000
+_SIGNATURE = ["stem_hash", "slot"]
 
 
-def _stem() -> Column:
-    return without_character(F.col("text"), F.col("position"))
+def _stem_hashes(texts: DataFrame) -> DataFrame:
+    """A narrow row for each stem of each text, and one at position 0 for the text itself.
 
+    The hash is polynomial, so running sums give all stems of a text in time linear in its length.
+    """
 
-def _stem_hashes(texts: DataFrame) -> DataFrame:
-    """A narrow row for each stem of each text, and one at position 0 for the text itself."""
-    return (
-        spread(texts, "text_id")
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .select("text_id", "position", F.xxhash64(_stem()).alias("stem_hash"))
-    )
+    def hash_stems(batches):
+        pieces = (pa.table(batch).to_batches(_TEXTS_AT_A_TIME) for batch in batches)
+        for batch in chain.from_iterable(pieces):
+            strings = batch["text"].to_pylist()
+            sizes = np.array([len(string) + 1 for string in strings])
+            starts = sizes.cumsum() - sizes
+            position = np.arange(sizes.sum()) - starts.repeat(sizes)
+            joined = "".join(" " + string for string in strings).encode("utf-32-le")
+            code = (np.frombuffer(joined, "<u4").astype(np.uint64) + 1) * (position > 0)
+            term = code * np.full(sizes.max(), _HASH_BASE, np.uint64).cumprod()[position]
+            running = term.cumsum()
+            before = running - term - running[starts].repeat(sizes)
+            after = running[starts + sizes - 1].repeat(sizes) - running
+            # Characters behind a gap move up by one place, and so keep a power less than the rest.
+            hashes = np.where(position > 0, before * _HASH_BASE + after, after * _HASH_BASE)
+            yield pa.record_batch(
+                {
+                    "text_id": batch["text_id"].to_numpy().repeat(sizes),
+                    "position": position.astype(np.int32),
+                    "stem_hash": hashes.view(np.int64),
+                    "starts_run": code != np.roll(code, 1),
+                }
+            )
 
+    schema = "text_id BIGINT, position INT, stem_hash BIGINT, starts_run BOOLEAN"
+    return spread(texts, "text_id").mapInArrow(hash_stems, schema)
 
-def _spelt_out(hits: DataFrame, texts: DataFrame, as_shorter: int, as_longer: int) -> DataFrame:
-    """The exact stem of each hit, once for every slot in which it can meet the other side."""
-    text, position = F.col("text"), F.col("position")
+
+def _signatures(texts: DataFrame, as_shorter: int, as_longer: int) -> DataFrame:
+    """Each stem's hash, once for every slot in which it can meet the other side."""
+    position = F.col("position")
     # Dropping any letter of a run of equal letters gives the same stem; only the first counts.
-    letter, letter_before = (text.substr(at, F.lit(1)) for at in (position, position - 1))
-    starts_run = (position == 1) | (letter != letter_before)
     slots = (
         F.when(position == 0, F.array(F.lit(as_shorter)))
-        .when(starts_run, F.array(position, F.lit(as_longer)))
+        .when(F.col("starts_run"), F.array(position, F.lit(as_longer)))
         .otherwise(F.array(position))
     )
-    return (
-        hits.select("text_id", "position")
-        .distinct()
-        .join(texts, "text_id")
-        .where(position <= F.length(text))
-        .select("text", _stem().alias("stem"), F.explode(slots).alias("slot"))
-    )
+    return _stem_hashes(texts).withColumn("slot", F.explode(slots)).drop("starts_run")
+
+
+def _spelt_out(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    stem = without_character(F.col("text"), F.col("position"))
+    return hits.join(texts, "text_id").select("text", stem.alias("stem"), "slot")
 
 
 def one_edit_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -56,19 +81,21 @@ def one_edit_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     Both inputs have one column of distinct non-null texts, and no text in common. An error inserts,
     deletes or replaces one code point, anywhere in a text of any length.
     """
-    typed, known = (
-        side.toDF("text").withColumn("text_id", F.xxhash64("text")) for side in (typed, known)
+    both = typed.select("*", F.lit(False)).union(known.select("*", F.lit(True)))
+    texts = materialize(
+        both.toDF("text", "known").withColumn("text_id", F.monotonically_increasing_id())
     )
-    typed_stems = materialize(_stem_hashes(typed))
-    known_hits = materialize(_stem_hashes(known).join(typed_stems, "stem_hash", "left_semi"))
-    typed_hits = typed_stems.join(known_hits, "stem_hash", "left_semi")
+    typed, known = texts.where("NOT known"), texts.where("known")
+    sought = materialize(_signatures(typed, _CHARACTER_MISSING, _CHARACTER_EXTRA))
+    offered = _signatures(known, _CHARACTER_EXTRA, _CHARACTER_MISSING)
+    found = materialize(offered.join(sought, _SIGNATURE, "left_semi"))
     offers = (
-        _spelt_out(known_hits, known, _CHARACTER_EXTRA, _CHARACTER_MISSING)
+        _spelt_out(found, known)
         .groupBy("stem", "slot")
         .agg(F.count("*").alias("matches"), F.min("text").alias("first"))
     )
     return (
-        _spelt_out(typed_hits, typed, _CHARACTER_MISSING, _CHARACTER_EXTRA)
+        _spelt_out(sought.join(found, _SIGNATURE, "left_semi"), typed)
         .join(offers, ["stem", "slot"])
         .groupBy("text")
         .agg(F.sum("matches").alias("matches"), F.min("first").alias("first"))

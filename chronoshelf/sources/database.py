@@ -16,7 +16,9 @@ from chronoshelf.sources.tables import checked_name
 from chronoshelf.workspace import is_local, shared_folder
 
 URL_SETTING = "spark.chronoshelf.jdbc.url"
+CONNECTIONS_SETTING = "spark.chronoshelf.jdbc.connections"
 
+_DEFAULT_CONNECTIONS = 4
 _STAGING_ATTEMPTS = 3
 _ROWS_PER_REQUEST = "10000"
 # Spark's type names that standard SQL spells differently.
@@ -36,7 +38,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int = _DEFAULT_CONNECTIONS
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database:
@@ -47,7 +49,8 @@ class Database:
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
-            return cls(spark, url)
+            connections = spark.conf.get(CONNECTIONS_SETTING, str(_DEFAULT_CONNECTIONS))
+            return cls(spark, url, connections=int(connections))
         folder = shared_folder(spark).removeprefix("file:")
         if not is_local(spark) or ":/" in folder:
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
@@ -92,7 +95,8 @@ class Database:
 
         Rows are dealt to connections by the sum of the `split_by` columns, text counting as its
         length. Unlike ranges of one column this needs no bounds, is not thrown off by outliers,
-        and parts the rows of a frequent id. Every row falls to exactly one connection.
+        and parts the rows of a frequent id. In return it uses no index. Every row falls to exactly
+        one connection.
 
         Filters and column choices on the result run in the database. Turn `push_filters` off to
         compare text exactly in a database that pads it or cannot compare long text.

@@ -121,6 +121,15 @@ class FolderTable:
         stored = reader.parquet(*(f"{self._root.path}/{part}" for part in parts))
         return stored.where(condition).select(self.schema.names)
 
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """A query for some stored columns of the latest commit."""
+        parts = self.commits.latest().parts
+        if parts:
+            folders = f"{self._root.path}/{{{','.join(parts)}}}"
+            return f"SELECT {', '.join(columns)} FROM parquet.`{folders}`"
+        nulls = (f"CAST(NULL AS {self.schema[c].dataType.simpleString()}) AS {c}" for c in columns)
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which stay invisible until a commit lists them."""
         load = f"load={uuid.uuid4().hex}"

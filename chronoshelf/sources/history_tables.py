@@ -29,6 +29,8 @@ class HistoryTable:
     Versions lie on shelves: open, closed, and one per archived month. A change never touches a
     closed version, so a batch reads and replaces the open shelf alone and adds to the closed one,
     in a single commit. Its cost does not grow with the length of the history.
+
+    A catalog view of the same name follows each commit, so SQL can read the history too.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: str, dim: Dimension):
@@ -37,11 +39,16 @@ class HistoryTable:
         self._table = FolderTable(spark, folder, columns, partition_by="shelf", dated_by=dim.end)
 
     def create(self, *, if_absent: bool = False) -> None:
-        latest = self._table.commits.latest()
+        """Create an empty history. An existing one is an error, or with `if_absent` is kept."""
+        latest, listed = self._table.commits.latest(), self._spark.catalog.tableExists(self._name)
+        if latest.number == 0 and listed:
+            raise FileExistsError(f"{self._name} exists, and is not a history")
         if latest.number == 0:
             self._table.commits.add(latest, [])
         elif not if_absent:
             raise FileExistsError(f"The history {self._name} exists already")
+        if not listed:
+            self._define_view("CREATE")
 
     def versions(self) -> DataFrame:
         return self._shelves().drop("shelf")
@@ -104,7 +111,7 @@ class HistoryTable:
             return
         month = month_of(self._dim.end).cast("string")
         shelf = F.when(due, F.concat(F.lit(_ARCHIVE), month)).otherwise(_CLOSED)
-        self._table.append(closed.withColumn("shelf", shelf), lambda shelf: shelf == _CLOSED)
+        self._commit(closed.withColumn("shelf", shelf), lambda shelf: shelf == _CLOSED)
 
     def unlisted(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention job to expire."""
@@ -127,7 +134,15 @@ class HistoryTable:
 
     def _publish(self, versions: DataFrame, replacing: Callable[[str], bool]) -> None:
         shelf = F.when(self._dim.is_open(), _OPEN).otherwise(_CLOSED)
-        self._table.append(versions.withColumn("shelf", shelf), replacing)
+        self._commit(versions.withColumn("shelf", shelf), replacing)
+
+    def _commit(self, shelved: DataFrame, replacing: Callable[[str], bool]) -> None:
+        self._require_created()
+        self._table.append(shelved, replacing)
+        self._define_view("ALTER")
+
+    def _define_view(self, verb: str) -> None:
+        self._spark.sql(f"{verb} VIEW {self._name} AS {self._table.as_sql(self._dim.columns)}")
 
 
 class SplicedHistory(BatchTable):
@@ -158,22 +173,23 @@ class SplicedHistory(BatchTable):
         if not self.commits.latest().parts:
             self.write(scd2.link(pool, self._dim), batch, before_commit)
             return
-        pool = prepare_for_sampling(pool.unionByName(self._exposed(pool), allowMissingColumns=True))
+        exposed = self.lasting_until(pool, self._dim.changed_at)
+        exposed = exposed.withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end")
+        pool = prepare_for_sampling(pool.unionByName(exposed, allowMissingColumns=True))
         end = F.col(scd2.NEXT_CHANGE)
         shortened = (end >= F.col("_earliest")) & ~end.eqNullSafe(F.col("_stored_end"))
         news = scd2.link(pool, self._dim).where(F.col("_earliest").isNull() | shortened)
         self.write(news, batch, before_commit)
 
-    def _exposed(self, changes: DataFrame) -> DataFrame:
-        """The records that a batch can shorten: those lasting until their key's earliest change."""
-        dim = self._dim
-        reach = changes.groupBy(*dim.keys).agg(F.min(dim.changed_at).alias("_earliest"))
-        recent = self.scan_since(first_day(changes, dim.changed_at))
-        return (
-            lookup_join(recent, reach, dim.keys, "inner")
-            .withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end")
-            .where(~holds(F.col("_stored_end") < F.col("_earliest")))
-        )
+    def lasting_until(self, rows: DataFrame, at: str) -> DataFrame:
+        """For each key of the rows, the records that last until its `_earliest` time in `at`.
+
+        They hold every version that is in force then or later, and perhaps a few that are not.
+        """
+        keys = self._dim.keys
+        reach = rows.groupBy(*keys).agg(F.min(at).alias("_earliest"))
+        records = lookup_join(self.scan_since(first_day(rows, at)), reach, keys, "inner")
+        return records.where(~holds(F.col(scd2.NEXT_CHANGE) < F.col("_earliest")))
 
     def load(
         self, changes: DataFrame, batch_column: str, before_commit: BeforeCommit = None

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoshelf.functions.instants import OPEN, day_of, instant, seconds
-from chronoshelf.operators.mutations import last_per_key
+from chronoshelf.functions.instants import OPEN, instant, seconds
 from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
 from chronoshelf.operators.timeline import Timeline, last_before
 from chronoshelf.prices import CHANGE, PRICES
-from chronoshelf.sources.batch_table import BatchTable, LatestTable, UpsertTable
+from chronoshelf.sources.batch_table import LatestTable, UpsertTable
 from chronoshelf.sources.folder_table import first_day
 from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.streaming.job import StreamJob
@@ -59,7 +58,7 @@ class LookupPricing(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         answer = "lookup_id BIGINT, name STRING, asked_at TIMESTAMP_NTZ, seq BIGINT, price INT"
-        self._changes = BatchTable(spark, f"{folder}/changes", CHANGE)
+        self._history = SplicedHistory(spark, f"{folder}/history", CHANGE, PRICES)
         self._answers = UpsertTable(
             spark, f"{folder}/answers", answer, ["lookup_id"], dated_by="asked_at"
         )
@@ -76,8 +75,8 @@ class LookupPricing(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.where("lookup_id IS NULL AND name IS NOT NULL")
-        if not self._changes.holds_batch(batch_id):
-            self._changes.write(changes, batch_id)
+        if not self._history.holds_batch(batch_id):
+            self._history.splice(changes, batch_id)
         asked = batch.where("lookup_id IS NOT NULL").select("lookup_id", "name", "asked_at")
         questions = materialize(asked.union(self._put_in_doubt(changes).select(asked.columns)))
         self._answers.upsert(self._answer(questions), batch_id)
@@ -91,19 +90,11 @@ class LookupPricing(StreamJob):
         recent = self._answers.scan_since(first_day(changes, "changed_at"))
         return lookup_join(recent, reach, ["name"], "inner").where("asked_at > earliest")
 
-    def _candidates(self, questions: DataFrame) -> DataFrame:
-        """The changes that could answer. Of older ones, only each product's last is shuffled."""
-        changes = self._changes.scan().withColumnRenamed("changed_at", "at")
-        is_recent = day_of("at") >= first_day(questions, "asked_at")
-        recent = changes.where(is_recent)
-        possible = last_per_key(changes.where(~is_recent), ["name"], ["at", "seq"]).union(recent)
-        asked = questions.groupBy("name").agg(F.max("asked_at").alias("last_asked"))
-        joined = lookup_join(possible, asked, ["name"], "inner", sample_from=recent)
-        return joined.where("at < last_asked").drop("last_asked")
-
     def _answer(self, questions: DataFrame) -> DataFrame:
+        candidates = self._history.lasting_until(questions, "asked_at")
+        changes = candidates.selectExpr("name", "changed_at AS at", "seq", "price")
         events = questions.withColumnRenamed("asked_at", "at").unionByName(
-            prepare_for_sampling(self._candidates(questions)), allowMissingColumns=True
+            prepare_for_sampling(changes), allowMissingColumns=True
         )
         is_question, change = F.col("lookup_id").isNotNull(), F.col("change")
         valid = F.col("at").between(change["at"] + seconds(1), instant(OPEN))

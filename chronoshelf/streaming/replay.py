@@ -5,12 +5,11 @@ This is how a job's table is built from the past before the job is pointed at th
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronoshelf.functions.instants import from_micros, to_micros
+from chronoshelf.functions.instants import instant
 from chronoshelf.operators.skew import task_count
 from chronoshelf.session import LISTING_TASKS, overriding
 from chronoshelf.sources import files
@@ -29,14 +28,12 @@ class Feed:
     inbox: str
 
     def portions(self, count: int) -> list[DataFrame]:
-        """All rows, cut into equally long spans of arrival time."""
-        arrival = F.col(self.arrived_at)
-        first, last = self.rows.agg(to_micros(F.min(arrival)), to_micros(F.max(arrival))).first()
-        if first is None:
-            return [self.rows] * count
-        span = (last - first) // count + 1
-        edges = [from_micros(F.lit(first + span * index)) for index in range(count + 1)]
-        return [self.rows.where((arrival >= a) & (arrival < b)) for a, b in pairwise(edges)]
+        """All rows, cut by arrival time into portions of about the same size."""
+        arrival, shares = F.col(self.arrived_at), [index / count for index in range(1, count)]
+        quantiles = F.percentile_approx(arrival, shares, accuracy=100).cast("array<string>")
+        edges = self.rows.agg(quantiles).first()[0] or []
+        portion = sum(((arrival > instant(edge)).cast("int") for edge in edges), F.lit(0))
+        return [self.rows.where(portion == index) for index in range(count)]
 
     def deliver(self, portion: DataFrame) -> None:
         portion.write.parquet(self.inbox, "append")

@@ -32,7 +32,8 @@ _ARROW_TYPES = {
 _TITLES = ["Чай", "Кофе 1", "Кофе 2", "caf\xe9", 'a,"b"', "<&>_x0041_", "a\r\nb", "😀" * 300, ""]
 _UNLISTED = [" чай\xa0", "Кофе 3", "cafe\N{COMBINING ACUTE ACCENT}", "Чайй", "😀" * 299, "\x01"]
 _NAMES = ["Чай"] * 10 + _TITLES + _UNLISTED + [None]
-_PRICES = [100] * 6 + [90, 90, 91, 50, 200, 20, 500, 0, -1, 2**31 - 1, -(2**31), None]
+_PRICES = [100] * 6 + [90, 90, 91, 50, 200, 20, 500, 1000, 5000, 5001]
+_PRICES += [0, -1, 2**31 - 1, -(2**31), None]
 _IDS = [7] * 8 + [0, 1, 2, 3, 4, -5, 2**40, None]
 _VALUES = ["a", "b", "", " a ", "it's;", "<\\>", "1\r\n2", "😀" * 10, "=1+1", "007", "NULL", None]
 _OFFERED_VALUES = _VALUES + ["ten letter   ", "eleven long", "ten letter\t"]

@@ -9,6 +9,7 @@ from chronoshelf.functions.instants import read_clock
 from chronoshelf.plans.history_loads import clock_stamped_price_update
 from chronoshelf.prices import CHANGE, PRICES
 from chronoshelf.schemas import PRICE_HISTORY
+from chronoshelf.sources import tables
 from chronoshelf.sources.history_tables import HistoryTable, LateChangeError, SplicedHistory
 from tests.support import one_by_one
 from tests.support.frames import OPEN, SECOND, as_text, assert_same_rows, frame, rows_of, table_rows
@@ -34,6 +35,22 @@ def test_creation_is_strict_unless_asked_otherwise(spark, workspace, table):
         HistoryTable(spark, workspace.table("other"), PRICE_HISTORY, PRICES).current()
 
 
+def test_sql_reads_a_history_by_its_name(spark, workspace):
+    name = workspace.table("prices")
+    table = prices.price_table(spark, name)
+    assert spark.table(name).dtypes == frame(spark, PRICE_HISTORY, []).dtypes
+    for count in (1, 4):
+        table.apply(frame(spark, CHANGE, EARLIER[spark.table(name).count() : count]))
+        expected = one_by_one.apply_changes([], EARLIER[:count])
+        assert_same_rows(spark.sql(f"SELECT * FROM {name}"), expected)
+
+
+def test_the_name_of_another_table_is_not_taken_over(spark, workspace):
+    tables.create(spark, workspace.table("prices"), PRICE_HISTORY)
+    with pytest.raises(FileExistsError, match="not a history"):
+        prices.price_table(spark, workspace.table("prices"))
+
+
 def test_a_batch_does_not_rewrite_closed_versions(spark, table):
     closed_files = {path for path in table.versions().inputFiles() if "shelf=closed" in path}
     table.merge(frame(spark, CHANGE, [ON_TIME]))

@@ -30,6 +30,13 @@ def test_one_edit_matches_equal_comparing_all_pairs(spark):
     assert_same_rows(one_edit_matches(*sides), expected)
 
 
+def test_very_long_and_repetitive_names_take_linear_time(spark):
+    half = "a" * 100_000
+    typed = frame(spark, "text STRING", [(half + half,)])
+    known = frame(spark, "text STRING", [(half + "b" + half[1:],), (half + "a" + half,), (half,)])
+    assert_same_rows(one_edit_matches(typed, known).select("matches"), [(2,)])
+
+
 @runs("unknown_name_matches")
 def test_unknown_name_matches(run):
     titles = {title for _, _, title, _ in run.input("products")} - {None}

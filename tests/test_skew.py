@@ -20,6 +20,12 @@ def test_salted_lookup_equals_the_plain_join_though_key_types_differ(spark, spli
     assert_same_rows(skew.lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+def test_columns_of_any_type_pass_through_a_salted_join(spark, split_hot_keys):
+    facts = frame(spark, "key BIGINT, fact INT", FACTS).selectExpr("key", "map('n', fact) AS m")
+    joined = skew.lookup_join(facts, frame(spark, "key BIGINT", [(1,)]), ["key"], "left_semi")
+    assert_same_rows(joined.select("key", "m.n"), FACTS[:60])
+
+
 def test_salted_inner_join_equals_the_plain_join(spark, split_hot_keys):
     left = frame(spark, "key BIGINT, a INT", FACTS)
     crowded = [(key, n) for key in (1, 2) for n in range(20)]
