@@ -23,6 +23,7 @@ _DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 1 << 20}
 # their pieces, and with them everything that is collected or broadcast, whatever the input's size.
 MAX_HOT_KEYS = 8192
 _ROWS_PER_TASK = 1_000_000
+_COSTLY_BYTES_PER_TASK = 1 << 20
 _SAMPLES_PER_HOT_KEY = 32
 # Pieces are much smaller than a task's share, so that hashing them to tasks evens out.
 PIECES_PER_TASK = 8
@@ -48,21 +49,26 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so few bytes that Spark would give them to one task anyway."""
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
+    return sum(int(str(size)) for size in sizes)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that Spark would give them to one task anyway."""
+    return _source_bytes(rows) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows to all cores by the hash of some columns, ahead of work that is costly per row.
 
-    Adaptive execution goes by bytes, and would gather such rows into too few tasks.
+    Adaptive execution would gather such rows into too few tasks.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores if _is_small(rows) else max(cores, task_count(spark)), *by)
+    by_size = min(task_count(spark), _source_bytes(rows) // _COSTLY_BYTES_PER_TASK)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *by)
 
 
 def prepare_for_sampling(rows: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ class FolderTable:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which stay invisible until a commit lists them."""
         load = f"load={uuid.uuid4().hex}"
-        rows = rows.to(self.schema)
+        rows = rows.select(self.schema.names).to(self.schema)
         if self._dated_by:
             rows = rows.withColumn(_DAY, day_of(self._dated_by))
         if self._dated_by and not self._partition_by:
@@ -141,14 +141,19 @@ class FolderTable:
         rows.write.parquet(f"{self._root.path}/{load}", partitionBy=self._partition_by)
         return self._parts_of(load)
 
-    def append(self, rows: DataFrame, replacing: Callable[[str], bool] = lambda _: False) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        replacing: Callable[[str], bool] = lambda _: False,
+        batch: Batch = None,
+    ) -> None:
         """Add rows, and in the same commit retire the partitions whose value is `replacing`."""
         base = self.commits.latest()
         kept = [part for part in base.parts if not replacing(partition_value(part))]
-        self.commits.add(base, kept + self.stage(rows))
+        self.commits.add(base, kept + self.stage(rows), batch)
 
     def unlisted(self) -> list[str]:
-        """The folders that were retired or never committed, for a retention job to expire."""
+        """The retired and uncommitted folders, to be expired while no writer is at work."""
         listed = set(self.commits.latest().parts)
         found = (part for load in self._root.names() for part in self._parts_of(load))
         return [f"{self._root.path}/{part}" for part in found if part not in listed]

@@ -58,8 +58,7 @@ class HistoryTable:
         archived = F.col("shelf").startswith(_ARCHIVE)
         month = F.when(archived, F.substr("shelf", F.lit(len(_ARCHIVE) + 1)).cast("date"))
         tier = F.when(archived, "archive").otherwise("live")
-        everything = self._shelves()
-        return everything.withColumns({"tier": tier, "archive_month": month}).drop("shelf")
+        return self._shelves().withColumns({"tier": tier, "archive_month": month}).drop("shelf")
 
     def current(self) -> DataFrame:
         return temporal.current(self._open_versions(), self._dim)
@@ -71,28 +70,34 @@ class HistoryTable:
 
     def append(self, versions: DataFrame) -> None:
         """Add finished versions as they are."""
-        self._publish(versions, replacing=lambda _: False)
+        self._commit(self._shelved(versions), replacing=lambda _: False)
 
     def rewrite(self, versions: DataFrame) -> None:
         """Replace all versions, as after a repair or a rollback."""
-        self._publish(versions, replacing=lambda _: True)
+        self._commit(self._shelved(versions), replacing=lambda _: True)
 
-    def apply(self, changes: DataFrame) -> None:
-        """Apply every change, without asking whether it is late."""
-        self._replace_open(scd2.apply(self._open_versions(), changes, self._dim))
+    def apply(self, changes: DataFrame, batch: Batch = None) -> None:
+        """Apply every change, without asking whether it is late.
+
+        Applying changes twice would version them twice. Naming their `batch` makes a retry safe.
+        """
+        if not self._holds(batch):
+            self._replace_open(scd2.apply(self._open_versions(), changes, self._dim), batch)
 
     @removing_steps()
-    def merge(self, changes: DataFrame, quarantine: str | None = None) -> None:
+    def merge(self, changes: DataFrame, quarantine: str | None = None, batch: Batch = None) -> None:
         """Apply the changes that are not late, and add the late ones to the `quarantine` folder.
 
         Without a quarantine, a late change raises `LateChangeError` and nothing is applied.
         """
+        if self._holds(batch):
+            return
         on_time, late = scd2.split_late(self._open_versions(), changes, self._dim)
         if quarantine is not None:
             self._dim.once_each(late).write.parquet(quarantine, "append")
         elif not late.isEmpty():
             raise LateChangeError(f"{late.count()} changes are late, such as {late.first()}")
-        self.apply(on_time)
+        self.apply(on_time, batch)
 
     def set_now(self, values: DataFrame) -> str:
         """Change each key to its row of `values` at one clock reading, which is returned."""
@@ -114,7 +119,7 @@ class HistoryTable:
         self._commit(closed.withColumn("shelf", shelf), lambda shelf: shelf == _CLOSED)
 
     def unlisted(self) -> list[str]:
-        """The folders that are no longer part of the table, for a retention job to expire."""
+        """The retired and uncommitted folders, to be expired while no writer is at work."""
         return self._table.unlisted()
 
     def _require_created(self) -> None:
@@ -129,16 +134,20 @@ class HistoryTable:
     def _open_versions(self) -> DataFrame:
         return self._shelves(_OPEN).drop("shelf")
 
-    def _replace_open(self, versions: DataFrame) -> None:
-        self._publish(versions, replacing=lambda shelf: shelf == _OPEN)
+    def _holds(self, batch: Batch) -> bool:
+        return batch is not None and batch in self._table.commits.batches()
 
-    def _publish(self, versions: DataFrame, replacing: Callable[[str], bool]) -> None:
-        shelf = F.when(self._dim.is_open(), _OPEN).otherwise(_CLOSED)
-        self._commit(versions.withColumn("shelf", shelf), replacing)
+    def _shelved(self, versions: DataFrame) -> DataFrame:
+        return versions.withColumn("shelf", F.when(self._dim.is_open(), _OPEN).otherwise(_CLOSED))
 
-    def _commit(self, shelved: DataFrame, replacing: Callable[[str], bool]) -> None:
+    def _replace_open(self, versions: DataFrame, batch: Batch = None) -> None:
+        self._commit(self._shelved(versions), lambda shelf: shelf == _OPEN, batch)
+
+    def _commit(
+        self, shelved: DataFrame, replacing: Callable[[str], bool], batch: Batch = None
+    ) -> None:
         self._require_created()
-        self._table.append(shelved, replacing)
+        self._table.append(shelved, replacing, batch)
         self._define_view("ALTER")
 
     def _define_view(self, verb: str) -> None:

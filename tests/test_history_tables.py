@@ -71,6 +71,13 @@ def test_a_late_change_stops_the_merge_unless_there_is_a_quarantine(spark, works
     assert_same_rows(spark.read.parquet(workspace.folder("late")), [LATE])
 
 
+def test_a_named_batch_is_merged_only_once(spark, table):
+    changes = [ON_TIME, (7, "tea", 14, JULY + 9 * SECOND)]
+    for _ in range(2):
+        table.merge(frame(spark, CHANGE, changes), batch="july")
+    assert_same_rows(table.versions(), one_by_one.apply_changes(STORED, changes))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     poisoned = table.versions().withColumn("price", F.expr("1 DIV (price - 11)"))
     with pytest.raises(PySparkException):
