@@ -12,7 +12,7 @@ from chronoshelf.operators import scd2
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.prices import PRICES, as_text
 from chronoshelf.restart import stop_and_resume
-from chronoshelf.schemas import CATALOG_CSV, PRICE_HISTORY
+from chronoshelf.schemas import CATALOG_CSV
 from chronoshelf.sources import csv_files, deliveries, tables
 from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.sources.inputs import load
@@ -21,11 +21,9 @@ from chronoshelf.workspace import Workspace
 
 def price_history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price history from the whole change log, one version per change."""
-    name = Workspace(spark).table("price_history")
-    tables.create(spark, name, PRICE_HISTORY, if_absent=True)
-    versions = scd2.build(load(spark, data_dir, "price_changes"), PRICES)
-    tables.append(name, versions.select(PRICES.columns))
-    return as_text(tables.scan(spark, name))
+    table = prices.price_table(spark, Workspace(spark).table("price_history"))
+    table.append(scd2.build(load(spark, data_dir, "price_changes"), PRICES))
+    return as_text(table.versions())
 
 
 def price_history_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:

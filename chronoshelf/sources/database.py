@@ -10,16 +10,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, VarcharType
 
 from chronoshelf.sources.tables import checked_name
-from chronoshelf.workspace import is_local, shared_folder
+from chronoshelf.workspace import is_local, materialize, removing_steps, shared_folder
 
 URL_SETTING = "spark.chronoshelf.jdbc.url"
 CONNECTIONS_SETTING = "spark.chronoshelf.jdbc.connections"
 
 _DEFAULT_CONNECTIONS = 4
-_STAGING_ATTEMPTS = 3
+_STAGING_ATTEMPTS = 8
+_PIECE, _MAX_PIECES = "_piece", 1000
 _ROWS_PER_REQUEST = "10000"
 # Spark's type names that standard SQL spells differently.
 _SQL_TYPES = {"double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz": "TIMESTAMP"}
@@ -70,25 +72,23 @@ class Database:
         markers = ", ".join("?" * len(values))
         self._execute(f"INSERT INTO {checked_name(name)} VALUES ({markers})", values)
 
+    @removing_steps()
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows by column position: all of them exactly once, or none.
 
         Spark commits each task's rows separately, and again if the task is rerun. So the tasks fill
-        a staging table, and the database copies it over in one transaction once its count is right.
+        a staging table, and the database copies it over in one transaction once it is right.
         """
-        target, expected = checked_name(name), rows.count()
+        target = checked_name(name)
         # A cast drops the VARCHAR lengths that scanned columns carry; the target enforces its own.
-        rows = rows.select(*(rows[f.name].cast(f.dataType) for f in rows.schema))
-        options = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": str(self.connections)}
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staging_table(target, rows.schema) as staging:
-                rows.write.jdbc(self.url, staging, "append", {**self.properties, **options})
-                staged = self._count(staging)
-                if staged == expected:
-                    self._execute(f"INSERT INTO {target} SELECT * FROM {staging}")
-                    return
-            _log.warning("Staged %d rows for %s instead of %d", staged, name, expected)
-        raise RuntimeError(f"Could not stage the rows for {name} exactly once; it is unchanged")
+        plain = (rows[field.name].cast(field.dataType) for field in rows.schema)
+        piece = F.pmod(F.spark_partition_id(), F.lit(_MAX_PIECES))
+        pieces = materialize(rows.select(*plain, piece.alias(_PIECE)))
+        sizes = dict(pieces.groupBy(_PIECE).count().collect())
+        with self._staging_table(target, pieces.schema) as staging:
+            self._stage(pieces, sizes, staging)
+            columns = ", ".join(map(_quoted, rows.columns))
+            self._copy(f"INSERT INTO {target} SELECT {columns} FROM {staging}", sum(sizes.values()))
 
     def read(self, name: str, split_by: Sequence[str], *, push_filters: bool = True) -> DataFrame:
         """Scan a table in parallel, with the column names and types that the database reports.
@@ -119,6 +119,32 @@ class Database:
         predicates = [f"{share} = {index}" for index in range(count)]
         return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
 
+    def _stage(self, pieces: DataFrame, due: dict[int, int], staging: str) -> None:
+        """Write the pieces, and again those that did not arrive with the row count that is due."""
+        options = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": str(self.connections)}
+        for _ in range(_STAGING_ATTEMPTS):
+            writer = pieces.where(F.col(_PIECE).isin(*due)).write
+            writer.jdbc(self.url, staging, "append", {**self.properties, **options})
+            due = dict(due.items() - set(self._piece_sizes(staging)))
+            if not due:
+                return
+            _log.warning("%d pieces did not arrive exactly once; writing them again", len(due))
+            listed = ", ".join(map(str, due))
+            self._execute(f"DELETE FROM {staging} WHERE {_quoted(_PIECE)} IN ({listed})")
+        raise RuntimeError("Could not stage the rows exactly once; the table is unchanged")
+
+    def _copy(self, sql: str, expected_rows: int) -> None:
+        """Commit an insert only if its count is right: a task given up for lost may yet write."""
+        with self._prepared(sql) as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                if statement.executeLargeUpdate() != expected_rows:
+                    raise RuntimeError("The staged rows changed; the table is unchanged")
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _sql_type(self, declared: DataType) -> str:
         derby = self.url.startswith("jdbc:derby:")
         if isinstance(declared, VarcharType):
@@ -156,8 +182,9 @@ class Database:
                 statement.setObject(position, value)
             statement.execute()
 
-    def _count(self, name: str) -> int:
-        with self._prepared(f"SELECT COUNT(*) FROM {name}") as statement:
-            result = statement.executeQuery()
-            result.next()
-            return result.getLong(1)
+    def _piece_sizes(self, staging: str) -> Iterator[tuple[int, int]]:
+        piece = _quoted(_PIECE)
+        with self._prepared(f"SELECT {piece}, COUNT(*) FROM {staging} GROUP BY {piece}") as query:
+            result = query.executeQuery()
+            while result.next():
+                yield result.getInt(1), result.getLong(2)

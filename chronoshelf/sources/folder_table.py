@@ -4,14 +4,15 @@ Plain Parquet tables cannot add some files and retire others in one step, nor re
 they hold. Here each write goes to a new folder that nobody reads yet. A small numbered file then
 lists the folders that make up the table, and the batch that was applied:
 
-    prices/load=5f0c.../shelf=open/part-00000.parquet
-    prices/_commits/00000002.json      {"batch": 7, "parts": ["load=5f0c.../shelf=open", ...]}
+    prices/load=<time>-<id>/shelf=open/part-00000.parquet
+    prices/_commits/00000002.json    {"batch": 7, "parts": ["load=<time>-<id>/shelf=open", ...]}
 
 A job that stops before writing that file has changed nothing. One writer at a time is assumed.
 Nothing is deleted, since readers may still use an older commit; see `FolderTable.unlisted`.
 """
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -124,15 +125,20 @@ class FolderTable:
     def as_sql(self, columns: Sequence[str]) -> str:
         """A query for some stored columns of the latest commit."""
         parts = self.commits.latest().parts
-        if parts:
-            folders = f"{self._root.path}/{{{','.join(parts)}}}"
-            return f"SELECT {', '.join(columns)} FROM parquet.`{folders}`"
-        nulls = (f"CAST(NULL AS {self.schema[c].dataType.simpleString()}) AS {c}" for c in columns)
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
+        if not parts:
+            types = {name: self.schema[name].dataType.simpleString() for name in columns}
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+            return f"SELECT {nulls} LIMIT 0"
+        levels = ["load", self._partition_by] if self._partition_by else ["load"]
+        folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+        return (
+            f"SELECT {', '.join(columns)} FROM parquet.`{self._root.path}` "
+            f"WHERE {folder} IN ({', '.join(map(repr, parts))})"
+        )
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which stay invisible until a commit lists them."""
-        load = f"load={uuid.uuid4().hex}"
+        load = f"load={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
         rows = rows.select(self.schema.names).to(self.schema)
         if self._dated_by:
             rows = rows.withColumn(_DAY, day_of(self._dated_by))

@@ -62,6 +62,21 @@ def test_rows_that_a_rerun_task_wrote_twice_arrive_once(spark, database, table,
     assert_same_rows(database.read(table, ["id"]), [*ROWS, (5, "once")])
 
 
+def test_rows_that_a_lost_task_writes_after_the_check_stop_the_append(
+    spark, database, table, monkeypatch
+):
+    stage = Database._stage
+
+    def stage_with_a_straggler(self, pieces, due, staging):
+        stage(self, pieces, due, staging)
+        pieces.write.jdbc(self.url, staging, "append")
+
+    monkeypatch.setattr(Database, "_stage", stage_with_a_straggler)
+    with pytest.raises(RuntimeError, match="unchanged"):
+        database.append(table, frame(spark, INPUTS["kv_rows"], [(5, "twice")]))
+    assert_same_rows(database.read(table, ["id"]), ROWS)
+
+
 def test_a_history_keeps_its_long_names_and_exact_bounds(spark, database):
     name = f"history_{uuid.uuid4().hex}"
     versions = [("я" * 40_000, 1, datetime(2024, 11, 7, 18, 10, 48, 1), OPEN), (None,) * 4]
