@@ -22,12 +22,14 @@ _DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 1 << 20}
 # A hot key holds at least 1 / MAX_HOT_KEYS of the rows. This bounds the number of hot keys and of
 # their pieces, and with them everything that is collected or broadcast, whatever the input's size.
 MAX_HOT_KEYS = 8192
+# A key beyond this many rows is hot even if the session has few shuffle partitions.
 _ROWS_PER_TASK = 1_000_000
-_COSTLY_BYTES_PER_TASK = 1 << 20
-_SAMPLES_PER_HOT_KEY = 32
 # Pieces are much smaller than a task's share, so that hashing them to tasks evens out.
 PIECES_PER_TASK = 8
 
+_SAMPLES_PER_HOT_KEY = 32
+_COSTLY_BYTES_PER_TASK = 1 << 20
+
 KEY_HASH = "_key_hash"
 _HASHABLE = (NumericType, StringType, DatetimeType)
 
@@ -61,6 +63,12 @@ def _is_small(rows: DataFrame) -> bool:
     return _source_bytes(rows) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark itself judges a join's side small enough to spare the other side a shuffle."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows to all cores by the hash of some columns, ahead of work that is costly per row.
 
@@ -140,10 +148,9 @@ def _replicate(
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join rows of any skew to a table with one row per key.
 
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. Neither side has to be small; Spark
-    still broadcasts one if it measures it to be.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. Neither side has to be small.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = None if _will_be_broadcast(lookup) else find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     copies = _replicate(lookup, keys, hot, "_salt", rows)
@@ -152,6 +159,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side may have hot keys."""
+    if _will_be_broadcast(left) or _will_be_broadcast(right):
+        return left.join(right, list(keys))
     left_hot, right_hot = find_hot_keys(left, keys), find_hot_keys(right, keys)
     salts = []
     if left_hot:

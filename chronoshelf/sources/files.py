@@ -27,33 +27,28 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _empty_files(folder: str, pattern: str) -> list[str]:
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """`path` and `content` of the matching files of no bytes, which Spark's scans pass over."""
     system, root = locate(folder)
     found = system.get_file_info(fs.FileSelector(root, recursive=True))
     empty = (info for info in found if info.size == 0 and fnmatchcase(info.base_name, pattern))
     relative = (posixpath.relpath(info.path, root) for info in empty)
-    return [f"{folder}/{path}" for path in relative if not re.search(r"(^|/)[_.]", path)]
+    paths = [f"{folder}/{path}" for path in relative if not re.search(r"(^|/)[_.]", path)]
+    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listing.withColumn("content", F.lit(b""))
 
 
 def read(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path` and `content` of the matching files in a folder and its subfolders.
-
-    Spark passes over files of no bytes. They are added here, since a load must account for them.
-    """
+    """`path` and `content` of all matching files in and below a folder, empty ones included."""
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = files.select("path", "content")
-    empty = _empty_files(folder, pattern)
-    if not empty:
-        return files
-    empty_files = spark.createDataFrame(pa.table({"path": empty}))
-    return files.union(empty_files.withColumn("content", F.lit(b"")))
+    return files.select("path", "content").union(empty_files(spark, folder, pattern))
 
 
 def watch(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Like `read`, as a stream of the files that arrive. Files of no bytes never show up."""
+    """Like `read`, as a stream of the files that arrive, but without the `empty_files`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(folder, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch)
     return files.select("path", "content")

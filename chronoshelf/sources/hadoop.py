@@ -16,6 +16,9 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._child(""))
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from chronoshelf.operators import conform
+from chronoshelf.sources.hadoop import Folder
 
 _NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}", re.ASCII)
 
@@ -82,11 +83,12 @@ def replace(name: str, rows: DataFrame) -> DataFrame:
         rows.write.saveAsTable(name, format="parquet")
         return scan(spark, name)
     staging = f"{name}_{uuid.uuid4().hex}"
-    folder = {"folder": folder_for(spark, staging)}
-    spark.sql(f"CREATE TABLE {staging} LIKE {name} LOCATION :folder", args=folder)
+    folder = Folder(spark, folder_for(spark, staging))
+    folder.create()
+    spark.sql(f"CREATE TABLE {staging} LIKE {name} LOCATION ?", args=[folder.path])
     try:
         append(staging, rows)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args=folder)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION ?", args=[folder.path])
     finally:
         spark.sql(f"DROP TABLE {staging}")
     return scan(spark, name)

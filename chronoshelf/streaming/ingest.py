@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chronoshelf.functions.instants import day_of
 from chronoshelf.operators.skew import cluster_by
 from chronoshelf.schemas import CATALOG_CSV, PRICE_CHANGES, PRODUCTS
-from chronoshelf.sources import csv_files, deliveries, workbook_import
+from chronoshelf.sources import csv_files, deliveries, files, workbook_import, workbooks
 from chronoshelf.sources.batch_table import BatchTable, LatestTable
 from chronoshelf.sources.hadoop import Folder
 from chronoshelf.streaming.job import StreamJob, days_touched
@@ -60,13 +60,15 @@ class WorkbookIngest(StreamJob):
         return self._import.holds_batch(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._import.add(batch, batch_id)
+        self._import.add(batch.select("path"), batch_id)
 
     def result(self) -> DataFrame:
         return self._import.rows()
 
-    def rejected(self) -> DataFrame:
-        return workbook_import.rejected(self._import.scan())
+    def rejected(self, inbox: str) -> DataFrame:
+        """The workbooks that loaded nothing, with the empty files that the stream never offers."""
+        empty = workbook_import.check(files.empty_files(self.spark, inbox, workbooks.PATTERN))
+        return workbook_import.rejected(self._import.scan().unionByName(empty))
 
 
 class CatalogUpsert(StreamJob):
@@ -93,5 +95,7 @@ class CatalogUpsert(StreamJob):
     def result(self) -> DataFrame:
         return self._catalog.read().drop("delivered_at", "record_no")
 
-    def quarantined(self) -> DataFrame:
-        return self._quarantine.read()
+    def quarantined(self, inbox: str) -> DataFrame:
+        """The bad records and files, with the empty files that the stream never offers."""
+        empty = files.empty_files(self.spark, inbox, csv_files.PATTERN)
+        return self._quarantine.read().union(csv_files.bad(csv_files.check(empty, CATALOG_CSV)))

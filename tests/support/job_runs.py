@@ -5,7 +5,9 @@ in a session of its own. A test names its jobs with `@runs` and gets each outcom
 """
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
+from threading import Lock
 
 import duckdb
 import pytest
@@ -16,8 +18,13 @@ from chronoshelf.operators import skew
 from tests.support import odd_tables
 from tests.support.frames import plan_of, rows_of, table_rows
 
-# Settings that make the library split frequent keys even in inputs of a few rows.
-SPLIT_HOT_KEYS = {skew.MIN_HOT_ROWS: "4", skew.MIN_INPUT_BYTES: "0"}
+# Settings under which a few rows get the plans of a large input: nothing is small enough to
+# broadcast, and frequent keys are split.
+SPLIT_HOT_KEYS = {
+    skew.MIN_HOT_ROWS: "4",
+    skew.MIN_INPUT_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def runs(*jobs: str, on: tuple[str, ...] = ("sample", "odd")):
@@ -40,13 +47,16 @@ class Run:
 
 def run_all(spark, cases, folders: dict[str, str]) -> dict[tuple[str, str], Future]:
     jobs = plans.jobs()
+    # Derby can deadlock when tables are created and dropped at the same time.
+    embedded_database = Lock()
 
     def run(job, tables):
         session = spark.newSession()
         for setting in SPLIT_HOT_KEYS.items() if tables == "odd" else ():
             session.conf.set(*setting)
-        result = jobs[job](session, folders[tables])
-        return Run(job, folders[tables], result.columns, rows_of(result), plan_of(result))
+        with embedded_database if "database" in job else nullcontext():
+            result = jobs[job](session, folders[tables])
+            return Run(job, folders[tables], result.columns, rows_of(result), plan_of(result))
 
     # The first stream would do this by itself, but not safely from several threads.
     ensure_callback_server_started(spark.sparkContext._gateway)

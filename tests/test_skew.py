@@ -3,11 +3,16 @@ from pyspark.sql import functions as F
 
 from chronoshelf.operators import skew
 from chronoshelf.session import overriding
-from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.frames import assert_same_rows, frame, plan_of, rows_of
 
 FACTS = [(1, n) for n in range(30)] + [(1, 0)] * 30 + [(None, 0)] * 40 + [(2, 0), (3, 0)]
 
 
+def test_frequent_keys_are_hot_and_null_is_one(spark, split_hot_keys):
+    hot = skew.find_hot_keys(frame(spark, "key BIGINT, fact INT", FACTS), ["key"])
+    assert hot.table.count() == 2
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     assert skew.find_hot_keys(spark.range(500_000).selectExpr("id DIV 100 AS key"), ["key"]) is None
 
@@ -16,8 +21,15 @@ def test_evenly_spread_keys_are_not_hot(spark):
 def test_salted_lookup_equals_the_plain_join_though_key_types_differ(spark, split_hot_keys, how):
     facts = frame(spark, "key BIGINT, fact INT", FACTS)
     lookup = frame(spark, "key INT, label STRING", [(1, "hot"), (2, "cold"), (None, "never")])
-    assert skew.find_hot_keys(facts, ["key"]).table.count() == 2
-    assert_same_rows(skew.lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
+    salted = skew.lookup_join(facts, lookup, ["key"], how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted, facts.join(lookup, "key", how))
+
+
+def test_a_lookup_that_spark_broadcasts_is_neither_salted_nor_shuffled(spark):
+    facts = spark.range(300_000).selectExpr("id DIV 100000 AS key", "id AS fact")
+    plan = plan_of(skew.lookup_join(facts, spark.range(9).toDF("key"), ["key"], "left"))
+    assert "_salt" not in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_columns_of_any_type_pass_through_a_salted_join(spark, split_hot_keys):
