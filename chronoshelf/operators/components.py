@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
+from chronoshelf.operators.skew import lookup_join
 from chronoshelf.workspace import materialize
 
 # A pass costs several shuffles however few links are left, so one task finishes the last ones.
@@ -66,7 +66,7 @@ def components(links: DataFrame, max_links_in_task: int = MAX_LINKS_IN_TASK) ->
     links, passes = _simplified(links.toDF("a", "b")), []
     while links.count() > max_links_in_task:
         parents = _choose_parents(links, seed=len(passes))
-        half_merged = prepare_for_sampling(_replace(links, "a", parents))
+        half_merged = materialize(_replace(links, "a", parents))
         links = _simplified(_replace(half_merged, "b", parents))
         passes.append(parents)
     roots = materialize(_finish(links))

@@ -5,6 +5,7 @@ was an append that was not refused, since a get-or-create leaves a row whether o
 That turns the sequential replay into window functions over each key's calls.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,11 +57,12 @@ class RequestLog:
         deleted its key.
         """
         calls = calls.where(is_op(INSERT, GET_OR_CREATE, DELETE))
-        return self.resolve(self._after(table, calls), calls).where(self._is_call()).drop("_stored")
+        resolved = self.resolve(self._after(table, calls), drawn_from=[calls])
+        return resolved.where(self._is_call()).drop("_stored")
 
-    def resolve(self, calls: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
-        """Like `replay`, on an empty table."""
-        line = self._timeline(calls, sample_from, _last_delete=max_of_key(self._deletion()))
+    def resolve(self, calls: DataFrame, drawn_from: Sequence[DataFrame] = ()) -> DataFrame:
+        """Like `replay`, on an empty table. For `drawn_from`, see `Timeline.of`."""
+        line = self._timeline(calls, drawn_from, _last_delete=max_of_key(self._deletion()))
         erased = holds(F.struct(*self.order) < F.col("_last_delete"))
         return line.rows().select(*calls.columns, "created", "failed", erased.alias("erased"))
 
@@ -88,7 +90,7 @@ class RequestLog:
         )
         rows_before = F.when(all_present(self.keys), count).otherwise(0)
         return (
-            self._timeline(self._after(table, calls), calls, _inserted=sum_before(inserted))
+            self._timeline(self._after(table, calls), [calls], _inserted=sum_before(inserted))
             .annotate(_offset=last_before(offset))
             .rows()
             .where(self._is_call())
@@ -104,7 +106,7 @@ class RequestLog:
         calls = calls.where(can_change_table())
         next_delete = first_after(self._deletion())
         added = (
-            self._timeline(self._after(table, calls), calls, deleted_by=next_delete)
+            self._timeline(self._after(table, calls), [calls], deleted_by=next_delete)
             .rows()
             .where(self._is_call() & F.col("created"))
             .select(*table.columns, F.struct(*self.order).alias("created_by"), "deleted_by")
@@ -135,14 +137,14 @@ class RequestLog:
         return F.col("_stored").isNull()
 
     def _timeline(
-        self, calls: DataFrame, sample_from: DataFrame | None, **measures: Measure
+        self, calls: DataFrame, drawn_from: Sequence[DataFrame], **measures: Measure
     ) -> Timeline:
         leaves_rows = F.when(can_change_table() & all_present(self.keys), _can_append())
         tries = is_op(INSERT) | (is_op(GET_OR_CREATE) & ~F.col("_present"))
         # Inserts that stand for stored rows have no time, and come first.
         order = [F.col(self.order[0]).isNotNull(), *self.order]
         return (
-            Timeline.of(calls, self.keys, order, drop_copies=True, sample_from=sample_from)
+            Timeline.of(calls, self.keys, order, drop_copies=True, drawn_from=drawn_from)
             .annotate(_present=last_before(leaves_rows), **measures)
             .with_columns(_present=holds(F.col("_present")))
             .with_columns(created=tries & ~F.col("refused"), failed=tries & F.col("refused"))

@@ -3,42 +3,43 @@
 Each function takes a whole log and gives what applying its changes one by one would give.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds, to_text
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators.dimension import Dimension
-from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
-from chronoshelf.operators.timeline import Timeline, following, previous, rows_before
+from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.timeline import Measure, Timeline, following, previous, rows_before
 from chronoshelf.workspace import materialize
 
 NEXT_CHANGE = "next_change_at"
 
 
-def change_timeline(changes: DataFrame, dim: Dimension, changed_only: bool = False) -> Timeline:
+def change_timeline(
+    changes: DataFrame,
+    dim: Dimension,
+    *,
+    changed_only: bool = False,
+    drawn_from: Sequence[DataFrame] = (),
+) -> Timeline:
     """Each key's changes in order; with `changed_only`, without those that alter no attribute."""
-    line = Timeline.of(changes, dim.keys, dim.change_order, drop_copies=dim.redelivered)
+    line = Timeline.of(
+        changes, dim.keys, dim.change_order, drop_copies=dim.redelivered, drawn_from=drawn_from
+    )
     if not changed_only:
         return line
     repeats = dim.has_key() & F.col("_before").eqNullSafe(F.struct(*dim.attributes))
     return line.annotate(_before=previous(*dim.attributes)).where(~repeats)
 
 
-def link(
-    changes: DataFrame, dim: Dimension, *, changed_only: bool = False, numbered: bool = False
-) -> DataFrame:
-    """Changes with `next_change_at`, the time of their key's next change or null.
-
-    `numbered` adds `version_no`, which counts each key's changes from 1.
-    """
-    measures = {"_next": following(dim.changed_at)}
-    columns = [F.when(dim.has_key(), F.col("_next")[dim.changed_at]).alias(NEXT_CHANGE)]
-    if numbered:
-        measures["_earlier"] = rows_before()
-        columns.append((F.col("_earlier") + 1).alias("version_no"))
-    line = change_timeline(changes, dim, changed_only).annotate(**measures)
-    return line.rows().select(*changes.columns, *columns)
+def link(line: Timeline, dim: Dimension, **measures: Measure) -> DataFrame:
+    """A timeline's changes with `next_change_at`, the time of their key's next change or null."""
+    next_change = F.when(dim.has_key(), F.col(NEXT_CHANGE)[dim.changed_at])
+    annotated = line.annotate(**{NEXT_CHANGE: following(dim.changed_at)}, **measures)
+    return annotated.rows().withColumn(NEXT_CHANGE, next_change)
 
 
 def with_bounds(linked: DataFrame, dim: Dimension) -> DataFrame:
@@ -51,8 +52,17 @@ def with_bounds(linked: DataFrame, dim: Dimension) -> DataFrame:
 def build(
     changes: DataFrame, dim: Dimension, *, changed_only: bool = False, numbered: bool = False
 ) -> DataFrame:
-    """The history that a log makes from nothing. The log's other columns are kept."""
-    return with_bounds(link(changes, dim, changed_only=changed_only, numbered=numbered), dim)
+    """The history that a log makes from nothing. The log's other columns are kept.
+
+    `numbered` adds `version_no`, which counts each key's versions from 1.
+    """
+    line = change_timeline(changes, dim, changed_only=changed_only)
+    if numbered:
+        linked = link(line, dim, version_no=rows_before())
+        linked = linked.withColumn("version_no", F.col("version_no") + 1)
+    else:
+        linked = link(line, dim)
+    return with_bounds(linked, dim).drop("_before")
 
 
 def _with_effect(versions: DataFrame, dim: Dimension, effect: Column) -> DataFrame:
@@ -152,11 +162,11 @@ def backfill(history: DataFrame, changes: DataFrame, dim: Dimension) -> DataFram
     stored = lookup_join(history, gaining, dim.keys, "left").withColumn("added", F.lit(False))
     affected = F.col("_gains").isNotNull() & F.col(dim.start).isNotNull()
 
-    pool = prepare_for_sampling(stored.where(affected).unionByName(added, allowMissingColumns=True))
+    pool = stored.where(affected).unionByName(added, allowMissingColumns=True)
     order = [dim.start, "added", *dim.tiebreak, dim.end, *dim.attributes]
     next_start = F.when(dim.has_key(), F.col("_next")[dim.start])
     chained = (
-        Timeline.of(pool, dim.keys, order)
+        Timeline.of(pool, dim.keys, order, drawn_from=[history, changes])
         .annotate(_next=following(dim.start))
         .rows()
         .withColumn(dim.end, F.coalesce(next_start - seconds(1), instant(OPEN)))

@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StringType
 
-from chronoshelf.workspace import materialize
-
 MIN_HOT_ROWS = "spark.chronoshelf.skew.minHotRows"
 MIN_INPUT_BYTES = "spark.chronoshelf.skew.minInputBytes"
 _DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 1 << 20}
@@ -79,11 +77,6 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *by)
 
 
-def prepare_for_sampling(rows: DataFrame) -> DataFrame:
-    """Materialize costly rows, so that looking for hot keys does not compute them a second time."""
-    return rows if _is_small(rows) else materialize(rows)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys with more rows than a task should take, or None if there are none.
 

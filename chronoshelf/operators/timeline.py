@@ -229,18 +229,26 @@ class Timeline:
         order: Sequence[Column | str],
         *,
         drop_copies: bool = False,
-        sample_from: DataFrame | None = None,
+        drawn_from: Sequence[DataFrame] = (),
     ) -> Timeline:
         """Order each key's rows ascending, nulls last. Null keys form a key of their own.
 
         With `drop_copies`, rows that agree in key and order count once. Without it they stay, in
-        an order that holds for one `annotate` only. `sample_from` is a frame with the same hot
-        keys as `rows` that is cheaper to compute.
+        an order that holds for one `annotate` only.
+
+        Slicing reads the rows several times. If they are costly to compute, name the plain frames
+        that they are `drawn_from`: hot keys are then sought there first, and if there are any the
+        rows are materialized.
         """
-        sampled = rows if sample_from is None else sample_from
+        hot = None
+        if not drawn_from:
+            hot = find_hot_keys(rows, keys)
+        elif find_hot_keys(reduce(DataFrame.union, (f.select(*keys) for f in drawn_from)), keys):
+            rows = materialize(rows)
+            hot = find_hot_keys(rows, keys)
         partition = list(keys)
-        if hot := find_hot_keys(sampled, keys):
-            cuts = _Cuts.sample(sampled, keys, order, hot)
+        if hot:
+            cuts = _Cuts.sample(rows, keys, order, hot)
             if cuts.tied and drop_copies:
                 rows = rows.distinct()
             elif cuts.tied:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoshelf.functions.instants import day_of
+from chronoshelf.functions.instants import day_of, instant, to_text
 from chronoshelf.sources.hadoop import Folder
 
 Batch = int | str | None
@@ -73,11 +73,6 @@ def partition_value(part: str) -> str:
     return part.rpartition("=")[2]
 
 
-def first_day(rows: DataFrame, column: str) -> Column:
-    """The earliest date in a timestamp column, as a constant that `scan_since` can push down."""
-    return F.lit(rows.agg(day_of(F.min(column)).cast("string")).first()[0]).cast("date")
-
-
 class FolderTable:
     """The rows of the committed folders.
 
@@ -110,6 +105,13 @@ class FolderTable:
         """The rows dated on or after a day, and those without a date."""
         return self._read(None, (F.col(_DAY) >= day) | F.col(_DAY).isNull())
 
+    def scan_since_first(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like `scan_since`, from the earliest day in a timestamp column of other rows."""
+        if not self.commits.latest().parts:
+            return self.scan()
+        earliest = rows.agg(to_text(F.min(column))).first()[0]
+        return self.scan_since(day_of(instant(earliest)))
+
     def scan_days(self, days: Sequence[date]) -> DataFrame:
         listed = ", ".join(f"DATE '{day}'" for day in days)
         return self._read(None, F.expr(f"{_DAY} IN ({listed or 'NULL'})"))

@@ -9,11 +9,11 @@ from chronoshelf.functions.instants import day_of, instant, month_of, read_clock
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators import scd2, temporal
 from chronoshelf.operators.dimension import Dimension
-from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
+from chronoshelf.operators.skew import lookup_join
 from chronoshelf.restart import BeforeCommit
 from chronoshelf.sources import tables
 from chronoshelf.sources.batch_table import BatchTable
-from chronoshelf.sources.folder_table import Batch, FolderTable, first_day, partition_value
+from chronoshelf.sources.folder_table import Batch, FolderTable, partition_value
 from chronoshelf.workspace import removing_steps
 
 _OPEN, _CLOSED, _ARCHIVE = "open", "closed", "archive-"
@@ -178,27 +178,25 @@ class SplicedHistory(BatchTable):
     @removing_steps()
     def splice(self, changes: DataFrame, batch: Batch, before_commit: BeforeCommit = None) -> None:
         """Chain a batch into the history. Only new and shortened versions are written."""
-        pool = changes.select(self._change_columns)
-        if not self.commits.latest().parts:
-            self.write(scd2.link(pool, self._dim), batch, before_commit)
-            return
-        exposed = self.lasting_until(pool, self._dim.changed_at)
-        exposed = exposed.withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end")
-        pool = prepare_for_sampling(pool.unionByName(exposed, allowMissingColumns=True))
+        dim, changes = self._dim, changes.select(self._change_columns)
+        recent = self.scan_since_first(changes, dim.changed_at)
+        exposed = self.lasting_until(recent, changes, dim.changed_at)
+        pool = changes.unionByName(
+            exposed.withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end"), allowMissingColumns=True
+        )
+        linked = scd2.link(scd2.change_timeline(pool, dim, drawn_from=[changes, recent]), dim)
         end = F.col(scd2.NEXT_CHANGE)
         shortened = (end >= F.col("_earliest")) & ~end.eqNullSafe(F.col("_stored_end"))
-        news = scd2.link(pool, self._dim).where(F.col("_earliest").isNull() | shortened)
-        self.write(news, batch, before_commit)
+        self.write(linked.where(F.col("_earliest").isNull() | shortened), batch, before_commit)
 
-    def lasting_until(self, rows: DataFrame, at: str) -> DataFrame:
+    def lasting_until(self, records: DataFrame, rows: DataFrame, at: str) -> DataFrame:
         """For each key of the rows, the records that last until its `_earliest` time in `at`.
 
         They hold every version that is in force then or later, and perhaps a few that are not.
         """
-        keys = self._dim.keys
-        reach = rows.groupBy(*keys).agg(F.min(at).alias("_earliest"))
-        records = lookup_join(self.scan_since(first_day(rows, at)), reach, keys, "inner")
-        return records.where(~holds(F.col(scd2.NEXT_CHANGE) < F.col("_earliest")))
+        reach = rows.groupBy(*self._dim.keys).agg(F.min(at).alias("_earliest"))
+        joined = lookup_join(records, reach, self._dim.keys, "inner")
+        return joined.where(~holds(F.col(scd2.NEXT_CHANGE) < F.col("_earliest")))
 
     def load(
         self, changes: DataFrame, batch_column: str, before_commit: BeforeCommit = None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chronoshelf import keyed
 from chronoshelf.operators.request_log import INSERT, can_change_table
-from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
+from chronoshelf.operators.skew import lookup_join
 from chronoshelf.sources.batch_table import UpsertTable
 from chronoshelf.streaming.job import StreamJob
 
@@ -39,12 +39,12 @@ class KeyedTable(StreamJob):
         return self._state.holds_batch(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        calls = keyed.screen(batch).where(can_change_table()).drop("refused")
-        touched = calls.select("id").distinct()
-        stored = self._state.resolve(lookup_join(self._state.scan(), touched, ["id"], "left_semi"))
-        pool = prepare_for_sampling(stored.unionByName(calls, allowMissingColumns=True))
+        calls = keyed.screen(batch).where(can_change_table())
+        records, touched = self._state.scan(), calls.select("id").distinct()
+        stored = self._state.resolve(lookup_join(records, touched, ["id"], "left_semi"))
+        pool = stored.unionByName(calls, allowMissingColumns=True).fillna({"refused": False})
         changed = (
-            keyed.REQUESTS.resolve(pool.withColumn("refused", F.lit(False)))
+            keyed.REQUESTS.resolve(pool, drawn_from=[records, calls])
             .where("erased OR NOT (created <=> live)")
             .withColumns({"live": F.col("created"), "deleted": F.col("erased")})
         )

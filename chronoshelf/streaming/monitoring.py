@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import hour_of, seconds
 from chronoshelf.functions.keys import holds
-from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
+from chronoshelf.operators.skew import lookup_join
 from chronoshelf.operators.timeline import Timeline, last_before, max_before
 from chronoshelf.prices import CHANGE
 from chronoshelf.sources.batch_table import UpsertTable
-from chronoshelf.sources.folder_table import first_day
 from chronoshelf.streaming.job import Journal, StreamJob, days_touched
 
 
@@ -108,24 +107,25 @@ class RepricingSessions(StreamJob):
             "price AS high_price",
             "seq",
         )
-        pieces = singles.unionByName(self._within_reach(new), allowMissingColumns=True)
-        self._sessions.upsert(self._merge(pieces), batch_id)
+        reaching = new.withColumn("reach", F.col("changed_at") - self._gap)
+        recent = self._sessions.scan_since_first(reaching, "reach")
+        pieces = singles.unionByName(self._within_reach(recent, reaching), allowMissingColumns=True)
+        line = Timeline.of(pieces, ["name"], ["first_at", "seq"], drawn_from=[new, recent])
+        self._sessions.upsert(self._merge(line), batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read().where("changes > 1")
 
-    def _within_reach(self, changes: DataFrame) -> DataFrame:
+    def _within_reach(self, records: DataFrame, reaching: DataFrame) -> DataFrame:
         """The stored sessions that end late enough for one of the changes to join them.
 
         A session's end only moves later, so this keeps its newest record if it keeps any.
         """
-        reaching = changes.withColumn("reach", F.col("changed_at") - self._gap)
         reach = reaching.groupBy("name").agg(F.min("reach").alias("reach"))
-        recent = self._sessions.scan_since(first_day(reaching, "reach"))
-        records = lookup_join(recent, reach, ["name"], "inner").where("last_at >= reach")
-        return prepare_for_sampling(self._sessions.resolve(records.drop("reach")))
+        near = lookup_join(records, reach, ["name"], "inner").where("last_at >= reach")
+        return self._sessions.resolve(near.drop("reach"))
 
-    def _merge(self, pieces: DataFrame) -> DataFrame:
+    def _merge(self, pieces: Timeline) -> DataFrame:
         """The sessions that gained a change, and deletions for the stored ones they swallowed."""
         first_at, is_new = F.col("first_at"), F.col("seq").isNotNull()
         opening = F.when(~holds(first_at <= F.col("end_so_far") + self._gap), first_at)
@@ -133,8 +133,7 @@ class RepricingSessions(StreamJob):
         # Every piece counts towards its session; a swallowed one also stands for its own deletion.
         roles = F.when(swallowed, F.lit([False, True])).otherwise(F.lit([False]))
         return (
-            Timeline.of(pieces, ["name"], ["first_at", "seq"])
-            .annotate(end_so_far=max_before(F.col("last_at")))
+            pieces.annotate(end_so_far=max_before(F.col("last_at")))
             .annotate(session=last_before(opening))
             .rows()
             .withColumn("session", F.coalesce(opening, "session"))

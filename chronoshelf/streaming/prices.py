@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds
-from chronoshelf.operators.skew import lookup_join, prepare_for_sampling
+from chronoshelf.operators.skew import lookup_join
 from chronoshelf.operators.timeline import Timeline, last_before
 from chronoshelf.prices import CHANGE, PRICES
 from chronoshelf.sources.batch_table import LatestTable, UpsertTable
-from chronoshelf.sources.folder_table import first_day
 from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.streaming.job import StreamJob
 from chronoshelf.workspace import materialize
@@ -87,20 +86,22 @@ class LookupPricing(StreamJob):
     def _put_in_doubt(self, changes: DataFrame) -> DataFrame:
         """The stored answers to questions that were asked after one of the changes was made."""
         reach = changes.groupBy("name").agg(F.min("changed_at").alias("earliest"))
-        recent = self._answers.scan_since(first_day(changes, "changed_at"))
+        recent = self._answers.scan_since_first(changes, "changed_at")
         return lookup_join(recent, reach, ["name"], "inner").where("asked_at > earliest")
 
     def _answer(self, questions: DataFrame) -> DataFrame:
-        candidates = self._history.lasting_until(questions, "asked_at")
+        recent = self._history.scan_since_first(questions, "asked_at")
+        candidates = self._history.lasting_until(recent, questions, "asked_at")
         changes = candidates.selectExpr("name", "changed_at AS at", "seq", "price")
         events = questions.withColumnRenamed("asked_at", "at").unionByName(
-            prepare_for_sampling(changes), allowMissingColumns=True
+            changes, allowMissingColumns=True
         )
         is_question, change = F.col("lookup_id").isNotNull(), F.col("change")
         valid = F.col("at").between(change["at"] + seconds(1), instant(OPEN))
         # Having no lookup_id, changes sort after the questions asked at the very same instant.
+        order = ["at", "lookup_id", "seq"]
         return (
-            Timeline.of(events, ["name"], ["at", "lookup_id", "seq"], drop_copies=True)
+            Timeline.of(events, ["name"], order, drop_copies=True, drawn_from=[questions, recent])
             .annotate(change=last_before(F.when(~is_question, F.struct("at", "seq", "price"))))
             .rows()
             .where(is_question)
