@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.keys import all_present, holds, nulls_last
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, narrow
 
 
 def _other_columns(rows: DataFrame, used: Sequence[str]) -> list[str]:
@@ -31,6 +31,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def _absent(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows with distinct keys, those whose key the table lacks."""
+    return rows.join(narrow(table.select(*keys), rows, keys).distinct(), list(keys), "left_anti")
+
+
 def update_where(
     table: DataFrame, condition: Column, values: Mapping[str, Column], flag: str | None = None
 ) -> DataFrame:
@@ -48,7 +53,8 @@ def delete_by_key(table: DataFrame, listed: DataFrame, keys: Sequence[str]) -> D
 def lookup_first(table: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each request with `found` and the values of one row with its key: the least, nulls last."""
     values = _other_columns(table, keys)
-    firsts = table.groupBy(*keys).agg(F.min(F.struct(*nulls_last(*values))).alias("_row"))
+    least = F.min(F.struct(*nulls_last(*values)))
+    firsts = narrow(table, requests, keys).groupBy(*keys).agg(least.alias("_row"))
     return lookup_join(requests, firsts, keys, "left").select(
         *requests.columns,
         F.col("_row").isNotNull().alias("found"),
@@ -66,7 +72,7 @@ def get_or_create(
     """
     requests = requests.select(*table.columns, *order)
     firsts = first_per_key(requests.where(all_present(keys)), keys, order)
-    missing = firsts.join(table.select(*keys).distinct(), list(keys), "left_anti")
+    missing = _absent(firsts, table, keys)
     keyless = requests.where(~all_present(keys)).distinct()
     return table.unionByName(missing.unionByName(keyless), allowMissingColumns=True)
 
@@ -88,7 +94,7 @@ def upsert(
         {name: F.col("_new")[name] for name in values} | {"effect": F.lit("updated")},
     )
     added = (
-        winners.join(table.select(*keys).distinct(), list(keys), "left_anti")
+        _absent(winners, table, keys)
         .unionByName(updates.where(~all_present(keys)))
         .withColumn("effect", F.lit("inserted"))
     )

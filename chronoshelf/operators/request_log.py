@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronoshelf.functions.keys import all_present, holds
 from chronoshelf.operators.mutations import delete_by_key
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, narrow
 from chronoshelf.operators.timeline import (
     Measure,
     Timeline,
@@ -125,7 +125,7 @@ class RequestLog:
     def _after(self, table: DataFrame, calls: DataFrame) -> DataFrame:
         """The calls, preceded by one insert per stored key that stands for its `_stored` rows."""
         stored = (
-            table.where(all_present(self.keys))
+            narrow(table.where(all_present(self.keys)), calls, self.keys)
             .groupBy(*self.keys)
             .agg(F.count("*").alias("_stored"))
             .withColumns({"op": F.lit(INSERT), "refused": F.lit(False)})

@@ -167,6 +167,18 @@ def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def narrow(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows that include all those with a wanted key, to be joined or grouped next.
+
+    When Spark can broadcast the wanted keys, the other rows are dropped in the scan, so that a
+    small batch never makes a large table shuffle. Otherwise dropping them would be no cheaper.
+    """
+    wanted = wanted.select(*keys)
+    if _will_be_broadcast(stored) or not _will_be_broadcast(wanted):
+        return stored
+    return stored.join(wanted, list(keys), "left_semi")
+
+
 def cluster_by(rows: DataFrame, keys: Sequence[str], *, sample_from: DataFrame) -> DataFrame:
     """Bring each key's rows into one task, or into several if the key is hot."""
     hot = find_hot_keys(sample_from, keys)

@@ -10,7 +10,7 @@ from chronoshelf.schemas import CATALOG_CSV, PRICE_CHANGES, PRODUCTS
 from chronoshelf.sources import csv_files, deliveries, files, workbook_import, workbooks
 from chronoshelf.sources.batch_table import BatchTable, LatestTable
 from chronoshelf.sources.hadoop import Folder
-from chronoshelf.streaming.job import StreamJob, days_touched
+from chronoshelf.streaming.job import StreamJob, days_touched, first_deliveries
 from chronoshelf.workspace import materialize
 
 
@@ -30,11 +30,9 @@ class ChangeLanding(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("change_day", day_of("changed_at"))
-        new = dated.distinct()
         touched = {f"change_day={day}" for day in days_touched(batch)}
         existing = sorted(touched.intersection(self._days.names()))
-        if existing:
-            new = new.join(self._read(*existing), "seq", "left_anti")
+        new = first_deliveries(dated, self._read(*existing)) if existing else dated.distinct()
         # With an attempt number of its own, the write cannot adopt files that a crash left pending.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         clustered = cluster_by(new, ["change_day"], sample_from=dated)

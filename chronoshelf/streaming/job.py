@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronoshelf.functions.instants import day_of
+from chronoshelf.operators.skew import narrow
 from chronoshelf.sources.batch_table import BatchTable
 from chronoshelf.workspace import removing_steps
 
@@ -50,6 +51,12 @@ def days_touched(changes: DataFrame) -> list[date]:
     return [day for (day,) in changes.select(day_of("changed_at")).distinct().collect()]
 
 
+def first_deliveries(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each change whose call is not among the stored ones."""
+    seen = narrow(stored.select("seq"), changes, ["seq"])
+    return changes.distinct().join(seen, "seq", "left_anti")
+
+
 class Journal(BatchTable):
     """Every change seen so far, once, with the `batch_id` that brought it."""
 
@@ -63,5 +70,5 @@ class Journal(BatchTable):
         """
         if not self.holds_batch(batch_id):
             stamped = changes.withColumn("batch_id", F.lit(batch_id)).select(self.schema.names)
-            self.write(stamped.distinct().join(self.scan_days(days), "seq", "left_anti"), batch_id)
+            self.write(first_deliveries(stamped, self.scan_days(days)), batch_id)
         return self.scan(self.commits.latest().parts[-1:]).where(F.col("batch_id") == batch_id)

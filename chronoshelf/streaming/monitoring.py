@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import hour_of, seconds
 from chronoshelf.functions.keys import holds
-from chronoshelf.operators.skew import lookup_join
+from chronoshelf.operators.skew import lookup_join, narrow
 from chronoshelf.operators.timeline import Timeline, last_before, max_before
 from chronoshelf.prices import CHANGE
 from chronoshelf.sources.batch_table import UpsertTable
@@ -15,7 +15,7 @@ from chronoshelf.streaming.job import Journal, StreamJob, days_touched
 class HourlyCounts(StreamJob):
     """Exact counts of changes, products and unusable prices per clock hour.
 
-    Distinct counts do not add up, so the days that a batch touches are counted afresh.
+    Distinct counts do not add up, so the hours that a batch touches are counted afresh.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,9 +32,11 @@ class HourlyCounts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_touched(batch)
         self._journal.record(batch, batch_id, days)
+        hour = hour_of("changed_at").alias("hour_start")
+        changes = self._journal.scan_days(days).select(hour, "name", "price")
         counts = (
-            self._journal.scan_days(days)
-            .groupBy(hour_of("changed_at").alias("hour_start"))
+            narrow(changes, batch.select(hour), ["hour_start"])
+            .groupBy("hour_start")
             .agg(
                 F.count("*").alias("changes"),
                 F.count_distinct("name").alias("distinct_names"),

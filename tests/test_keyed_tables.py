@@ -43,6 +43,20 @@ def test_get_or_create_lets_the_first_request_win(spark, table):
     assert_same_rows(result, [*STORED, (7, "p"), (None, "u"), (None, "v")])
 
 
+def test_a_few_calls_against_a_table_too_large_to_broadcast(spark):
+    table = spark.range(2_000_000).selectExpr("id DIV 2 AS id", "'stored' AS val")
+    ops = enumerate([("get_or_create", 5), ("get_or_create", -1), ("delete", 6)])
+    requests = [(seq, op, key, "new", datetime(2025, 1, 1)) for seq, (op, key) in ops]
+    calls = keyed.screen(frame(spark, INPUTS["kv_requests"], requests))
+
+    outcomes = keyed.REQUESTS.outcomes(table, calls).select("outcome", "rows_before")
+    assert_same_rows(outcomes, [("found", 2), ("created", 0), ("deleted", 2)])
+    created = mutations.get_or_create(table, calls, ["id"], ["seq"]).where("seq IS NOT NULL")
+    assert_same_rows(created, [(-1, "new", 1)])
+    found = mutations.lookup_first(table, calls.select("id"), ["id"])
+    assert_same_rows(found, [(5, True, "stored"), (-1, False, None), (6, True, "stored")])
+
+
 def test_update_sees_the_old_row_and_skips_unknown_conditions(table):
     values = {"id": F.col("id") + 10, "val": F.concat("val", "id")}
     result = mutations.update_where(table, F.col("id") == 1, values)

@@ -32,6 +32,14 @@ def test_a_lookup_that_spark_broadcasts_is_neither_salted_nor_shuffled(spark):
     assert "_salt" not in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_a_few_wanted_keys_narrow_a_large_table_without_a_shuffle(spark):
+    stored = spark.range(5_000_000).selectExpr("id DIV 2 AS key")
+    narrowed = skew.narrow(stored, frame(spark, "key BIGINT", [(7,), (7,), (None,)]), ["key"])
+    assert "Exchange hashpartitioning" not in plan_of(narrowed)
+    assert_same_rows(narrowed, [(7,), (7,)])
+    assert skew.narrow(stored, stored, ["key"]) is stored
+
+
 def test_columns_of_any_type_pass_through_a_salted_join(spark, split_hot_keys):
     facts = frame(spark, "key BIGINT, fact INT", FACTS).selectExpr("key", "map('n', fact) AS m")
     joined = skew.lookup_join(facts, frame(spark, "key BIGINT", [(1,)]), ["key"], "left_semi")

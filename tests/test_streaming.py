@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from chronoshelf.analytics import catalog
 from chronoshelf.prices import CHANGE, as_text
 from chronoshelf.schemas import INPUTS
+from chronoshelf.session import overriding
 from chronoshelf.sources import csv_files, files, workbooks
 from chronoshelf.sources.folder_table import Commits
 from chronoshelf.sources.inputs import load
@@ -49,6 +50,18 @@ def test_jobs_over_changes(spark, workspace, odd_dir, job, name):
     assert_same_rows(result, expected_rows(odd_dir, name))
 
 
+def test_a_small_batch_recounts_only_its_own_hours(spark, workspace, small_dir):
+    changes = sorted(table_rows(small_dir, "price_changes"))
+    job = monitoring.HourlyCounts(spark, workspace.folder("state"))
+    job.process(frame(spark, INPUTS["price_changes"], changes[3:]), 0)
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", 1000):
+        job.process(frame(spark, INPUTS["price_changes"], changes[:5]), 1)
+
+    assert_same_rows(job.result(), expected_rows(small_dir, "stream_hourly_change_counts"))
+    rewritten = spark.read.parquet(*job.result().inputFiles()).where("commit_no = 2")
+    assert rewritten.count() == len({f"{change[3]:%F %H}" for change in changes[:5]})
+
+
 def test_price_history_through_a_merge_of_folders(spark, workspace, odd_dir):
     batches = scrambled(load(spark, odd_dir, "price_changes"), count=9)
     result = run(partial(prices.PriceHistory, spark, workspace.folder("state")), batches)
