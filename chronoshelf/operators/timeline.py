@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from chronoshelf.operators.skew import KEY_HASH, PIECES_PER_TASK, HotKeys, find_
 from chronoshelf.workspace import materialize
 
 _SAMPLES_PER_SLICE = 16
+_STEPS_BETWEEN_BARRIERS = 5
 _LANE, _SLICE, _HOT, _TIE = "_lane", "_slice", "_hot", "_tie"
 
 
@@ -163,11 +165,13 @@ def _position(order: Sequence[Column | str]) -> Column:
 class _Cuts:
     """The sorted cut points of each hot key.
 
-    `longest` is the most that one key has. `tied` says that so many rows share a position that
-    cuts cannot part them.
+    `points` is one array of them all, and `ranges` says where each key's lie in it. `longest` is
+    the most that one key has. `tied` says that so many rows share a position that cuts cannot part
+    them.
     """
 
-    table: DataFrame
+    points: Column
+    ranges: DataFrame
     longest: int
     tied: bool
 
@@ -185,13 +189,20 @@ class _Cuts:
             .where(F.col("rank") % stride == 0)
             .groupBy(KEY_HASH)
             .agg(F.sort_array(F.collect_set("position")).alias("_cuts"), F.count("*").alias("all"))
-            .withColumns({"found": F.size("_cuts"), "lost": F.col("all") - F.size("_cuts")})
+            .withColumn("lost", F.col("all") - F.size("_cuts"))
         )
-        # As a constant, the cuts are the same for every branch of the plan and every rerun task.
-        fetched = cuts.toArrow()
+        # As constants, the cuts are the same for every branch of the plan and every rerun task.
+        spark, fetched = rows.sparkSession, cuts.toArrow()
+        lists = fetched["_cuts"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        points = pa.table({"_cuts": pa.ListArray.from_arrays([0, sizes.sum()], lists.flatten())})
+        ends = sizes.cumsum(dtype="int32")
+        ranges = pa.table({KEY_HASH: fetched[KEY_HASH], _SLICE: ends - sizes, "_cuts_end": ends})
         return cls(
-            rows.sparkSession.createDataFrame(fetched, cuts.schema).select(KEY_HASH, "_cuts"),
-            max(fetched["found"].to_pylist(), default=0),
+            # As a subquery the array is shared by all rows; joined, it might be copied into each.
+            spark.createDataFrame(points, cuts.select("_cuts").schema).scalar(),
+            spark.createDataFrame(ranges),
+            int(sizes.max(initial=0)),
             max(fetched["lost"].to_pylist(), default=0) >= PIECES_PER_TASK / 2,
         )
 
@@ -199,16 +210,22 @@ class _Cuts:
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> DataFrame:
         """Number each row by the cut points at or before it, with an unrolled binary search."""
-        position, found = _position(order), F.col(_SLICE)
+        position = _position(order)
         sliced = (
             rows.withColumn(KEY_HASH, F.xxhash64(*keys))
-            .join(F.broadcast(self.table), KEY_HASH, "left")
-            .withColumns({_HOT: F.col("_cuts").isNotNull(), _SLICE: F.lit(0)})
+            .join(F.broadcast(self.ranges), KEY_HASH, "left")
+            .withColumns({_HOT: F.col(_SLICE).isNotNull(), _SLICE: F.coalesce(_SLICE, F.lit(0))})
         )
         for bit in reversed(range(self.longest.bit_length())):
-            passed = F.get("_cuts", found + (2**bit - 1)) <= position
-            sliced = sliced.withColumn(_SLICE, found + F.when(passed, 2**bit).otherwise(0))
-        return sliced.drop(KEY_HASH, "_cuts")
+            probe = F.col(_SLICE) + (2**bit - 1)
+            passed = (probe < F.col("_cuts_end")) & (F.get(self.points, probe) <= position)
+            step = F.when(F.col(_HOT) & passed, 2**bit).otherwise(0)
+            sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + step)
+            if bit and bit % _STEPS_BETWEEN_BARRIERS == 0:
+                # The optimizer inlines chained columns, which would grow exponentially with the
+                # steps. It does not look through a generator.
+                sliced = sliced.withColumn(_SLICE, F.explode(F.array(_SLICE)))
+        return sliced.drop(KEY_HASH, "_cuts_end")
 
 
 @dataclass(frozen=True)

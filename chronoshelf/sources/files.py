@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -9,9 +9,10 @@ class Folder:
     """A folder on any file system that Spark can read. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._child("").getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._path_class(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(given).toString()
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -37,7 +37,8 @@ def create(
     if location is None:
         spark.sql(statement)
     else:
-        spark.sql(f"{statement} LOCATION :location", args={"location": location})
+        # The catalog would take a relative path to be below the database's folder.
+        spark.sql(f"{statement} LOCATION ?", args=[Folder(spark, location).path])
 
 
 def scan(spark: SparkSession, name: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 
 import pytest
@@ -50,6 +51,12 @@ def test_a_table_can_be_replaced_by_a_query_over_itself_and_keeps_its_types(spar
     assert_same_rows(tables.scan(spark, name), [(3, "new")])
 
 
+def test_a_relative_location_means_what_it_means_to_a_scan(spark, workspace, small_dir):
+    name, location = workspace.table("kv"), os.path.relpath(f"{small_dir}/kv_rows.parquet")
+    tables.create(spark, name, KEYED_TABLE, location=location)
+    assert tables.scan(spark, name).count() == spark.read.parquet(location).count() > 0
+
+
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark, workspace):
     name = workspace.table("history")
     tables.create(spark, name, prices.columns_with_defaults())

@@ -111,6 +111,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_by_default(spark, hot_position
     assert max(highest for _, _, highest in per_task) == 99_999
 
 
+def test_thousands_of_slices_plan_and_run_without_code_generation(spark, split_hot_keys):
+    rows = spark.range(30_000).selectExpr("id DIV 20000 AS key", "id AS at")
+    with overriding(spark, "spark.sql.shuffle.partitions", 8192):
+        line = Timeline.of(rows, ["key"], ["at"])
+    with overriding(spark, "spark.sql.codegen.wholeStage", "false"):
+        numbered = line.annotate(number=timeline.rows_before()).rows()
+        assert numbered.where("number = at - key * 20000").count() == 30_000
+
+
 def test_weighted_medians(spark, either_plan):
     groups = {"odd": [1, 2, 2, 9, 9], "even": [1, 1, 4, 4], "hot": [*range(40), 2**31 - 1]}
     rows = [(key, *pair) for key, values in groups.items() for pair in Counter(values).items()]
