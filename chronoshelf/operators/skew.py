@@ -49,7 +49,7 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
     """The size of everything that the rows are computed from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
@@ -58,7 +58,7 @@ def _source_bytes(rows: DataFrame) -> int:
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether the rows come from so few bytes that Spark would give them to one task anyway."""
-    return _source_bytes(rows) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
+    return source_bytes(rows) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
 
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
@@ -73,7 +73,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     Adaptive execution would gather such rows into too few tasks.
     """
     spark = rows.sparkSession
-    by_size = min(task_count(spark), _source_bytes(rows) // _COSTLY_BYTES_PER_TASK)
+    by_size = min(task_count(spark), source_bytes(rows) // _COSTLY_BYTES_PER_TASK)
     return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *by)
 
 
