@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronoshelf.llm import mixing, quality, secret_scans, sharding
+from chronoshelf.llm import mixing, quality, secret_scans, sharding, warc
+from chronoshelf.llm.decontamination import find_leaks
+from chronoshelf.llm.jaccard_join import similar_documents
+from chronoshelf.llm.katz import KatzModel
+from chronoshelf.llm.line_dedup import dedupe_lines
 from chronoshelf.llm.steps import materialize
 from chronoshelf.llm.token_counts import Tokenizer, count_tokens
 from chronoshelf.llm.words import text_or_empty, word_count
@@ -30,6 +34,31 @@ def source_mix(spark: SparkSession, data_dir: str, *, max_rate: float = 3.0) ->
     return allotted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document without the lines that repeat, exactly or nearly, an earlier line."""
+    return dedupe_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, and which it covers best."""
+    documents = load(spark, data_dir, "documents")
+    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", F.size("tiles").alias("tiles")))
+    leaks = (
+        find_leaks(documents, load(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_items"), best.alias("best"))
+    )
+    judged = documents.select("doc_id").join(leaks, "doc_id", "left")
+    return judged.select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.item_id",
+        "best.coverage",
+        F.col("best.tiles").alias("n_tiles"),
+    )
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +80,48 @@ def token_counts(
     )
 
 
+def katz_scores(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
+    """Learn a language model from six sevenths of the documents, and score them all."""
+    documents = load(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    held_out = fold.eqNullSafe(2)
+    folder = Workspace(spark).folder("model")
+    model = KatzModel.train(documents.where(~held_out), folder, order=order)
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each capture as it is read back from the archives."""
+    folder = Workspace(spark).folder("archives")
+    warc.write_archives(load(spark, data_dir, "pages"), folder)
+    page_id = F.get_json_object(F.col("payload").cast("string"), "$.page_id").cast("long")
+    records = warc.read_records(spark, folder).select(
+        "type",
+        "record_id",
+        "concurrent_to",
+        "refers_to",
+        F.length("payload").cast("long").alias("bytes"),
+        F.when(F.col("type") == "response", F.sha2("payload", 256)).alias("digest"),
+        F.when(F.col("type") == "metadata", page_id).alias("page_id"),
+    )
+    stored = F.coalesce("original.response", "response")
+    return warc.resolve_revisits(warc.assemble_captures(records)).select(
+        F.get("metadata.page_id", 0).alias("page_id"),
+        stored["bytes"].alias("payload_bytes"),
+        stored["digest"].alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.get("original.metadata.page_id", 0).alias("refers_to"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
     """Find the spans of each document that look like credentials."""
     documents = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -109,3 +180,8 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "host_failure_rate",
         "host_rejected",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near copies, and how many documents it resembles."""
+    return similar_documents(load(spark, data_dir, "documents"))

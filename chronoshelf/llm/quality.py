@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chronoshelf.llm.rows import carry, restore
 from chronoshelf.llm.steps import materialize
-from chronoshelf.llm.words import Words, extend_hash, slices, text_or_empty
+from chronoshelf.llm.words import Words, extend_hash, slices, text_or_empty, utf8_bytes
 from chronoshelf.operators.skew import lookup_join
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -88,11 +88,9 @@ def url_host(url: Column | str) -> Column:
 
 
 def _count_characters(texts: pa.Array, characters: bytes) -> np.ndarray:
-    _, offsets, data = pa.concat_arrays([texts.cast(pa.large_string())]).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    is_wanted = np.isin(np.arange(256), list(characters))
-    places = np.flatnonzero(is_wanted[np.frombuffer(data or b"", np.uint8)])
-    return np.diff(np.searchsorted(places, bounds))
+    content, bounds = utf8_bytes(texts)
+    is_wanted = np.logical_or.reduce([content == character for character in characters])
+    return np.diff(np.searchsorted(np.flatnonzero(is_wanted), bounds))
 
 
 def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

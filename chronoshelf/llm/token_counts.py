@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from chronoshelf.llm import blobs
 from chronoshelf.llm.rows import carry, restore
 from chronoshelf.llm.steps import materialize, sparing_disk
-from chronoshelf.llm.words import slices, text_or_empty
+from chronoshelf.llm.words import slices, text_or_empty, utf8_bytes
 from chronoshelf.operators.skew import lookup_join
 
 Counter = Callable[[pa.Array], np.ndarray]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _CACHE_SCHEMA = "blob BINARY, n_tokens BIGINT"
+_COUNTED_BYTES = 4 << 20
 # An encoding takes about a hundred times the bytes of its text.
 _ENCODED_BYTES = 256 << 10
 _REMEMBERED_PIECES = 500_000
@@ -102,19 +103,15 @@ def _word_by_word(count: Counter) -> Counter:
     known: dict[str, int] = {}
 
     def count_words(texts: pa.Array) -> np.ndarray:
-        texts = pa.concat_arrays([texts.cast(pa.large_string())])
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-        if bounds[-1] == 0:
-            return np.zeros(len(texts), np.int64)
-        content = np.frombuffer(data, np.uint8, bounds[-1])
+        content, bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         following = content[1:]
         is_cut[:-2] = (content[:-1] == 0x20) & (following > 0x20)
         is_cut[:-2] &= ~np.isin(following, _WIDE_SPACE_LEADS)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(content)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
 
         encoded = pieces.dictionary_encode()
         spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
@@ -137,7 +134,7 @@ def _encode(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         count = None
         for batch in batches:
             count = count or Tokenizer(*shared.value).counter()
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], _COUNTED_BYTES):
                 counts = count(batch["text"][part])
                 yield pa.record_batch({"blob": batch["blob"][part], "n_tokens": counts})
 

@@ -1,20 +1,19 @@
 """The words of texts: counted by Spark, or as arrays of 64-bit hashes inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Arrays of words take some twenty times the bytes of their text.
-_SLICE_BYTES = 4 << 20
+# Arrays of words take some twenty times the bytes of their text, and are fastest within the cache.
+_SLICE_BYTES = 512 << 10
 # The odd constant of Fibonacci hashing, as a signed number.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15).astype(np.int64)
 
@@ -46,47 +45,65 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64).view(np.int64)
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and the offsets at which they begin and the last ends."""
+    strings = strings.cast(pa.large_string())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def extend_hash(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+def extend_hash(hashes: np.ndarray, following: np.ndarray | int) -> np.ndarray:
     """The hashes of sequences after one more element each."""
-    return (hashes ^ (hashes.view(np.uint64) >> 29).view(np.int64)) * _MULTIPLIER + following
+    extended = (hashes.view(np.uint64) >> 29).view(np.int64)
+    extended ^= hashes
+    extended *= _MULTIPLIER
+    extended += following
+    return extended
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A hash of each string: the sum of its scrambled pieces of eight bytes. None may be empty."""
+    content, bounds = utf8_bytes(strings)
+    padded = np.append(content, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(content), "<i8", padded, strides=(1,))
+    pieces = (np.diff(bounds) + 7) >> 3
+    firsts = np.cumsum(pieces) - pieces
+    starts = np.repeat(bounds[:-1] - 8 * firsts, pieces) + np.arange(0, 8 * pieces.sum(), 8)
+    remaining = np.repeat(bounds[1:], pieces) - starts
+    values = eight_from[starts] << 8 * np.maximum(8 - remaining, 0)
+    for following in (remaining, 0, 0):
+        values = extend_hash(values, following)
+    return np.add.reduceat(values, firsts)
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of consecutive texts, as positions in a vocabulary of hashes."""
+    """The hashes of the words of consecutive texts, and how many each text has."""
 
-    vocabulary: np.ndarray
-    indices: np.ndarray
+    hashes: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(
-        cls, texts: pa.Array, normalise: Callable[[pa.Array], pa.Array] | None = None
-    ) -> "Words":
-        """Split texts without nulls. Words that `normalise` makes empty are left out."""
-        pieces = pc.ascii_split_whitespace(texts)
-        encoded = pieces.flatten().dictionary_encode()
-        spellings = normalise(encoded.dictionary) if normalise else encoded.dictionary
-        indices = encoded.indices.to_numpy()
-        is_word = (pc.binary_length(spellings).to_numpy() > 0)[indices]
-        owners = pieces.value_parent_indices().to_numpy()[is_word]
-        counts = np.bincount(owners, minlength=len(texts))
-        return cls(hash_strings(spellings), indices[is_word], counts)
+    def of(cls, texts: pa.Array) -> "Words":
+        """Split texts, none of which is null."""
+        trimmed = pc.ascii_trim_whitespace(texts)
+        has_words = pc.binary_length(trimmed).to_numpy() > 0
+        words = pc.ascii_split_whitespace(trimmed.filter(has_words))
+        counts = np.zeros(len(texts), np.int64)
+        counts[has_words] = words.value_lengths()
+        return cls(hash_strings(words.flatten()), counts)
 
     def windows(self, width: int, whole_if_shorter: bool = False) -> tuple[np.ndarray, ...]:
         """The text number, first word and hash of every run of `width` words within a text."""
+        firsts = np.cumsum(self.counts) - self.counts
+        hashes = self.hashes.copy()
+        for step in range(1, width):
+            ended = firsts[(0 < self.counts) & (self.counts <= step)]
+            finished = hashes[ended]
+            hashes[:-step] = extend_hash(hashes[:-step], self.hashes[step:])
+            hashes[ended] = finished
         fewest = np.minimum(self.counts, 1) if whole_if_shorter else 0
         per_text = np.maximum(self.counts - width + 1, fewest)
-        owners = np.repeat(np.arange(len(per_text), dtype=np.int32), per_text)
-        starts = ranges(np.cumsum(self.counts) - self.counts, per_text)
-        words, available = self.vocabulary[self.indices], self.counts[owners]
-        hashes = words[starts]
-        for step in range(1, width):
-            longer = extend_hash(hashes, words.take(starts + step, mode="clip"))
-            hashes = np.where(step < available, longer, hashes)
-        return owners, starts, hashes
+        starts = ranges(firsts, per_text)
+        return np.repeat(np.arange(len(firsts), dtype=np.int32), per_text), starts, hashes[starts]
