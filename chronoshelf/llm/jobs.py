@@ -69,15 +69,11 @@ def token_counts(
     limit: int = 1024,
 ) -> DataFrame:
     """Count each document's tokens, and flag those that exceed the context length."""
-    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
+    documents = load(spark, data_dir, "documents").select("doc_id", n_bytes, "text")
     tokenizer = Tokenizer.load(vocabulary, tokenizer_dir)
     counted = count_tokens(documents, tokenizer, cache or Workspace(spark).folder("token_counts"))
-    return counted.select(
-        "doc_id",
-        F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
-    )
+    return counted.drop("text").withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def katz_scores(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
