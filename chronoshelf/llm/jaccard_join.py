@@ -24,7 +24,15 @@ from chronoshelf.llm.rows import carry, one_row_per_id, restore
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
 from chronoshelf.llm.union_find import find_roots
-from chronoshelf.llm.words import Words, extend_hash, ranges, run_starts, slices, text_or_empty
+from chronoshelf.llm.words import (
+    Words,
+    extend_hash,
+    order_of,
+    ranges,
+    run_starts,
+    slices,
+    text_or_empty,
+)
 from chronoshelf.workspace import removing_steps
 
 # Enough fragments to even out over a small cluster's tasks.
@@ -42,7 +50,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(pc.ascii_lower(texts[part]))
         owners, _, grams = words.windows(width, whole_if_shorter=True)
         owned = extend_hash(grams, owners)
-        order = np.argsort(owned)
+        order = order_of(owned)
         distinct = np.zeros(len(grams), bool)
         distinct[order[run_starts(owned[order])]] = True
         sizes[part] = np.bincount(owners[distinct], minlength=len(words.counts))
@@ -60,7 +68,7 @@ def _choose_fragments(grams: np.ndarray, salt: int, fragments: int, max_rare: in
     values, counts = np.unique(grams, return_counts=True)
     is_hot = counts >= 2 * (max_rare + 1)
     hot = np.flatnonzero(pc.is_in(grams, pa.array(values[is_hot])).to_numpy(zero_copy_only=False))
-    surplus = hot[np.argsort(grams[hot])][ranges(0, counts[is_hot]) > max_rare]
+    surplus = hot[order_of(grams[hot])][ranges(0, counts[is_hot]) > max_rare]
     chosen[surplus] = part_of(extend_hash(grams[surplus] + salt, 0), fragments)
     return chosen
 
@@ -100,7 +108,7 @@ def _count_fragments(texts: DataFrame, width: int, fragments: int, max_rare: int
         # Postings of common n-grams are passed on as they come, however many there are.
         for chunk in postings.chunks(batches):
             grams, ids = np.append(grams, chunk["gram"]), np.append(ids, chunk["id"])
-            order = np.argsort(grams)
+            order = order_of(grams)
             grams, ids = grams[order], ids[order]
             starts = run_starts(grams)
             frequencies = np.diff(starts, append=len(grams))

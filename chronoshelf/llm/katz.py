@@ -30,8 +30,7 @@ from chronoshelf.llm.parcels import (
     PARCELS,
     RECORDS_PER_PART,
     Parcels,
-    compress,
-    decompress,
+    Records,
     gather,
     part_count,
     part_of,
@@ -41,6 +40,7 @@ from chronoshelf.llm.words import (
     Words,
     extend_hash,
     hash_strings,
+    order_of,
     ranges,
     run_starts,
     slices,
@@ -55,6 +55,9 @@ from chronoshelf.workspace import removing_steps, store
 _MARKS = ["<begin >", "<end >"]
 # The larger a block of texts, the more of its n-grams repeat and are sent only once.
 _BLOCK_BYTES = 8 << 20
+_TOKENS_AT_ONCE = 1 << 16
+# Replies have more parts than there are blocks, so that few blocks have to share one.
+_REPLY_PARTS_PER_PART = 8
 
 # The five primes of XXH64, and the seed that Spark's xxhash64 starts from.
 _XXH64_PRIMES = (
@@ -144,10 +147,10 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
     def add_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
         """Each distinct n-gram with its count, sorted by context so that it compresses well."""
-        together = np.argsort(extend_hash(context, suffix))
+        together = order_of(extend_hash(context, suffix))
         starts = run_starts(context[together], suffix[together])
         sums, firsts = np.add.reduceat(count[together], starts), together[starts]
-        by_context = np.argsort(context[firsts])
+        by_context = order_of(context[firsts])
         firsts = firsts[by_context]
         return {"context": context[firsts], "suffix": suffix[firsts], "count": sums[by_context]}
 
@@ -195,7 +198,7 @@ def _cut_blocks(texts: DataFrame, parts: int) -> DataFrame:
                         "part": part_of(block, parts).astype(np.int32),
                         "block": block,
                         "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
-                        "bounds": [compress(bounds)],
+                        "bounds": [bounds.tobytes()],
                         "content": [zstandard.compress(content)],
                     }
                 )
@@ -204,18 +207,27 @@ def _cut_blocks(texts: DataFrame, parts: int) -> DataFrame:
 
 
 def _block_words(block: dict) -> Words:
-    buffers = decompress(block["bounds"], np.int64), zstandard.decompress(block["content"])
+    buffers = block["bounds"], zstandard.decompress(block["content"])
     texts = pa.LargeStringArray.from_buffers(len(block["ids"]), *map(pa.py_buffer, buffers))
     return _tokenise(texts)
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct keys."""
+    by_key = order_of(keys)
+    starts, slots = run_starts(keys[by_key]), np.empty(len(keys), np.int32)
+    slots[by_key] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
+    return slots
+
+
 def _look_up(blocks: DataFrame, facts: DataFrame, order: int, replies: Parcels) -> DataFrame:
     """Parcels that tell each block the known facts about its n-grams of one order.
 
     A block asks once for each distinct n-gram, so frequent ones make no hot keys.
     """
-    requests = Parcels({"key": "i8", "block": "i8", "slot": "i4"}, replies.parts)
-    entries = Parcels({"key": "i8", **_FACTS}, replies.parts)
+    parts = replies.parts // _REPLY_PARTS_PER_PART
+    requests = Parcels({"key": "i8", "block": "i8", "slot": "i8"}, parts)
+    entries = Parcels({"key": "i8", **_FACTS}, parts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,58 +239,79 @@ def _look_up(blocks: DataFrame, facts: DataFrame, order: int, replies: Parcels)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gather(batches):
-            by_key = np.argsort(table["key"].to_numpy())
+            by_key = order_of(table["key"].to_numpy())
             columns = {name: table[name].to_numpy()[by_key] for name in entries.fields}
             yield entries.pack(part_of(columns["key"], entries.parts), **columns)
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
         asked, offered = requests.unpack(asked), entries.unpack(offered)
         places = pc.index_in(asked["key"], pa.array(offered["key"])).fill_null(-1).to_numpy()
-        asked, known = asked[places >= 0], offered.take(places[places >= 0])
-        homes = part_of(asked["block"], replies.parts)
-        facts = {name: known[name] for name in _FACTS}
-        packed = replies.pack(homes, block=asked["block"], order=order, slot=asked["slot"], **facts)
-        return pa.table(packed)
+        found = np.flatnonzero(places >= 0)
+        block, slot, places = asked["block"][found], asked["slot"][found], places[found]
+        facts = {name: offered[name][places] for name in _FACTS}
+        homes = part_of(block, replies.parts)
+        return pa.table(replies.pack(homes, block=block, slot=slot, **facts))
 
     asked = requests.by_part(blocks.mapInArrow(ask, PARCELS))
     offered = entries.by_part(facts.mapInArrow(offer, PARCELS))
-    return asked.cogroup(offered).applyInArrow(answer, PARCELS)
-
-
-def _score_block(words: Words, replies: np.ndarray, summary: dict) -> list[np.ndarray]:
-    """For each text: its tokens, its known tokens, its unigram score and its score."""
-    positions = ranges(0, words.counts + 2)
-
-    def facts(order: int) -> dict[str, np.ndarray]:
-        """The facts about the n-gram that ends at each token. They are 0 where it is unknown."""
-        keys, slots = np.unique(_keys(*_ngrams(words, order), order), return_inverse=True)
-        known, by_token = replies[replies["order"] == order], {}
-        for name, dtype in _FACTS.items():
-            by_slot, by_token[name] = np.zeros(len(keys), dtype), np.zeros(len(positions), dtype)
-            by_slot[known["slot"]] = known[name]
-            by_token[name][positions >= order - 1] = by_slot[slots]
-        return by_token
-
-    tables = {order: facts(order) for order in range(1, summary["order"] + 1)}
-    tables[0] = summary["empty_context"]
-
-    def log_probabilities(order: int) -> np.ndarray | float:
-        if order == 0:
-            return 0.0
-        context = tables[order - 1]
-        total, log_backoff = np.roll(context["total"], 1), np.roll(context["log_backoff"], 1)
-        count, discounts = tables[order]["count"], np.array(summary["discounts"][order - 1])
-        discounted = np.where(count < len(discounts), discounts.take(count, mode="clip"), count)
-        backed_off = np.zeros(len(count)) + log_backoff + log_probabilities(order - 1)
-        return np.log10(discounted / np.maximum(total, 1), out=backed_off, where=count > 0)
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(np.where(positions > 0, values, 0), np.flatnonzero(positions == 0))
-
-    counts = tables[1]["count"]
-    add_one = np.log10((counts + 1) / (summary["tokens"] + summary["types"] + 1))
-    scores = log_probabilities(summary["order"])
-    return [words.counts + 1, per_text(counts > 0), per_text(add_one), per_text(scores)]
+    answers = asked.cogroup(offered).applyInArrow(answer, PARCELS)
+    return replies.deliver(answers).withColumn("order", F.lit(order))
+
+
+class _KnownNgrams:
+    """What the model has for the n-grams of one order in a block, by the token that they end at."""
+
+    def __init__(self, words: Words, order: int, replies: Records, block: int):
+        whole = ranges(0, words.counts + 2) >= order - 1
+        slots = _slots(_keys(*_ngrams(words, order), order))
+        own = np.flatnonzero(replies["block"] == block)
+        reply_of_slot = np.full(len(slots), -1, np.int32)
+        reply_of_slot[replies["slot"][own]] = np.arange(len(own))
+        self._reply_of_token = np.full(len(whole), -1, np.int32)
+        self._reply_of_token[whole] = reply_of_slot[slots]
+        # An unknown n-gram has the reply -1, which is the 0 appended here.
+        self._facts = {name: np.append(replies[name][own], 0) for name in _FACTS}
+
+    def get(self, fact: str, tokens: np.ndarray) -> np.ndarray:
+        return self._facts[fact][self._reply_of_token[tokens]]
+
+
+def _log_probabilities(tokens: np.ndarray, known: list[_KnownNgrams], summary: dict) -> np.ndarray:
+    """The log10 probability of the tokens at some places, from the n-grams of the orders given."""
+    if not known:
+        return np.zeros(len(tokens))
+    *shorter, longest = known
+
+    def of_context(fact: str, tokens: np.ndarray) -> np.ndarray | float:
+        return shorter[-1].get(fact, tokens - 1) if shorter else summary["empty_context"][fact]
+
+    counts, discounts = longest.get("count", tokens), np.array(summary["discounts"][len(shorter)])
+    discounted = np.where(counts < len(discounts), discounts.take(counts, mode="clip"), counts)
+    seen, result = counts > 0, np.empty(len(tokens))
+    result[seen] = np.log10(discounted[seen] / of_context("total", tokens[seen]))
+    unseen = tokens[~seen]
+    result[~seen] = of_context("log_backoff", unseen) + _log_probabilities(unseen, shorter, summary)
+    return result
+
+
+def _score_block(words: Words, known: list[_KnownNgrams], summary: dict) -> dict[str, np.ndarray]:
+    lengths = words.counts + 1
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    sums = np.zeros((3, len(lengths)))
+    for start in range(0, len(owners), _TOKENS_AT_ONCE):
+        texts = owners[start : start + _TOKENS_AT_ONCE]
+        # Each text so far has one begin mark, which is not scored.
+        tokens = start + np.arange(len(texts)) + texts + 1
+        counts = known[0].get("count", tokens)
+        add_one = np.log10((counts + 1) / (summary["tokens"] + summary["types"] + 1))
+        values = counts > 0, add_one, _log_probabilities(tokens, known, summary)
+        sums += [np.bincount(texts, value, len(lengths)) for value in values]
+    return {
+        "n_tokens": lengths,
+        "n_known": sums[0].astype(np.int64),
+        "unigram_score": sums[1],
+        "score": sums[2],
+    }
 
 
 def _table(spark: SparkSession, folder: str, name: str, order: int) -> DataFrame:
@@ -372,22 +405,27 @@ class KatzModel:
         summary = self._summary
         texts = docs.select(F.col(id).cast("long").alias("id"), text_or_empty(text).alias("text"))
         parts = max(part_count(texts), summary["ngrams"] // RECORDS_PER_PART)
-        replies = Parcels({"block": "i8", "order": "i1", "slot": "i4", **_FACTS}, parts)
-        blocks = materialize(_cut_blocks(texts, parts))
+        replies = Parcels({"block": "i8", "slot": "i8", **_FACTS}, parts * _REPLY_PARTS_PER_PART)
+        blocks = materialize(_cut_blocks(texts, replies.parts))
+        orders = range(1, summary["order"] + 1)
         answers = (
             materialize(_look_up(blocks, self._facts(order), order, replies))
-            for order in range(summary["order"], 0, -1)
+            for order in reversed(orders)
         )
 
         def evaluate(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-            known, scored = replies.unpack(answers), []
-            for block in blocks.to_pylist():
-                own = known[known["block"] == block["block"]]
-                columns = _score_block(_block_words(block), own, summary)
-                names = [field.split()[0] for field in _SCORES.split(",")]
-                scored.append(pa.table([pa.array(block["ids"], pa.int64()), *columns], names))
-            return pa.concat_tables(scored)
-
-        answered = replies.by_part(reduce(DataFrame.union, answers))
+            by_order = {order: answers.filter(pc.field("order") == order) for order in orders}
+
+            def scored(block: dict) -> pa.Table:
+                words, ids = _block_words(block), pa.array(block["ids"], pa.int64())
+                known = [
+                    _KnownNgrams(words, order, replies.unpack(by_order[order]), block["block"])
+                    for order in orders
+                ]
+                return pa.table({"id": ids, **_score_block(words, known, summary)})
+
+            return pa.concat_tables(map(scored, blocks.to_pylist()))
+
+        answered = reduce(DataFrame.union, answers).groupBy("part")
         scores = blocks.groupBy("part").cogroup(answered).applyInArrow(evaluate, _SCORES)
         return retain(scores.withColumnRenamed("id", id))

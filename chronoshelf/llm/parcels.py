@@ -20,6 +20,8 @@ from chronoshelf.llm.words import run_starts
 from chronoshelf.operators.skew import source_bytes, task_count
 
 PARCELS = "part INT, parcel BINARY"
+# An array for each field.
+Records = dict[str, np.ndarray]
 
 # Stored text of this size has about a million words, whose records a task can hold with ease.
 _STORED_BYTES_PER_PART = 4 << 20
@@ -38,17 +40,6 @@ def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> 32) + (1 << 31)) * parts >> 32
 
 
-def compress(values: np.ndarray) -> bytes:
-    """Compress an array with the first bytes of all its values together, then the second, etc."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), level=1)
-
-
-def decompress(packed: bytes, dtype: np.dtype) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
-
-
 def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join Spark's small batches into tables that are large enough to fill parcels."""
     held, count = [], 0
@@ -62,17 +53,57 @@ def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    """A view of 64-bit values whose first row holds their lowest bytes, and so on."""
+    return column.view(np.uint8).reshape(-1, 8).T
+
+
+def _compress(records: Records, order: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
+    """A parcel for each run of the records in this order.
+
+    It holds its length, a sample value and a width for each field, and then the compressed planes
+    of only those low bytes in which a field's values differ.
+    """
+    header, planes = [], [np.empty((0, len(order)), np.uint8)]
+    for column in records.values():
+        bits = column.view(np.uint64)
+        width = (int(bits.min() ^ bits.max()).bit_length() + 7) // 8
+        header += [bits[0], width]
+        planes += list(_byte_planes(bits[order])[:width]) if width else []
+    planes, compressor = np.vstack(planes), zstandard.ZstdCompressor(level=1)
+    for run in np.split(planes, starts[1:], axis=1):
+        head = np.array([run.shape[1], *header], np.uint64)
+        yield head.tobytes() + compressor.compress(run.tobytes())
+
+
+def _decompress(parcels: list[bytes], fields: dict[str, str]) -> Records:
+    headers = [np.frombuffer(parcel, np.uint64, 1 + 2 * len(fields)) for parcel in parcels]
+    total, start = sum(int(header[0]) for header in headers), 0
+    columns = [np.empty(total, np.uint64) for _ in fields]
+    decompressor = zstandard.ZstdDecompressor()
+    for parcel, header in zip(parcels, headers):
+        length, *described = header.tolist()
+        content = decompressor.decompress(parcel[header.nbytes :])
+        planes = iter(np.frombuffer(content, np.uint8).reshape(-1, length))
+        for column, sample, width in zip(columns, described[::2], described[1::2]):
+            column[start : start + length] = sample
+            for plane in _byte_planes(column[start : start + length])[:width]:
+                plane[:] = next(planes)
+        start += length
+    return {name: column.view(kind) for (name, kind), column in zip(fields.items(), columns)}
+
+
 @dataclass(frozen=True)
 class Parcels:
-    """Records with these NumPy fields, each bound for one of `parts` parts."""
+    """Records with these 64-bit NumPy fields, each bound for one of `parts` parts."""
 
     fields: dict[str, str]
     parts: int
     fan_out: int = 1024
 
     @property
-    def dtype(self) -> np.dtype:
-        return np.dtype([("part", "i4"), *self.fields.items()])
+    def _stored_fields(self) -> dict[str, str]:
+        return {"part": "i8", **self.fields}
 
     def _strides(self) -> list[int]:
         """For each hop, how many consecutive parts share a parcel."""
@@ -81,41 +112,42 @@ class Parcels:
             strides.insert(0, strides[0] * self.fan_out)
         return strides
 
-    def _cut(self, records: np.ndarray, stride: int) -> pa.RecordBatch:
-        destinations = (records["part"] // stride % self.fan_out).astype(np.uint16)
-        order = np.argsort(destinations, kind="stable")
-        chunks = np.split(records.take(order), run_starts(destinations[order]))[1:]
-        parcels = [compress(chunk) for chunk in chunks]
+    def _cut(self, records: Records, stride: int) -> pa.RecordBatch:
+        groups = records["part"] // stride
+        order = np.argsort((groups % self.fan_out).astype(np.uint16), kind="stable")
+        starts = run_starts(groups[order])
+        parcels = list(_compress(records, order, starts)) if len(order) else []
         # A parcel for several parts stops over at any one of them.
         stops = [
-            int(chunk["part"][0]) // stride * stride + zlib.crc32(parcel) % stride
-            for chunk, parcel in zip(chunks, parcels)
+            group * stride + zlib.crc32(parcel[-64:]) % stride
+            for group, parcel in zip(groups[order[starts]].tolist(), parcels)
         ]
         return pa.record_batch(
             {"part": pa.array(stops, pa.int32()), "parcel": pa.array(parcels, pa.binary())}
         )
 
-    def pack(self, part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    def pack(self, part: np.ndarray, **columns: np.ndarray | int) -> pa.RecordBatch:
         """Inside a task: rows of `PARCELS` that hold these records."""
-        records = np.empty(len(part), self.dtype)
-        for name, column in {"part": part, **columns}.items():
-            records[name] = column
+        given = {"part": part, **columns}
+        records = {
+            name: np.broadcast_to(np.asarray(given[name], kind), len(part))
+            for name, kind in self._stored_fields.items()
+        }
         return self._cut(records, self._strides()[0])
 
-    def chunks(self, batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[np.ndarray]:
+    def chunks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
         """Inside a task: the records of some parcels, a bounded number at a time."""
-        held, count, dtype = [], 0, self.dtype
-        for batch in batches:
-            for parcel in batch["parcel"]:
-                held.append(decompress(parcel.as_buffer(), dtype))
-                count += len(held[-1])
-                if count >= 2 * RECORDS_PER_PART:
-                    yield np.concatenate(held)
-                    held, count = [], 0
-        yield np.concatenate([np.empty(0, dtype), *held])
-
-    def unpack(self, parcels: pa.Table) -> np.ndarray:
-        return np.concatenate(list(self.chunks([parcels])))
+        held, count = [], 0
+        for parcel in (parcel.as_py() for batch in batches for parcel in batch["parcel"]):
+            held.append(parcel)
+            count += int.from_bytes(parcel[:8], "little")
+            if count >= 2 * RECORDS_PER_PART:
+                yield _decompress(held, self._stored_fields)
+                held, count = [], 0
+        yield _decompress(held, self._stored_fields)
+
+    def unpack(self, parcels: pa.Table) -> Records:
+        return _decompress(parcels["parcel"].to_pylist(), self._stored_fields)
 
     def _forward(self, parcels: DataFrame, stride: int) -> DataFrame:
         def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +156,11 @@ class Parcels:
 
         return parcels.groupBy("part").applyInArrow(repack, PARCELS)
 
-    def by_part(self, parcels: DataFrame) -> GroupedData:
-        """Group packed rows so that each group holds exactly the records of one part."""
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Forward packed rows until each holds only records of the `part` that it names."""
         for stride in self._strides()[1:]:
             parcels = self._forward(parcels, stride)
-        return parcels.groupBy("part")
+        return parcels
+
+    def by_part(self, parcels: DataFrame) -> GroupedData:
+        return self.deliver(parcels).groupBy("part")

@@ -33,6 +33,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def order_of(hashes: np.ndarray) -> np.ndarray:
+    """The positions that sort hashes. Faster than `argsort`, as it sorts them within the values."""
+    bits = len(hashes).bit_length()
+    nearly = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & (1 << bits) - 1
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges with these starts and lengths, one after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
