@@ -167,7 +167,7 @@ def _parse(stream: io.BufferedReader, path: str) -> Iterator[dict]:
         fields, last = defaultdict(list), [""]
         while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
             if line[0] in " \t":
-                last[-1] += f" {line.strip()}"
+                last[-1] = f"{last[-1]} {line.strip()}".strip()
             else:
                 name, _, value = line.partition(":")
                 last = fields[name.lower()]
