@@ -25,6 +25,7 @@ from chronoshelf.operators.skew import inner_join, lookup_join
 from chronoshelf.workspace import removing_steps
 
 _UTF32_BYTES = 4
+_SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -40,61 +41,71 @@ class MinHash:
     bands: int = 12
     rows: int = 4
 
-    def offsets(self) -> Column:
-        """Where the shingles of `wide` start. A line shorter than a shingle is one itself."""
-        last = F.length("wide") - self.width * _UTF32_BYTES + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_UTF32_BYTES))
+    def last_offset(self, wide: str) -> Column:
+        """Where a widened line's last shingle starts. A line shorter than one is one itself."""
+        return F.greatest(F.length(wide) - self.width * _UTF32_BYTES + 1, F.lit(1))
 
-    def shingle(self, offset: Column) -> Column:
-        return F.xxhash64(F.substring("wide", offset, self.width * _UTF32_BYTES))
+    def offsets(self, wide: str, stride: int = 1) -> Column:
+        return F.sequence(F.lit(1), self.last_offset(wide), F.lit(stride * _UTF32_BYTES))
 
+    def shingle(self, wide: str, offset: Column) -> Column:
+        return F.xxhash64(F.substring(wide, offset, self.width * _UTF32_BYTES))
 
-def _widened() -> Column:
-    """`text` in an encoding in which any character can be reached without reading those before."""
-    return F.encode("text", "UTF-32").alias("wide")
+    def shingles(self, wide: str) -> Column:
+        return F.array_distinct(F.transform(self.offsets(wide), lambda at: self.shingle(wide, at)))
 
 
-def _distinct_lines(rows: DataFrame, text: Column) -> DataFrame:
-    """Each `text` of a line with a word, its number of `copies`, and the place of the `first`."""
-    digest = F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low")
+def _widened(text: str) -> Column:
+    """A text in an encoding in which any character can be reached without reading those before."""
+    return F.encode(text, "UTF-32")
+
+
+def _signed_lines(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
+    """A `line` number for each distinct line with a word, its `first` place, `copies` and `bands`.
+
+    One hash aggregate computes the signatures in generated code. Updating it is the costly part, so
+    each of its input rows brings the least of several shingles.
+    """
+    place, steps = ["id", "digest", "position", "high", "low"], range(_SHINGLES_PER_ROW)
+    offsets = (F.least(F.col("offset") + step * _UTF32_BYTES, "last") for step in steps)
+    shingles = (minhash.shingle("wide", at).alias(f"shingle_{n}") for n, at in enumerate(offsets))
+    draws = (
+        F.hash(F.lit(row), f"shingle_{step}").alias(f"draw_{row}_{step}")
+        for row in range(minhash.rows)
+        for step in steps
+    )
+    masks = random.Random(0)
+
+    def least(row: int) -> Column:
+        # Flipping the bits of a mask reorders the hashes, and unlike arithmetic cannot overflow.
+        mask = masks.getrandbits(32) - 2**31
+        return F.min(F.least(*(F.col(f"draw_{row}_{step}").bitwiseXOR(mask) for step in steps)))
+
+    bands = (F.xxhash64(*map(least, range(minhash.rows))) for _ in range(minhash.bands))
     return (
-        rows.select("document", F.posexplode(F.split(text, "\n")).alias("position", "text"))
+        rows.select("document.*", F.posexplode(F.split(text, "\n")).alias("position", "text"))
         .where(F.col("text").rlike(WORD))
-        .select("*", *digest)
+        .withColumns({"high": F.xxhash64("text"), "low": F.xxhash64(F.lit(1), "text")})
+        .select(*place, _widened("text").alias("wide"))
+        .withColumn("last", minhash.last_offset("wide"))
+        .withColumn("offset", F.explode(minhash.offsets("wide", _SHINGLES_PER_ROW)))
+        .select(*place, *shingles)
+        .select(*place, *draws)
+        .groupBy(place)
+        .agg(F.array(*bands).alias("bands"))
         .groupBy("high", "low")
         .agg(
-            F.min(F.struct("document", "position")).alias("first"),
+            F.min(F.struct(F.struct("id", "digest").alias("document"), "position")).alias("first"),
             F.count("*").alias("copies"),
-            F.first("text").alias("text"),
+            F.first("bands").alias("bands"),
         )
-        .select(F.monotonically_increasing_id().alias("line"), "first", "copies", "text")
-    )
-
-
-def _band_hashes(lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `bands` of each line's signature, which one hash aggregate computes in generated code."""
-    shingles = (
-        lines.select("line", "copies", _widened())
-        .withColumn("offset", F.explode(minhash.offsets()))
-        .select("line", "copies", minhash.shingle(F.col("offset")).alias("shingle"))
+        .select(F.monotonically_increasing_id().alias("line"), "first", "copies", "bands")
     )
-    rows = range(minhash.rows)
-    draws = (F.xxhash64(F.lit(row), "shingle").alias(f"draw_{row}") for row in rows)
-    masks = random.Random(0)
-
-    def band() -> Column:
-        # Flipping the bits of a mask reorders the hashes, and cannot overflow.
-        orders = (F.col(f"draw_{row}").bitwiseXOR(masks.getrandbits(64) - 2**63) for row in rows)
-        return F.xxhash64(*map(F.min, orders))
 
-    bands = F.array(*(band() for _ in range(minhash.bands))).alias("bands")
-    return shingles.select("line", "copies", *draws).groupBy("line", "copies").agg(bands)
 
-
-def _bucket_members(lines: DataFrame, minhash: MinHash) -> DataFrame:
+def _bucket_members(lines: DataFrame) -> DataFrame:
     """Each `line` of each `bucket` that has several, with the bucket's most frequent as `pivot`."""
-    signed = materialize(_band_hashes(lines, minhash))
-    members = signed.select(F.explode("bands").alias("bucket"), "line", "copies")
+    members = lines.select(F.explode("bands").alias("bucket"), "line", "copies")
     buckets = materialize(
         members.groupBy("bucket")
         .agg(F.max_by("line", "copies").alias("pivot"), F.count("*").alias("count"))
@@ -104,74 +115,86 @@ def _bucket_members(lines: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(lookup_join(members.drop("copies"), buckets, ["bucket"], "inner"))
 
 
-def _verify(pairs: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
+def _texts_of(lines: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
+    """The `line`, `first` and `text` of some lines, from the documents that they come first in."""
+    wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("line", "first")))
+    texts = rows.select("document", text.alias("text"))
+    return (
+        texts.join(wanted.toDF("document", "wanted"), "document")
+        .dropDuplicates(["document"])
+        .select("wanted", F.split("text", "\n").alias("lines"))
+        .select("lines", F.inline("wanted"))
+        .select("line", "first", F.col("lines")[F.col("first.position")].alias("text"))
+    )
+
+
+def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """The first places of both lines of those pairs that really are similar."""
     pairs = materialize(pairs.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
     for end in ("a", "b"):
-        named = (F.col(name).alias(f"{name}_{end}") for name in ("first", "shingles", "size"))
-        pairs = lookup_join(pairs, suspects.select(F.col("line").alias(end), *named), [end], "inner")
-    overlap = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    similar = reaches(overlap, F.col("size_a"), F.col("size_b"), percent)
-    return materialize(pairs.where(similar).select("first_a", "first_b"))
+        pairs = lookup_join(pairs, suspects.toDF(end, f"first_{end}", f"text_{end}"), [end], "inner")
+    overlap, *sizes = (F.size(one).cast("long") for one in (F.array_intersect("a", "b"), "a", "b"))
+    verdicts = (
+        pairs.withColumns({end: _widened(f"text_{end}") for end in ("a", "b")})
+        .withColumns({end: minhash.shingles(end) for end in ("a", "b")})
+        .select("first_a", "first_b", reaches(overlap, *sizes, minhash.percent).alias("similar"))
+    )
+    return materialize(verdicts).where("similar").drop("similar")
 
 
 def _unsettled_pairs(
-    members: DataFrame, suspects: DataFrame, roots: DataFrame, percent: int
+    members: DataFrame, suspects: DataFrame, roots: DataFrame, minhash: MinHash
 ) -> DataFrame:
     """Pairs of lines that share a bucket but not yet a set, and might be similar."""
     sets = suspects.join(roots.toDF("first", "root"), "first", "left").select(
-        "line", "size", F.coalesce("root", "first").alias("set")
+        "line", F.coalesce("root", "first").alias("set")
     )
     members = materialize(members.select("bucket", "line").join(sets, "line"))
     mixed = (
         members.groupBy("bucket", "set")
-        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        .count()
         .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "set"))["set"].alias("largest"),
-            F.min("size").alias("least_size"),
-            F.count("*").alias("sets"),
-        )
+        .agg(F.max(F.struct("count", "set"))["set"].alias("largest"), F.count("*").alias("sets"))
         .where(F.col("sets") > 1)
     )
     members = materialize(lookup_join(members, materialize(mixed), ["bucket"], "inner"))
-    unshared = (
+    shingles = materialize(
         suspects.join(members, "line", "left_semi")
-        .select("line", F.explode("shingles").alias("shingle"))
+        .withColumn("wide", _widened("text"))
+        .select("line", minhash.shingles("wide").alias("shingles"))
+    )
+    unshared = (
+        shingles.select("line", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("line").alias("line"), F.count("*").alias("lines"))
         .where(F.col("lines") == 1)
         .groupBy("line")
         .agg(F.count("*").alias("unshared"))
     )
+    sizes = shingles.select("line", F.size("shingles").cast("long").alias("size"))
+    members = materialize(members.join(sizes.join(unshared, "line", "left"), "line"))
+    least_sizes = members.groupBy("bucket").agg(F.min("size").alias("least_size"))
     at_best = F.col("size") - F.coalesce("unshared", F.lit(0))
     viable = materialize(
-        members.join(unshared, "line", "left")
-        .where(reaches(at_best, F.col("size"), F.col("least_size"), percent))
+        lookup_join(members, least_sizes, ["bucket"], "inner")
+        .where(reaches(at_best, F.col("size"), F.col("least_size"), minhash.percent))
         .select("bucket", "line", "set", (F.col("set") == F.col("largest")).alias("in_largest"))
     )
     strays = viable.where(~F.col("in_largest")).select(
         "bucket", F.col("line").alias("stray"), F.col("set").alias("stray_set")
     )
     once = F.col("in_largest") | (F.col("set") < F.col("stray_set"))
-    return inner_join(strays, viable, ["bucket"]).where(once).select("line", "stray")
+    return inner_join(strays, viable, ["bucket"]).where(once).select("stray", "line")
 
 
 @removing_steps()
 def _kept_positions(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
     """For each `document`, the `positions` of the lines that are the first of their set."""
-    lines = materialize(_distinct_lines(rows, text))
-    members = _bucket_members(lines, minhash)
-    shingles = F.array_distinct(F.transform(minhash.offsets(), minhash.shingle))
-    suspects = materialize(
-        lines.join(members, "line", "left_semi")
-        .select("line", "first", _widened())
-        .select("line", "first", shingles.alias("shingles"))
-        .withColumn("size", F.size("shingles").cast("long"))
-    )
-    roots = find_roots(_verify(members.select("line", "pivot"), suspects, minhash.percent))
-    unsettled = _unsettled_pairs(members, suspects, roots, minhash.percent)
-    further_links = _verify(unsettled, suspects, minhash.percent)
+    lines = materialize(_signed_lines(rows, text, minhash))
+    members = _bucket_members(lines)
+    suspects = materialize(_texts_of(lines.join(members, "line", "left_semi"), rows, text))
+    roots = find_roots(_verify(members.select("pivot", "line"), suspects, minhash))
+    further_links = _verify(_unsettled_pairs(members, suspects, roots, minhash), suspects, minhash)
     if not further_links.isEmpty():
         roots = find_roots(roots.union(further_links))
     kept = lines.join(roots.toDF("first", "root"), "first", "left_anti").select("first.*")

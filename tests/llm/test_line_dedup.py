@@ -32,7 +32,7 @@ def compare_all_lines(rows: list[tuple]) -> list[tuple]:
     return expected
 
 
-def test_the_first_line_of_each_set_of_similar_lines_stays(spark, either_plan):
+def test_the_first_line_of_each_set_of_similar_lines_stays(spark):
     template, chain = prose("template", 90), [prose("chain", 60)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 1))
