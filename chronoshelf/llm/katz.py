@@ -102,17 +102,15 @@ def _own_key(order: int) -> Column:
     return F.col("suffix") if order == 1 else F.xxhash64("context", "suffix")
 
 
-def _keys(contexts: np.ndarray, suffixes: np.ndarray, order: int) -> np.ndarray:
-    """The same as `_own_key`, inside a task."""
-    if order == 1:
-        return suffixes
+def _xxhash64(*columns: np.ndarray) -> np.ndarray:
+    """Spark's function of that name, for columns of longs."""
 
     def rotate(values: np.ndarray, bits: int) -> np.ndarray:
         return values << bits | values >> 64 - bits
 
     first, second, third, fourth, fifth = _XXH64_PRIMES
-    state = np.full(len(contexts), _SPARK_SEED, np.uint64)
-    for values in (contexts, suffixes):
+    state = np.full(len(columns[0]), _SPARK_SEED, np.uint64)
+    for values in columns:
         state = (state + fifth + 8) ^ rotate(values.view(np.uint64) * second, 31) * first
         state = rotate(state, 27) * first + fourth
         for bits, factor in ((33, second), (29, third), (32, 1)):
@@ -121,6 +119,14 @@ def _keys(contexts: np.ndarray, suffixes: np.ndarray, order: int) -> np.ndarray:
     return state.view(np.int64)
 
 
+def _keys(contexts: np.ndarray, suffixes: np.ndarray, order: int) -> np.ndarray:
+    """The same as `_own_key`, inside a task."""
+    if order == 1:
+        return suffixes
+    cuts = range(_TOKENS_AT_ONCE, len(contexts), _TOKENS_AT_ONCE)
+    return np.concatenate(list(map(_xxhash64, np.split(contexts, cuts), np.split(suffixes, cuts))))
+
+
 def _tokenise(texts: pa.Array) -> Words:
     runs = [Words.of(pc.ascii_lower(texts[part])) for part in slices(texts)]
     hashes, counts = [run.hashes for run in runs], [run.counts for run in runs]
@@ -142,32 +148,51 @@ def _ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     return contexts[whole], suffixes[whole]
 
 
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them."""
+    by_key = order_of(keys)
+    keys, ranks = keys[by_key], np.empty(len(keys), np.int32)
+    is_new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    ranks[by_key] = np.cumsum(is_new, dtype=np.int32) - 1
+    return keys[is_new], ranks
+
+
+def _count_block(words: Words, order: int) -> Records:
+    """A block's distinct n-grams with their counts, sorted by context so that they compress well."""
+    positions = ranges(0, words.counts + 2)
+    if order == 1:
+        suffixes, counts = np.unique_counts(_ngrams(words, 1)[1][positions > 0])
+        return {"context": np.zeros_like(suffixes), "suffix": suffixes, "count": counts}
+    shorter, ranks = _ranked(_keys(*_ngrams(words, order - 1), order - 1))
+    pairs = np.roll(ranks, 1).astype(np.int64) << 32 | ranks
+    pairs, counts = np.unique_counts(pairs[positions[positions >= order - 2] >= order - 1])
+    return {"context": shorter[pairs >> 32], "suffix": shorter[pairs % (1 << 32)], "count": counts}
+
+
+def _add_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> Records:
+    """Each distinct n-gram with the sum of its counts, sorted by context."""
+    together = order_of(extend_hash(context, suffix))
+    starts = run_starts(context[together], suffix[together])
+    sums, firsts = np.add.reduceat(count[together], starts), together[starts]
+    by_context = order_of(context[firsts])
+    firsts = firsts[by_context]
+    return {"context": context[firsts], "suffix": suffix[firsts], "count": sums[by_context]}
+
+
 def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     partial_counts = Parcels({"context": "i8", "suffix": "i8", "count": "i8"}, part_count(texts))
 
-    def add_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
-        """Each distinct n-gram with its count, sorted by context so that it compresses well."""
-        together = order_of(extend_hash(context, suffix))
-        starts = run_starts(context[together], suffix[together])
-        sums, firsts = np.add.reduceat(count[together], starts), together[starts]
-        by_context = order_of(context[firsts])
-        firsts = firsts[by_context]
-        return {"context": context[firsts], "suffix": suffix[firsts], "count": sums[by_context]}
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begin, _ = hash_strings(pa.array(_MARKS))
         for batch in batches:
             for part in slices(batch["text"], _BLOCK_BYTES):
-                contexts, suffixes = _ngrams(_tokenise(batch["text"][part]), order)
-                contexts, suffixes = contexts[suffixes != begin], suffixes[suffixes != begin]
-                ngrams = add_up(contexts, suffixes, np.ones_like(suffixes))
+                ngrams = _count_block(_tokenise(batch["text"][part]), order)
                 hashes = extend_hash(ngrams["context"], ngrams["suffix"])
                 yield partial_counts.pack(part_of(hashes, partial_counts.parts), **ngrams)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams = dict.fromkeys(partial_counts.fields, np.empty(0, np.int64))
         for chunk in partial_counts.chunks(batches):
-            ngrams = add_up(*(np.append(held, chunk[name]) for name, held in ngrams.items()))
+            ngrams = _add_up(*(np.append(held, chunk[name]) for name, held in ngrams.items()))
         yield pa.record_batch(ngrams)
 
     by_part = partial_counts.by_part(texts.mapInArrow(count, PARCELS))
@@ -212,14 +237,6 @@ def _block_words(block: dict) -> Words:
     return _tokenise(texts)
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    """Each key's place among the sorted distinct keys."""
-    by_key = order_of(keys)
-    starts, slots = run_starts(keys[by_key]), np.empty(len(keys), np.int32)
-    slots[by_key] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(keys)))
-    return slots
-
-
 def _look_up(blocks: DataFrame, facts: DataFrame, order: int, replies: Parcels) -> DataFrame:
     """Parcels that tell each block the known facts about its n-grams of one order.
 
@@ -240,7 +257,8 @@ def _look_up(blocks: DataFrame, facts: DataFrame, order: int, replies: Parcels)
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gather(batches):
             by_key = order_of(table["key"].to_numpy())
-            columns = {name: table[name].to_numpy()[by_key] for name in entries.fields}
+            columns = dict.fromkeys(_FACTS, 0)
+            columns |= {name: table[name].to_numpy()[by_key] for name in table.column_names}
             yield entries.pack(part_of(columns["key"], entries.parts), **columns)
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -263,7 +281,7 @@ class _KnownNgrams:
 
     def __init__(self, words: Words, order: int, replies: Records, block: int):
         whole = ranges(0, words.counts + 2) >= order - 1
-        slots = _slots(_keys(*_ngrams(words, order), order))
+        _, slots = _ranked(_keys(*_ngrams(words, order), order))
         own = np.flatnonzero(replies["block"] == block)
         reply_of_slot = np.full(len(slots), -1, np.int32)
         reply_of_slot[replies["slot"][own]] = np.arange(len(own))
@@ -390,7 +408,7 @@ class KatzModel:
         ngrams = _table(self._spark, self._folder, "ngrams", order)
         counts = ngrams.select(_own_key(order).alias("key"), "count")
         if order == self._summary["order"]:
-            return counts.withColumns({"total": F.lit(0), "log_backoff": F.lit(0.0)})
+            return counts
         contexts = _table(self._spark, self._folder, "contexts", order + 1)
         weights = contexts.select("context", "total", F.log10("backoff"))
         return counts.join(weights.toDF("key", "total", "log_backoff"), "key", "full").fillna(0)
