@@ -17,9 +17,9 @@ MIN_HOT_ROWS = "spark.chronoshelf.skew.minHotRows"
 MIN_INPUT_BYTES = "spark.chronoshelf.skew.minInputBytes"
 _DEFAULTS = {MIN_HOT_ROWS: 10_000, MIN_INPUT_BYTES: 1 << 20}
 
-# A hot key holds at least 1 / MAX_HOT_KEYS of the rows. This bounds the number of hot keys and of
-# their pieces, and with them everything that is collected or broadcast, whatever the input's size.
-MAX_HOT_KEYS = 8192
+# At most so many keys are split, into at most twice as many pieces. That bounds everything that is
+# collected or broadcast, and still leaves no key above a task's rows in 10^12 rows.
+MAX_HOT_KEYS = 1 << 20
 # A key beyond this many rows is hot even if the session has few shuffle partitions.
 _ROWS_PER_TASK = 1_000_000
 # Pieces are much smaller than a task's share, so that hashing them to tasks evens out.
@@ -77,21 +77,22 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *by)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys with more rows than a task should take, or None if there are none.
+def thin_sample(rows: DataFrame) -> tuple[DataFrame, float] | None:
+    """A sample in which every hot key shows, and its fraction. None if no key can be hot.
 
-    They are found in a thin sample of the key columns. The sample only decides how work is
-    divided: results are the same whichever keys it picks.
+    The sample only decides how work is divided: results are the same whichever rows it picks.
     """
     if _is_small(rows):
         return None
-    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / _setting(rows.sparkSession, MIN_HOT_ROWS))
+    return rows.sample(fraction, seed=1), fraction
+
+
+def hot_keys_in(sample: DataFrame, fraction: float, keys: Sequence[str]) -> HotKeys | None:
+    spark = sample.sparkSession
     min_rows = _setting(spark, MIN_HOT_ROWS)
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
     largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=1)
-        .select(F.xxhash64(*keys).alias(KEY_HASH))
+        sample.select(F.xxhash64(*keys).alias(KEY_HASH))
         .rollup(KEY_HASH)
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > min_rows)
@@ -100,8 +101,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     sizes = dict(largest)
     total = sizes.pop(None, 0)
-    limit = max(min_rows, min(total / task_count(spark), _ROWS_PER_TASK), total / MAX_HOT_KEYS)
-    piece_rows = limit / PIECES_PER_TASK
+    limit = max(min_rows, min(total / task_count(spark), _ROWS_PER_TASK))
+    piece_rows = max(limit / PIECES_PER_TASK, total / MAX_HOT_KEYS)
     pieces = {key: math.ceil(size / piece_rows) for key, size in sizes.items() if size > limit}
     if not pieces:
         return None
@@ -109,6 +110,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(spark.createDataFrame(table), piece_rows)
 
 
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than a task should take, or None if there are none."""
+    drawn = thin_sample(rows.select(*keys))
+    return drawn and hot_keys_in(*drawn, keys)
+
+
 def _with_salt(
     rows: DataFrame, key_hash: Column, hot: HotKeys, name: str, salt: Column
 ) -> DataFrame:

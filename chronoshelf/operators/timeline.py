@@ -23,7 +23,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.keys import as_column, nulls_last
-from chronoshelf.operators.skew import KEY_HASH, PIECES_PER_TASK, HotKeys, find_hot_keys
+from chronoshelf.operators.skew import (
+    KEY_HASH,
+    PIECES_PER_TASK,
+    HotKeys,
+    find_hot_keys,
+    hot_keys_in,
+    thin_sample,
+)
 from chronoshelf.workspace import materialize
 
 _SAMPLES_PER_SLICE = 16
@@ -176,14 +183,31 @@ class _Cuts:
     tied: bool
 
     @classmethod
-    def sample(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> _Cuts | None:
+        """The cuts, or None if no key is hot. One sample gives both the keys and their cuts."""
+        drawn = thin_sample(rows.select(*keys, _position(order).alias("_position")))
+        if drawn is None:
+            return None
+        sample, fraction = drawn
+        sample.persist()
+        try:
+            hot = hot_keys_in(sample, fraction, keys)
+            return hot and cls._choose(sample, fraction, keys, hot)
+        finally:
+            sample.unpersist()
+
+    @classmethod
+    def _choose(
+        cls, sample: DataFrame, fraction: float, keys: Sequence[str], hot: HotKeys
     ) -> _Cuts:
-        stride = max(2, min(_SAMPLES_PER_SLICE, int(hot.piece_rows)))
+        per_slice = hot.piece_rows * fraction
+        stride = max(2, min(_SAMPLES_PER_SLICE, int(per_slice)))
         rank = F.row_number().over(Window.partitionBy(KEY_HASH).orderBy("position"))
         cuts = (
-            rows.sample(min(1.0, stride / hot.piece_rows), seed=2)
-            .select(F.xxhash64(*keys).alias(KEY_HASH), _position(order).alias("position"))
+            sample.sample(min(1.0, stride / per_slice), seed=2)
+            .select(F.xxhash64(*keys).alias(KEY_HASH), F.col("_position").alias("position"))
             .join(F.broadcast(hot.table), KEY_HASH, "left_semi")
             .withColumn("rank", rank)
             .where(F.col("rank") % stride == 0)
@@ -192,7 +216,7 @@ class _Cuts:
             .withColumn("lost", F.col("all") - F.size("_cuts"))
         )
         # As constants, the cuts are the same for every branch of the plan and every rerun task.
-        spark, fetched = rows.sparkSession, cuts.toArrow()
+        spark, fetched = sample.sparkSession, cuts.toArrow()
         lists = fetched["_cuts"].combine_chunks()
         sizes = lists.value_lengths().to_numpy()
         points = pa.table({"_cuts": pa.ListArray.from_arrays([0, sizes.sum()], lists.flatten())})
@@ -257,21 +281,20 @@ class Timeline:
         that they are `drawn_from`: hot keys are then sought there first, and if there are any the
         rows are materialized.
         """
-        hot = None
+        cuts = None
         if not drawn_from:
-            hot = find_hot_keys(rows, keys)
+            cuts = _Cuts.find(rows, keys, order)
         elif find_hot_keys(reduce(DataFrame.union, (f.select(*keys) for f in drawn_from)), keys):
             rows = materialize(rows)
-            hot = find_hot_keys(rows, keys)
+            cuts = _Cuts.find(rows, keys, order)
+        if cuts and cuts.tied and drop_copies:
+            rows = rows.distinct()
+        elif cuts and cuts.tied:
+            rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
+            order = [*order, _TIE]
+            cuts = _Cuts.find(rows, keys, order)
         partition = list(keys)
-        if hot:
-            cuts = _Cuts.sample(rows, keys, order, hot)
-            if cuts.tied and drop_copies:
-                rows = rows.distinct()
-            elif cuts.tied:
-                rows = materialize(rows.withColumn(_TIE, F.monotonically_increasing_id()))
-                order = [*order, _TIE]
-                cuts = _Cuts.sample(rows, keys, order, hot)
+        if cuts:
             rows = cuts.slice(rows, keys, order)
             partition += [_SLICE, _HOT]
         # Sorting by a hash first spares most comparisons of long keys.
@@ -291,7 +314,7 @@ class Timeline:
         )
         if _SLICE not in self._frames.partition:
             return self._with_rows(rows)
-        same_slice = F.struct(*self._frames.partition) == F.col("_carry.slice")
+        same_slice = self._slice_id() == F.col("_carry.slice")
         combined = {
             name: measure.combine(F.col(name), F.col(f"_carry.values.{name}"))
             for name, measure in measures.items()
@@ -326,7 +349,10 @@ class Timeline:
         values = F.struct(
             *(measure.scan(F.col(name), slices).alias(name) for name, measure in measures.items())
         )
-        identity = F.struct(*self._frames.partition)
         return summaries.select(
-            F.struct(identity.alias("slice"), values.alias("values")).alias("_carry")
+            F.struct(self._slice_id().alias("slice"), values.alias("values")).alias("_carry")
         )
+
+    def _slice_id(self) -> Column:
+        """Two hashes that stand for a slice, so that no key is broadcast, however long it is."""
+        return F.struct(_LANE, F.xxhash64(F.lit(1), *self._frames.partition).alias("check"))
