@@ -1,5 +1,6 @@
 """Monthly price levels."""
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from chronoshelf.analytics import catalog, movements
 from chronoshelf.functions.instants import micros_between, month_of
 from chronoshelf.operators import temporal
+from chronoshelf.operators.components import components
 from chronoshelf.prices import PRICES
+from chronoshelf.workspace import materialize
 
-# The month-by-month equations are solved in one process; this many months make a 32 MB matrix.
-MAX_MONTHS = 2000
+# Sets of months with up to so many members in all are fetched once. Beyond that they stay in Spark.
+MAX_FETCHED_MONTHS = 2_000_000
+_TOLERANCE = 1e-13
 
 
 def time_weighted_prices(history: DataFrame, first: date, last: date) -> DataFrame:
@@ -63,11 +67,11 @@ def chained_by_category(
     )
 
 
-def _month_equations(changes: DataFrame) -> DataFrame:
-    """The normal equations for the month effects, once the product effects are eliminated.
+def _month_sets(changes: DataFrame) -> DataFrame:
+    """The log reduced to what least squares needs, once the product effects are eliminated.
 
-    A product seen in k months adds its deviation from its own mean to each month's right-hand side,
-    and 1/k to the coupling between those months. Products seen in the same months are summed first.
+    Products that are seen in the same `months` are summed. For each `month` of such a set, a row
+    has their number and how far their levels in that month lie from their own means.
     """
     per_product = (
         movements.positively_priced(changes)
@@ -80,55 +84,82 @@ def _month_equations(changes: DataFrame) -> DataFrame:
             F.avg("level").alias("mean"),
         )
     )
+    months = F.unhex(F.md5(F.col("seen.month").cast("string"))).alias("months")
     return (
-        per_product.select(F.col("seen.month").alias("months"), "mean", F.inline("seen"))
-        .groupBy("months", "month")
+        per_product.select(months, F.col("seen.month")[0].alias("first"), "mean", F.inline("seen"))
+        .groupBy("months", "first", "month")
         .agg(F.count("*").alias("products"), F.expr("sum(level - mean)").alias("deviation"))
-        .withColumn("other", F.explode("months"))
-        .groupBy("month", "other")
-        .agg(
-            F.sum("products").alias("products"),
-            F.sum("deviation").alias("deviation"),
-            F.sum(F.col("products") / F.size("months")).alias("coupling"),
-        )
     )
 
 
-def _month_effects(coupling: np.ndarray, deviations: np.ndarray, base: int) -> np.ndarray:
-    """Each month's effect relative to the base month; NaN where no products connect the two."""
-    reached = frontier = np.arange(len(deviations)) == base
-    while frontier.any():
-        frontier = coupling[frontier].any(axis=0) & ~reached
-        reached = reached | frontier
-    free = np.flatnonzero(reached & (np.arange(len(deviations)) != base))
-    matrix = np.diag(coupling.sum(axis=1)) - coupling
-    effects = np.where(reached, 0.0, np.nan)
-    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], deviations[free])
+def _implied_deviations(sets: DataFrame, size: int, max_fetched: int) -> Callable:
+    """The function from month effects to the deviations that they imply, both by `place`."""
+    sets = sets.select("months", "place", "products")
+
+    def in_spark(effects: np.ndarray) -> np.ndarray:
+        given = pa.table({"place": np.arange(size), "effect": effects})
+        own_mean = F.avg("effect").over(Window.partitionBy("months"))
+        sums = (
+            sets.join(F.broadcast(sets.sparkSession.createDataFrame(given)), "place")
+            .withColumn("deviation", F.col("products") * (F.col("effect") - own_mean))
+            .groupBy("place")
+            .sum("deviation")
+        )
+        return np.bincount(*sums.toArrow().columns, size)
+
+    if sets.count() > max_fetched:
+        return in_spark
+    months, *columns = sets.toArrow().columns
+    owners = months.combine_chunks().dictionary_encode().indices.to_numpy()
+    places, products = (column.to_numpy() for column in columns)
+
+    def here(effects: np.ndarray) -> np.ndarray:
+        means = np.bincount(owners, effects[places]) / np.bincount(owners)
+        return np.bincount(places, products * (effects[places] - means[owners]), size)
+
+    return here
+
+
+def _solve(implied: Callable, deviations: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, preconditioned by the weights. An effect of weight 0 stays 0."""
+    effects, residual = np.zeros(len(deviations)), deviations
+    direction = weights * residual
+    error = initial_error = residual @ direction
+    while error > _TOLERANCE**2 * initial_error:
+        response = implied(direction)
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        error, earlier_error = residual @ (weights * residual), error
+        direction = weights * residual + error / earlier_error * direction
     return effects
 
 
-def product_adjusted(changes: DataFrame) -> DataFrame:
+def product_adjusted(changes: DataFrame, max_fetched: int = MAX_FETCHED_MONTHS) -> DataFrame:
     """A time-product-dummy index: log price = product effect + month effect, by least squares.
 
     Unlike a plain average, it does not depend on which products happen to be repriced in a month.
-    The month with the most products is 100. Spark reduces the log to one equation per month.
+    The month with the most products is 100. The months that shared products link to it are solved
+    iteratively, on vectors with one number per month, whose length the calendar bounds.
     """
-    entries = _month_equations(changes).take(MAX_MONTHS**2 + 1)
-    months = sorted({entry.month for entry in entries} | {entry.other for entry in entries})
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"The log spans more than {MAX_MONTHS} months")
-    place = {month: index for index, month in enumerate(months)}
-    coupling = np.zeros((len(months), len(months)))
-    counts, deviations = np.zeros(len(months), np.int64), np.zeros(len(months))
-    for entry in entries:
-        coupling[place[entry.month], place[entry.other]] = entry.coupling
-        if entry.month == entry.other:
-            counts[place[entry.month]] = entry.products
-            deviations[place[entry.month]] = entry.deviation
-    effects = _month_effects(coupling, deviations, counts.argmax()) if months else deviations
-    columns = {
-        "month_start": pa.array(months, pa.date32()),
-        "observations": counts,
-        "price_index": pa.array(100 * np.exp(effects), from_pandas=True),
-    }
-    return changes.sparkSession.createDataFrame(pa.table(columns))
+    spark, sets = changes.sparkSession, materialize(_month_sets(changes))
+    groups = components(sets.select("month", "first")).selectExpr("node AS month", "least")
+    months = materialize(
+        sets.groupBy("month")
+        .agg(F.sum("products").alias("observations"), F.sum("deviation").alias("deviation"))
+        .join(groups, "month", "left")
+        .withColumn("least", F.coalesce("least", "month"))
+    )
+    base_first = [F.desc("observations"), "month"]
+    linked = months.join(months.orderBy(base_first).limit(1), "least", "left_semi")
+    linked = linked.orderBy(base_first).toArrow()
+    places = np.arange(len(linked))
+    numbered = pa.table({"month": linked["month"], "place": places})
+
+    linked_sets = sets.join(F.broadcast(spark.createDataFrame(numbered)), "month")
+    implied = _implied_deviations(linked_sets, len(places), max_fetched)
+    weights = (places > 0) / linked["observations"].to_numpy()
+    effects = _solve(implied, linked["deviation"].to_numpy(), weights)
+    levels = spark.createDataFrame(numbered.append_column("price_index", [100 * np.exp(effects)]))
+    return months.join(levels, "month", "left").select(
+        F.col("month").alias("month_start"), "observations", "price_index"
+    )

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import numpy as np
+import pytest
 
 from chronoshelf.analytics import indexes, sketches
 from chronoshelf.prices import CHANGE
@@ -114,3 +115,20 @@ def test_a_month_that_no_product_links_to_the_base_has_no_index(spark):
         indexes.product_adjusted(frame(spark, CHANGE, changes)),
         [(date(2025, month, 1), count, index) for month, count, index in expected],
     )
+
+
+@pytest.mark.parametrize("linked, max_fetched", [(3000, 10_000), (4, 0)])
+def test_any_number_of_months_is_indexed_in_or_outside_spark(spark, linked, max_fetched):
+    months = [datetime(1600 + n // 12, 1 + n % 12, 1) for n in range(linked + 3000)]
+    prices = [100 + n % 7 for n in range(len(months))]
+    seen = [(f"pair {n}", n + step) for n in range(linked - 1) for step in (0, 1)]
+    seen += [(f"alone {n}", n) for n in range(linked, len(months))]
+    changes = [(seq, name, prices[n], months[n]) for seq, (name, n) in enumerate(seen)]
+    counts = Counter(n for _, n in seen)
+    assert_same_rows(
+        indexes.product_adjusted(frame(spark, CHANGE, changes), max_fetched),
+        [
+            (month.date(), counts[n], 100 * prices[n] / prices[1] if n < linked else None)
+            for n, month in enumerate(months)
+        ],
+    )
