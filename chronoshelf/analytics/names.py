@@ -1,18 +1,23 @@
 """Names that belong to one product: other spellings, typing errors, renames and relistings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds
 from chronoshelf.functions.text import normal_form
 from chronoshelf.operators.components import components
 from chronoshelf.operators.skew import lookup_join
-from chronoshelf.operators.timeline import Timeline, following, rows_before
+from chronoshelf.operators.timeline import Timeline, following, last_before, rows_before
 from chronoshelf.operators.typos import one_edit_matches
 from chronoshelf.workspace import materialize
 
 PLACEHOLDER_ID = 0
 
+_JOINED_VERSION = (
+    "STRUCT<version_no BIGINT, name STRING, price INT, start_dt TIMESTAMP_NTZ, "
+    "end_dt TIMESTAMP_NTZ>"
+)
+
 
 def spelling_variants(changes: DataFrame) -> DataFrame:
     """Names that share a normal form with another name, each with the most used spelling."""
@@ -75,12 +80,17 @@ def identity_groups(products: DataFrame) -> DataFrame:
     )
 
 
+def _digits(name: str) -> Column:
+    return F.regexp_replace(name, r"\P{Nd}", "")
+
+
 def product_of_names(used: DataFrame, products: DataFrame) -> DataFrame:
     """Each `name` that shares its product with another name, and the name of that `product`.
 
     Names are joined if they have the same normal form, if the catalogue lists them under one id, or
     if one is not in the catalogue and is a single typing error away from exactly one form that is.
-    Two catalogue titles are never joined for being similar: model codes often differ by one digit.
+    Model codes often differ by one character, so two catalogue titles are never joined for being
+    similar, and neither are two names with different digits.
     A product is called by its most used catalogue title, or else by its most used name.
     """
     mentions = used.select("name", F.lit(1).alias("uses"), F.lit(False).alias("listed")).union(
@@ -98,7 +108,7 @@ def product_of_names(used: DataFrame, products: DataFrame) -> DataFrame:
     listed, unlisted = (forms.where(side).select("form") for side in ("listed", "NOT listed"))
     slips = (
         one_edit_matches(unlisted, listed)
-        .where("matches = 1")
+        .where((F.col("matches") == 1) & (_digits("text") == _digits("first")))
         .join(forms.selectExpr("form AS text", "hub AS name"), "text")
         .join(forms.selectExpr("form AS first", "hub"), "first")
         .select("name", "hub")
@@ -115,6 +125,7 @@ def joined_history(history: DataFrame, changes: DataFrame, products: DataFrame)
 
     Each version keeps the `name` it was recorded under and ends a second before the product's next
     one starts, so a product has at most one price at any instant. The last version keeps its end.
+    If it is closed although an earlier one was left open, the latest such version then resumes.
     Repeats count once, and rows without a name or a start are left out.
     """
     starts = (F.col("changed_at") + seconds(1)).alias("start_dt")
@@ -125,16 +136,21 @@ def joined_history(history: DataFrame, changes: DataFrame, products: DataFrame)
     pool = materialize(named.withColumn("product", F.coalesce("product", "name")))
     end = F.coalesce(F.col("next.start_dt") - seconds(1), "end_dt", instant(OPEN))
     order = ["start_dt", F.col("seq").isNotNull(), "seq", "end_dt", "price", F.xxhash64("name")]
+    is_open = F.col("seq").isNotNull() | (F.col("end_dt") == instant(OPEN))
+    left_open = F.when(is_open, F.struct("name", "price"))
+    own = F.struct(F.col("earlier") + 1, "name", "price", "start_dt", end)
+    resumed = F.struct(
+        F.col("earlier") + 2,
+        "open.name",
+        "open.price",
+        F.greatest(end + seconds(1), "start_dt"),
+        instant(OPEN),
+    )
+    resumes = F.col("next").isNull() & (end < instant(OPEN)) & F.col("open").isNotNull()
+    both = F.array(own.cast(_JOINED_VERSION), F.when(resumes, resumed.cast(_JOINED_VERSION)))
     return (
         Timeline.of(pool, ["product"], order, drop_copies=True)
-        .annotate(next=following("start_dt"), earlier=rows_before())
+        .annotate(next=following("start_dt"), earlier=rows_before(), open=last_before(left_open))
         .rows()
-        .select(
-            "product",
-            (F.col("earlier") + 1).alias("version_no"),
-            "name",
-            "price",
-            "start_dt",
-            end.alias("end_dt"),
-        )
+        .select("product", F.inline(F.array_compact(both)))
     )

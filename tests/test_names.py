@@ -1,10 +1,12 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 from itertools import pairwise, product
 from random import Random
 
 import pytest
 
+from chronoshelf import plans
 from chronoshelf.analytics import names
 from chronoshelf.operators.components import components
 from chronoshelf.operators.typos import one_edit_matches
@@ -82,6 +84,32 @@ def test_split_names_join_into_one_chain_but_similar_products_stay_apart(spark):
     )
 
 
+def test_another_digit_is_another_product_and_an_open_price_is_not_lost(spark):
+    first, second, third = (datetime(2024, month, 1) for month in (1, 2, 3))
+    stored = [("Kettle K-1", 10, first, OPEN), ("Tea", 5, first, OPEN), ("tea", 4, second, third)]
+    joined = names.joined_history(
+        frame(spark, PRICE_HISTORY, stored),
+        frame(spark, CHANGE, [(1, "Kettle K-2", 901, second)]),
+        frame(spark, PRODUCTS, [(1, 1, "Kettle K-1", 10)]),
+    )
+    assert_same_rows(
+        joined.drop("name"),
+        [
+            ("Kettle K-1", 1, 10, first, OPEN),
+            ("Kettle K-2", 1, 901, second + SECOND, OPEN),
+            ("Tea", 1, 5, first, second - SECOND),
+            ("Tea", 2, 4, second, third),
+            ("Tea", 3, 5, third + SECOND, OPEN),
+        ],
+    )
+
+
+@runs("product_identity_groups", "price_history_join_split_names", on=("sample",))
+def test_groups_are_the_same_when_no_single_task_finishes_them(spark, run, monkeypatch):
+    monkeypatch.setattr(names, "components", partial(components, max_links_in_task=0))
+    assert_same_rows(plans.jobs()[run.job](spark, run.data_dir), run.rows)
+
+
 @runs("price_history_join_split_names")
 def test_joined_histories_keep_every_version_and_leave_no_gap_or_overlap(run):
     stored = {v for v in run.input("price_history") if None not in (v[0], v[2])}
@@ -92,10 +120,15 @@ def test_joined_histories_keep_every_version_and_leave_no_gap_or_overlap(run):
         chains[owner].append((number, name, price, *map(datetime.fromisoformat, bounds)))
 
     assert len(chains) < len(product_of)
-    assert_same_rows(
-        [version[1:4] for chain in chains.values() for version in chain],
-        [version[:3] for version in stored] + [(c[1], c[2], c[3] + SECOND) for c in changes],
-    )
+    given = [*stored, *((c[1], c[2], c[3] + SECOND, OPEN) for c in changes)]
+    unused = Counter(version[:3] for version in given)
+    left_open = {version[:2] for version in given if version[3] == OPEN}
+    assert all(max(chains[product_of[name]])[4] >= OPEN for name, _ in left_open)
     for chain in map(sorted, chains.values()):
         assert [version[0] for version in chain] == list(range(1, len(chain) + 1))
+        if chain[-1][1:4] not in unused:
+            _, name, price, start, _ = chain.pop()
+            assert (name, price) in left_open and start == max(chain[-1][3], chain[-1][4] + SECOND)
+        unused.subtract(version[1:4] for version in chain)
         assert all(earlier[4] + SECOND == later[3] for earlier, later in pairwise(chain))
+    assert not any(unused.values())
