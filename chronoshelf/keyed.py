@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chronoshelf.functions.coercion import is_too_long, to_varchar
 from chronoshelf.operators.request_log import RequestLog
 from chronoshelf.schemas import KEYED_TABLE, VALUE_LENGTH
-from chronoshelf.sources import tables
+from chronoshelf.sources import quarantines, tables
 from chronoshelf.workspace import materialize, removing_steps
 
 REQUESTS = RequestLog(keys=("id",), order=("requested_at", "seq"))
@@ -23,14 +23,16 @@ def screen(requests: DataFrame) -> DataFrame:
 
 
 @removing_steps()
-def run_requests(table_name: str, requests: DataFrame, failures_folder: str) -> DataFrame:
+def run_requests(
+    table_name: str, requests: DataFrame, failures_folder: str, batch: str | None = None
+) -> DataFrame:
     """Apply a log of calls to a table, creating it if absent, and return a scan of the new state.
 
-    Appends that failed are written to `failures_folder`.
+    Appends that failed are written to `failures_folder`, once for each `batch`.
     """
     spark = requests.sparkSession
     tables.create(spark, table_name, KEYED_TABLE, if_absent=True)
     table = tables.scan(spark, table_name)
     replayed = materialize(REQUESTS.replay(table, screen(requests)))
-    replayed.where("failed").select(requests.columns).write.parquet(failures_folder, "append")
+    quarantines.add(replayed.where("failed").select(requests.columns), failures_folder, batch)
     return tables.replace(table_name, REQUESTS.final_table(table, replayed))

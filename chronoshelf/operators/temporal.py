@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chronoshelf.functions.instants import instant, seconds, to_micros, to_text
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.operators.skew import inner_join, lookup_join
+from chronoshelf.operators.timeline import Timeline, last_before
+from chronoshelf.workspace import materialize
 
 _GRID_LEVELS = 15
 
@@ -100,8 +102,9 @@ def join_versions(facts: DataFrame, at: str, history: DataFrame, dim: Dimension)
     filed = versions.withColumn("_cell", F.explode(F.sequence(cell("_from"), cell("_to"))))
     level_bit = F.call_function("shiftleft", F.lit(1), F.col("_level"))
     levels = versions.groupBy(*dim.keys).agg(F.bit_or(level_bit).alias("_levels"))
+    # The probes are searched for hot cells before they are joined; stored, they are made once.
     probes = (
-        lookup_join(facts.where(F.col(at).isNotNull()), levels, dim.keys, "inner")
+        materialize(lookup_join(facts.where(F.col(at).isNotNull()), levels, dim.keys, "inner"))
         .withColumn("_at", to_micros(at))
         .withColumn("_level", F.explode(F.sequence(F.lit(1), F.lit(_GRID_LEVELS))))
         .where(F.getbit("_levels", "_level") == 1)
@@ -113,3 +116,29 @@ def join_versions(facts: DataFrame, at: str, history: DataFrame, dim: Dimension)
         .where(F.col("_at").between(F.col("_from"), F.col("_to")))
         .select(*facts.columns, *dim.attributes)
     )
+
+
+def join_histories(left: DataFrame, right: DataFrame, dim: Dimension) -> DataFrame:
+    """A row for each two versions of a key that share an instant, bounded by what they share.
+
+    `left` and `right` in the result are structs of each side's other columns. Within one history a
+    key's versions must not overlap. Then a version can only meet, of those that start before it,
+    the other side's last, so one ordered pass finds all pairs without comparing any others.
+    """
+
+    def events(history: DataFrame, side: str) -> DataFrame:
+        own = (name for name in history.columns if name not in (*dim.keys, dim.start))
+        valid = history.where(dim.has_key() & (F.col(dim.start) <= F.col(dim.end)))
+        return valid.select(*dim.keys, dim.start, F.struct(*own).alias(side))
+
+    both = events(left, "left").unionByName(events(right, "right"), allowMissingColumns=True)
+    return (
+        Timeline.of(materialize(both), dim.keys, [dim.start, F.col("left").isNull()])
+        .annotate(_left=last_before(F.col("left")), _right=last_before(F.col("right")))
+        .rows()
+        .withColumns({side: F.coalesce(side, f"_{side}") for side in ("left", "right")})
+        .dropna(subset=["left", "right"])
+        .withColumn(dim.end, F.least(F.col("left")[dim.end], F.col("right")[dim.end]))
+        .where(F.col(dim.start) <= F.col(dim.end))
+        .select(*dim.keys, "left", "right", dim.start, dim.end)
+    )

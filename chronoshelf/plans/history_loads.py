@@ -1,5 +1,6 @@
 """Jobs that build a history or add to one."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from chronoshelf import prices
 from chronoshelf.analytics import catalog
 from chronoshelf.functions.instants import month_of, read_clock, seconds
-from chronoshelf.operators import scd2
+from chronoshelf.operators import scd2, temporal
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.prices import PRICES, as_text
 from chronoshelf.restart import stop_and_resume
@@ -18,6 +19,22 @@ from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.sources.inputs import load
 from chronoshelf.workspace import Workspace
 
+_CATALOG = Dimension(
+    keys=("id",),
+    attributes=("category_id", "title", "price"),
+    changed_at="delivered_at",
+    tiebreak=("file_id", "record_no"),
+    redelivered=False,
+)
+
+
+def _catalog_records(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
+    """The good records of the delivered CSV files, with their file and its time of arrival."""
+    delivered = load(spark, data_dir, "catalog_files")
+    inbox = deliveries.unpack_catalogs(delivered, workspace.folder("inbox"))
+    records = csv_files.read(spark, inbox, CATALOG_CSV, workspace.folder("quarantine"))
+    return deliveries.with_arrival(records)
+
 
 def price_history_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price history from the whole change log, one version per change."""
@@ -101,18 +118,8 @@ def catalog_snapshot_merge(
 def catalog_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version category, title and price per product id, from the delivered CSV files."""
     workspace = Workspace(spark)
-    delivered = load(spark, data_dir, "catalog_files")
-    inbox = deliveries.unpack_catalogs(delivered, workspace.folder("inbox"))
-    records = csv_files.read(spark, inbox, CATALOG_CSV, workspace.folder("quarantine"))
-    attributes = Dimension(
-        keys=("id",),
-        attributes=("category_id", "title", "price"),
-        changed_at="delivered_at",
-        tiebreak=("file_id", "record_no"),
-        redelivered=False,
-    )
-    changes = deliveries.with_arrival(records.where(attributes.has_key()))
-    versions = scd2.build(changes, attributes, changed_only=True, numbered=True).select(
+    changes = _catalog_records(spark, data_dir, workspace).where(_CATALOG.has_key())
+    versions = scd2.build(changes, _CATALOG, changed_only=True, numbered=True).select(
         F.col("id").cast("long"),
         "version_no",
         F.col("category_id").cast("long"),
@@ -124,6 +131,26 @@ def catalog_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(tables.replace(workspace.table("product_history"), versions))
 
 
+def price_catalog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each selling price beside the list price and category in force at the same time."""
+    workspace = Workspace(spark)
+    records = _catalog_records(spark, data_dir, workspace).withColumnRenamed("title", "name")
+    by_name = replace(_CATALOG, keys=("name",), attributes=("category_id", "price"))
+    sold = scd2.build(load(spark, data_dir, "price_changes"), PRICES).select("seq", *PRICES.columns)
+    listed = scd2.build(records, by_name).select("file_id", *by_name.columns)
+    timeline = temporal.join_histories(sold, listed, PRICES).select(
+        "name",
+        "left.seq",
+        "left.price",
+        "right.file_id",
+        F.col("right.category_id").cast("long").alias("category_id"),
+        F.col("right.price").alias("list_price"),
+        "start_dt",
+        "end_dt",
+    )
+    return as_text(tables.replace(workspace.table("timeline"), timeline))
+
+
 def composite_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version the discount and tax of each part at each supplier, each shipment being a change."""
     terms = Dimension(

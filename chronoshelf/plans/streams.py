@@ -82,8 +82,8 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries.unpack_workbooks,
         workbooks.PATTERN,
     )
-    rows = replay(partial(ingest.WorkbookIngest, spark, workspace.folder("state")), arriving)
-    return deliveries.with_file_id(rows)
+    open_job = partial(ingest.WorkbookIngest, spark, workspace.folder("state"), arriving.inbox)
+    return deliveries.with_file_id(replay(open_job, arriving))
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +96,5 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries.unpack_catalogs,
         csv_files.PATTERN,
     )
-    return replay(partial(ingest.CatalogUpsert, spark, workspace.folder("state")), arriving)
+    open_job = partial(ingest.CatalogUpsert, spark, workspace.folder("state"), arriving.inbox)
+    return replay(open_job, arriving)

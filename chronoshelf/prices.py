@@ -10,6 +10,8 @@ from chronoshelf.functions.instants import OPEN, from_text
 from chronoshelf.operators import temporal
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.schemas import PRICE_HISTORY
+from chronoshelf.sources.database import Database
+from chronoshelf.sources.database_history import DatabaseHistory
 from chronoshelf.sources.folder_table import FolderTable
 from chronoshelf.sources.history_tables import HistoryTable
 from chronoshelf.workspace import materialize
@@ -26,6 +28,13 @@ def price_table(spark: SparkSession, name: str) -> HistoryTable:
     return table
 
 
+def database_price_table(spark: SparkSession, name: str) -> DatabaseHistory:
+    """The price history of that name in the configured database, created empty if it is absent."""
+    table = DatabaseHistory(Database.configured(spark), name, PRICE_HISTORY, PRICES)
+    table.create()
+    return table
+
+
 def columns_with_defaults(clock: datetime | None = None) -> str:
     """Column definitions for a catalog table whose versions start now and are open by default.
 

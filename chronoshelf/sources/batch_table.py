@@ -71,8 +71,9 @@ class LatestTable(BatchTable):
         order: Sequence[str],
         *,
         dated_by: str | None = None,
+        keyed_by: Sequence[str] = (),
     ):
-        super().__init__(spark, root, schema, dated_by=dated_by)
+        super().__init__(spark, root, schema, dated_by=dated_by, keyed_by=keyed_by)
         self._keys, self._order = keys, order
 
     def merge(self, records: DataFrame) -> DataFrame:
@@ -94,9 +95,11 @@ class UpsertTable(LatestTable):
         keys: Sequence[str],
         *,
         dated_by: str | None = None,
+        keyed_by: Sequence[str] = (),
     ):
         columns = f"{schema}, deleted BOOLEAN, commit_no BIGINT"
-        super().__init__(spark, root, columns, keys, ["commit_no"], dated_by=dated_by)
+        layout = {"dated_by": dated_by, "keyed_by": keyed_by}
+        super().__init__(spark, root, columns, keys, ["commit_no"], **layout)
 
     def resolve(self, records: DataFrame) -> DataFrame:
         """The rows that records stand for. Narrowing `scan()` first saves merging other keys."""

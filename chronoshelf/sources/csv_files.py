@@ -2,7 +2,7 @@
 
 Spark's CSV parser does not keep every text intact: it assumes one kind of line end per file,
 rewrites line breaks inside quotes and drops some control characters. So files are cut into records
-and fields by pattern, still inside the JVM. That also gives every record its position.
+and fields by pattern. That also gives every record its position.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +12,16 @@ from pyspark.sql.types import DataType, IntegerType, StructType
 from chronoshelf.functions.coercion import to_int
 from chronoshelf.functions.keys import holds
 from chronoshelf.operators.skew import spread
-from chronoshelf.sources import files
+from chronoshelf.sources import files, quarantines
 from chronoshelf.workspace import materialize
 
 PATTERN = "*.csv"
-BAD_RECORD = "path STRING, record_no INT, problem STRING, raw STRING"
+BAD_RECORD = "path STRING, record_no BIGINT, problem STRING, raw STRING"
 
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf"(?:{_QUOTED})?[^,\n]*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNFINISHED_FIELD = rf"(?:{_QUOTED}?)?[^,\n]*+"
+_RECORD = r"(?!\r?\n|\Z){field}(?:,{field})*+"
 
 
 def _fields(record: Column) -> Column:
@@ -41,28 +42,29 @@ def _convert(text: Column, declared: DataType) -> Column:
 
 
 def check(delivered: DataFrame, declared: str) -> DataFrame:
-    """The records of UTF-8 files (`path`, `content`), with the `declared` columns.
+    """The records of UTF-8 files (`path`, and perhaps `content`), with the `declared` columns.
 
     `record_no` counts a file's non-empty records from 0, which is the header. Empty fields are
     null. A bad record has a `problem` and its `raw` text. A file whose header is not exactly the
     declared names gives one bad record and nothing else.
     """
     schema = StructType.fromDDL(declared)
-    names, records = schema.names, F.col("records")
+    names = schema.names
     text = {name: F.get("fields", index) for index, name in enumerate(names)}
-    headed = holds(_fields(F.get(records, 0)) == F.lit(names))
+    headed = holds(_fields(F.col("first")) == F.lit(names))
 
     problem = F.when(~F.col("headed"), "wrong header")
     problem = problem.when(F.size("fields") != len(names), "wrong number of fields")
     for name in names:
         problem = problem.when(F.col(name).isNull() & (text[name] != ""), f"bad {name}")
 
-    to_read = F.when(F.col("headed"), records).otherwise(F.array(F.get(records, 0)))
+    to_read = F.when(F.col("headed"), F.col("records")).otherwise(F.array("first"))
     cut = (
-        delivered.withColumn("records", F.regexp_extract_all(files.utf8_text(), F.lit(_RECORD), 0))
+        files.cut(delivered, _RECORD.format(field=_FIELD), _RECORD.format(field=_UNFINISHED_FIELD))
         .withColumn("headed", headed)
-        .select("path", "headed", F.posexplode(to_read).alias("record_no", "raw"))
-        .where((F.col("record_no") > 0) | ~F.col("headed"))
+        .select("path", "headed", "records_before", F.posexplode(to_read).alias("place", "raw"))
+        .select("path", "headed", F.expr("records_before + place").alias("record_no"), "raw")
+        .where((F.col("record_no") > 0) == F.col("headed"))
     )
     # Only the cutting is done file by file; a large file is then checked by many tasks.
     return (
@@ -83,8 +85,10 @@ def bad(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNotNull()).select("path", "record_no", "problem", "raw")
 
 
-def read(spark: SparkSession, folder: str, declared: str, quarantine: str) -> DataFrame:
-    """The good records of a folder of CSV files. The bad ones are added to `quarantine`."""
-    checked = materialize(check(files.read(spark, folder, PATTERN), declared))
-    bad(checked).write.parquet(quarantine, "append")
+def read(
+    spark: SparkSession, folder: str, declared: str, quarantine: str, batch: str | None = None
+) -> DataFrame:
+    """The good records of a folder of CSV files. The bad ones are added to `quarantine`, once."""
+    checked = materialize(check(files.listing(spark, folder, PATTERN), declared))
+    quarantines.add(bad(checked), quarantine, batch)
     return good(checked)

@@ -1,25 +1,43 @@
-"""Tables in a SQL database, over JDBC."""
+"""Tables in a SQL database, over JDBC.
+
+JDBC passes timestamps through the JVM's time zone, which shifts those in a daylight-saving gap. So
+instants are written as text that the database casts, and read as their calendar fields.
+"""
 
 from __future__ import annotations
 
 import logging
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType, VarcharType
+from pyspark.sql.types import (
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    VarcharType,
+)
 
+from chronoshelf.functions.instants import to_text
 from chronoshelf.sources.tables import checked_name
 from chronoshelf.workspace import is_local, materialize, removing_steps, shared_folder
 
 URL_SETTING = "spark.chronoshelf.jdbc.url"
 CONNECTIONS_SETTING = "spark.chronoshelf.jdbc.connections"
+CODE_LENGTH = 64
 
 _DEFAULT_CONNECTIONS = 4
+_SAMPLES_PER_CONNECTION = 200
+_TIME_UNITS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")
 _STAGING_ATTEMPTS = 8
 _PIECE, _MAX_PIECES = "_piece", 1000
 _ROWS_PER_REQUEST = "10000"
@@ -29,10 +47,56 @@ _SQL_TYPES = {"double": "DOUBLE PRECISION", "float": "REAL", "timestamp_ntz": "T
 _log = logging.getLogger(__name__)
 
 
-def _quoted(column: str) -> str:
+def quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
+def literal(value: object) -> str:
+    """A number, date or instant in the spelling that JDBC defines for all databases."""
+    if isinstance(value, date):
+        return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+    return str(value)
+
+
+def _ranges(terms: Sequence[str], sample: Sequence[tuple], size: float) -> list[str]:
+    """Conditions of which any row meets exactly one, and each of which about `size` samples do."""
+    if not terms or len(sample) <= size:
+        return ["1 = 1"]
+    term, by_value = terms[0], defaultdict(list)
+    for value, *others in sample:
+        by_value[value].append(others)
+
+    def divided(condition: str, rows: list) -> list[str]:
+        return [f"{condition} AND {part}" for part in _ranges(terms[1:], rows, size)]
+
+    conditions = divided(f"{term} IS NULL", by_value.pop(None, []))
+    above, filled = f"{term} IS NOT NULL", 0
+    for value, rows in sorted(by_value.items()):
+        filled, bound = filled + len(rows), literal(value)
+        if len(rows) > size / 2:
+            conditions += [f"{above} AND {term} < {bound}", *divided(f"{term} = {bound}", rows)]
+        elif filled >= size:
+            conditions.append(f"{above} AND {term} <= {bound}")
+        else:
+            continue
+        above, filled = f"{term} > {bound}", 0
+    return [*conditions, above]
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A staging `table` with so many `rows`, and the SQL that gives each column its true type."""
+
+    table: str
+    columns: Mapping[str, str]
+    rows: int
+
+    def select(self, *names: str) -> str:
+        """A query for some columns, or for all."""
+        listed = ", ".join(self.columns[name] for name in names or self.columns)
+        return f"SELECT {listed} FROM {self.table}"
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that at most `connections` tasks use at a time."""
@@ -61,63 +125,154 @@ class Database:
         jvm_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"jdbc:derby:directory:{folder}/database;create=true")
 
-    def create_table(self, name: str, columns: str | StructType) -> None:
-        """Create a table from Spark column definitions. Fails if it exists."""
+    def has_table(self, name: str) -> bool:
+        try:
+            self._execute(f"SELECT 1 FROM {checked_name(name)} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def create_table(
+        self,
+        name: str,
+        columns: str | StructType,
+        *,
+        defaults: Mapping[str, str] | None = None,
+        indexed: Sequence[str] = (),
+        if_absent: bool = False,
+    ) -> None:
+        """Create a table from Spark column definitions, with `defaults` in the database's SQL.
+
+        An existing table is an error, or with `if_absent` is left as it is, whatever its columns.
+        """
+        if if_absent and self.has_table(name):
+            return
         schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        definitions = (f"{_quoted(f.name)} {self._sql_type(f.dataType)}" for f in schema)
-        self._execute(f"CREATE TABLE {checked_name(name)} ({', '.join(definitions)})")
+        definitions = {f.name: f"{quoted(f.name)} {self._sql_type(f.dataType)}" for f in schema}
+        for column, default in (defaults or {}).items():
+            definitions[column] += f" DEFAULT {default}"
+        self._execute(f"CREATE TABLE {checked_name(name)} ({', '.join(definitions.values())})")
+        for column in indexed:
+            self.create_index(name, column)
+
+    def create_index(self, name: str, column: str) -> None:
+        index = f"index_{uuid.uuid4().hex}"
+        self._execute(f"CREATE INDEX {index} ON {checked_name(name)} ({quoted(column)})")
 
     def insert_values(self, name: str, *values: object) -> None:
         """Insert and commit one row of bound values."""
         markers = ", ".join("?" * len(values))
         self._execute(f"INSERT INTO {checked_name(name)} VALUES ({markers})", values)
 
-    @removing_steps()
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows by column position: all of them exactly once, or none.
+    def append(self, name: str, rows: DataFrame, *, from_files: bool = False) -> None:
+        """Append rows by column position: all of them exactly once, or none."""
+        with self.staged(name, rows, from_files=from_files) as staged:
+            self.commit((f"INSERT INTO {name} {staged.select()}", staged.rows))
 
-        Spark commits each task's rows separately, and again if the task is rerun. So the tasks fill
-        a staging table, and the database copies it over in one transaction once it is right.
+    @contextmanager
+    def staged(
+        self, beside: str, rows: DataFrame, *, codes: Sequence[str] = (), from_files: bool = False
+    ) -> Iterator[Staged]:
+        """For the length of a block, hold rows exactly once in a table beside the one named.
+
+        Spark commits each task's rows separately, and again if the task is rerun. So tasks fill a
+        staging table, from which the database can take the rows in one transaction. Rows are stored
+        first, so that a piece can be written again, unless they come straight `from_files`.
+        `codes` names short text columns without nulls that the database must be able to compare.
         """
-        target = checked_name(name)
-        # A cast drops the VARCHAR lengths that scanned columns carry; the target enforces its own.
-        plain = (rows[field.name].cast(field.dataType) for field in rows.schema)
+        types, values, expressions = StructType(), [], {}
+        for name, declared in zip(rows.columns, (column.dataType for column in rows.schema)):
+            # A cast drops the VARCHAR lengths of scanned columns; the target enforces its own.
+            value, expressions[name] = rows[name].cast(declared), quoted(name)
+            if is_instant := isinstance(declared, TimestampNTZType):
+                value = F.coalesce(to_text(value), F.lit(""))
+                expressions[name] = self._parse_instant(f"NULLIF({quoted(name)}, '')")
+            types.add(name, VarcharType(CODE_LENGTH) if is_instant or name in codes else declared)
+            values.append(value.alias(name))
         piece = F.pmod(F.spark_partition_id(), F.lit(_MAX_PIECES))
-        pieces = materialize(rows.select(*plain, piece.alias(_PIECE)))
-        sizes = dict(pieces.groupBy(_PIECE).count().collect())
-        with self._staging_table(target, pieces.schema) as staging:
-            self._stage(pieces, sizes, staging)
-            columns = ", ".join(map(_quoted, rows.columns))
-            self._copy(f"INSERT INTO {target} SELECT {columns} FROM {staging}", sum(sizes.values()))
-
-    def read(self, name: str, split_by: Sequence[str], *, push_filters: bool = True) -> DataFrame:
+        pieces = rows.select(*values, piece.alias(_PIECE))
+        with removing_steps(), self._staging_table(beside, types.add(_PIECE, "integer")) as table:
+            pieces = pieces if from_files else materialize(pieces)
+            sizes = dict(pieces.groupBy(_PIECE).count().collect())
+            self._stage(pieces, sizes, table)
+            yield Staged(table, expressions, sum(sizes.values()))
+
+    def commit(self, *changes: tuple[str, int | None]) -> None:
+        """Run statements in one transaction, each with the number of rows it must affect, if known.
+
+        The numbers matter because a task that was given up for lost may yet write staged rows.
+        """
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for sql, expected in changes:
+                    affected = connection.prepareStatement(sql).executeLargeUpdate()
+                    if expected not in (None, affected):
+                        raise RuntimeError("The staged rows changed; the table is unchanged")
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def read(
+        self, name: str, split_by: Sequence[str], *, where: str = "1 = 1", push_filters: bool = True
+    ) -> DataFrame:
         """Scan a table in parallel, with the column names and types that the database reports.
 
-        Rows are dealt to connections by the sum of the `split_by` columns, text counting as its
-        length. Unlike ranges of one column this needs no bounds, is not thrown off by outliers,
-        and parts the rows of a frequent id. In return it uses no index. Every row falls to exactly
-        one connection.
+        Each task reads a range of the first `split_by` column, which an index on it can serve. The
+        other columns divide only values that are too frequent for one task. Every row falls to
+        exactly one task.
 
-        Filters and column choices on the result run in the database. Turn `push_filters` off to
-        compare text exactly in a database that pads it or cannot compare long text.
+        `where`, in the database's SQL, and filters and column choices on the result run in the
+        database. Turn `push_filters` off to compare text exactly in a database that pads it or
+        cannot compare long text.
         """
-        name, count = checked_name(name), self.connections
-        properties = {
-            **self.properties,
-            "fetchsize": _ROWS_PER_REQUEST,
-            "pushDownPredicate": str(push_filters),
-            "preferTimestampNTZ": "true",
-        }
-        schema = self.spark.read.jdbc(self.url, name, properties=properties).schema
-
-        def term(column: str) -> str:
-            is_text = isinstance(schema[column].dataType, StringType)
-            number = f"LENGTH({_quoted(column)})" if is_text else _quoted(column)
-            return f"ABS(MOD(COALESCE({number}, 0), {count}))"
-
-        share = f"MOD({' + '.join(map(term, split_by))}, {count})"
-        predicates = [f"{share} = {index}" for index in range(count)]
-        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
+        properties = self._reading(pushDownPredicate=str(push_filters))
+        schema = self.spark.read.jdbc(self.url, checked_name(name), properties=properties).schema
+        fetched, columns = ["t.*"], []
+        for column in schema:
+            value = F.col(f"`{column.name}`")
+            if isinstance(column.dataType, TimestampNTZType):
+                names = {unit: f"{unit}_{len(columns)}" for unit in _TIME_UNITS}
+                fetched += [f"{self._extract(u, column.name)} AS {n}" for u, n in names.items()]
+                *whole, seconds = map(F.col, names.values())
+                value = F.make_timestamp_ntz(*whole, seconds.cast("decimal(8,6)"))
+            columns.append(value.alias(column.name))
+        source = f"(SELECT {', '.join(fetched)} FROM {name} t WHERE {where}) scanned"
+        predicates = self.split(name, [schema[column] for column in split_by], where)
+        rows = self.spark.read.jdbc(self.url, source, predicates=predicates, properties=properties)
+        return rows.select(columns).coalesce(self.connections)
+
+    def split(self, name: str, by: Sequence[StructField], where: str = "1 = 1") -> list[str]:
+        """Conditions that divide the rows evenly, by a sample that the database draws.
+
+        Text counts as its length, since databases disagree on how it compares.
+        """
+        terms = [
+            f"LENGTH({quoted(f.name)})" if isinstance(f.dataType, StringType) else quoted(f.name)
+            for f in by
+        ]
+        ((total,),) = self._numbers(f"SELECT COUNT(*) FROM {name} WHERE {where}", columns=1)
+        chance = _SAMPLES_PER_CONNECTION * self.connections / max(total, 1)
+        selected = ", ".join(f"{term} AS term_{index}" for index, term in enumerate(terms))
+        query = f"(SELECT {selected} FROM {name} WHERE ({where}) AND RANDOM() < {chance:E}) drawn"
+        sample = self.spark.read.jdbc(self.url, query, properties=self._reading()).collect()
+        return _ranges(terms, sample, len(sample) / self.connections)
+
+    def _reading(self, **options: str) -> dict[str, str]:
+        common = {"fetchsize": _ROWS_PER_REQUEST, "preferTimestampNTZ": "true"}
+        return {**self.properties, **common, **options}
+
+    def _parse_instant(self, text: str) -> str:
+        # Derby's cast passes through the JVM's time zone too.
+        return f"TIMESTAMP({text})" if self._is_derby else f"CAST({text} AS TIMESTAMP)"
+
+    def _extract(self, unit: str, column: str) -> str:
+        column = quoted(column)
+        return f"{unit}({column})" if self._is_derby else f"EXTRACT({unit} FROM {column})"
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def _stage(self, pieces: DataFrame, due: dict[int, int], staging: str) -> None:
         """Write the pieces, and again those that did not arrive with the row count that is due."""
@@ -130,33 +285,20 @@ class Database:
                 return
             _log.warning("%d pieces did not arrive exactly once; writing them again", len(due))
             listed = ", ".join(map(str, due))
-            self._execute(f"DELETE FROM {staging} WHERE {_quoted(_PIECE)} IN ({listed})")
+            self._execute(f"DELETE FROM {staging} WHERE {quoted(_PIECE)} IN ({listed})")
         raise RuntimeError("Could not stage the rows exactly once; the table is unchanged")
 
-    def _copy(self, sql: str, expected_rows: int) -> None:
-        """Commit an insert only if its count is right: a task given up for lost may yet write."""
-        with self._prepared(sql) as statement:
-            connection = statement.getConnection()
-            connection.setAutoCommit(False)
-            try:
-                if statement.executeLargeUpdate() != expected_rows:
-                    raise RuntimeError("The staged rows changed; the table is unchanged")
-                connection.commit()
-            finally:
-                connection.rollback()
-
     def _sql_type(self, declared: DataType) -> str:
-        derby = self.url.startswith("jdbc:derby:")
         if isinstance(declared, VarcharType):
             # Derby counts UTF-16 units, of which a character can take two.
-            return f"VARCHAR({declared.length * (2 if derby else 1)})"
+            return f"VARCHAR({declared.length * (2 if self._is_derby else 1)})"
         if isinstance(declared, StringType):
-            return "CLOB" if derby else "TEXT"
+            return "CLOB" if self._is_derby else "TEXT"
         return _SQL_TYPES.get(declared.simpleString(), declared.simpleString())
 
     @contextmanager
     def _staging_table(self, target: str, schema: StructType) -> Iterator[str]:
-        namespace, dot, _ = target.rpartition(".")
+        namespace, dot, _ = checked_name(target).rpartition(".")
         name = f"{namespace}{dot}staging_{uuid.uuid4().hex}"
         self.create_table(name, schema)
         try:
@@ -165,26 +307,27 @@ class Database:
             self._execute(f"DROP TABLE {name}")
 
     @contextmanager
-    def _prepared(self, sql: str) -> Iterator:
+    def _connection(self) -> Iterator:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection.prepareStatement(sql)
-        finally:
-            connection.close()
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection
 
     def _execute(self, sql: str, values: Sequence[object] = ()) -> None:
-        with self._prepared(sql) as statement:
+        with self._connection() as connection:
+            statement = connection.prepareStatement(sql)
             for position, value in enumerate(values, start=1):
                 statement.setObject(position, value)
             statement.execute()
 
-    def _piece_sizes(self, staging: str) -> Iterator[tuple[int, int]]:
-        piece = _quoted(_PIECE)
-        with self._prepared(f"SELECT {piece}, COUNT(*) FROM {staging} GROUP BY {piece}") as query:
-            result = query.executeQuery()
+    def _numbers(self, sql: str, columns: int) -> Iterator[tuple[int, ...]]:
+        with self._connection() as connection:
+            result = connection.prepareStatement(sql).executeQuery()
             while result.next():
-                yield result.getInt(1), result.getLong(2)
+                yield tuple(result.getLong(column + 1) for column in range(columns))
+
+    def _piece_sizes(self, staging: str) -> Iterator[tuple[int, ...]]:
+        piece = quoted(_PIECE)
+        return self._numbers(f"SELECT {piece}, COUNT(*) FROM {staging} GROUP BY {piece}", columns=2)

@@ -1,22 +1,35 @@
-"""Folders of whole files, as DataFrames with one row per file."""
+"""Folders of files: listing them, watching them, cutting them into records and writing them."""
 
+import codecs
+import io
 import posixpath
 import re
 import sys
 import uuid
+from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from chronoshelf.operators.skew import spread
+from chronoshelf.sources.hadoop import Folder
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CHUNK_BYTES = 4 << 20
+
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+_ENTRY = pa.schema({"path": pa.string(), "length": pa.int64()})
+_CHUNK = "first BINARY, records_before BIGINT, records ARRAY<BINARY>"
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -27,36 +40,102 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path` and `content` of the matching files of no bytes, which Spark's scans pass over."""
-    system, root = locate(folder)
-    found = system.get_file_info(fs.FileSelector(root, recursive=True))
-    empty = (info for info in found if info.size == 0 and fnmatchcase(info.base_name, pattern))
-    relative = (posixpath.relpath(info.path, root) for info in empty)
-    paths = [f"{folder}/{path}" for path in relative if not re.search(r"(^|/)[_.]", path)]
-    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listing.withColumn("content", F.lit(b""))
+def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """`path` and `length` of the matching files in and below a folder, empty ones included.
+
+    One task lists the folder itself, and then the subfolders are shared out among all tasks.
+    """
 
+    def entries(parent: str, recursive: bool) -> Iterator[dict]:
+        system, root = locate(parent)
+        for info in system.get_file_info(fs.FileSelector(root, recursive=recursive)):
+            relative = posixpath.relpath(info.path, root)
+            wanted = fnmatchcase(info.base_name, pattern) if info.is_file else not recursive
+            if wanted and not re.search(r"(^|/)[_.]", relative):
+                length = info.size if info.is_file else None
+                yield {"path": f"{parent}/{relative}", "length": length}
 
-def read(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path` and `content` of all matching files in and below a folder, empty ones included."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select("path", "content").union(empty_files(spark, folder, pattern))
+    def open_folders(found: DataFrame, recursive: bool) -> DataFrame:
+        def replace_folders(batches):
+            for batch in batches:
+                is_folder = batch["length"].is_null()
+                yield batch.drop_null().cast(_ENTRY)
+                for parent in batch["path"].filter(is_folder).to_pylist():
+                    yield pa.RecordBatch.from_pylist(list(entries(parent, recursive)), _ENTRY)
+
+        return found.mapInArrow(replace_folders, "path STRING, length BIGINT")
+
+    root = F.lit(Folder(spark, folder).path).alias("path"), F.lit(None).cast("long").alias("length")
+    top = open_folders(spark.range(1, numPartitions=1).select(*root), recursive=False)
+    return open_folders(spread(top, "path"), recursive=True)
 
 
 def watch(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Like `read`, as a stream of the files that arrive, but without the `empty_files`."""
+    """The `path` of each matching file that arrives, as a stream. Spark passes over empty ones."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, pathGlobFilter=pattern, maxFilesPerTrigger=files_per_batch)
-    return files.select("path", "content")
-
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return reader.load(folder, pathGlobFilter=pattern, **options).select("path")
+
+
+def _match_stream(
+    stream: BinaryIO, record: re.Pattern, unfinished: re.Pattern, chunk_bytes: int
+) -> Iterator[list[bytes]]:
+    """The records of a stream, a chunk at a time. Only the last list may be empty."""
+    held = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    held += stream.read(chunk_bytes)
+    rest = b""
+    # Reads grow with an unfinished record, so that a long one is not matched over and over.
+    while chunk := stream.read(max(chunk_bytes, len(rest))):
+        matches = list(unfinished.finditer(held))
+        rest = matches.pop()[0] if matches and matches[-1].end() == len(held) else b""
+        if matches:
+            yield [match[0] for match in matches]
+        held = rest + chunk
+    yield [match[0] for match in record.finditer(held)]
+
+
+def cut(files: DataFrame, record: str, unfinished: str | None = None) -> DataFrame:
+    """Cut UTF-8 files of any size into the matches of a pattern, holding a chunk at a time.
+
+    Files are opened by their `path` unless they have a `content`. Each gives at least one row, with
+    its other columns, its `first` record, some `records` and the number of `records_before` them.
+    `unfinished` must match a record that is cut short up to its very end, if `record` does not.
+    """
+    patterns = [re.compile(pattern.encode()) for pattern in (record, unfinished or record)]
+    schema = StructType([*files.drop("content").schema, *StructType.fromDDL(_CHUNK)])
+    arrow_schema, chunk_bytes = to_arrow_schema(schema), CHUNK_BYTES
+
+    def open_file(file: dict) -> BinaryIO:
+        if "content" in file:
+            return io.BytesIO(file["content"])
+        system, inner = locate(file["path"])
+        return system.open_input_stream(inner, compression=None)
+
+    def chunks(file: dict) -> Iterator[dict]:
+        first, count = None, 0
+        with open_file(file) as stream:
+            for records in _match_stream(stream, *patterns, chunk_bytes):
+                first = first or next(iter(records), None)
+                yield file | {"first": first, "records_before": count, "records": records}
+                count += len(records)
+
+    def cut_all(batches):
+        for batch in batches:
+            held, size = [], 0
+            for chunk in (chunk for file in batch.to_pylist() for chunk in chunks(file)):
+                held.append(chunk)
+                size += sum(map(len, chunk["records"]))
+                if size >= chunk_bytes:
+                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                    held, size = [], 0
+            yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-def utf8_text() -> Column:
-    """A file's content as text, without a leading byte-order mark."""
-    return F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
+    dealt = files if "content" in files.columns else spread(files, "path")
+    return dealt.mapInArrow(cut_all, schema).withColumns(
+        {"first": F.col("first").cast("string"), "records": F.col("records").cast("array<string>")}
+    )
 
 
 def write(files: DataFrame, folder: str) -> None:
@@ -70,7 +149,8 @@ def write(files: DataFrame, folder: str) -> None:
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                system.move(draft, f"{root}/{name.as_py()}")
+                system.create_dir(posixpath.dirname(f"{root}/{name}"))
+                system.move(draft, f"{root}/{name}")
             yield batch.select(["name"])
 
     contents = files.select("name", F.col("content").cast("binary"))

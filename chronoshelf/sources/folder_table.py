@@ -22,12 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronoshelf.functions.instants import day_of, instant, to_text
+from chronoshelf.functions.instants import day_of
 from chronoshelf.sources.hadoop import Folder
 
 Batch = int | str | None
 
-_DAY = "_day"
+_DAY, _KEY = "_day", "_key"
+# Small pages let a scan for a few keys skip nearly all of a file.
+_KEYED_PAGE_ROWS = 1024
+# A scan names at most so many keys one by one; longer filters cost more than they save.
+_NAMED_KEYS = 64
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,7 @@ class Commit:
     number: int = 0
     batch: Batch = None
     parts: list[str] = field(default_factory=list)
+    named_batches: list[str] = field(default_factory=list)
 
 
 class Commits:
@@ -58,15 +63,16 @@ class Commits:
             self._latest = self._read(self._latest.number + 1)
         return self._latest
 
-    def batches(self) -> set[Batch]:
-        """Every batch that was ever committed."""
-        return {self._read(number + 1).batch for number in range(self.latest().number)}
+    def holds(self, batch: str) -> bool:
+        """Whether a batch of that name was ever committed."""
+        return batch in self.latest().named_batches
 
     def add(self, base: Commit, parts: Sequence[str], batch: Batch = None) -> None:
         """Publish the successor of `base`. Fails if another writer has already done so."""
-        text = json.dumps({"batch": batch, "parts": list(parts)})
-        self._folder.create_text(self._name(base.number + 1), text)
-        self._latest = Commit(base.number + 1, batch, list(parts))
+        named = [*base.named_batches, batch] if isinstance(batch, str) else base.named_batches
+        content = {"batch": batch, "parts": list(parts), "named_batches": named}
+        self._folder.create_text(self._name(base.number + 1), json.dumps(content))
+        self._latest = Commit(base.number + 1, **content)
 
 
 def partition_value(part: str) -> str:
@@ -78,7 +84,9 @@ class FolderTable:
 
     With `partition_by`, each value of that column has its own folders. With `dated_by`, the files
     also hold the date of that timestamp column: Spark lets Parquet skip data on a date filter, but
-    not on a `TIMESTAMP_NTZ` one.
+    not on a `TIMESTAMP_NTZ` one. With `keyed_by`, they hold a hash of those columns, and a key's
+    rows lie together in few files. Files are sorted by that hash and then by date, so a scan for
+    some keys or for recent days reads only their pages.
     """
 
     def __init__(
@@ -89,13 +97,14 @@ class FolderTable:
         *,
         partition_by: str | None = None,
         dated_by: str | None = None,
+        keyed_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.commits = Commits(spark, root)
         self._root = Folder(spark, root)
-        self._stored_schema = f"{schema}, {_DAY} DATE, load STRING"
-        self._partition_by, self._dated_by = partition_by, dated_by
+        self._stored_schema = f"{schema}, {_DAY} DATE, {_KEY} INT, load STRING"
+        self._partition_by, self._dated_by, self._keyed_by = partition_by, dated_by, keyed_by
 
     def scan(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of some folders; by default, of those in the latest commit."""
@@ -105,12 +114,30 @@ class FolderTable:
         """The rows dated on or after a day, and those without a date."""
         return self._read(None, (F.col(_DAY) >= day) | F.col(_DAY).isNull())
 
-    def scan_since_first(self, rows: DataFrame, column: str) -> DataFrame:
-        """Like `scan_since`, from the earliest day in a timestamp column of other rows."""
+    def scan_touched(self, rows: DataFrame, since: str | None = None) -> DataFrame:
+        """Stored rows that include those of the other rows' keys, from each key's earliest `since`.
+
+        The keys that reach furthest back are named one by one, so that they do not make the scan go
+        that far for all the rest. A few keys are thus read alone, however late they come.
+        """
         if not self.commits.latest().parts:
             return self.scan()
-        earliest = rows.agg(to_text(F.min(column))).first()[0]
-        return self.scan_since(day_of(instant(earliest)))
+        first_day = F.min(F.unix_date(day_of(since)) if since else F.lit(0)).alias("day")
+        reaches = rows.groupBy(self._key()).agg(first_day).orderBy("day").take(_NAMED_KEYS + 1)
+
+        def dated(day: int) -> str:
+            return f"({_DAY} >= date_from_unix_date({day}) OR {_DAY} IS NULL)" if since else "true"
+
+        terms = [f"{_KEY} IS NULL"]
+        if len(reaches) > _NAMED_KEYS:
+            _, common_day = reaches[-1]
+            reaches = [(key, day) for key, day in reaches if day < common_day]
+            terms.append(dated(common_day))
+        terms += [f"{_KEY} = {key} AND {dated(day)}" for key, day in reaches]
+        return self._read(None, F.expr(" OR ".join(terms)))
+
+    def _key(self) -> Column:
+        return F.hash(*(F.col(name).cast(self.schema[name].dataType) for name in self._keyed_by))
 
     def scan_days(self, days: Sequence[date]) -> DataFrame:
         listed = ", ".join(f"DATE '{day}'" for day in days)
@@ -142,11 +169,16 @@ class FolderTable:
         """Write rows to new folders, which stay invisible until a commit lists them."""
         load = f"load={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
         rows = rows.select(self.schema.names).to(self.schema)
+        order, options = [], {}
+        if self._keyed_by:
+            rows = rows.withColumn(_KEY, self._key()).hint("rebalance", _KEY)
+            order, options = [_KEY], {"parquet.page.row.count.limit": _KEYED_PAGE_ROWS}
         if self._dated_by:
-            rows = rows.withColumn(_DAY, day_of(self._dated_by))
-        if self._dated_by and not self._partition_by:
-            rows = rows.sortWithinPartitions(_DAY)
-        rows.write.parquet(f"{self._root.path}/{load}", partitionBy=self._partition_by)
+            rows, order = rows.withColumn(_DAY, day_of(self._dated_by)), [*order, _DAY]
+        if order:
+            rows = rows.sortWithinPartitions(*filter(None, [self._partition_by]), *order)
+        writer = rows.write.options(**options)
+        writer.parquet(f"{self._root.path}/{load}", partitionBy=self._partition_by)
         return self._parts_of(load)
 
     def append(

@@ -11,7 +11,7 @@ from chronoshelf.operators import scd2, temporal
 from chronoshelf.operators.dimension import Dimension
 from chronoshelf.operators.skew import lookup_join
 from chronoshelf.restart import BeforeCommit
-from chronoshelf.sources import tables
+from chronoshelf.sources import quarantines, tables
 from chronoshelf.sources.batch_table import BatchTable
 from chronoshelf.sources.folder_table import Batch, FolderTable, partition_value
 from chronoshelf.workspace import removing_steps
@@ -64,7 +64,7 @@ class HistoryTable:
         return temporal.current(self._open_versions(), self._dim)
 
     def as_of(self, at: str | None) -> DataFrame:
-        """The versions valid at an instant. Files of versions that ended earlier are skipped."""
+        """The versions valid at an instant. Pages of versions that ended earlier are skipped."""
         self._require_created()
         return temporal.as_of(self._table.scan_since(day_of(instant(at))), self._dim, at)
 
@@ -94,7 +94,7 @@ class HistoryTable:
             return
         on_time, late = scd2.split_late(self._open_versions(), changes, self._dim)
         if quarantine is not None:
-            self._dim.once_each(late).write.parquet(quarantine, "append")
+            quarantines.add(self._dim.once_each(late), quarantine, batch)
         elif not late.isEmpty():
             raise LateChangeError(f"{late.count()} changes are late, such as {late.first()}")
         self.apply(on_time, batch)
@@ -116,7 +116,9 @@ class HistoryTable:
             return
         month = month_of(self._dim.end).cast("string")
         shelf = F.when(due, F.concat(F.lit(_ARCHIVE), month)).otherwise(_CLOSED)
-        self._commit(closed.withColumn("shelf", shelf), lambda shelf: shelf == _CLOSED)
+        # In ranges of time, a task writes to few months. The hash parts versions that end at once.
+        in_order = closed.repartitionByRange(self._dim.end, F.xxhash64(*self._dim.columns))
+        self._commit(in_order.withColumn("shelf", shelf), lambda shelf: shelf == _CLOSED)
 
     def unlisted(self) -> list[str]:
         """The retired and uncommitted folders, to be expired while no writer is at work."""
@@ -135,7 +137,7 @@ class HistoryTable:
         return self._shelves(_OPEN).drop("shelf")
 
     def _holds(self, batch: Batch) -> bool:
-        return batch is not None and batch in self._table.commits.batches()
+        return batch is not None and self._table.commits.holds(str(batch))
 
     def _shelved(self, versions: DataFrame) -> DataFrame:
         return versions.withColumn("shelf", F.when(self._dim.is_open(), _OPEN).otherwise(_CLOSED))
@@ -147,7 +149,7 @@ class HistoryTable:
         self, shelved: DataFrame, replacing: Callable[[str], bool], batch: Batch = None
     ) -> None:
         self._require_created()
-        self._table.append(shelved, replacing, batch)
+        self._table.append(shelved, replacing, None if batch is None else str(batch))
         self._define_view("ALTER")
 
     def _define_view(self, verb: str) -> None:
@@ -164,7 +166,7 @@ class SplicedHistory(BatchTable):
 
     def __init__(self, spark: SparkSession, root: str, schema: str, dim: Dimension):
         columns = f"{schema}, {scd2.NEXT_CHANGE} TIMESTAMP_NTZ"
-        super().__init__(spark, root, columns, dated_by=scd2.NEXT_CHANGE)
+        super().__init__(spark, root, columns, dated_by=scd2.NEXT_CHANGE, keyed_by=dim.keys)
         self._dim = dim
         self._change_columns = self.schema.names[:-1]
 
@@ -179,7 +181,7 @@ class SplicedHistory(BatchTable):
     def splice(self, changes: DataFrame, batch: Batch, before_commit: BeforeCommit = None) -> None:
         """Chain a batch into the history. Only new and shortened versions are written."""
         dim, changes = self._dim, changes.select(self._change_columns)
-        recent = self.scan_since_first(changes, dim.changed_at)
+        recent = self.scan_touched(changes, dim.changed_at)
         exposed = self.lasting_until(recent, changes, dim.changed_at)
         pool = changes.unionByName(
             exposed.withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end"), allowMissingColumns=True
@@ -205,8 +207,7 @@ class SplicedHistory(BatchTable):
 
         Committed batches are skipped, so calling this again resumes a load that was stopped.
         """
-        finished = self.commits.batches()
         for (period,) in sorted(changes.select(batch_column).distinct().collect()):
-            if str(period) not in finished:
+            if not self.commits.holds(str(period)):
                 batch = changes.where(F.col(batch_column) == period)
                 self.splice(batch, str(period), before_commit)

@@ -1,16 +1,16 @@
 """SQL scripts: running one in Spark, and loading the data out of very many simple ones."""
 
-import re
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.coercion import is_too_long, to_int, to_varchar
 from chronoshelf.operators.skew import lookup_join, spread
 from chronoshelf.schemas import VALUE_LENGTH
-from chronoshelf.sources import files
+from chronoshelf.sources import files, tables
 from chronoshelf.sources.folder_table import FolderTable
 from chronoshelf.workspace import materialize, removing_steps
 
@@ -18,11 +18,6 @@ PATTERN = "*.sql"
 
 _STATEMENTS_PER_PIECE = 500
 
-# In Spark SQL a semicolon ends a statement unless it is quoted or in a comment.
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_SPARK_STATEMENT = re.compile(rf"(?:{_QUOTED}|{_COMMENT}|[^;])+", re.DOTALL)
-
 # The two statements of a load script, in standard SQL: a backslash in a literal is data.
 _STATEMENT = r"(?=[^;\s])(?:[^;']++|'[^']*+'?)++"
 _WORD = r"[\p{L}_][\p{L}\p{N}_$]*+"
@@ -45,11 +40,38 @@ class ScriptError(RuntimeError):
         self.number, self.statement = number, statement
 
 
+def _parses(spark: SparkSession, sql: str) -> bool:
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except ParseException:
+        return False
+    return True
+
+
+def _statements(spark: SparkSession, script: str) -> Iterator[str]:
+    """Cut a script at the semicolons that Spark's own lexer finds.
+
+    A BEGIN block has semicolons within it, and ends at the first at which Spark can parse it.
+    """
+    antlr = spark._jvm.org.antlr.v4.runtime
+    parsing = spark._jvm.org.apache.spark.sql.catalyst.parser
+    lexer = parsing.SqlBaseLexer
+    characters = parsing.UpperCaseCharStream(antlr.CharStreams.fromString(script))
+    tokens = antlr.CommonTokenStream(lexer(characters))
+    tokens.fill()
+    first = tokens.LT(1)
+    for semicolon in tokens.getTokens(0, tokens.size() - 1, lexer.SEMICOLON) or ():
+        statement = script[first.getStartIndex() : semicolon.getStartIndex()].rstrip()
+        if first.getType() != lexer.BEGIN or _parses(spark, statement):
+            yield statement
+            tokens.seek(semicolon.getTokenIndex() + 1)
+            first = tokens.LT(1)
+    yield script[first.getStartIndex() :].rstrip()
+
+
 def run(spark: SparkSession, script: str, **parameters: object) -> None:
     """Run the Spark SQL statements of a script in order, binding `:name` markers to parameters."""
-    pieces = (piece.strip() for piece in _SPARK_STATEMENT.findall(script))
-    statements = [p for p in pieces if re.sub(_COMMENT, "", p, flags=re.DOTALL).strip()]
-    for number, statement in enumerate(statements, start=1):
+    for number, statement in enumerate(filter(None, _statements(spark, script)), start=1):
         try:
             spark.sql(statement, args=parameters)
         except (PySparkException, Py4JJavaError) as error:
@@ -77,9 +99,11 @@ def _checked_statements(scripts: DataFrame) -> DataFrame:
         .when(is_too_long(text, VALUE_LENGTH), "val is too long")
     )
     cut = (
-        scripts.withColumn("all", F.regexp_extract_all(files.utf8_text(), F.lit(_STATEMENT), 0))
-        .withColumn("table_name", _table_name(F.get("all", 0), _CREATE))
-        .select("script_id", "table_name", F.posexplode_outer("all").alias("position", "statement"))
+        files.cut(scripts, _STATEMENT)
+        .withColumn("table_name", _table_name(F.col("first"), _CREATE))
+        .where((F.size("records") > 0) | (F.col("records_before") == 0))
+        .select("*", F.posexplode_outer("records").alias("place", "statement"))
+        .selectExpr("script_id", "table_name", "records_before + place AS position", "statement")
     )
     # Only the cutting is done script by script; a large script is then checked by many tasks.
     return (
@@ -115,10 +139,14 @@ class ScriptTables:
             "record STRING"
         )
         self._store = FolderTable(spark, root, schema, partition_by="record")
+        self._view: str | None = None
 
     @removing_steps()
     def load(self, scripts: DataFrame) -> None:
-        """Load scripts (`script_id`, `content`) as if run in order, each wholly or not at all."""
+        """Load scripts as if run in the order of `script_id`, each wholly or not at all.
+
+        They are given by their `path` or by their `content`.
+        """
         statements = materialize(_checked_statements(scripts))
         verdicts = materialize(self._judge(statements))
         passed = verdicts.where("reason IS NULL").select("script_id")
@@ -130,16 +158,27 @@ class ScriptTables:
         )
         by_table = records.repartitionByRange("table_name", "statement_no", "script_id")
         self._store.append(by_table.sortWithinPartitions("record", "table_name"))
+        if self._view:
+            self.expose(self._view)
 
     def rows(self) -> DataFrame:
         """The rows of all tables."""
         return self._records("row").select("script_id", "table_name", "id", "val")
 
-    def table(self, name: str) -> DataFrame:
-        named = F.col("table_name") == name.lower()
-        if self._records("table").where(named).isEmpty():
-            raise LookupError(f"No script has created {name}")
-        return self.rows().where(named).select("id", "val")
+    def expose(self, view: str) -> None:
+        """Let SQL and `tables.scan` read what is loaded now or later, through two catalog views.
+
+        `view` has the rows of all tables with their `table_name`, and `<view>_tables` lists the
+        tables, empty ones too.
+        """
+        self._view = tables.checked_name(view)
+        stored = self._store.as_sql(self._store.schema.names)
+        views = (view, "id, val", "row"), (f"{view}_tables", "script_id", "table")
+        for name, columns, kind in views:
+            self._store.spark.sql(
+                f"CREATE OR REPLACE VIEW {name} AS "
+                f"SELECT table_name, {columns} FROM ({stored}) WHERE record = '{kind}'"
+            )
 
     def failures(self) -> DataFrame:
         return self._records("failure").select("script_id", "reason")

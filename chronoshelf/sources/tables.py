@@ -5,6 +5,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronoshelf.operators import conform
 from chronoshelf.sources.hadoop import Folder
@@ -41,8 +42,17 @@ def create(
         spark.sql(f"{statement} LOCATION ?", args=[Folder(spark, location).path])
 
 
-def scan(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(checked_name(name))
+def scan(spark: SparkSession, name: str, among: str | None = None) -> DataFrame:
+    """All rows of a table of the catalog, or of one `among` those that share a view.
+
+    Such a view has a column `table_name`, and the view `<among>_tables` lists its tables.
+    """
+    if among is None:
+        return spark.table(checked_name(name))
+    named = F.col("table_name") == name.lower()
+    if scan(spark, f"{among}_tables").where(named).isEmpty():
+        raise LookupError(f"There is no table {name} among {among}")
+    return scan(spark, among).where(named).drop("table_name")
 
 
 def append(name: str, rows: DataFrame) -> None:

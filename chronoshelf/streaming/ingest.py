@@ -47,34 +47,42 @@ class ChangeLanding(StreamJob):
         return reader.option("basePath", self._days.path).parquet(*paths)
 
 
+def _with_empty_files(batch: DataFrame, inbox: str, pattern: str, rejects: DataFrame) -> DataFrame:
+    """A batch's paths and those of new empty files, which start a batch but are left out of it."""
+    empty = files.listing(batch.sparkSession, inbox, pattern).where("length = 0").select("path")
+    return batch.select("path").union(empty.join(rejects, "path", "left_anti"))
+
+
 class WorkbookIngest(StreamJob):
-    """The rows of every good workbook in a stream of files."""
+    """The rows of every good workbook in the stream of the files that arrive in `inbox`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
+        self._inbox = inbox
         self._import = workbook_import.WorkbookImport(spark, f"{folder}/import")
 
     def has_applied(self, batch_id: int) -> bool:
         return self._import.holds_batch(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._import.add(batch.select("path"), batch_id)
+        arrived = _with_empty_files(batch, self._inbox, workbooks.PATTERN, self.rejected())
+        self._import.add(arrived, batch_id)
 
     def result(self) -> DataFrame:
         return self._import.rows()
 
-    def rejected(self, inbox: str) -> DataFrame:
-        """The workbooks that loaded nothing, with the empty files that the stream never offers."""
-        empty = workbook_import.check(files.empty_files(self.spark, inbox, workbooks.PATTERN))
-        return workbook_import.rejected(self._import.scan().unionByName(empty))
+    def rejected(self) -> DataFrame:
+        """The workbooks that loaded nothing."""
+        return workbook_import.rejected(self._import.scan())
 
 
 class CatalogUpsert(StreamJob):
-    """The latest record per product id, from a stream of CSV files named as in `deliveries`."""
+    """The latest record per product id, from CSV files in `inbox` named as in `deliveries`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str):
         super().__init__(spark, folder)
-        origin = "delivered_at TIMESTAMP_NTZ, file_id BIGINT, record_no INT"
+        self._inbox = inbox
+        origin = "delivered_at TIMESTAMP_NTZ, file_id BIGINT, record_no BIGINT"
         order = ["delivered_at", "file_id", "record_no"]
         record = f"{PRODUCTS}, {origin}"
         self._catalog = LatestTable(spark, f"{folder}/catalog", record, ["id"], order)
@@ -84,7 +92,8 @@ class CatalogUpsert(StreamJob):
         return self._catalog.holds_batch(batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(csv_files.check(batch, CATALOG_CSV))
+        arrived = _with_empty_files(batch, self._inbox, csv_files.PATTERN, self.quarantined())
+        checked = materialize(csv_files.check(arrived, CATALOG_CSV))
         if not self._quarantine.holds_batch(batch_id):
             self._quarantine.write(csv_files.bad(checked), batch_id)
         records = deliveries.with_arrival(csv_files.good(checked).where("id IS NOT NULL"))
@@ -93,7 +102,6 @@ class CatalogUpsert(StreamJob):
     def result(self) -> DataFrame:
         return self._catalog.read().drop("delivered_at", "record_no")
 
-    def quarantined(self, inbox: str) -> DataFrame:
-        """The bad records and files, with the empty files that the stream never offers."""
-        empty = files.empty_files(self.spark, inbox, csv_files.PATTERN)
-        return self._quarantine.read().union(csv_files.bad(csv_files.check(empty, CATALOG_CSV)))
+    def quarantined(self) -> DataFrame:
+        """The bad records and files."""
+        return self._quarantine.read()

@@ -8,6 +8,7 @@ from chronoshelf.operators.request_log import INSERT, can_change_table
 from chronoshelf.operators.skew import lookup_join
 from chronoshelf.sources.batch_table import UpsertTable
 from chronoshelf.streaming.job import StreamJob
+from chronoshelf.workspace import materialize
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -24,7 +25,9 @@ class KeyedTable(StreamJob):
         super().__init__(spark, folder)
         call = "requested_at TIMESTAMP_NTZ, seq BIGINT, op STRING, id BIGINT, val STRING"
         columns = f"{call}, live BOOLEAN"
-        self._state = UpsertTable(spark, f"{folder}/table", columns, keyed.REQUESTS.order)
+        self._state = UpsertTable(
+            spark, f"{folder}/table", columns, keyed.REQUESTS.order, keyed_by=["id"]
+        )
         if initial is not None and not self._state.holds_batch(_BEFORE_FIRST_BATCH):
             # Initial rows are inserts without a time, which sort before every call.
             as_calls = {
@@ -40,8 +43,9 @@ class KeyedTable(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         calls = keyed.screen(batch).where(can_change_table())
-        records, touched = self._state.scan(), calls.select("id").distinct()
-        stored = self._state.resolve(lookup_join(records, touched, ["id"], "left_semi"))
+        nearby, touched = self._state.scan_touched(calls), calls.select("id").distinct()
+        records = materialize(lookup_join(nearby, touched, ["id"], "left_semi"))
+        stored = self._state.resolve(records)
         pool = stored.unionByName(calls, allowMissingColumns=True).fillna({"refused": False})
         changed = (
             keyed.REQUESTS.resolve(pool, drawn_from=[records, calls])

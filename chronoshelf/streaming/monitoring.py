@@ -92,7 +92,12 @@ class RepricingSessions(StreamJob):
         self._gap = seconds(60 * gap_minutes)
         self._journal = Journal(spark, f"{folder}/changes", CHANGE)
         self._sessions = UpsertTable(
-            spark, f"{folder}/sessions", session, ["name", "first_at"], dated_by="last_at"
+            spark,
+            f"{folder}/sessions",
+            session,
+            ["name", "first_at"],
+            dated_by="last_at",
+            keyed_by=["name"],
         )
 
     def has_applied(self, batch_id: int) -> bool:
@@ -110,7 +115,7 @@ class RepricingSessions(StreamJob):
             "seq",
         )
         reaching = new.withColumn("reach", F.col("changed_at") - self._gap)
-        recent = self._sessions.scan_since_first(reaching, "reach")
+        recent = self._sessions.scan_touched(reaching, "reach")
         pieces = singles.unionByName(self._within_reach(recent, reaching), allowMissingColumns=True)
         line = Timeline.of(pieces, ["name"], ["first_at", "seq"], drawn_from=[new, recent])
         self._sessions.upsert(self._merge(line), batch_id)

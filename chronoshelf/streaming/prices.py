@@ -59,7 +59,12 @@ class LookupPricing(StreamJob):
         answer = "lookup_id BIGINT, name STRING, asked_at TIMESTAMP_NTZ, seq BIGINT, price INT"
         self._history = SplicedHistory(spark, f"{folder}/history", CHANGE, PRICES)
         self._answers = UpsertTable(
-            spark, f"{folder}/answers", answer, ["lookup_id"], dated_by="asked_at"
+            spark,
+            f"{folder}/answers",
+            answer,
+            ["lookup_id"],
+            dated_by="asked_at",
+            keyed_by=["name"],
         )
 
     @staticmethod
@@ -86,11 +91,11 @@ class LookupPricing(StreamJob):
     def _put_in_doubt(self, changes: DataFrame) -> DataFrame:
         """The stored answers to questions that were asked after one of the changes was made."""
         reach = changes.groupBy("name").agg(F.min("changed_at").alias("earliest"))
-        recent = self._answers.scan_since_first(changes, "changed_at")
+        recent = self._answers.scan_touched(changes, "changed_at")
         return lookup_join(recent, reach, ["name"], "inner").where("asked_at > earliest")
 
     def _answer(self, questions: DataFrame) -> DataFrame:
-        recent = self._history.scan_since_first(questions, "asked_at")
+        recent = self._history.scan_touched(questions, "asked_at")
         candidates = self._history.lasting_until(recent, questions, "asked_at")
         changes = candidates.selectExpr("name", "changed_at AS at", "seq", "price")
         events = questions.withColumnRenamed("asked_at", "at").unionByName(

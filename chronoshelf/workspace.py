@@ -86,6 +86,10 @@ class Workspace:
         """The full name for a table in this run's own catalog database."""
         return f"{self._database}.{name}"
 
+    def unique(self, stem: str) -> str:
+        """A name that no other run uses, for a table outside Spark."""
+        return f"{stem}_{self._name.removeprefix('chronoshelf_')}"
+
     @cached_property
     def _database(self) -> str:
         location = {"folder": self.folder("tables")}

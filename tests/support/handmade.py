@@ -17,7 +17,13 @@ def _relationships(*links):
     return f'<Relationships xmlns="{package}">{entries}</Relationships>'
 
 
-def workbook(rows_xml: str, shared_xml: str = "", sheet: str = "sheet1", styles_xml: str = ""):
+def workbook(
+    rows_xml: str,
+    shared_xml: str = "",
+    sheet: str = "sheet1",
+    styles_xml: str = "",
+    settings_xml: str = "",
+):
     """A workbook whose data sheet comes second, after one that must not be read."""
     decoy = '<row r="2"><c r="A2"><v>999</v></c></row>'
     worksheet = f"<worksheet {_MAIN}><sheetData>{{}}</sheetData></worksheet>"
@@ -29,7 +35,7 @@ def workbook(rows_xml: str, shared_xml: str = "", sheet: str = "sheet1", styles_
             ("sharedStrings", "strings.xml"),
             ("styles", "styles.xml"),
         ),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_KINDS}"><sheets>'
+        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_KINDS}">{settings_xml}<sheets>'
         f'<sheet name="notes" r:id="r0"/><sheet name="{sheet}" r:id="r1"/></sheets></workbook>',
         "xl/worksheets/sheet1.xml": worksheet.format(decoy),
         "xl/worksheets/data.xml": worksheet.format(rows_xml),

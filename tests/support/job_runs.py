@@ -4,14 +4,17 @@ On small tables a job mostly waits, so the jobs that the selected tests need run
 in a session of its own. A test names its jobs with `@runs` and gets each outcome as `run`.
 """
 
+from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 from dataclasses import dataclass
 from threading import Lock
+from unittest.mock import patch
 
 import duckdb
 import pytest
 from pyspark.java_gateway import ensure_callback_server_started
+from pyspark.sql import DataFrameWriter
 
 from chronoshelf import plans
 from chronoshelf.operators import skew
@@ -25,6 +28,8 @@ SPLIT_HOT_KEYS = {
     skew.MIN_INPUT_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# Tells whose a session is. Streams copy it into the sessions that they make for themselves.
+_OWNER = "tests.job"
 
 
 def runs(*jobs: str, on: tuple[str, ...] = ("sample", "odd")):
@@ -39,6 +44,7 @@ class Run:
     data_dir: str
     columns: list[str]
     rows: list[tuple]
+    # The plans of everything that the job wrote, and then that of its result.
     plan: str
 
     def input(self, table: str) -> list[tuple]:
@@ -46,21 +52,30 @@ class Run:
 
 
 def run_all(spark, cases, folders: dict[str, str]) -> dict[tuple[str, str], Future]:
-    jobs = plans.jobs()
+    jobs, written = plans.jobs(), defaultdict(list)
     # Derby can deadlock when tables are created and dropped at the same time.
     embedded_database = Lock()
 
     def run(job, tables):
         session = spark.newSession()
+        session.conf.set(_OWNER, f"{job} {tables}")
         for setting in SPLIT_HOT_KEYS.items() if tables == "odd" else ():
             session.conf.set(*setting)
         with embedded_database if "database" in job else nullcontext():
             result = jobs[job](session, folders[tables])
-            return Run(job, folders[tables], result.columns, rows_of(result), plan_of(result))
+            rows = rows_of(result)
+            plan = "".join([*written[f"{job} {tables}"], plan_of(result)])
+            return Run(job, folders[tables], result.columns, rows, plan)
+
+    def recording_writer(rows):
+        if owner := rows.sparkSession.conf.get(_OWNER, None):
+            written[owner].append(plan_of(rows))
+        return DataFrameWriter(rows)
 
     # The first stream would do this by itself, but not safely from several threads.
     ensure_callback_server_started(spark.sparkContext._gateway)
-    with ThreadPoolExecutor(6) as pool:
+    recording = patch.object(type(spark.range(0)), "write", property(recording_writer))
+    with recording, ThreadPoolExecutor(6) as pool:
         return {case: pool.submit(run, *case) for case in cases}
 
 

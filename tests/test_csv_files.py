@@ -4,16 +4,20 @@ from collections import defaultdict
 from itertools import groupby
 from random import Random
 
+import pytest
+
 from chronoshelf.schemas import CATALOG_CSV
-from chronoshelf.sources import csv_files
+from chronoshelf.sources import csv_files, files
 from tests.support import one_by_one
-from tests.support.frames import OPEN, SECOND, as_text, assert_same_rows, frame
+from tests.support.frames import OPEN, SECOND, as_text, assert_same_rows, frame, rows_of
 from tests.support.job_runs import runs
 
 HEADER = "id,category_id,title,price\n"
 
 
-def test_any_title_survives_any_quoting_and_mix_of_line_ends(spark):
+@pytest.mark.parametrize("chunk_bytes", [7, 1 << 22])
+def test_any_title_survives_any_quoting_and_mix_of_line_ends(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(files, "CHUNK_BYTES", chunk_bytes)
     random, text, expected = Random(5), io.StringIO(HEADER), []
     text.seek(len(HEADER))
     pieces = [*'a ",\n\rя#\\\t😀\x00', "\r\n", chr(0xFFFF)]
@@ -31,19 +35,23 @@ def test_any_title_survives_any_quoting_and_mix_of_line_ends(spark):
     assert_same_rows(records.drop("path", "record_no"), expected)
 
 
-def test_bad_records_and_files_are_quarantined_with_a_reason(spark, workspace, tmp_path):
+def test_bad_records_and_files_are_quarantined_once_with_a_reason(spark, workspace, tmp_path):
     # The faults are made up for the test.
     records = '1,2,a\n\n1,2,"b",3.5\n1,,17" screen, 4 \n1,2,d,3,\n'
     (tmp_path / "mixed.csv").write_text(HEADER + records)
     (tmp_path / "headless.csv").write_text("1,2,a,3\n1,2,b,3\n")
     (tmp_path / "header only.csv").write_text(HEADER)
-    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "deep/er").mkdir(parents=True)
+    (tmp_path / "deep/er/empty.csv").write_text("")
+    (tmp_path / "deep/_hidden.csv").write_text("")
+    (tmp_path / "deep/other.txt").write_text("")
 
-    good = csv_files.read(spark, str(tmp_path), CATALOG_CSV, workspace.folder("quarantine"))
+    for _ in range(2):
+        good = csv_files.read(spark, str(tmp_path), CATALOG_CSV, workspace.folder("quarantine"))
 
     assert_same_rows(good.drop("path"), [(3, 1, None, '17" screen', 4)])
     assert_same_rows(
-        spark.read.parquet(workspace.folder("quarantine")).drop("path"),
+        spark.read.parquet(workspace.folder("quarantine")).drop("path", "batch"),
         [
             (1, "wrong number of fields", "1,2,a"),
             (2, "bad price", '1,2,"b",3.5'),
@@ -54,6 +62,17 @@ def test_bad_records_and_files_are_quarantined_with_a_reason(spark, workspace, t
     )
 
 
+def test_a_file_is_cut_without_being_held_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "CHUNK_BYTES", 100)
+    lines = [f"line {number}" for number in range(1000)]
+    (tmp_path / "large.csv").write_text("\ufeff" + "\n".join(lines))
+    chunks = files.cut(files.listing(spark, str(tmp_path), "*.csv"), ".+")
+    chunks = sorted(rows_of(chunks.select("records_before", "first", "records")))
+    assert [line for *_, records in chunks for line in records] == lines
+    for before, first, records in chunks:
+        assert (first, records[0]) == (lines[0], lines[before]) and len(records) < 20
+
+
 def records_by_id(run):
     """Each id's (attributes, file id, delivery time) in delivery order."""
     found = defaultdict(list)
@@ -101,3 +120,27 @@ def test_stream_catalog_upsert(run):
     latest = {product_id: records[-1] for product_id, records in records_by_id(run).items()}
     expected = [(key, *attributes, file_id) for key, (attributes, file_id, _) in latest.items()]
     assert_same_rows(run.rows, expected)
+
+
+@runs("price_catalog_timeline")
+def test_price_catalog_timeline(run):
+    sold, listed = defaultdict(list), defaultdict(list)
+    for seq, name, price, at, _ in set(run.input("price_changes")):
+        sold[name].append((at, seq, (seq, price)))
+    for file_id, _, at, text in run.input("catalog_files"):
+        for place, (_, category, title, price) in enumerate(one_by_one.catalog_records(text)):
+            listed[title].append((at, (file_id, place), (file_id, category, price)))
+
+    def versions(entries):
+        entries = sorted(entries)
+        ends = [at for at, *_ in entries[1:]] + [OPEN]
+        return [(values, at + SECOND, end) for (at, _, values), end in zip(entries, ends)]
+
+    expected = [
+        (name, *change, *record, as_text(max(start, since)), as_text(min(end, until)))
+        for name in sold.keys() - {None}
+        for change, start, end in versions(sold[name])
+        for record, since, until in versions(listed[name])
+        if max(start, since) <= min(end, until)
+    ]
+    assert_same_rows(run.rows, expected)

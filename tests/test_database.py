@@ -1,5 +1,6 @@
 """These run against the Derby database that is embedded in the local Spark session."""
 
+import re
 import uuid
 from dataclasses import replace
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from chronoshelf.plans.exchange import database_filtered_scan
 from chronoshelf.schemas import INPUTS, KEYED_TABLE, PRICE_HISTORY
 from chronoshelf.sources.database import Database
-from tests.support.frames import OPEN, assert_same_rows, frame, plan_of
+from tests.support.frames import OPEN, assert_same_rows, frame, plan_of, rows_of
 
 ROWS = [(1, "a"), (1, "a"), (1, "a "), (-7, ""), (2**62, "😀" * 10), (None, "n"), (None, None)]
 
@@ -36,7 +37,21 @@ def test_every_row_is_read_once_however_the_read_is_divided(database, table, con
     assert_same_rows(result, ROWS)
 
 
-def test_creating_an_existing_table_fails(database, table):
+def test_reads_are_divided_into_ranges_of_ids_and_a_hot_id_by_the_next_column(spark, database):
+    name, schema = f"skewed_{uuid.uuid4().hex}", "id BIGINT, other BIGINT"
+    rows = frame(spark, schema, [((7, None, n - 3000)[n % 3], n) for n in range(6000)])
+    database.create_table(name, schema, indexed=["id"])
+    database.append(name, rows)
+    conditions = replace(database, connections=8).split(name, rows.schema.fields)
+    assert all(re.fullmatch(r'("id"|"other"|[ \dA-Z<=>-])+', text) for text in conditions)
+    (sizes,) = rows_of(rows.selectExpr([f"count_if({c})".replace('"', "") for c in conditions]))
+    assert sum(sizes) == 6000 and max(sizes) < 1.5 * 6000 / 8
+    assert_same_rows(database.read(name, ["id", "other"]), rows)
+
+
+def test_creating_an_existing_table_fails_unless_it_may_be_kept(database, table):
+    database.create_table(table, "other INT", if_absent=True)
+    assert_same_rows(database.read(table, ["id"]), ROWS)
     with pytest.raises(Py4JJavaError, match="already exists"):
         database.create_table(table, KEYED_TABLE)
 

@@ -68,7 +68,19 @@ def test_a_late_change_stops_the_merge_unless_there_is_a_quarantine(spark, works
 
     table.merge(batch, quarantine=workspace.folder("late"))
     assert_same_rows(table.versions(), one_by_one.apply_changes(STORED, [ON_TIME]))
-    assert_same_rows(spark.read.parquet(workspace.folder("late")), [LATE])
+    assert_same_rows(spark.read.parquet(workspace.folder("late")).drop("batch"), [LATE])
+
+
+def test_a_merge_that_is_stopped_and_retried_quarantines_once(spark, workspace, table, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    arguments = frame(spark, CHANGE, [ON_TIME, LATE]), workspace.folder("late"), "2024/07"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HistoryTable, "apply", stop)
+        table.merge(*arguments)
+    table.merge(*arguments)
+    assert_same_rows(spark.read.parquet(workspace.folder("late")), [(*LATE, "2024/07")])
 
 
 def test_a_named_batch_is_merged_only_once(spark, table):

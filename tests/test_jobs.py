@@ -21,9 +21,18 @@ def test_job_matches_its_sql(run):
     columns, rows = expected_result(run.data_dir, run.job)
     assert run.columns == columns
     assert_same_rows(run.rows, rows)
+
+
+@runs(*plans.jobs(), on=("odd",))
+def test_job_neither_writes_nor_returns_a_cross_join(run):
     assert "CartesianProduct" not in run.plan and "BroadcastNestedLoopJoin" not in run.plan
 
 
+@runs("price_history_merge", "stream_price_history", on=("odd",))
+def test_the_plans_that_are_checked_include_the_written_ones(run):
+    assert "Window" in run.plan
+
+
 @runs(*plans.jobs(), on=("empty",))
 def test_job_runs_on_empty_tables(run):
     assert len(run.rows) == ROWS_FROM_NOTHING.get(run.job, 0)

@@ -1,6 +1,6 @@
 import pytest
 
-from chronoshelf.sources import sql_scripts
+from chronoshelf.sources import sql_scripts, tables
 from tests.support import one_by_one
 from tests.support.frames import assert_same_rows, frame
 from tests.support.job_runs import runs
@@ -20,8 +20,23 @@ def test_a_script_runs_in_order_up_to_its_first_failing_statement(spark, workspa
     assert_same_rows(spark.table(name), [(1, "a ; b"), (2, "it's;")])
 
 
+def test_blocks_raw_literals_and_nested_comments_are_not_cut_apart(spark, workspace):
+    name = workspace.table("built")
+    script = rf"""
+        CREATE TABLE {name} (val STRING) USING parquet;
+        INSERT INTO {name} SELECT r'😀\'; INSERT INTO {name} SELECT 'x ; y';
+        begin INSERT INTO {name} SELECT 'in'; INSERT INTO {name} SELECT 'block'; end;
+        INSERT INTO {name} /* a /* b; */ c; */ SELECT 'one' -- d; e
+            || ' line'; -- Nothing follows.
+    """
+    sql_scripts.run(spark, script)
+    assert_same_rows(spark.table(name), zip(["😀\\", "x ; y", "in", "block", "one line"]))
+
+
 def test_loaded_tables_are_read_by_name_and_failures_have_reasons(spark, workspace):
-    store = sql_scripts.ScriptTables(spark, workspace.folder("tables"))
+    store = sql_scripts.ScriptTables(spark, workspace.folder("store"))
+    view = workspace.table("scripts")
+    store.expose(view)
 
     def script(number, table, *values):
         inserts = "".join(f"INSERT INTO {table} (id, val) VALUES ({row});" for row in values)
@@ -33,11 +48,11 @@ def test_loaded_tables_are_read_by_name_and_failures_have_reasons(spark, workspa
     load(script(1, "s.full", "1, 'a ; b'"), script(2, "s.empty"), script(3, "s.bad", "1, 'a'", "1"))
     load(script(4, "S.Full", "2, 'b'"), script(5, "s.big", *["3, 'c'"] * 5000))
 
-    assert_same_rows(store.table("S.FULL"), [(1, "a ; b")])
-    assert store.table("s.empty").count() == 0
-    assert store.table("s.big").count() == 5000
+    assert_same_rows(tables.scan(spark, "S.FULL", among=view), [(1, "a ; b")])
+    assert tables.scan(spark, "s.empty", among=view).count() == 0
+    assert spark.sql(f"SELECT * FROM {view} WHERE table_name = 's.big'").count() == 5000
     with pytest.raises(LookupError):
-        store.table("s.bad")
+        tables.scan(spark, "s.bad", among=view)
     assert_same_rows(
         store.failures(),
         [(3, "statement 3: not a one-row INSERT"), (4, "statement 1: the table exists already")],
@@ -58,3 +73,14 @@ def test_every_script_that_does_not_load_is_reported(run):
     failing = {script[0] for script in scripts} - one_by_one.run_scripts(scripts).keys()
     assert sorted(script_id for script_id, _ in run.rows) == sorted(failing)
     assert all(reason.startswith("statement ") for _, reason in run.rows)
+
+
+@runs("script_tables_sql_read")
+def test_script_tables_sql_read(run):
+    stored = {row for row in run.input("kv_rows") if row[0] is not None}
+    ids = {id for id, _ in stored}
+    expected = [
+        (table, len(rows), sum(id in ids for id, _ in rows), sum(row in stored for row in rows))
+        for table, rows in one_by_one.run_scripts(run.input("sql_scripts")).values()
+    ]
+    assert_same_rows(run.rows, expected)

@@ -125,23 +125,23 @@ def test_a_stream_that_fails_after_storing_a_batch_does_not_repeat_it(spark, wor
     arriving = files.watch(spark, str(tmp_path), workbooks.PATTERN, files_per_batch=2)
 
     with pytest.raises(StreamingQueryException):
-        Failing(spark, workspace.folder("state")).start(arriving).awaitTermination()
-    job = ingest.WorkbookIngest(spark, workspace.folder("state"))
+        Failing(spark, workspace.folder("state"), str(tmp_path)).start(arriving).awaitTermination()
+    job = ingest.WorkbookIngest(spark, workspace.folder("state"), str(tmp_path))
     job.start(arriving).awaitTermination()
 
     assert_same_rows(job.result().select("id"), [(0,), (1,)])
-    assert_same_rows(job.rejected(str(tmp_path)).select("status"), [("unreadable",)] * 2)
+    assert_same_rows(job.rejected().select("status"), [("unreadable",)] * 2)
 
 
-def test_an_older_catalogue_file_that_arrives_later_does_not_win(spark, workspace, tmp_path):
-    job = ingest.CatalogUpsert(spark, workspace.folder("state"))
-    (tmp_path / "3@300.csv").touch()
-    arrivals = {"1@200.csv": "1,,new,\n1,oops\n", "2@100.csv": "1,1,old,1\n2,2,only,2"}
+def test_a_late_older_file_loses_and_rejects_are_stored_once(spark, workspace, tmp_path):
+    arrivals = {"1@200": "1,,new,\n1,oops\n", "3@300": "", "2@100": "1,1,old,1\n2,2,only,2"}
     for name, records in arrivals.items():
-        (tmp_path / name).write_text("id,category_id,title,price\n" + records)
+        (tmp_path / f"{name}.csv").write_text(records and "id,category_id,title,price\n" + records)
+        job = ingest.CatalogUpsert(spark, workspace.folder("state"), str(tmp_path))
         job.start(files.watch(spark, str(tmp_path), csv_files.PATTERN)).awaitTermination()
     assert_same_rows(job.result(), [(1, None, "new", None, 1), (2, 2, "only", 2, 2)])
-    assert_same_rows(job.quarantined(str(tmp_path)).select("raw"), [("1,oops",), (None,)])
+    (tmp_path / "3@300.csv").unlink()
+    assert_same_rows(job.quarantined().select("raw"), [("1,oops",), (None,)])
 
 
 def test_landing_completes_a_half_written_batch_in_one_folder_per_day(spark, odd_dir, tmp_path):
