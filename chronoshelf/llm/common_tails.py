@@ -108,7 +108,7 @@ def _compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
         found = pa.table({"id": ids, "root": ids[_roots(a, b, len(ids))], "links": links})
         return found.filter(links > 0)
 
-    # Left to itself, Spark would keep the rows partitioned by bucket, and so all its tiles together.
+    # Left to itself, Spark would keep the partitioning by bucket, and so all its tiles together.
     by_tile = tiles.repartition("leader", "low", "high").groupBy("leader", "low", "high")
     return by_tile.applyInArrow(compare, "id BIGINT, root BIGINT, links BIGINT")
 

@@ -213,7 +213,7 @@ def similar_documents(
 def drop_near_duplicates(
     docs: DataFrame, *, id: str = "doc_id", text: str = "text", **options: int
 ) -> DataFrame:
-    """The row with the least id of each component of `similar_documents`, and rows without an id."""
+    """The row with the least id of each class of `similar_documents`, and rows without an id."""
     classes = similar_documents(docs, id=id, text=text, **options)
     surplus = classes.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("id"))
     rows = carry(one_row_per_id(docs, id, text), id=F.col(id))

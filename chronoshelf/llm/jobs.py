@@ -42,7 +42,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it holds benchmark items, and which it covers best."""
     documents = load(spark, data_dir, "documents")
-    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", F.size("tiles").alias("tiles")))
+    n_tiles = F.size("tiles").alias("n_tiles")
+    best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", n_tiles))
     leaks = (
         find_leaks(documents, load(spark, data_dir, "benchmark"))
         .groupBy("doc_id")
@@ -55,7 +56,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
         "best.item_id",
         "best.coverage",
-        F.col("best.tiles").alias("n_tiles"),
+        "best.n_tiles",
     )
 
 

@@ -158,7 +158,7 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_block(words: Words, order: int) -> Records:
-    """A block's distinct n-grams with their counts, sorted by context so that they compress well."""
+    """A block's distinct n-grams with their counts, sorted by context to compress well."""
     positions = ranges(0, words.counts + 2)
     if order == 1:
         suffixes, counts = np.unique_counts(_ngrams(words, 1)[1][positions > 0])
@@ -386,9 +386,9 @@ class KatzModel:
             sizes = F.count("*").alias("types"), F.sum("count").alias("tokens")
             spectra.append(by_count.agg(*sizes).collect())
             discounted = good_turing({row.seen: row.types for row in spectra[-1]}, discount_limit)
-            weights = _weigh_contexts(_with_suffix_probability(ngrams, folder, discounts), discounted)
+            ngrams = _with_suffix_probability(ngrams, folder, discounts)
             with sparing_disk(spark):
-                store(weights, f"{folder}/contexts/order={n}")
+                store(_weigh_contexts(ngrams, discounted), f"{folder}/contexts/order={n}")
             discounts.append(discounted)
 
         _, total, backoff = _table(spark, folder, "contexts", 1).first() or (0, 0, 1.0)

@@ -132,7 +132,8 @@ def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFram
     """The first places of both lines of those pairs that really are similar."""
     pairs = materialize(pairs.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
     for end in ("a", "b"):
-        pairs = lookup_join(pairs, suspects.toDF(end, f"first_{end}", f"text_{end}"), [end], "inner")
+        one_end = suspects.toDF(end, f"first_{end}", f"text_{end}")
+        pairs = lookup_join(pairs, one_end, [end], "inner")
     overlap, *sizes = (F.size(one).cast("long") for one in (F.array_intersect("a", "b"), "a", "b"))
     verdicts = (
         pairs.withColumns({end: _widened(f"text_{end}") for end in ("a", "b")})

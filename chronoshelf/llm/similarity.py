@@ -1,4 +1,4 @@
-"""The Jaccard threshold in whole numbers, so that a pair exactly on it is never lost to rounding."""
+"""The Jaccard threshold in whole numbers, so that rounding never loses a pair exactly on it."""
 
 
 def reaches(overlap, size_a, size_b, percent: int):

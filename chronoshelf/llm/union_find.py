@@ -1,7 +1,7 @@
 """Union-find over a table of links, by joins and aggregates alone.
 
-In each pass every node is hooked under its least neighbour, paths are compressed by pointer jumping,
-and the links are moved to the roots. Two passes at least halve the nodes that still have links.
+In each pass every node is hooked under its least neighbour, paths are compressed by pointer
+jumping, and the links are moved to the roots. Two passes at least halve the nodes that have links.
 """
 
 from pyspark.sql import DataFrame

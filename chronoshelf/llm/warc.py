@@ -111,8 +111,8 @@ def write_archives(
 
     Of equal payloads of at least `min_revisit_bytes`, that with the least page id, null last, is
     stored and the others revisit it. Null html is an empty payload. A null or empty URL is archived
-    as about:blank, while the metadata keeps id and URL as they are. Rows that are equal in all three
-    columns are one capture. Files get fixed names and appear whole, so a rerun task adds nothing.
+    as about:blank, while the metadata keeps id and URL as they are. Rows that are equal in all
+    three columns are one capture. Files have fixed names and appear whole, so reruns add nothing.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)

@@ -48,14 +48,12 @@ class PlainKatz:
     def scores(self, text):
         tokens, counts = tokens_of(text), self.followers[()]
         slots = counts.total() + len(counts) + 1
+        contexts = (tokens[max(0, end - self.order + 1) : end] for end in range(1, len(tokens)))
         return (
             len(tokens) - 1,
             sum(word in counts for word in tokens[1:]),
             sum(math.log10((counts[word] + 1) / slots) for word in tokens[1:]),
-            sum(
-                math.log10(self.probability(tokens[max(0, end - self.order + 1) : end], tokens[end]))
-                for end in range(1, len(tokens))
-            ),
+            sum(map(math.log10, map(self.probability, contexts, tokens[1:]))),
         )
 
 

@@ -47,7 +47,8 @@ def test_a_large_bad_host_goes_wholly_and_a_small_one_gets_the_benefit(spark, ei
         for text in [good] * goods + [bad] * bads
     ]
     docs = corpus.with_clashing_columns(frame(spark, "url STRING, text STRING", rows))
-    judged = quality.judge(quality.measure(docs.withColumn("kept", F.lit(0))), quality.url_host("url"))
+    measured = quality.measure(docs.withColumn("kept", F.lit(0)))
+    judged = quality.judge(measured, quality.url_host("url"))
     result = corpus.without_clashing_columns(judged.drop(*quality.MEASURES))
     assert_same_rows(
         [(url, text, *failed, kept) for url, text, failed, _, _, kept in result],
