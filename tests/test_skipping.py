@@ -42,13 +42,15 @@ def test_one_very_late_change_does_not_make_a_batch_read_the_state(spark, worksp
     job.process(change_log(spark), 0)
     batch = [(-1, "7", 0, START - timedelta(days=9))]
     batch += [(ROWS + n, str(n), 0, END + timedelta(days=1)) for n in range(3)]
-    scanned = rows_scanned(spark, partial(job.process, frame(spark, CHANGE, batch), 1), f"/{table}/")
+    process = partial(job.process, frame(spark, CHANGE, batch), 1)
+    scanned = rows_scanned(spark, process, f"/{table}/")
     # A page or two for each key in each file, in up to two scans.
     assert 0 < scanned < ROWS / 5
 
 
 def test_a_few_calls_read_only_the_pages_of_their_ids(spark, workspace):
-    job = KeyedTable(spark, workspace.folder("state"), spark.range(ROWS).selectExpr("id", "'a' val"))
+    initial = spark.range(ROWS).selectExpr("id", "'a' AS val")
+    job = KeyedTable(spark, workspace.folder("state"), initial)
     calls = [(1, "delete", 5, None, END), (2, "get_or_create", 6, "b", END)]
     batch = frame(spark, INPUTS["kv_requests"], calls)
     assert 0 < rows_scanned(spark, partial(job.process, batch, 0), "/table/") < ROWS / 20

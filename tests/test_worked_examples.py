@@ -81,7 +81,8 @@ def test_every_row_that_the_keyed_table_ever_had(check):
 
 
 def test_the_most_frequent_value_of_each_id(check):
-    stored = [(1, "a"), (1, "B"), *[(1, None)] * 3, (2, None), (3, ""), *[(3, " ")] * 2, (None, "x")]
+    stored = [(1, "a"), (1, "B"), *[(1, None)] * 3, (2, None), (3, ""), *[(3, " ")] * 2]
+    stored += [(None, "x")]
     check("keyed_table_dedupe", [(1, "B", 5, 2), (2, None, 1, 0), (3, " ", 3, 2)], kv_rows=stored)
 
 
@@ -190,7 +191,8 @@ def test_a_cut_must_be_a_tenth_and_be_taken_back_within_thirty_days(check):
 def test_outliers_are_five_times_off_the_median_of_five_prices_or_more(check):
     prices = [("tea", price) for price in (50, 49, 11, 9, 3, 2, 0)]
     prices += [("jam", price) for price in (1, 1, 1, 500, -1)]
-    expected = [(1, "tea", 50, 10.0, "high"), (6, "tea", 2, 10.0, "low"), (7, "tea", 0, 10.0, "low")]
+    expected = [(1, "tea", 50, 10.0, "high"), (6, "tea", 2, 10.0, "low")]
+    expected += [(7, "tea", 0, 10.0, "low")]
     check("price_outliers", expected, price_changes=log(*((*price, JAN) for price in prices)))
 
 
