@@ -10,12 +10,10 @@ In the others, only lines that are still in different sets are compared, and of
 that have enough shingles in common with other lines to reach the threshold.
 """
 
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoshelf.llm.minhash import MinHash, widened
 from chronoshelf.llm.rows import ROW, carry, restore
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
@@ -24,75 +22,16 @@ from chronoshelf.llm.words import WORD
 from chronoshelf.operators.skew import inner_join, lookup_join
 from chronoshelf.workspace import removing_steps
 
-_UTF32_BYTES = 4
-_SHINGLES_PER_ROW = 16
-
-
-@dataclass(frozen=True)
-class MinHash:
-    """Lines are similar if they share `percent` of their shingles of `width` characters.
-
-    Lines of similarity s share a bucket with a probability of about 1 - (1 - s^rows)^bands. With
-    the defaults that is 0.998 at the threshold, and more than 0.99999 at 0.9.
-    """
-
-    width: int = 8
-    percent: int = 80
-    bands: int = 12
-    rows: int = 4
-
-    def last_offset(self, wide: str) -> Column:
-        """Where a widened line's last shingle starts. A line shorter than one is one itself."""
-        return F.greatest(F.length(wide) - self.width * _UTF32_BYTES + 1, F.lit(1))
-
-    def offsets(self, wide: str, stride: int = 1) -> Column:
-        return F.sequence(F.lit(1), self.last_offset(wide), F.lit(stride * _UTF32_BYTES))
-
-    def shingle(self, wide: str, offset: Column) -> Column:
-        return F.xxhash64(F.substring(wide, offset, self.width * _UTF32_BYTES))
-
-    def shingles(self, wide: str) -> Column:
-        return F.array_distinct(F.transform(self.offsets(wide), lambda at: self.shingle(wide, at)))
-
-
-def _widened(text: str) -> Column:
-    """A text in an encoding in which any character can be reached without reading those before."""
-    return F.encode(text, "UTF-32")
-
 
 def _signed_lines(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
-    """A `line` number for each distinct line with a word, its `first` place, `copies` and `bands`.
-
-    One hash aggregate computes the signatures in generated code. Updating it is the costly part, so
-    each of its input rows brings the least of several shingles.
-    """
-    place, steps = ["id", "digest", "position", "high", "low"], range(_SHINGLES_PER_ROW)
-    offsets = (F.least(F.col("offset") + step * _UTF32_BYTES, "last") for step in steps)
-    shingles = (minhash.shingle("wide", at).alias(f"shingle_{n}") for n, at in enumerate(offsets))
-    draws = (
-        F.hash(F.lit(row), f"shingle_{step}").alias(f"draw_{row}_{step}")
-        for row in range(minhash.rows)
-        for step in steps
-    )
-    masks = random.Random(0)
-
-    def least(row: int) -> Column:
-        # Flipping the bits of a mask reorders the hashes, and unlike arithmetic cannot overflow.
-        mask = masks.getrandbits(32) - 2**31
-        return F.min(F.least(*(F.col(f"draw_{row}_{step}").bitwiseXOR(mask) for step in steps)))
-
-    bands = (F.xxhash64(*map(least, range(minhash.rows))) for _ in range(minhash.bands))
-    return (
+    """Each distinct line with a word: a `line` number, its `first` place, `copies` and `bands`."""
+    lines = (
         rows.select("document.*", F.posexplode(F.split(text, "\n")).alias("position", "text"))
         .where(F.col("text").rlike(WORD))
         .withColumns({"high": F.xxhash64("text"), "low": F.xxhash64(F.lit(1), "text")})
-        .select(*place, _widened("text").alias("wide"))
-        .withColumn("last", minhash.last_offset("wide"))
-        .withColumn("offset", F.explode(minhash.offsets("wide", _SHINGLES_PER_ROW)))
-        .select(*place, *shingles)
-        .select(*place, *draws)
-        .groupBy(place)
-        .agg(F.array(*bands).alias("bands"))
+    )
+    return (
+        minhash.sign(lines)
         .groupBy("high", "low")
         .agg(
             F.min(F.struct(F.struct("id", "digest").alias("document"), "position")).alias("first"),
@@ -136,7 +75,7 @@ def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFram
         pairs = lookup_join(pairs, one_end, [end], "inner")
     overlap, *sizes = (F.size(one).cast("long") for one in (F.array_intersect("a", "b"), "a", "b"))
     verdicts = (
-        pairs.withColumns({end: _widened(f"text_{end}") for end in ("a", "b")})
+        pairs.withColumns({end: widened(f"text_{end}") for end in ("a", "b")})
         .withColumns({end: minhash.shingles(end) for end in ("a", "b")})
         .select("first_a", "first_b", reaches(overlap, *sizes, minhash.percent).alias("similar"))
     )
@@ -161,7 +100,7 @@ def _unsettled_pairs(
     members = materialize(lookup_join(members, materialize(mixed), ["bucket"], "inner"))
     shingles = materialize(
         suspects.join(members, "line", "left_semi")
-        .withColumn("wide", _widened("text"))
+        .withColumn("wide", widened("text"))
         .select("line", minhash.shingles("wide").alias("shingles"))
     )
     unshared = (

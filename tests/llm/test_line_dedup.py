@@ -1,6 +1,9 @@
 from itertools import combinations
 
-from chronoshelf.llm.line_dedup import MinHash, dedupe_lines
+import pytest
+
+from chronoshelf.llm.line_dedup import dedupe_lines
+from chronoshelf.llm.minhash import MinHash
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, edited, prose
 from tests.support.frames import assert_same_rows, frame, rows_of
@@ -47,11 +50,13 @@ def test_the_first_line_of_each_set_of_similar_lines_stays(spark):
     assert_same_rows(corpus.without_clashing_columns(result), compare_all_lines(rows))
 
 
-def test_the_default_bands_find_pairs_near_the_threshold_and_no_others(spark):
+@pytest.mark.parametrize("in_sql", [False, True])
+def test_the_default_bands_find_pairs_near_the_threshold_and_no_others(spark, in_sql):
     lines = [prose(number, 24 + number % 24) for number in range(600)]
     pairs = [(line, edited(line, line, 1)) for line in lines]
     similar = {id for id, pair in enumerate(pairs) if similarity(*map(shingles, pair)) >= 0.8}
-    result = dedupe_lines(frame(spark, TEXTS, corpus.numbered(list(map("\n".join, pairs)))))
+    docs = frame(spark, TEXTS, corpus.numbered(list(map("\n".join, pairs))))
+    result = dedupe_lines(docs, MinHash(in_sql=in_sql))
     found = {id for (id,) in rows_of(result.where("n_removed = 1").select("doc_id"))}
     assert 100 < len(similar) < 500
     assert found <= similar and len(found) >= 0.98 * len(similar)
