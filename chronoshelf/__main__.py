@@ -8,8 +8,8 @@ from chronoshelf import plans
 from chronoshelf.session import build_session
 
 
-def main(arguments: list[str] | None = None) -> None:
-    jobs = plans.jobs()
+def main(arguments: list[str] | None = None, jobs: dict[str, plans.Job] | None = None) -> None:
+    jobs = jobs or plans.jobs()
     summaries = (
         f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
     )
