@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from chronoshelf.llm.rows import carry, restore
+from chronoshelf.llm.rows import without
 from chronoshelf.llm.steps import materialize
 from chronoshelf.llm.words import Words, ranges, run_starts, slices, text_or_empty
 
@@ -189,6 +189,4 @@ def decontaminate(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing. Each is judged by its own text."""
     leaks = find_leaks(docs, benchmark, id=id, text=text, **options)
-    leaked = leaks.select(F.struct(F.col(id).alias("id"), "text_digest").alias("document"))
-    rows = carry(docs, document=F.struct(F.col(id).alias("id"), _digest(text)))
-    return restore(rows.join(leaked, "document", "left_anti"))
+    return without(docs, F.struct(id, _digest(text)), leaks.select(F.struct(id, "text_digest")))

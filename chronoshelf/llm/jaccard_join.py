@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chronoshelf.llm.common_tails import links_by_tails
 from chronoshelf.llm.parcels import PARCELS, Parcels, part_count, part_of
-from chronoshelf.llm.rows import carry, one_row_per_id, restore
+from chronoshelf.llm.rows import one_row_per_id, without
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
 from chronoshelf.llm.union_find import find_roots
@@ -215,6 +215,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each class of `similar_documents`, and rows without an id."""
     classes = similar_documents(docs, id=id, text=text, **options)
-    surplus = classes.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("id"))
-    rows = carry(one_row_per_id(docs, id, text), id=F.col(id))
-    return restore(rows.join(surplus, "id", "left_anti"))
+    surplus = classes.where(F.col(id) != F.col("component_id")).select(id)
+    return without(one_row_per_id(docs, id, text), F.col(id), surplus)

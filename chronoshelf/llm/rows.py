@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW = "row"
+# So many keys of a few numbers each make a hash table of about a hundred megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
@@ -23,6 +25,17 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
+def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose short key is not in the only column of a stored table.
+
+    The unwanted keys are counted. Up to a bound they are broadcast, so that no text is shuffled.
+    """
+    unwanted = unwanted.toDF("key")
+    if unwanted.count() <= MAX_BROADCAST_KEYS:
+        unwanted = F.broadcast(unwanted)
+    return restore(carry(docs, key=key).join(unwanted, "key", "left_anti"))
+
+
 def one_row_per_id(docs: DataFrame, id: str, text: str) -> DataFrame:
     """Of rows that share an id, the one with the greatest text. Rows without an id all stay.
 

@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chronoshelf.llm import jobs
+from chronoshelf.llm import jobs, rows
 from chronoshelf.llm.decontamination import decontaminate, find_leaks, tile
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, prose
@@ -70,7 +70,9 @@ def test_leaks_are_found_in_any_order_however_the_benchmark_is_cut(spark, block_
     )
 
 
-def test_only_rows_with_a_leak_are_dropped(spark):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+def test_only_rows_with_a_leak_are_dropped(spark, split_hot_keys, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(rows, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     docs = corpus.with_clashing_columns(frame(spark, TEXTS, LEAKING + CLEAN))
     kept = decontaminate(docs, frame(spark, BENCHMARK, ITEMS))
     assert_same_rows(corpus.without_clashing_columns(kept), CLEAN)
