@@ -6,14 +6,14 @@ links are united, and only the first line of each set stays.
 
 The sets are those that verifying every pair of every bucket would give, without listing these
 pairs. First each line is held against its bucket's most frequent line, which settles most buckets.
-In the others, only lines that are still in different sets are compared, and of those only the ones
-that have enough shingles in common with other lines to reach the threshold.
+In the others, only lines that are still in different sets are compared, and in large buckets only
+those that have enough shingles in common with other lines to reach the threshold.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoshelf.llm.minhash import MinHash, widened
+from chronoshelf.llm.minhash import MinHash
 from chronoshelf.llm.rows import ROW, carry, restore
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
@@ -22,6 +22,9 @@ from chronoshelf.llm.words import WORD
 from chronoshelf.operators.skew import inner_join, lookup_join
 from chronoshelf.workspace import removing_steps
 
+# In a bucket of up to so many lines, comparing them costs less than ruling comparisons out.
+_SMALL_BUCKET = 16
+
 
 def _signed_lines(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
     """Each distinct line with a word: a `line` number, its `first` place, `copies` and `bands`."""
@@ -73,15 +76,31 @@ def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFram
     for end in ("a", "b"):
         one_end = suspects.toDF(end, f"first_{end}", f"text_{end}")
         pairs = lookup_join(pairs, one_end, [end], "inner")
-    overlap, *sizes = (F.size(one).cast("long") for one in (F.array_intersect("a", "b"), "a", "b"))
-    verdicts = (
-        pairs.withColumns({end: widened(f"text_{end}") for end in ("a", "b")})
-        .withColumns({end: minhash.shingles(end) for end in ("a", "b")})
-        .select("first_a", "first_b", reaches(overlap, *sizes, minhash.percent).alias("similar"))
-    )
+    similar = minhash.similar("text_a", "text_b").alias("similar")
+    verdicts = pairs.select("first_a", "first_b", similar)
     return materialize(verdicts).where("similar").drop("similar")
 
 
+def _promising(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that have enough shingles in common with the others to be similar to any."""
+    texts = suspects.join(members, "line", "left_semi")
+    shingles = materialize(texts.select("line", minhash.shingles("text").alias("shingles")))
+    unshared = (
+        shingles.select("line", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("line").alias("line"), F.count("*").alias("count"))
+        .where(F.col("count") == 1)
+        .groupBy("line")
+        .agg(F.count("*").alias("unshared"))
+    )
+    sizes = shingles.select("line", F.size("shingles").cast("long").alias("size"))
+    sized = materialize(members.join(sizes.join(unshared, "line", "left"), "line"))
+    least_sizes = sized.groupBy("bucket").agg(F.min("size").alias("least_size"))
+    at_best = F.col("size") - F.coalesce("unshared", F.lit(0))
+    possible = reaches(at_best, F.col("size"), F.col("least_size"), minhash.percent)
+    return lookup_join(sized, least_sizes, ["bucket"], "inner").where(possible)[members.columns]
+
+
 def _unsettled_pairs(
     members: DataFrame, suspects: DataFrame, roots: DataFrame, minhash: MinHash
 ) -> DataFrame:
@@ -94,32 +113,18 @@ def _unsettled_pairs(
         members.groupBy("bucket", "set")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "set"))["set"].alias("largest"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-    )
-    members = materialize(lookup_join(members, materialize(mixed), ["bucket"], "inner"))
-    shingles = materialize(
-        suspects.join(members, "line", "left_semi")
-        .withColumn("wide", widened("text"))
-        .select("line", minhash.shingles("wide").alias("shingles"))
+        .agg(F.max(F.struct("count", "set")).alias("largest"), F.sum("count").alias("lines"))
+        .where(F.col("largest.count") < F.col("lines"))
     )
-    unshared = (
-        shingles.select("line", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("line").alias("line"), F.count("*").alias("lines"))
-        .where(F.col("lines") == 1)
-        .groupBy("line")
-        .agg(F.count("*").alias("unshared"))
-    )
-    sizes = shingles.select("line", F.size("shingles").cast("long").alias("size"))
-    members = materialize(members.join(sizes.join(unshared, "line", "left"), "line"))
-    least_sizes = members.groupBy("bucket").agg(F.min("size").alias("least_size"))
-    at_best = F.col("size") - F.coalesce("unshared", F.lit(0))
-    viable = materialize(
-        lookup_join(members, least_sizes, ["bucket"], "inner")
-        .where(reaches(at_best, F.col("size"), F.col("least_size"), minhash.percent))
-        .select("bucket", "line", "set", (F.col("set") == F.col("largest")).alias("in_largest"))
+    members = materialize(
+        lookup_join(members, materialize(mixed), ["bucket"], "inner").select(
+            *members.columns,
+            (F.col("set") == F.col("largest.set")).alias("in_largest"),
+            (F.col("lines") > _SMALL_BUCKET).alias("crowded"),
+        )
     )
+    promising = _promising(members.where("crowded"), suspects, minhash)
+    viable = materialize(members.where("NOT crowded").union(promising))
     strays = viable.where(~F.col("in_largest")).select(
         "bucket", F.col("line").alias("stray"), F.col("set").alias("stray_set")
     )

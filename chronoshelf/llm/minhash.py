@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.words import extend_hash, slices, utf8_bytes
 
 _UTF32_BYTES = 4
@@ -19,7 +20,7 @@ _SIGNED_BYTES = 128 << 10
 _MULTIPLIER = 0x9E3779B1
 
 
-def widened(text: str) -> Column:
+def _widened(text: str) -> Column:
     """A text in an encoding in which any character can be reached without reading those before."""
     return F.encode(text, "UTF-32")
 
@@ -32,8 +33,8 @@ class MinHash:
     probability of about 1 - (1 - s^rows)^bands. With the defaults that is 0.998 at the threshold,
     and more than 0.99999 at 0.9.
 
-    Signatures take a minimum per shingle and row. NumPy does that many times faster than Spark's
-    generated code; `in_sql` chooses the latter, for clusters whose executors have no Python.
+    Signing and comparing lines is work per character, which is several times faster in Python tasks
+    than in Spark's own functions. `in_sql` chooses the latter, for executors without Python.
     """
 
     width: int = 8
@@ -42,22 +43,45 @@ class MinHash:
     rows: int = 4
     in_sql: bool = False
 
-    def shingles(self, wide: str) -> Column:
-        """The distinct shingles of a `widened` line, by their hashes."""
-        hashes = F.transform(self._offsets(wide, stride=1), lambda at: self._shingle(wide, at))
-        return F.array_distinct(hashes)
+    def shingles(self, text: str) -> Column:
+        """The distinct shingles of a line, by their hashes."""
+
+        def hashes(wide: Column) -> Column:
+            return F.transform(self._offsets(wide, stride=1), lambda at: self._shingle(wide, at))
+
+        # As a variable the bytes are shared; as a column they would be copied for every shingle.
+        return F.array_distinct(F.transform(F.array(_widened(text)), hashes)[0])
+
+    def similar(self, a: str, b: str) -> Column:
+        """Whether the exact Jaccard similarity of two lines reaches the threshold."""
+
+        def verdict(sets: Column) -> Column:
+            parts = F.array_intersect(sets[0], sets[1]), sets[0], sets[1]
+            return reaches(*(F.size(part).cast("long") for part in parts), self.percent)
+
+        def shingle_set(text: str) -> set[str]:
+            return {text[at : at + self.width] for at in range(max(1, len(text) - self.width + 1))}
+
+        @F.arrow_udf("boolean")
+        def verdicts(a: pa.Array, b: pa.Array) -> pa.Array:
+            pairs = zip(map(shingle_set, a.to_pylist()), map(shingle_set, b.to_pylist()))
+            return pa.array([reaches(len(x & y), len(x), len(y), self.percent) for x, y in pairs])
+
+        if self.in_sql:
+            return F.exists(F.array(F.array(self.shingles(a), self.shingles(b))), verdict)
+        return verdicts(F.make_valid_utf8(a), F.make_valid_utf8(b))
 
     def sign(self, lines: DataFrame) -> DataFrame:
         """Replace `text` by `bands`, a hash for each band. The other columns identify a line."""
         return self._sign_in_sql(lines) if self.in_sql else self._sign_in_numpy(lines)
 
-    def _last_offset(self, wide: str) -> Column:
+    def _last_offset(self, wide: Column | str) -> Column:
         return F.greatest(F.length(wide) - self.width * _UTF32_BYTES + 1, F.lit(1))
 
-    def _offsets(self, wide: str, stride: int) -> Column:
+    def _offsets(self, wide: Column | str, stride: int) -> Column:
         return F.sequence(F.lit(1), self._last_offset(wide), F.lit(stride * _UTF32_BYTES))
 
-    def _shingle(self, wide: str, offset: Column) -> Column:
+    def _shingle(self, wide: Column | str, offset: Column) -> Column:
         return F.xxhash64(F.substring(wide, offset, self.width * _UTF32_BYTES))
 
     def _sign_in_sql(self, lines: DataFrame) -> DataFrame:
@@ -79,7 +103,7 @@ class MinHash:
 
         bands = (F.xxhash64(*map(least, range(self.rows))) for _ in range(self.bands))
         return (
-            lines.select(*keys, widened("text").alias("wide"))
+            lines.select(*keys, _widened("text").alias("wide"))
             .withColumn("last", self._last_offset("wide"))
             .withColumn("offset", F.explode(self._offsets("wide", _SHINGLES_PER_ROW)))
             .select(*keys, *shingles)
