@@ -10,10 +10,15 @@ In the others, only lines that are still in different sets are compared, and in
 those that have enough shingles in common with other lines to reach the threshold.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.llm.minhash import MinHash
+from chronoshelf.llm.parcels import PARCELS, Parcels, part_count, part_of
 from chronoshelf.llm.rows import ROW, carry, restore
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
@@ -45,16 +50,34 @@ def _signed_lines(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
     )
 
 
-def _bucket_members(lines: DataFrame) -> DataFrame:
-    """Each `line` of each `bucket` that has several, with the bucket's most frequent as `pivot`."""
+def _repeated_bands(lines: DataFrame) -> DataFrame:
+    """Each band hash that occurs more than once, as `bucket`. Nearly all occur once."""
+    partial_counts = Parcels({"bucket": "i8", "count": "i8"}, part_count(lines))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, counts = np.unique_counts(batch["bands"].flatten().to_numpy())
+            parts = part_of(buckets, partial_counts.parts)
+            yield partial_counts.pack(parts, bucket=buckets, count=counts)
+
+    def repeated(parcels: pa.Table) -> pa.Table:
+        records = partial_counts.unpack(parcels)
+        twice = records["bucket"][records["count"] > 1]
+        buckets, counts = np.unique_counts(np.append(records["bucket"], twice))
+        return pa.table({"bucket": buckets[counts > 1]})
+
+    by_part = partial_counts.by_part(lines.select("bands").mapInArrow(count, PARCELS))
+    return by_part.applyInArrow(repeated, "bucket BIGINT")
+
+
+def _bucket_members(lines: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `line` and `copies` of the members of each `bucket` that has several."""
     members = lines.select(F.explode("bands").alias("bucket"), "line", "copies")
-    buckets = materialize(
-        members.groupBy("bucket")
-        .agg(F.max_by("line", "copies").alias("pivot"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-    return materialize(lookup_join(members.drop("copies"), buckets, ["bucket"], "inner"))
+    if minhash.in_sql:
+        buckets = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
+    else:
+        buckets = _repeated_bands(lines)
+    return materialize(lookup_join(members, materialize(buckets), ["bucket"], "left_semi"))
 
 
 def _texts_of(lines: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
@@ -136,9 +159,11 @@ def _unsettled_pairs(
 def _kept_positions(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
     """For each `document`, the `positions` of the lines that are the first of their set."""
     lines = materialize(_signed_lines(rows, text, minhash))
-    members = _bucket_members(lines)
+    members = _bucket_members(lines, minhash)
     suspects = materialize(_texts_of(lines.join(members, "line", "left_semi"), rows, text))
-    roots = find_roots(_verify(members.select("pivot", "line"), suspects, minhash))
+    pivots = materialize(members.groupBy("bucket").agg(F.max_by("line", "copies").alias("pivot")))
+    with_pivots = lookup_join(members, pivots, ["bucket"], "inner").select("pivot", "line")
+    roots = find_roots(_verify(with_pivots, suspects, minhash))
     further_links = _verify(_unsettled_pairs(members, suspects, roots, minhash), suspects, minhash)
     if not further_links.isEmpty():
         roots = find_roots(roots.union(further_links))
