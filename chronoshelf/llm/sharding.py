@@ -5,7 +5,7 @@ the key space into ranges much smaller than a shard. The ranges are then weighed
 turn out overfull are sampled and cut again: by id within a key that fills a range on its own, and
 by row within repeats of one id. Last, runs of ranges are dealt to shards by their exact weights.
 
-- A shard is within a sixteenth of the mean size, or one row if that is more.
+- A shard is within a sixteenth of the mean size, or about one row if that is more.
 - Rows with equal keys are adjacent, and share a shard unless they overfill a range together.
 - Null keys and ids come first. A size that is null or below 1 counts as 1.
 - Repeated rows each get their own slot. With fewer rows than shards, some shards stay empty.
@@ -53,10 +53,17 @@ def _with_range(rows: DataFrame, splitters: list[Splitter]) -> DataFrame:
 
 
 def _weigh(ranged: DataFrame) -> list[Row]:
-    weights = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    weights = ranged.groupBy("range").agg(
+        F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("rows")
+    )
     return sorted(weights.collect())
 
 
+def _is_overfull(weight: Row, target: float) -> bool:
+    """A range that is hardly more than one large row is not: a sample would find nothing else."""
+    return weight.size > max(_OVERFULL * target, weight.largest + target / 2)
+
+
 def _sample(ranged: DataFrame, overfull: list[int], depth: int, step: float) -> list[tuple]:
     """A sorted (range, place, weight) for about every `step` bytes of the overfull ranges."""
     chance = F.least(F.col("size") / step, F.lit(1.0))
@@ -126,7 +133,7 @@ def assign_shards(
     weights = _weigh(ranged)
     total = sum(weight.size for weight in weights)
     target = total / max(shards * _RANGES_PER_SHARD, min(total / _RANGE_BYTES, _MAX_RANGES))
-    while overfull := [w.range for w in weights if w.size > _OVERFULL * target and w.rows > 1]:
+    while overfull := [weight.range for weight in weights if _is_overfull(weight, target)]:
         sample = _sample(ranged, overfull, depth, target / _SAMPLES_PER_RANGE)
         splitters = sorted({*splitters, *_quantiles(sample, target)})
         ranged = _with_range(rows, splitters)

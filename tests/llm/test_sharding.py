@@ -1,11 +1,12 @@
 import zlib
 from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chronoshelf.llm import jobs
+from chronoshelf.llm import jobs, sharding
 from chronoshelf.llm.sharding import assign_shards, write_shards
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, prose
@@ -44,6 +45,14 @@ def test_the_job_describes_every_text(spark, tmp_path, texts):
     assert_balanced_and_gapless([(row[4], row[5], row[1]) for row in result], 16)
 
 
+def test_a_tiny_row_beside_a_huge_one_does_not_keep_the_sampling_going(spark):
+    docs = frame(spark, "doc_id BIGINT, size BIGINT", [(1, 10**12), (2, 1), (3, 10**12), (4, 1)])
+    with patch.object(sharding, "_sample", wraps=sharding._sample) as sample:
+        sharded = assign_shards(docs, 2, F.col("doc_id"), F.col("size"))
+    assert sample.call_count == 1
+    assert_same_rows(sharded.drop("size"), [(1, 0, 0), (2, 0, 1), (3, 1, 0), (4, 1, 1)])
+
+
 def test_written_shards_follow_the_key_even_through_identical_rows(spark, tmp_path):
     rows = corpus.numbered([prose(n, 2) for n in range(900)] + ["é", "￮", "😀"] * 30)
     rows += [(7, "w1 same")] * 600 + [(None, None)] * 300
