@@ -56,7 +56,15 @@ class Commits:
     def _read(self, number: int) -> Commit:
         if number == 0:
             return Commit()
-        return Commit(number, **json.loads(self._folder.read_text(self._name(number))))
+        content = self._content(number)
+        if "named_batches" not in content:
+            # The first version of the library noted each batch only in its own commit.
+            batches = (self._content(earlier + 1)["batch"] for earlier in range(number))
+            content["named_batches"] = [str(batch) for batch in batches if batch is not None]
+        return Commit(number, **content)
+
+    def _content(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(self._name(number)))
 
     def latest(self) -> Commit:
         while self._folder.exists(self._name(self._latest.number + 1)):

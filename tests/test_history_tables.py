@@ -10,6 +10,7 @@ from chronoshelf.plans.history_loads import clock_stamped_price_update
 from chronoshelf.prices import CHANGE, PRICES
 from chronoshelf.schemas import PRICE_HISTORY
 from chronoshelf.sources import tables
+from chronoshelf.sources.folder_table import Commits
 from chronoshelf.sources.history_tables import HistoryTable, LateChangeError, SplicedHistory
 from tests.support import one_by_one
 from tests.support.frames import OPEN, SECOND, as_text, assert_same_rows, frame, rows_of, table_rows
@@ -90,6 +91,14 @@ def test_a_named_batch_is_merged_only_once(spark, table):
     assert_same_rows(table.versions(), one_by_one.apply_changes(STORED, changes))
 
 
+def test_batches_of_commits_that_do_not_list_them_are_still_known(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    for number, batch in enumerate(['"may"', "null"], start=1):
+        (tmp_path / f"_commits/{number:08d}.json").write_text(f'{{"batch": {batch}, "parts": []}}')
+    commits = Commits(spark, str(tmp_path))
+    assert commits.holds("may") and not commits.holds("june")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     poisoned = table.versions().withColumn("price", F.expr("1 DIV (price - 11)"))
     with pytest.raises(PySparkException):
