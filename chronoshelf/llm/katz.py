@@ -133,18 +133,26 @@ def _tokenise(texts: pa.Array) -> Words:
     return Words(np.concatenate(hashes), np.concatenate(counts))
 
 
+def _has_predecessors(words: Words, count: int) -> np.ndarray:
+    """For each word and mark, whether at least so many come before it in its text."""
+    lengths = words.counts + 2
+    enough = np.ones(lengths.sum(), bool)
+    enough[ranges(np.cumsum(lengths) - lengths, np.minimum(lengths, count))] = False
+    return enough
+
+
 def _ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The context and suffix of the n-gram that ends at each token with enough before it."""
-    begin, end = hash_strings(pa.array(_MARKS))
-    positions = ranges(0, words.counts + 2)
-    suffixes = np.where(positions == 0, begin, end)
-    first_words = np.flatnonzero(positions == 0) + 1
-    suffixes[ranges(first_words, words.counts)] = words.hashes
-    contexts = np.zeros_like(suffixes)
+    ends = np.cumsum(words.counts)
+    places = np.column_stack([ends - words.counts, ends]).ravel()
+    suffixes = np.insert(words.hashes, places, np.tile(hash_strings(pa.array(_MARKS)), len(ends)))
+    contexts = np.broadcast_to(np.int64(0), len(suffixes))
+    if order == 1:
+        return contexts, suffixes
     for shorter in range(1, order):
         suffixes = _keys(contexts, suffixes, shorter)
         contexts = np.roll(suffixes, 1)
-    whole = positions >= order - 1
+    whole = _has_predecessors(words, order - 1)
     return contexts[whole], suffixes[whole]
 
 
@@ -159,14 +167,14 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_block(words: Words, order: int) -> Records:
     """A block's distinct n-grams with their counts, sorted by context to compress well."""
-    positions = ranges(0, words.counts + 2)
     if order == 1:
-        suffixes, counts = np.unique_counts(_ngrams(words, 1)[1][positions > 0])
+        suffixes, counts = np.unique_counts(_ngrams(words, 1)[1][_has_predecessors(words, 1)])
         return {"context": np.zeros_like(suffixes), "suffix": suffixes, "count": counts}
     shorter, ranks = _ranked(_keys(*_ngrams(words, order - 1), order - 1))
     pairs = np.roll(ranks, 1).astype(np.int64) << 32 | ranks
-    pairs, counts = np.unique_counts(pairs[positions[positions >= order - 2] >= order - 1])
-    return {"context": shorter[pairs >> 32], "suffix": shorter[pairs % (1 << 32)], "count": counts}
+    whole = _has_predecessors(words, order - 1)[_has_predecessors(words, order - 2)]
+    pairs, counts = np.unique_counts(pairs[whole])
+    return {"context": shorter[pairs >> 32], "suffix": shorter[pairs & 0xFFFFFFFF], "count": counts}
 
 
 def _add_up(context: np.ndarray, suffix: np.ndarray, count: np.ndarray) -> Records:
@@ -263,10 +271,12 @@ def _look_up(blocks: DataFrame, facts: DataFrame, order: int, replies: Parcels)
 
     def answer(asked: pa.Table, offered: pa.Table) -> pa.Table:
         asked, offered = requests.unpack(asked), entries.unpack(offered)
-        places = pc.index_in(asked["key"], pa.array(offered["key"])).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
+        by_key = order_of(offered["key"])
+        keys = offered["key"][by_key]
+        places = np.searchsorted(keys, asked["key"])
+        found = (places < len(keys)) & (np.append(keys, 0)[places] == asked["key"])
         block, slot, places = asked["block"][found], asked["slot"][found], places[found]
-        facts = {name: offered[name][places] for name in _FACTS}
+        facts = {name: offered[name][by_key][places] for name in _FACTS}
         homes = part_of(block, replies.parts)
         return pa.table(replies.pack(homes, block=block, slot=slot, **facts))
 
@@ -280,7 +290,7 @@ class _KnownNgrams:
     """What the model has for the n-grams of one order in a block, by the token that they end at."""
 
     def __init__(self, words: Words, order: int, replies: Records, block: int):
-        whole = ranges(0, words.counts + 2) >= order - 1
+        whole = _has_predecessors(words, order - 1)
         _, slots = _ranked(_keys(*_ngrams(words, order), order))
         own = np.flatnonzero(replies["block"] == block)
         reply_of_slot = np.full(len(slots), -1, np.int32)

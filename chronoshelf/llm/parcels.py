@@ -26,6 +26,8 @@ Records = dict[str, np.ndarray]
 # Stored text of this size has about a million words, whose records a task can hold with ease.
 _STORED_BYTES_PER_PART = 4 << 20
 RECORDS_PER_PART = 1 << 20
+# So many values stay in the cache while their bytes are dealt to planes.
+_RECORDS_AT_ONCE = 1 << 15
 
 
 def part_count(docs: DataFrame) -> int:
@@ -64,13 +66,17 @@ def _compress(records: Records, order: np.ndarray, starts: np.ndarray) -> Iterat
     It holds its length, a sample value and a width for each field, and then the compressed planes
     of only those low bytes in which a field's values differ.
     """
-    header, planes = [], [np.empty((0, len(order)), np.uint8)]
-    for column in records.values():
-        bits = column.view(np.uint64)
-        width = (int(bits.min() ^ bits.max()).bit_length() + 7) // 8
-        header += [bits[0], width]
-        planes += list(_byte_planes(bits[order])[:width]) if width else []
-    planes, compressor = np.vstack(planes), zstandard.ZstdCompressor(level=1)
+    columns = [column.view(np.uint64) for column in records.values()]
+    widths = [(int(bits.min() ^ bits.max()).bit_length() + 7) // 8 for bits in columns]
+    header = [number for bits, width in zip(columns, widths) for number in (bits[0], width)]
+    planes = np.empty((sum(widths), len(order)), np.uint8)
+    for start in range(0, len(order), _RECORDS_AT_ONCE):
+        some = slice(start, start + _RECORDS_AT_ONCE)
+        rows = iter(planes[:, some])
+        for bits, width in zip(columns, widths):
+            for plane in _byte_planes(bits[order[some]])[:width] if width else ():
+                next(rows)[:] = plane
+    compressor = zstandard.ZstdCompressor(level=1)
     for run in np.split(planes, starts[1:], axis=1):
         head = np.array([run.shape[1], *header], np.uint64)
         yield head.tobytes() + compressor.compress(run.tobytes())
@@ -114,8 +120,10 @@ class Parcels:
 
     def _cut(self, records: Records, stride: int) -> pa.RecordBatch:
         groups = records["part"] // stride
-        order = np.argsort((groups % self.fan_out).astype(np.uint16), kind="stable")
-        starts = run_starts(groups[order])
+        # A hop has at most `fan_out` consecutive groups, which their low bits tell apart.
+        low_bits = groups.astype(np.uint16)
+        order = np.argsort(low_bits, kind="stable")
+        starts = run_starts(low_bits[order])
         parcels = list(_compress(records, order, starts)) if len(order) else []
         # A parcel for several parts stops over at any one of them.
         stops = [

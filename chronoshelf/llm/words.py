@@ -36,7 +36,10 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 def order_of(hashes: np.ndarray) -> np.ndarray:
     """The positions that sort hashes. Faster than `argsort`, as it sorts them within the values."""
     bits = len(hashes).bit_length()
-    nearly = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & (1 << bits) - 1
+    nearly = hashes & -(1 << bits)
+    nearly |= np.arange(len(hashes), dtype=np.uint32)
+    nearly.sort()
+    nearly &= (1 << bits) - 1
     return nearly[np.argsort(hashes[nearly], kind="stable")]
 
 
