@@ -32,6 +32,7 @@ from chronoshelf.llm.parcels import (
     Parcels,
     Records,
     gather,
+    keep_worker_memory,
     part_count,
     part_of,
 )
@@ -387,6 +388,7 @@ class KatzModel:
     ) -> "KatzModel":
         """Learn from all texts and store the model in a new folder."""
         spark, texts = docs.sparkSession, docs.select(text_or_empty(text).alias("text"))
+        keep_worker_memory(spark)
         discounts, spectra = [], []
         for n in range(1, order + 1):
             with sparing_disk(spark):
@@ -430,6 +432,7 @@ class KatzModel:
         `score` is the text's log10 probability. `unigram_score` is the same under add-one unigrams,
         as a yardstick. Neither the model nor its vocabulary has to fit in a task.
         """
+        keep_worker_memory(self._spark)
         summary = self._summary
         texts = docs.select(F.col(id).cast("long").alias("id"), text_or_empty(text).alias("text"))
         parts = max(part_count(texts), summary["ngrams"] // RECORDS_PER_PART)

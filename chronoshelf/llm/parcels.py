@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from chronoshelf.llm.words import run_starts
 from chronoshelf.operators.skew import source_bytes, task_count
@@ -28,6 +28,23 @@ _STORED_BYTES_PER_PART = 4 << 20
 RECORDS_PER_PART = 1 << 20
 # So many values stay in the cache while their bytes are dealt to planes.
 _RECORDS_AT_ONCE = 1 << 15
+# Arrow is to use the C library, which is to take arrays up to one size from its heap, and to keep
+# that heap when up to the other size of it is free.
+_ALLOCATOR_SETTINGS = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": 32 << 20,
+    "MALLOC_TRIM_THRESHOLD_": 192 << 20,
+}
+
+
+def keep_worker_memory(spark: SparkSession) -> None:
+    """Have the Python workers that are started from now on reuse the memory that they free.
+
+    By default the C library returns each large array to the system, and the next one then costs a
+    page fault for every few hundred values. Values that `spark.executorEnv` gives are kept.
+    """
+    for name, value in _ALLOCATOR_SETTINGS.items():
+        spark.sparkContext.environment.setdefault(name, str(value))
 
 
 def part_count(docs: DataFrame) -> int:
