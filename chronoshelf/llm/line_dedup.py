@@ -10,15 +10,10 @@ In the others, only lines that are still in different sets are compared, and in
 those that have enough shingles in common with other lines to reach the threshold.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.llm.minhash import MinHash
-from chronoshelf.llm.parcels import PARCELS, Parcels, part_count, part_of
 from chronoshelf.llm.rows import ROW, carry, restore
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
@@ -31,52 +26,30 @@ from chronoshelf.workspace import removing_steps
 _SMALL_BUCKET = 16
 
 
-def _signed_lines(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
-    """Each distinct line with a word: a `line` number, its `first` place, `copies` and `bands`."""
-    lines = (
-        rows.select("document.*", F.posexplode(F.split(text, "\n")).alias("position", "text"))
-        .where(F.col("text").rlike(WORD))
-        .withColumns({"high": F.xxhash64("text"), "low": F.xxhash64(F.lit(1), "text")})
-    )
+def _each_line(rows: DataFrame, text: Column) -> DataFrame:
+    """The `document`, `position` and `text` of each line with a word, and its hash as `line`."""
     return (
-        minhash.sign(lines)
-        .groupBy("high", "low")
-        .agg(
-            F.min(F.struct(F.struct("id", "digest").alias("document"), "position")).alias("first"),
-            F.count("*").alias("copies"),
-            F.first("bands").alias("bands"),
-        )
-        .select(F.monotonically_increasing_id().alias("line"), "first", "copies", "bands")
+        rows.select("document", F.posexplode(F.split(text, "\n")).alias("position", "text"))
+        .where(F.col("text").rlike(WORD))
+        .withColumn("line", F.xxhash64("text"))
     )
 
 
-def _repeated_bands(lines: DataFrame) -> DataFrame:
-    """Each band hash that occurs more than once, as `bucket`. Nearly all occur once."""
-    partial_counts = Parcels({"bucket": "i8", "count": "i8"}, part_count(lines))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buckets, counts = np.unique_counts(batch["bands"].flatten().to_numpy())
-            parts = part_of(buckets, partial_counts.parts)
-            yield partial_counts.pack(parts, bucket=buckets, count=counts)
-
-    def repeated(parcels: pa.Table) -> pa.Table:
-        records = partial_counts.unpack(parcels)
-        twice = records["bucket"][records["count"] > 1]
-        buckets, counts = np.unique_counts(np.append(records["bucket"], twice))
-        return pa.table({"bucket": buckets[counts > 1]})
-
-    by_part = partial_counts.by_part(lines.select("bands").mapInArrow(count, PARCELS))
-    return by_part.applyInArrow(repeated, "bucket BIGINT")
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """The `first` place and the `copies` of each `line`. A second hash keeps lines apart."""
+    first = F.min(F.struct("document", "position"))
+    return (
+        lines.groupBy("line", F.xxhash64(F.lit(1), "text"))
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("line", "first", "copies")
+    )
 
 
 def _bucket_members(lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `line` and `copies` of the members of each `bucket` that has several."""
-    members = lines.select(F.explode("bands").alias("bucket"), "line", "copies")
-    if minhash.in_sql:
-        buckets = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
-    else:
-        buckets = _repeated_bands(lines)
+    """Each `line` of each `bucket` that has several. Nearly all have one."""
+    signed = materialize(minhash.sign(lines.select("line", "text")))
+    members = signed.select(F.explode("bands").alias("bucket"), "line")
+    buckets = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
     return materialize(lookup_join(members, materialize(buckets), ["bucket"], "left_semi"))
 
 
@@ -99,8 +72,7 @@ def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFram
     for end in ("a", "b"):
         one_end = suspects.toDF(end, f"first_{end}", f"text_{end}")
         pairs = lookup_join(pairs, one_end, [end], "inner")
-    similar = minhash.similar("text_a", "text_b").alias("similar")
-    verdicts = pairs.select("first_a", "first_b", similar)
+    verdicts = minhash.compare(pairs.drop("a", "b"), "text_a", "text_b")
     return materialize(verdicts).where("similar").drop("similar")
 
 
@@ -158,8 +130,9 @@ def _unsettled_pairs(
 @removing_steps()
 def _kept_positions(rows: DataFrame, text: Column, minhash: MinHash) -> DataFrame:
     """For each `document`, the `positions` of the lines that are the first of their set."""
-    lines = materialize(_signed_lines(rows, text, minhash))
-    members = _bucket_members(lines, minhash)
+    lines = materialize(_distinct_lines(_each_line(rows, text)))
+    members = _bucket_members(_each_line(rows, text), minhash)
+    members = materialize(members.join(lines.select("line", "copies"), "line"))
     suspects = materialize(_texts_of(lines.join(members, "line", "left_semi"), rows, text))
     pivots = materialize(members.groupBy("bucket").agg(F.max_by("line", "copies").alias("pivot")))
     with_pivots = lookup_join(members, pivots, ["bucket"], "inner").select("pivot", "line")

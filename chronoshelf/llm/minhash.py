@@ -1,28 +1,20 @@
-"""Banded MinHash signatures over the character shingles of lines."""
+"""Banded MinHash signatures over the character shingles of lines, in Spark's own functions."""
 
 import random
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.llm.similarity import reaches
-from chronoshelf.llm.words import extend_hash, slices, utf8_bytes
 
 _UTF32_BYTES = 4
-_SHINGLES_PER_ROW = 16
-_SIGNED_BYTES = 128 << 10
-# The odd 32-bit constant of Fibonacci hashing.
-_MULTIPLIER = 0x9E3779B1
+_LOW_HALF = 2**32 - 1
 
 
 def _widened(text: str) -> Column:
     """A text in an encoding in which any character can be reached without reading those before."""
-    return F.encode(text, "UTF-32")
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
 
 
 @dataclass(frozen=True)
@@ -33,115 +25,63 @@ class MinHash:
     probability of about 1 - (1 - s^rows)^bands. With the defaults that is 0.998 at the threshold,
     and more than 0.99999 at 0.9.
 
-    Signing and comparing lines is work per character, which is several times faster in Python tasks
-    than in Spark's own functions. `in_sql` chooses the latter, for executors without Python.
+    As in one-permutation hashing, a shingle's hash deals it to one of `bins`, and each bin has its
+    own share of the bands. A shingle then updates only that share of the signature.
     """
 
     width: int = 8
     percent: int = 80
     bands: int = 12
     rows: int = 4
-    in_sql: bool = False
+    bins: int = 4
 
     def shingles(self, text: str) -> Column:
         """The distinct shingles of a line, by their hashes."""
 
         def hashes(wide: Column) -> Column:
-            return F.transform(self._offsets(wide, stride=1), lambda at: self._shingle(wide, at))
+            return F.transform(self._offsets(wide), lambda at: self._shingle(wide, at))
 
         # As a variable the bytes are shared; as a column they would be copied for every shingle.
         return F.array_distinct(F.transform(F.array(_widened(text)), hashes)[0])
 
-    def similar(self, a: str, b: str) -> Column:
-        """Whether the exact Jaccard similarity of two lines reaches the threshold."""
-
-        def verdict(sets: Column) -> Column:
-            parts = F.array_intersect(sets[0], sets[1]), sets[0], sets[1]
-            return reaches(*(F.size(part).cast("long") for part in parts), self.percent)
-
-        def shingle_set(text: str) -> set[str]:
-            return {text[at : at + self.width] for at in range(max(1, len(text) - self.width + 1))}
-
-        @F.arrow_udf("boolean")
-        def verdicts(a: pa.Array, b: pa.Array) -> pa.Array:
-            pairs = zip(map(shingle_set, a.to_pylist()), map(shingle_set, b.to_pylist()))
-            return pa.array([reaches(len(x & y), len(x), len(y), self.percent) for x, y in pairs])
+    def each_shingle(self, lines: DataFrame) -> DataFrame:
+        """Replace `text` by a row for the hash of each `shingle`, repeats included."""
+        keys = lines.drop("text").columns
+        return (
+            lines.select(*keys, _widened("text").alias("wide"))
+            .withColumn("offset", F.explode(self._offsets("wide")))
+            .select(*keys, self._shingle("wide", F.col("offset")).alias("shingle"))
+        )
 
-        if self.in_sql:
-            return F.exists(F.array(F.array(self.shingles(a), self.shingles(b))), verdict)
-        return verdicts(F.make_valid_utf8(a), F.make_valid_utf8(b))
+    def compare(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """Replace two texts by `similar`: whether their exact Jaccard similarity is enough."""
+        keys = pairs.drop(a, b).columns
+        sets = pairs.select(*keys, self.shingles(a).alias(a), self.shingles(b).alias(b))
+        sizes = (F.size(part).cast("long") for part in (F.array_intersect(a, b), a, b))
+        return sets.select(*keys, reaches(*sizes, self.percent).alias("similar"))
 
     def sign(self, lines: DataFrame) -> DataFrame:
-        """Replace `text` by `bands`, a hash for each band. The other columns identify a line."""
-        return self._sign_in_sql(lines) if self.in_sql else self._sign_in_numpy(lines)
-
-    def _last_offset(self, wide: Column | str) -> Column:
-        return F.greatest(F.length(wide) - self.width * _UTF32_BYTES + 1, F.lit(1))
+        """Replace `text` by a row of `bands` for each bin. The other columns identify a line."""
+        keys, factors = lines.drop("text").columns, random.Random(0)
 
-    def _offsets(self, wide: Column | str, stride: int) -> Column:
-        return F.sequence(F.lit(1), self._last_offset(wide), F.lit(stride * _UTF32_BYTES))
+        def least() -> Column:
+            # An odd factor permutes 32-bit numbers, and one of 31 bits cannot overflow a long.
+            return F.min((F.col("draw") * (factors.getrandbits(31) | 1)).bitwiseAND(_LOW_HALF))
 
-    def _shingle(self, wide: Column | str, offset: Column) -> Column:
-        return F.xxhash64(F.substring(wide, offset, self.width * _UTF32_BYTES))
-
-    def _sign_in_sql(self, lines: DataFrame) -> DataFrame:
-        """Updating the aggregate is costly, so each of its rows brings several shingles."""
-        keys, steps = lines.drop("text").columns, range(_SHINGLES_PER_ROW)
-        offsets = (F.least(F.col("offset") + step * _UTF32_BYTES, "last") for step in steps)
-        shingles = (self._shingle("wide", at).alias(f"shingle_{n}") for n, at in enumerate(offsets))
-        draws = (
-            F.hash(F.lit(row), f"shingle_{step}").alias(f"draw_{row}_{step}")
-            for row in range(self.rows)
-            for step in steps
-        )
-        masks = random.Random(0)
-
-        def least(row: int) -> Column:
-            # Flipping the bits of a mask reorders the hashes, and cannot overflow.
-            mask = masks.getrandbits(32) - 2**31
-            return F.min(F.least(*(F.col(f"draw_{row}_{step}").bitwiseXOR(mask) for step in steps)))
-
-        bands = (F.xxhash64(*map(least, range(self.rows))) for _ in range(self.bands))
+        per_bin = range(-(-self.bands // self.bins))
+        bands = (F.xxhash64(*(least() for _ in range(self.rows))) for _ in per_bin)
+        bin = F.shiftright(F.shiftrightunsigned("shingle", 32) * self.bins, 32)
         return (
-            lines.select(*keys, _widened("text").alias("wide"))
-            .withColumn("last", self._last_offset("wide"))
-            .withColumn("offset", F.explode(self._offsets("wide", _SHINGLES_PER_ROW)))
-            .select(*keys, *shingles)
-            .select(*keys, *draws)
-            .groupBy(keys)
+            self.each_shingle(lines)
+            .select(*keys, bin.alias("bin"), F.col("shingle").bitwiseAND(_LOW_HALF).alias("draw"))
+            .groupBy(*keys, "bin")
             .agg(F.array(*bands).alias("bands"))
+            .drop("bin")
         )
 
-    def _sign_in_numpy(self, lines: DataFrame) -> DataFrame:
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                # No line holds a line feed, so padded ones equal only their own copies.
-                texts = pc.utf8_rpad(batch["text"], self.width, "\n")
-                hashes = [self._band_hashes(texts[part]) for part in slices(texts, _SIGNED_BYTES)]
-                ends = np.arange(len(batch) + 1, dtype=np.int32) * self.bands
-                bands = pa.ListArray.from_arrays(ends, np.concatenate(hashes).ravel())
-                yield batch.drop_columns("text").append_column("bands", bands)
-
-        schema = f"{lines.drop('text').schema.toDDL()}, bands ARRAY<BIGINT>"
-        return lines.withColumn("text", F.make_valid_utf8("text")).mapInArrow(sign, schema)
-
-    def _band_hashes(self, texts: pa.Array) -> np.ndarray:
-        """A row of band hashes for each text, none of which is shorter than a shingle."""
-        joined = utf8_bytes(texts)[0].tobytes().decode() + "\n" * self.width
-        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        shingles = np.zeros(len(characters) - self.width + 1, np.uint32)
-        for step in range(self.width):
-            shingles += characters[step : step + len(shingles)]
-            shingles *= _MULTIPLIER
-            shingles ^= shingles >> 15
-        lengths = pc.utf8_length(texts).to_numpy()
-        ends = np.cumsum(lengths)
-        # Each text's shingles are followed by a run of those that reach into the next text.
-        runs = np.column_stack([ends - lengths, ends - self.width + 1]).ravel()
-        factors, permuted = random.Random(0), np.empty_like(shingles)
-        bands = np.zeros((self.bands, len(texts)), np.int64)
-        for band in bands:
-            for _ in range(self.rows):
-                np.multiply(shingles, factors.getrandbits(32) | 1, out=permuted)
-                band[:] = extend_hash(band, np.minimum.reduceat(permuted, runs)[::2])
-        return bands.T
+    def _offsets(self, wide: Column | str) -> Column:
+        last = F.greatest(F.length(wide) - self.width * _UTF32_BYTES + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(_UTF32_BYTES))
+
+    def _shingle(self, wide: Column | str, offset: Column) -> Column:
+        return F.xxhash64(F.substring(wide, offset, self.width * _UTF32_BYTES))

@@ -1,7 +1,5 @@
 from itertools import combinations
 
-import pytest
-
 from chronoshelf.llm.line_dedup import dedupe_lines
 from chronoshelf.llm.minhash import MinHash
 from tests.llm import corpus
@@ -50,13 +48,12 @@ def test_the_first_line_of_each_set_of_similar_lines_stays(spark):
     assert_same_rows(corpus.without_clashing_columns(result), compare_all_lines(rows))
 
 
-@pytest.mark.parametrize("in_sql", [False, True])
-def test_the_default_bands_find_pairs_near_the_threshold_and_no_others(spark, in_sql):
+def test_the_default_bands_find_pairs_near_the_threshold_and_no_others(spark):
     lines = [prose(number, 24 + number % 24) for number in range(600)]
     pairs = [(line, edited(line, line, 1)) for line in lines]
     similar = {id for id, pair in enumerate(pairs) if similarity(*map(shingles, pair)) >= 0.8}
     docs = frame(spark, TEXTS, corpus.numbered(list(map("\n".join, pairs))))
-    result = dedupe_lines(docs, MinHash(in_sql=in_sql))
+    result = dedupe_lines(docs)
     found = {id for (id,) in rows_of(result.where("n_removed = 1").select("doc_id"))}
     assert 100 < len(similar) < 500
     assert found <= similar and len(found) >= 0.98 * len(similar)
