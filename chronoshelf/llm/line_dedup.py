@@ -7,7 +7,8 @@ links are united, and only the first line of each set stays.
 The sets are those that verifying every pair of every bucket would give, without listing these
 pairs. First each line is held against its bucket's most frequent line, which settles most buckets.
 In the others, only lines that are still in different sets are compared, and in large buckets only
-those that have enough shingles in common with other lines to reach the threshold.
+those that have enough shingles in common with other lines to reach the threshold. Bitmaps of the
+shingles rule out most dissimilar candidates before their sets are built, and never a similar one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -66,13 +67,20 @@ def _texts_of(lines: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
+def _with_bitmaps(lines: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add each line's `bitmap`. Lines are dealt out first, so that no shingle is shuffled."""
+    lines = materialize(lines).repartition("line")
+    return materialize(lines.join(minhash.bitmaps(lines.select("line", "text")), "line"))
+
+
 def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
     """The first places of both lines of those pairs that really are similar."""
     pairs = materialize(pairs.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
     for end in ("a", "b"):
-        one_end = suspects.toDF(end, f"first_{end}", f"text_{end}")
+        one_end = suspects.toDF(end, f"first_{end}", f"text_{end}", f"bitmap_{end}")
         pairs = lookup_join(pairs, one_end, [end], "inner")
-    verdicts = minhash.compare(pairs.drop("a", "b"), "text_a", "text_b")
+    close = pairs.where(minhash.may_be_similar("text_a", "text_b", "bitmap_a", "bitmap_b"))
+    verdicts = minhash.compare(close["first_a", "first_b", "text_a", "text_b"], "text_a", "text_b")
     return materialize(verdicts).where("similar").drop("similar")
 
 
@@ -133,7 +141,8 @@ def _kept_positions(rows: DataFrame, text: Column, minhash: MinHash) -> DataFram
     lines = materialize(_distinct_lines(_each_line(rows, text)))
     members = _bucket_members(_each_line(rows, text), minhash)
     members = materialize(members.join(lines.select("line", "copies"), "line"))
-    suspects = materialize(_texts_of(lines.join(members, "line", "left_semi"), rows, text))
+    in_buckets = lines.join(members, "line", "left_semi")
+    suspects = _with_bitmaps(_texts_of(in_buckets, rows, text), minhash)
     pivots = materialize(members.groupBy("bucket").agg(F.max_by("line", "copies").alias("pivot")))
     with_pivots = lookup_join(members, pivots, ["bucket"], "inner").select("pivot", "line")
     roots = find_roots(_verify(with_pivots, suspects, minhash))

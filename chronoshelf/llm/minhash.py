@@ -10,6 +10,7 @@ from chronoshelf.llm.similarity import reaches
 
 _UTF32_BYTES = 4
 _LOW_HALF = 2**32 - 1
+_BITMAP_WORDS = 32
 
 
 def _widened(text: str) -> Column:
@@ -53,6 +54,27 @@ class MinHash:
             .select(*keys, self._shingle("wide", F.col("offset")).alias("shingle"))
         )
 
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """Replace `text` by a `bitmap`, an array of longs in which each shingle sets one bit."""
+        keys = lines.drop("text").columns
+        word = F.shiftrightunsigned("shingle", 6) % _BITMAP_WORDS
+        bit = F.expr("shiftleft(1L, int(shingle & 63))")
+        words = (F.expr(f"if(word = {number}, bits, 0L)") for number in range(_BITMAP_WORDS))
+        return (
+            self.each_shingle(lines)
+            .groupBy(*keys, word.alias("word"))
+            .agg(F.bit_or(bit).alias("bits"))
+            .groupBy(*keys)
+            .agg(F.array(*map(F.bit_or, words)).alias("bitmap"))
+        )
+
+    def may_be_similar(self, a: str, b: str, bitmap_a: str, bitmap_b: str) -> Column:
+        """A cheap test that no similar pair fails: each differing bit is an unshared shingle."""
+        differing = F.zip_with(bitmap_a, bitmap_b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        unshared = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+        most = sum(F.greatest(F.length(text) - self.width + 1, F.lit(1)) for text in (a, b))
+        return (100 + self.percent) * unshared <= (100 - self.percent) * most.cast("long")
+
     def compare(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
         """Replace two texts by `similar`: whether their exact Jaccard similarity is enough."""
         keys = pairs.drop(a, b).columns

@@ -59,6 +59,29 @@ def test_the_default_bands_find_pairs_near_the_threshold_and_no_others(spark):
     assert found <= similar and len(found) >= 0.98 * len(similar)
 
 
+def test_bitmaps_rule_out_distant_pairs_and_never_a_similar_one(spark):
+    lines = [prose(number, 3 + number % 200) for number in range(400)] + ["é", "ab" * 900]
+    pairs = [(line, edited(line, line, 1 + len(line) % 9)) for line in lines]
+    minhash, ends = MinHash(), []
+    for end, texts in zip("ab", zip(*pairs)):
+        texts = frame(spark, TEXTS, corpus.numbered(list(texts)))
+        ends.append(texts.join(minhash.bitmaps(texts), "doc_id").toDF("doc_id", end, f"bits_{end}"))
+    close = ends[0].join(ends[1], "doc_id").where(minhash.may_be_similar(*"ab", "bits_a", "bits_b"))
+    passed = {id for (id,) in rows_of(close.select("doc_id"))}
+    likeness = {id: similarity(*map(shingles, pair)) for id, pair in enumerate(pairs)}
+    similar = {id for id, value in likeness.items() if value >= 0.8}
+    distant = {id for id, value in likeness.items() if value < 0.7}
+    assert len(similar) > 50 and similar <= passed
+    assert len(distant & passed) < len(distant) / 10
+
+
+def test_repetitive_lines_and_lines_without_spaces_are_found(spark):
+    unspaced = "".join(chr(0x4E00 + number * 7) for number in range(200))
+    texts = ["=" * 40, "=" * 4000, "buy now " * 5, "buy now " * 900, unspaced, unspaced[3:] + "😀"]
+    result = dedupe_lines(frame(spark, TEXTS, corpus.numbered(texts)))
+    assert_same_rows(result.select("doc_id", "n_removed"), [(id, id % 2) for id in range(6)])
+
+
 def test_an_empty_table_stays_empty(spark):
     result = dedupe_lines(frame(spark, TEXTS, []))
     assert result.columns == ["doc_id", "text", "n_lines", "n_removed"] and result.isEmpty()
