@@ -21,10 +21,13 @@ from chronoshelf.llm.steps import materialize, retain
 from chronoshelf.llm.union_find import find_roots
 from chronoshelf.llm.words import WORD
 from chronoshelf.operators.skew import inner_join, lookup_join
+from chronoshelf.session import overriding
 from chronoshelf.workspace import removing_steps
 
 # In a bucket of up to so many lines, comparing them costs less than ruling comparisons out.
 _SMALL_BUCKET = 16
+# Every shingle looks its line up in an aggregate, whose fast table holds few keys by default.
+_LARGE_FAST_AGGREGATES = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 20
 
 
 def _each_line(rows: DataFrame, text: Column) -> DataFrame:
@@ -48,10 +51,12 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 
 def _bucket_members(lines: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `line` of each `bucket` that has several. Nearly all have one."""
-    signed = materialize(minhash.sign(lines.select("line", "text")))
+    with overriding(lines.sparkSession, *_LARGE_FAST_AGGREGATES):
+        signed = materialize(minhash.sign(lines.select("line", "text")))
     members = signed.select(F.explode("bands").alias("bucket"), "line")
     buckets = members.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
-    return materialize(lookup_join(members, materialize(buckets), ["bucket"], "left_semi"))
+    buckets = materialize(buckets).hint("shuffle_hash")
+    return materialize(lookup_join(members, buckets, ["bucket"], "left_semi"))
 
 
 def _texts_of(lines: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
@@ -59,7 +64,7 @@ def _texts_of(lines: DataFrame, rows: DataFrame, text: Column) -> DataFrame:
     wanted = lines.groupBy("first.document").agg(F.collect_list(F.struct("line", "first")))
     texts = rows.select("document", text.alias("text"))
     return (
-        texts.join(wanted.toDF("document", "wanted"), "document")
+        texts.join(wanted.toDF("document", "wanted").hint("shuffle_hash"), "document")
         .dropDuplicates(["document"])
         .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline("wanted"))
@@ -170,7 +175,7 @@ def dedupe_lines(
     positions = F.concat(F.coalesce("positions", F.array()), F.array_compact(blank))
     remaining = F.transform("positions", lambda position: F.col("lines")[position])
     rewritten = (
-        rows.join(kept, "document", "left")
+        rows.join(kept.hint("shuffle_hash"), "document", "left")
         .withColumn("lines", F.split(content, "\n"))
         .withColumn("positions", F.sort_array(positions))
         .select(
