@@ -7,20 +7,21 @@ links are united, and only the first line of each set stays.
 The sets are those that verifying every pair of every bucket would give, without listing these
 pairs. First each line is held against its bucket's most frequent line, which settles most buckets.
 In the others, only lines that are still in different sets are compared, and in large buckets only
-those that have enough shingles in common with other lines to reach the threshold. Bitmaps of the
-shingles rule out most dissimilar candidates before their sets are built, and never a similar one.
+those that an exact filter lets through (`crowded_buckets`). Bitmaps of the shingles rule out most
+dissimilar candidates before their sets are built, and never a similar one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronoshelf.llm.crowded_buckets import crowded_pairs
 from chronoshelf.llm.minhash import MinHash
 from chronoshelf.llm.rows import ROW, carry, restore
 from chronoshelf.llm.similarity import reaches
 from chronoshelf.llm.steps import materialize, retain
 from chronoshelf.llm.union_find import find_roots
 from chronoshelf.llm.words import WORD
-from chronoshelf.operators.skew import inner_join, lookup_join
+from chronoshelf.operators.skew import lookup_join
 from chronoshelf.session import overriding
 from chronoshelf.workspace import removing_steps
 
@@ -89,26 +90,6 @@ def _verify(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFram
     return materialize(verdicts).where("similar").drop("similar")
 
 
-def _promising(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that have enough shingles in common with the others to be similar to any."""
-    texts = suspects.join(members, "line", "left_semi")
-    shingles = materialize(texts.select("line", minhash.shingles("text").alias("shingles")))
-    unshared = (
-        shingles.select("line", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("line").alias("line"), F.count("*").alias("count"))
-        .where(F.col("count") == 1)
-        .groupBy("line")
-        .agg(F.count("*").alias("unshared"))
-    )
-    sizes = shingles.select("line", F.size("shingles").cast("long").alias("size"))
-    sized = materialize(members.join(sizes.join(unshared, "line", "left"), "line"))
-    least_sizes = sized.groupBy("bucket").agg(F.min("size").alias("least_size"))
-    at_best = F.col("size") - F.coalesce("unshared", F.lit(0))
-    possible = reaches(at_best, F.col("size"), F.col("least_size"), minhash.percent)
-    return lookup_join(sized, least_sizes, ["bucket"], "inner").where(possible)[members.columns]
-
-
 def _unsettled_pairs(
     members: DataFrame, suspects: DataFrame, roots: DataFrame, minhash: MinHash
 ) -> DataFrame:
@@ -116,7 +97,7 @@ def _unsettled_pairs(
     sets = suspects.join(roots.toDF("first", "root"), "first", "left").select(
         "line", F.coalesce("root", "first").alias("set")
     )
-    members = materialize(members.select("bucket", "line").join(sets, "line"))
+    members = materialize(members.join(sets, "line"))
     mixed = (
         members.groupBy("bucket", "set")
         .count()
@@ -131,13 +112,13 @@ def _unsettled_pairs(
             (F.col("lines") > _SMALL_BUCKET).alias("crowded"),
         )
     )
-    promising = _promising(members.where("crowded"), suspects, minhash)
-    viable = materialize(members.where("NOT crowded").union(promising))
-    strays = viable.where(~F.col("in_largest")).select(
+    few = members.where("NOT crowded")
+    strays = few.where(~F.col("in_largest")).select(
         "bucket", F.col("line").alias("stray"), F.col("set").alias("stray_set")
     )
     once = F.col("in_largest") | (F.col("set") < F.col("stray_set"))
-    return inner_join(strays, viable, ["bucket"]).where(once).select("stray", "line")
+    crowded = crowded_pairs(members.where("crowded"), suspects.select("line", "text"), minhash)
+    return strays.join(few, "bucket").where(once).select("stray", "line").union(crowded)
 
 
 @removing_steps()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronoshelf.llm.similarity import reaches
+from chronoshelf.llm.similarity import reaches, tolerates
 
 _UTF32_BYTES = 4
 _LOW_HALF = 2**32 - 1
@@ -72,8 +72,8 @@ class MinHash:
         """A cheap test that no similar pair fails: each differing bit is an unshared shingle."""
         differing = F.zip_with(bitmap_a, bitmap_b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         unshared = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
-        most = sum(F.greatest(F.length(text) - self.width + 1, F.lit(1)) for text in (a, b))
-        return (100 + self.percent) * unshared <= (100 - self.percent) * most.cast("long")
+        sizes = (F.greatest(F.length(text) - self.width + 1, F.lit(1)) for text in (a, b))
+        return tolerates(unshared, *(size.cast("long") for size in sizes), self.percent)
 
     def compare(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
         """Replace two texts by `similar`: whether their exact Jaccard similarity is enough."""

@@ -4,3 +4,8 @@
 def reaches(overlap, size_a, size_b, percent: int):
     """Whether sets of these sizes share `percent` of their union. Takes columns or arrays."""
     return (100 + percent) * overlap >= percent * (size_a + size_b)
+
+
+def tolerates(unshared, size_a, size_b, percent: int):
+    """The same test, given how many members are in only one of the sets."""
+    return (100 + percent) * unshared <= (100 - percent) * (size_a + size_b)

@@ -1,5 +1,6 @@
 from itertools import combinations
 
+from chronoshelf.llm.crowded_buckets import crowded_pairs
 from chronoshelf.llm.line_dedup import dedupe_lines
 from chronoshelf.llm.minhash import MinHash
 from tests.llm import corpus
@@ -60,8 +61,9 @@ def test_the_default_bands_find_pairs_near_the_threshold_and_no_others(spark):
 
 
 def test_bitmaps_rule_out_distant_pairs_and_never_a_similar_one(spark):
-    lines = [prose(number, 3 + number % 200) for number in range(400)] + ["é", "ab" * 900]
+    lines = [prose(number, 10 + number % 200) for number in range(400)]
     pairs = [(line, edited(line, line, 1 + len(line) % 9)) for line in lines]
+    pairs += [("é", "é"), ("ab" * 9, "ab" * 900)]
     minhash, ends = MinHash(), []
     for end, texts in zip("ab", zip(*pairs)):
         texts = frame(spark, TEXTS, corpus.numbered(list(texts)))
@@ -75,6 +77,20 @@ def test_bitmaps_rule_out_distant_pairs_and_never_a_similar_one(spark):
     assert len(distant & passed) < len(distant) / 10
 
 
+def test_a_crowded_bucket_gives_every_similar_pair_and_few_others(spark):
+    pattern = prose("pattern", 24)
+    variants = [edited(pattern, number, 2) for number in range(300)]
+    texts = sorted({pattern, *variants, *(f"{line}!" for line in variants[:40])})
+    rows = [(0, id, 1 + (text == pattern), id, text) for id, text in enumerate(texts)]
+    lines = frame(spark, "bucket LONG, line LONG, copies LONG, set LONG, text STRING", rows)
+    pairs = crowded_pairs(lines.drop("text"), lines.select("line", "text"), MinHash())
+    found = {tuple(sorted(pair)) for pair in rows_of(pairs)}
+    sets, every_pair = list(map(shingles, texts)), list(combinations(range(len(texts)), 2))
+    similar = {(a, b) for a, b in every_pair if similarity(sets[a], sets[b]) >= 0.8}
+    assert len(similar) >= 40 and similar <= found
+    assert len(found) < len(every_pair) / 10
+
+
 def test_repetitive_lines_and_lines_without_spaces_are_found(spark):
     unspaced = "".join(chr(0x4E00 + number * 7) for number in range(200))
     texts = ["=" * 40, "=" * 4000, "buy now " * 5, "buy now " * 900, unspaced, unspaced[3:] + "😀"]
