@@ -1,5 +1,6 @@
 from itertools import combinations
 
+from chronoshelf.llm import crowded_buckets
 from chronoshelf.llm.crowded_buckets import crowded_pairs
 from chronoshelf.llm.line_dedup import dedupe_lines
 from chronoshelf.llm.minhash import MinHash
@@ -91,6 +92,23 @@ def test_a_crowded_bucket_gives_every_similar_pair_and_few_others(spark):
     assert len(found) < len(every_pair) / 10
 
 
+def test_a_family_of_several_templates_gives_each_link_between_sets_once(spark, monkeypatch):
+    monkeypatch.setattr(crowded_buckets, "_BLOCK_LINES", 50, raising=False)
+    templates = [prose(number, 40) for number in range(4)]
+    texts = sorted({edited(line, n, 1 + n % 3) for line in templates for n in range(60)})
+    set_of = [0 if id % 5 == 0 else id // 2 for id in range(len(texts))]
+    rows = [(0, id, 1, set_of[id], text) for id, text in enumerate(texts)]
+    lines = frame(spark, "bucket LONG, line LONG, copies LONG, set LONG, text STRING", rows)
+    pairs = crowded_pairs(lines.drop("text"), lines.select("line", "text"), MinHash())
+    links = {
+        tuple(sorted((set_a, set_b)))
+        for (set_a, a), (set_b, b) in combinations(zip(set_of, map(shingles, texts)), 2)
+        if set_a != set_b and similarity(a, b) >= 0.8
+    }
+    assert len(links) > 100
+    assert_same_rows([sorted(pair) for pair in rows_of(pairs)], links)
+
+
 def test_repetitive_lines_and_lines_without_spaces_are_found(spark):
     unspaced = "".join(chr(0x4E00 + number * 7) for number in range(200))
     texts = ["=" * 40, "=" * 4000, "buy now " * 5, "buy now " * 900, unspaced, unspaced[3:] + "😀"]
