@@ -4,6 +4,7 @@ import codecs
 import io
 import posixpath
 import re
+import secrets
 import sys
 import uuid
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHUNK_BYTES = 4 << 20
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+_LISTED = "path STRING, length BIGINT"
 _ENTRY = pa.schema({"path": pa.string(), "length": pa.int64()})
 _CHUNK = "first BINARY, records_before BIGINT, records ARRAY<BINARY>"
 
@@ -63,7 +65,7 @@ def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
                 for parent in batch["path"].filter(is_folder).to_pylist():
                     yield pa.RecordBatch.from_pylist(list(entries(parent, recursive)), _ENTRY)
 
-        return found.mapInArrow(replace_folders, "path STRING, length BIGINT")
+        return found.mapInArrow(replace_folders, _LISTED)
 
     root = F.lit(Folder(spark, folder).path).alias("path"), F.lit(None).cast("long").alias("length")
     top = open_folders(spark.range(1, numPartitions=1).select(*root), recursive=False)
@@ -73,12 +75,40 @@ def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 def watch(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """The `path` of each matching file that arrives, as a stream. Spark passes over empty ones."""
+    """The `path` of each matching file that arrives, as a stream. Spark passes over empty ones.
+
+    The session itself lists and remembers every file. For very many files, use an `ArrivalLog`.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
     return reader.load(folder, pathGlobFilter=pattern, **options).select("path")
 
 
+class ArrivalLog:
+    """A Parquet table in `log` of the matching files that were seen in a folder, each once.
+
+    Tasks list the folder and write the table, so a stream tracks only the few files of the log,
+    however many arrive. One poller at a time is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str, log: str):
+        self._spark, self._folder, self._pattern, self._log = spark, folder, pattern, log
+        Folder(spark, log).create()
+
+    def poll(self) -> None:
+        """Add the files that the log lacks. This also completes a poll that was cut short."""
+        seen = self._spark.read.schema(_LISTED).parquet(self._log)
+        new = listing(self._spark, self._folder, self._pattern).join(seen, "path", "left_anti")
+        # With an attempt number of its own, the write cannot adopt files that a crash left pending.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        new.write.options(**attempt).parquet(self._log, "append")
+
+    def stream(self) -> DataFrame:
+        """The `path` of each file that a poll finds. As in `watch`, empty ones are passed over."""
+        logged = self._spark.readStream.schema(_LISTED).parquet(self._log)
+        return logged.where("length > 0").select("path")
+
+
 def _match_stream(
     stream: BinaryIO, record: re.Pattern, unfinished: re.Pattern, chunk_bytes: int
 ) -> Iterator[list[bytes]]:

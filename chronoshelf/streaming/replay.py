@@ -45,7 +45,10 @@ class Feed:
 
 @dataclass(frozen=True)
 class FileFeed(Feed):
-    """Rows that each hold a whole file, which `unpack` puts into the inbox."""
+    """Rows that each hold a whole file, which `unpack` puts into the inbox.
+
+    The inbox is polled whenever its stream is opened, and the log of arrivals lies beside it.
+    """
 
     unpack: Callable[[DataFrame, str], str]
     pattern: str
@@ -54,7 +57,10 @@ class FileFeed(Feed):
         self.unpack(portion, self.inbox)
 
     def stream(self) -> DataFrame:
-        return files.watch(self.rows.sparkSession, self.inbox, self.pattern)
+        log = f"{self.inbox.rstrip('/')}_arrivals"
+        arrivals = files.ArrivalLog(self.rows.sparkSession, self.inbox, self.pattern, log)
+        arrivals.poll()
+        return arrivals.stream()
 
 
 def replay(

@@ -11,10 +11,11 @@ from chronoshelf.analytics import catalog
 from chronoshelf.prices import CHANGE, as_text
 from chronoshelf.schemas import INPUTS
 from chronoshelf.session import overriding
-from chronoshelf.sources import csv_files, files, workbooks
+from chronoshelf.sources import csv_files, deliveries, files, workbooks
 from chronoshelf.sources.folder_table import Commits
 from chronoshelf.sources.inputs import load
 from chronoshelf.streaming import ingest, keyed, monitoring, prices
+from chronoshelf.streaming.replay import FileFeed, replay
 from tests.support.frames import assert_same_rows, frame, rows_of, table_rows
 from tests.support.handmade import workbook_of
 from tests.support.job_runs import expected_rows
@@ -144,6 +145,27 @@ def test_a_late_older_file_loses_and_rejects_are_stored_once(spark, workspace, t
     assert_same_rows(job.quarantined().select("raw"), [("1,oops",), (None,)])
 
 
+def replay_files(job, delivered, unpack, pattern, folder):
+    """A job's result, its number of batches, and the files that its stream had to remember."""
+    feed = FileFeed(delivered, "delivered_at", str(folder / "inbox"), unpack, pattern)
+    result = replay(partial(job, delivered.sparkSession, str(folder / "state"), feed.inbox), feed)
+    batches = list((folder / "state/offsets/sources/0").glob("[0-9]*"))
+    return result, len(batches), "".join(batch.read_text() for batch in batches)
+
+
+def test_the_session_does_not_track_arriving_workbooks_one_by_one(spark, tmp_path):
+    rows = [(id, datetime(2025, 1, 1 + id), workbook_of((id, "a"))) for id in range(30)]
+    rows.append((30, datetime(2025, 1, 2), b""))
+    delivered = frame(spark, "file_id LONG, delivered_at TIMESTAMP_NTZ, xlsx_bytes BINARY", rows)
+    result, batches, tracked = replay_files(
+        ingest.WorkbookIngest, delivered, deliveries.unpack_workbooks, workbooks.PATTERN, tmp_path
+    )
+    assert_same_rows(result.select("id"), zip(range(30)))
+    job = ingest.WorkbookIngest(spark, str(tmp_path / "state"), str(tmp_path / "inbox"))
+    assert_same_rows(job.rejected().select("status"), [("unreadable",)])
+    assert batches == 3 and ".xlsx" not in tracked
+
+
 def test_landing_completes_a_half_written_batch_in_one_folder_per_day(spark, odd_dir, tmp_path):
     changes = sorted(set(table_rows(odd_dir, "price_changes")))[:20]
     job = ingest.ChangeLanding(spark, str(tmp_path))
