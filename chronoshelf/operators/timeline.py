@@ -234,11 +234,12 @@ class _Cuts:
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> DataFrame:
         """Number each row by the cut points at or before it, with an unrolled binary search."""
-        position = _position(order)
+        position = F.col("_position")
         sliced = (
             rows.withColumn(KEY_HASH, F.xxhash64(*keys))
             .join(F.broadcast(self.ranges), KEY_HASH, "left")
             .withColumns({_HOT: F.col(_SLICE).isNotNull(), _SLICE: F.coalesce(_SLICE, F.lit(0))})
+            .withColumn("_position", F.when(F.col(_HOT), _position(order)))
         )
         for bit in reversed(range(self.longest.bit_length())):
             probe = F.col(_SLICE) + (2**bit - 1)
@@ -249,7 +250,7 @@ class _Cuts:
                 # The optimizer inlines chained columns, which would grow exponentially with the
                 # steps. It does not look through a generator.
                 sliced = sliced.withColumn(_SLICE, F.explode(F.array(_SLICE)))
-        return sliced.drop(KEY_HASH, "_cuts_end")
+        return sliced.drop(KEY_HASH, "_cuts_end", "_position")
 
 
 @dataclass(frozen=True)

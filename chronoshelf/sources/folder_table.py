@@ -12,11 +12,13 @@ Nothing is deleted, since readers may still use an older commit; see `FolderTabl
 """
 
 import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ _DAY, _KEY = "_day", "_key"
 _KEYED_PAGE_ROWS = 1024
 # A scan names at most so many keys one by one; longer filters cost more than they save.
 _NAMED_KEYS = 64
+# They share so many terms. With one each, the scan's code is too long for the JVM to compile, and
+# with more than ten keys in a term, Parquet skips only the pages outside their whole range.
+_KEY_TERMS = 8
 
 
 @dataclass(frozen=True)
@@ -141,7 +146,9 @@ class FolderTable:
             _, common_day = reaches[-1]
             reaches = [(key, day) for key, day in reaches if day < common_day]
             terms.append(dated(common_day))
-        terms += [f"{_KEY} = {key} AND {dated(day)}" for key, day in reaches]
+        for alike in batched(reaches, math.ceil(len(reaches) / _KEY_TERMS) or 1):
+            keys, days = zip(*alike)
+            terms.append(f"{_KEY} IN ({', '.join(map(str, keys))}) AND {dated(days[0])}")
         return self._read(None, F.expr(" OR ".join(terms)))
 
     def _key(self) -> Column:

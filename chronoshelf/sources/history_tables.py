@@ -14,7 +14,7 @@ from chronoshelf.restart import BeforeCommit
 from chronoshelf.sources import quarantines, tables
 from chronoshelf.sources.batch_table import BatchTable
 from chronoshelf.sources.folder_table import Batch, FolderTable, partition_value
-from chronoshelf.workspace import removing_steps
+from chronoshelf.workspace import materialize, removing_steps
 
 _OPEN, _CLOSED, _ARCHIVE = "open", "closed", "archive-"
 
@@ -182,11 +182,11 @@ class SplicedHistory(BatchTable):
         """Chain a batch into the history. Only new and shortened versions are written."""
         dim, changes = self._dim, changes.select(self._change_columns)
         recent = self.scan_touched(changes, dim.changed_at)
-        exposed = self.lasting_until(recent, changes, dim.changed_at)
+        exposed = materialize(self.lasting_until(recent, changes, dim.changed_at))
         pool = changes.unionByName(
             exposed.withColumnRenamed(scd2.NEXT_CHANGE, "_stored_end"), allowMissingColumns=True
         )
-        linked = scd2.link(scd2.change_timeline(pool, dim, drawn_from=[changes, recent]), dim)
+        linked = scd2.link(scd2.change_timeline(pool, dim), dim)
         end = F.col(scd2.NEXT_CHANGE)
         shortened = (end >= F.col("_earliest")) & ~end.eqNullSafe(F.col("_stored_end"))
         self.write(linked.where(F.col("_earliest").isNull() | shortened), batch, before_commit)

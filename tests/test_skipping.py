@@ -1,5 +1,6 @@
 """Work should cost what it touches, not what is stored."""
 
+import re
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,6 +11,7 @@ from chronoshelf.operators import scd2
 from chronoshelf.prices import CHANGE, PRICES
 from chronoshelf.schemas import INPUTS
 from chronoshelf.session import overriding
+from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.streaming.keyed import KeyedTable
 from chronoshelf.streaming.monitoring import RepricingSessions
 from chronoshelf.streaming.prices import PriceHistory
@@ -18,6 +20,9 @@ from tests.support.scans import rows_scanned
 
 ROWS, START = 240_000, datetime(2024, 1, 1)
 END = START + timedelta(minutes=ROWS)
+ONE_HOT_NAME = "if(id % 2 = 0, 0, id % 1000)"
+# The JVM only interprets a method of more bytes than this.
+LONGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture(autouse=True)
@@ -74,3 +79,15 @@ def test_a_build_with_a_hot_key_reads_its_log_three_times(spark, workspace):
         versions.write.save(format="noop", mode="append")
 
     assert ROWS < rows_scanned(spark, build, "/log") <= 3 * ROWS
+
+
+def test_a_scan_for_many_late_keys_can_be_compiled(spark, workspace, capsys):
+    history = SplicedHistory(spark, workspace.folder("history"), CHANGE, PRICES)
+    history.splice(change_log(spark), 0)
+    late = frame(spark, CHANGE, [(-n, str(n), 0, END - timedelta(days=n)) for n in range(100)])
+    touched = history.scan_touched(late, "changed_at")
+    touched.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD / 2
+    exposed = partial(history.lasting_until, rows=late, at="changed_at")
+    assert_same_rows(exposed(touched), exposed(history.scan()))
