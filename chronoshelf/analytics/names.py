@@ -149,7 +149,7 @@ def joined_history(history: DataFrame, changes: DataFrame, products: DataFrame)
     resumes = F.col("next").isNull() & (end < instant(OPEN)) & F.col("open").isNotNull()
     both = F.array(own.cast(_JOINED_VERSION), F.when(resumes, resumed.cast(_JOINED_VERSION)))
     return (
-        Timeline.of(pool, ["product"], order, drop_copies=True)
+        Timeline.of(pool, ["product"], order, drop_copies=True, count=pool.count())
         .annotate(next=following("start_dt"), earlier=rows_before(), open=last_before(left_open))
         .rows()
         .select("product", F.inline(F.array_compact(both)))

@@ -77,6 +77,12 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *by)
 
 
+def in_bounded_tasks(rows: DataFrame, count: int, *by: str) -> DataFrame:
+    """Ahead of a sort of about `count` rows, deal them to more tasks if the session has too few."""
+    tasks = math.ceil(count / _ROWS_PER_TASK)
+    return rows.repartition(tasks, *by) if tasks > task_count(rows.sparkSession) else rows
+
+
 def thin_sample(rows: DataFrame) -> tuple[DataFrame, float] | None:
     """A sample in which every hot key shows, and its fraction. None if no key can be hot.
 

@@ -29,13 +29,14 @@ from chronoshelf.operators.skew import (
     HotKeys,
     find_hot_keys,
     hot_keys_in,
+    in_bounded_tasks,
     thin_sample,
 )
 from chronoshelf.workspace import materialize
 
 _SAMPLES_PER_SLICE = 16
 _STEPS_BETWEEN_BARRIERS = 5
-_LANE, _SLICE, _HOT, _TIE = "_lane", "_slice", "_hot", "_tie"
+_LANE, _SLICE, _HOT, _TIE, _ORDER = "_lane", "_slice", "_hot", "_tie", "_order_by_"
 
 
 @dataclass(frozen=True)
@@ -272,6 +273,7 @@ class Timeline:
         *,
         drop_copies: bool = False,
         drawn_from: Sequence[DataFrame] = (),
+        count: int = 0,
     ) -> Timeline:
         """Order each key's rows ascending, nulls last. Null keys form a key of their own.
 
@@ -281,6 +283,8 @@ class Timeline:
         Slicing reads the rows several times. If they are costly to compute, name the plain frames
         that they are `drawn_from`: hot keys are then sought there first, and if there are any the
         rows are materialized.
+
+        Given their `count`, the rows get as many tasks as keep each task's sort small.
         """
         cuts = None
         if not drawn_from:
@@ -300,7 +304,12 @@ class Timeline:
             partition += [_SLICE, _HOT]
         # Sorting by a hash first spares most comparisons of long keys.
         rows = rows.withColumn(_LANE, F.xxhash64(*partition))
-        line = cls(rows, keys, Frames([_LANE, *partition], order), rows)
+        # Windows share a sort only if they are ordered by plain columns.
+        named = {by if isinstance(by, str) else f"{_ORDER}{n}": by for n, by in enumerate(order)}
+        computed = {name: by for name, by in named.items() if isinstance(by, Column)}
+        unshuffled, order = rows.withColumns(computed), list(named)
+        rows = in_bounded_tasks(unshuffled, count, _LANE)
+        line = cls(rows, keys, Frames([_LANE, *partition], order), unshuffled)
         if not drop_copies:
             return line
         window = line._frames.ordered
@@ -331,7 +340,8 @@ class Timeline:
         return self._with_rows(self._rows.withColumns(columns))
 
     def rows(self) -> DataFrame:
-        return self._rows.drop(_LANE, _SLICE, _HOT, _TIE, "_copy")
+        computed = (name for name in self._frames.order if name.startswith(_ORDER))
+        return self._rows.drop(_LANE, _SLICE, _HOT, _TIE, "_copy", *computed)
 
     def _with_rows(self, rows: DataFrame) -> Timeline:
         return replace(self, _rows=rows, _unshuffled=None)

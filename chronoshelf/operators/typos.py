@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.text import without_character
-from chronoshelf.operators.skew import spread
+from chronoshelf.operators.skew import in_bounded_tasks, spread
 from chronoshelf.workspace import materialize
 
 # Stems meet in a slot: the position of a replaced character, or one of these two.
@@ -70,6 +70,13 @@ def _signatures(texts: DataFrame, as_shorter: int, as_longer: int) -> DataFrame:
     return _stem_hashes(texts).withColumn("slot", F.explode(slots)).drop("starts_run")
 
 
+def _met(signatures: DataFrame, texts: DataFrame, others: DataFrame) -> DataFrame:
+    """Those signatures of some texts that the other side has too. A character makes up to two."""
+    (count,) = texts.agg(F.sum(2 * F.length("text").cast("long") + 1)).first()
+    dealt = in_bounded_tasks(signatures, count or 0, *_SIGNATURE)
+    return dealt.join(others, _SIGNATURE, "left_semi")
+
+
 def _spelt_out(hits: DataFrame, texts: DataFrame) -> DataFrame:
     stem = without_character(F.col("text"), F.col("position"))
     return hits.join(texts, "text_id").select("text", stem.alias("stem"), "slot")
@@ -88,14 +95,14 @@ def one_edit_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     typed, known = texts.where("NOT known"), texts.where("known")
     sought = materialize(_signatures(typed, _CHARACTER_MISSING, _CHARACTER_EXTRA))
     offered = _signatures(known, _CHARACTER_EXTRA, _CHARACTER_MISSING)
-    found = materialize(offered.join(sought, _SIGNATURE, "left_semi"))
+    found = materialize(_met(offered, known, sought))
     offers = (
         _spelt_out(found, known)
         .groupBy("stem", "slot")
         .agg(F.count("*").alias("matches"), F.min("text").alias("first"))
     )
     return (
-        _spelt_out(sought.join(found, _SIGNATURE, "left_semi"), typed)
+        _spelt_out(_met(sought, typed, found), typed)
         .join(offers, ["stem", "slot"])
         .groupBy("text")
         .agg(F.sum("matches").alias("matches"), F.min("first").alias("first"))

@@ -8,11 +8,12 @@ import pytest
 
 from chronoshelf import plans
 from chronoshelf.analytics import names
+from chronoshelf.operators import skew
 from chronoshelf.operators.components import components
 from chronoshelf.operators.typos import one_edit_matches
 from chronoshelf.prices import CHANGE
 from chronoshelf.schemas import PRICE_HISTORY, PRODUCTS
-from tests.support.frames import OPEN, SECOND, assert_same_rows, frame
+from tests.support.frames import OPEN, SECOND, assert_same_rows, frame, plan_of
 from tests.support.job_runs import runs
 from tests.support.one_by_one import one_edit_apart
 
@@ -32,6 +33,14 @@ def test_one_edit_matches_equal_comparing_all_pairs(spark):
     assert_same_rows(one_edit_matches(*sides), expected)
 
 
+def test_many_stems_are_matched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 3)
+    typed = frame(spark, "text STRING", zip(["cofee", "tee", "milk"]))
+    matches = one_edit_matches(typed, frame(spark, "text STRING", zip(["coffee", "tea"])))
+    assert "REPARTITION_BY_NUM" in plan_of(matches)
+    assert_same_rows(matches, [("cofee", 1, "coffee"), ("tee", 1, "tea")])
+
+
 def test_very_long_and_repetitive_names_take_linear_time(spark):
     half = "a" * 100_000
     typed = frame(spark, "text STRING", [(half + half,)])

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from chronoshelf.operators import timeline
+from chronoshelf.operators import skew, timeline
 from chronoshelf.operators.medians import medians
 from chronoshelf.operators.timeline import Timeline
 from chronoshelf.session import overriding
@@ -126,3 +126,20 @@ def test_weighted_medians(spark, either_plan):
     histogram = frame(spark, "key STRING, value INT, copies INT", rows)
     result = medians(histogram, ["key"], "value", weight=F.col("copies"))
     assert_same_rows(result, [("odd", 2.0, 5), ("even", 2.5, 4), ("hot", 20.0, 41)])
+
+
+def test_steps_share_one_sort_even_if_the_order_is_computed(spark):
+    rows = frame(spark, SCHEMA, [("a", 1, 5), ("a", 2, 6), ("a", 2, 6)])
+    line = Timeline.of(rows, ["key"], [-F.col("at"), F.xxhash64("value")], drop_copies=True)
+    result = line.annotate(n=timeline.rows_before(), low=timeline.min_before(F.col("value"))).rows()
+    assert plan_of(result).count("Sort [") == 1
+    assert_same_rows(result, [("a", 2, 6, 0, None), ("a", 1, 5, 1, 6)])
+
+
+def test_many_rows_get_more_tasks_than_the_session_gives(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 10)
+    rows = [(str(n // 2), n % 2, n) for n in range(200)]
+    line = Timeline.of(frame(spark, SCHEMA, rows), ["key"], ["at"], count=len(rows))
+    result = line.annotate(n=timeline.rows_before()).rows()
+    assert result.rdd.getNumPartitions() == 20
+    assert_same_rows(result, [(*row, row[1]) for row in rows])
