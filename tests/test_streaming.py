@@ -166,6 +166,17 @@ def test_the_session_does_not_track_arriving_workbooks_one_by_one(spark, tmp_pat
     assert batches == 3 and ".xlsx" not in tracked
 
 
+def test_the_session_does_not_track_arriving_catalogues_one_by_one(spark, tmp_path):
+    header = "id,category_id,title,price\n"
+    rows = [(id, datetime(2025, 1, 1 + id), f"{header}{id % 2},,tea,{id}") for id in range(30)]
+    delivered = frame(spark, "file_id LONG, delivered_at TIMESTAMP_NTZ, csv_text STRING", rows)
+    result, batches, tracked = replay_files(
+        ingest.CatalogUpsert, delivered, deliveries.unpack_catalogs, csv_files.PATTERN, tmp_path
+    )
+    assert_same_rows(result, [(0, None, "tea", 28, 28), (1, None, "tea", 29, 29)])
+    assert batches == 3 and ".csv" not in tracked
+
+
 def test_landing_completes_a_half_written_batch_in_one_folder_per_day(spark, odd_dir, tmp_path):
     changes = sorted(set(table_rows(odd_dir, "price_changes")))[:20]
     job = ingest.ChangeLanding(spark, str(tmp_path))
