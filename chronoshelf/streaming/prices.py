@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoshelf.functions.instants import OPEN, instant, seconds
+from chronoshelf.functions.keys import holds
+from chronoshelf.operators.scd2 import NEXT_CHANGE
 from chronoshelf.operators.skew import lookup_join
 from chronoshelf.operators.timeline import Timeline, last_before
 from chronoshelf.prices import CHANGE, PRICES
@@ -94,19 +96,29 @@ class LookupPricing(StreamJob):
         recent = self._answers.scan_touched(changes, "changed_at")
         return lookup_join(recent, reach, ["name"], "inner").where("asked_at > earliest")
 
-    def _answer(self, questions: DataFrame) -> DataFrame:
+    def _candidates(self, questions: DataFrame) -> DataFrame:
+        """The stored changes that may be in force between a product's first and last question."""
+        spans = questions.groupBy("name").agg(
+            F.min("asked_at").alias("earliest"), F.max("asked_at").alias("latest")
+        )
         recent = self._history.scan_touched(questions, "asked_at")
-        candidates = self._history.lasting_until(recent, questions, "asked_at")
-        changes = candidates.selectExpr("name", "changed_at AS at", "seq", "price")
+        return (
+            lookup_join(recent, spans, ["name"], "inner")
+            .where(~holds(F.col(NEXT_CHANGE) < F.col("earliest")))
+            .where("changed_at < latest")
+            .selectExpr("name", "changed_at AS at", "seq", "price")
+        )
+
+    def _answer(self, questions: DataFrame) -> DataFrame:
         events = questions.withColumnRenamed("asked_at", "at").unionByName(
-            changes, allowMissingColumns=True
+            materialize(self._candidates(questions)), allowMissingColumns=True
         )
         is_question, change = F.col("lookup_id").isNotNull(), F.col("change")
         valid = F.col("at").between(change["at"] + seconds(1), instant(OPEN))
         # Having no lookup_id, changes sort after the questions asked at the very same instant.
         order = ["at", "lookup_id", "seq"]
         return (
-            Timeline.of(events, ["name"], order, drop_copies=True, drawn_from=[questions, recent])
+            Timeline.of(events, ["name"], order, drop_copies=True)
             .annotate(change=last_before(F.when(~is_question, F.struct("at", "seq", "price"))))
             .rows()
             .where(is_question)

@@ -14,7 +14,7 @@ from chronoshelf.session import overriding
 from chronoshelf.sources.history_tables import SplicedHistory
 from chronoshelf.streaming.keyed import KeyedTable
 from chronoshelf.streaming.monitoring import RepricingSessions
-from chronoshelf.streaming.prices import PriceHistory
+from chronoshelf.streaming.prices import LookupPricing, PriceHistory
 from tests.support.frames import assert_same_rows, frame, plan_of
 from tests.support.scans import rows_scanned
 
@@ -91,3 +91,13 @@ def test_a_scan_for_many_late_keys_can_be_compiled(spark, workspace, capsys):
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD / 2
     exposed = partial(history.lasting_until, rows=late, at="changed_at")
     assert_same_rows(exposed(touched), exposed(history.scan()))
+
+
+def test_early_questions_do_not_rework_the_later_history(spark, workspace):
+    job, log = LookupPricing(spark, workspace.folder("state")), change_log(spark, ONE_HOT_NAME)
+    asked = [(n, str(n), START + timedelta(minutes=1000)) for n in (0, 1, 3)]
+    questions = frame(spark, "lookup_id LONG, name STRING, asked_at TIMESTAMP_NTZ", asked)
+    job.process(job.combine(questions.limit(0), log), 0)
+    process = partial(job.process, job.combine(questions, log.limit(0)), 1)
+    assert rows_scanned(spark, process, "/steps/") < ROWS / 100
+    assert_same_rows(job.result(), [(0, 998, 998), (1, 1, 1), (3, 3, 3)])
