@@ -54,7 +54,8 @@ def days_touched(changes: DataFrame) -> list[date]:
 def first_deliveries(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each change whose call is not among the stored ones."""
     seen = narrow(stored.select("seq"), changes, ["seq"])
-    return changes.distinct().join(seen, "seq", "left_anti")
+    # The join brings copies together, so dropping them afterwards needs no shuffle of its own.
+    return changes.join(seen, "seq", "left_anti").distinct()
 
 
 class Journal(BatchTable):

@@ -10,6 +10,7 @@ from chronoshelf.operators.timeline import Timeline, last_before, max_before
 from chronoshelf.prices import CHANGE
 from chronoshelf.sources.batch_table import UpsertTable
 from chronoshelf.streaming.job import Journal, StreamJob, days_touched
+from chronoshelf.workspace import materialize
 
 
 class HourlyCounts(StreamJob):
@@ -116,12 +117,14 @@ class RepricingSessions(StreamJob):
         )
         reaching = new.withColumn("reach", F.col("changed_at") - self._gap)
         recent = self._sessions.scan_touched(reaching, "reach")
-        pieces = singles.unionByName(self._within_reach(recent, reaching), allowMissingColumns=True)
-        line = Timeline.of(pieces, ["name"], ["first_at", "seq"], drawn_from=[new, recent])
+        near = materialize(self._within_reach(recent, reaching))
+        pieces = singles.unionByName(near, allowMissingColumns=True)
+        line = Timeline.of(pieces, ["name"], ["first_at", "seq"])
         self._sessions.upsert(self._merge(line), batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read().where("changes > 1")
+        # A session never shrinks and its deletion keeps its size, so singles need no merging.
+        return self._sessions.resolve(self._sessions.scan().where("changes > 1"))
 
     def _within_reach(self, records: DataFrame, reaching: DataFrame) -> DataFrame:
         """The stored sessions that end late enough for one of the changes to join them.

@@ -101,3 +101,13 @@ def test_early_questions_do_not_rework_the_later_history(spark, workspace):
     process = partial(job.process, job.combine(questions, log.limit(0)), 1)
     assert rows_scanned(spark, process, "/steps/") < ROWS / 100
     assert_same_rows(job.result(), [(0, 998, 998), (1, 1, 1), (3, 3, 3)])
+
+
+def test_reading_sessions_leaves_single_changes_out_in_the_scan(spark, workspace):
+    job = RepricingSessions(spark, workspace.folder("state"))
+    for batch_id, minutes in enumerate([(20, 100, 101, 500), (0, 80)]):
+        changes = [(minute, "tea", 1, START + timedelta(minutes=minute)) for minute in minutes]
+        job.process(frame(spark, CHANGE, changes), batch_id)
+    assert "GreaterThan(changes,1)" in plan_of(job.result())
+    sessions = [(START, 2), (START + timedelta(minutes=80), 3)]
+    assert_same_rows(job.result().select("first_at", "changes"), sessions)
