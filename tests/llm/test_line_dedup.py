@@ -94,7 +94,7 @@ def test_a_crowded_bucket_gives_every_similar_pair_and_few_others(spark):
 
 def test_a_family_of_several_templates_gives_each_link_between_sets_once(spark, monkeypatch):
     monkeypatch.setattr(crowded_buckets, "_BLOCK_LINES", 50, raising=False)
-    templates = [prose(number, 40) for number in range(4)]
+    templates = [prose(number, 80) for number in range(4)]
     texts = sorted({edited(line, n, 1 + n % 3) for line in templates for n in range(60)})
     set_of = [0 if id % 5 == 0 else id // 2 for id in range(len(texts))]
     rows = [(0, id, 1, set_of[id], text) for id, text in enumerate(texts)]
