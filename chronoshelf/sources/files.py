@@ -72,6 +72,12 @@ def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return open_folders(spread(top, "path"), recursive=True)
 
 
+def unrecorded(found: DataFrame, record: DataFrame) -> DataFrame:
+    """The files whose `path` is in no row of a record, which never passes through the session."""
+    # Paths compress so well that Spark would take a record of millions for a table to broadcast.
+    return found.join(record.select("path").distinct().hint("merge"), "path", "left_anti")
+
+
 def watch(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 100_000
 ) -> DataFrame:
@@ -98,7 +104,7 @@ class ArrivalLog:
     def poll(self) -> None:
         """Add the files that the log lacks. This also completes a poll that was cut short."""
         seen = self._spark.read.schema(_LISTED).parquet(self._log)
-        new = listing(self._spark, self._folder, self._pattern).join(seen, "path", "left_anti")
+        new = unrecorded(listing(self._spark, self._folder, self._pattern), seen)
         # With an attempt number of its own, the write cannot adopt files that a crash left pending.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         new.write.options(**attempt).parquet(self._log, "append")

@@ -50,7 +50,7 @@ class ChangeLanding(StreamJob):
 def _with_empty_files(batch: DataFrame, inbox: str, pattern: str, rejects: DataFrame) -> DataFrame:
     """A batch's paths and those of new empty files, which start a batch but are left out of it."""
     empty = files.listing(batch.sparkSession, inbox, pattern).where("length = 0").select("path")
-    return batch.select("path").union(empty.join(rejects, "path", "left_anti"))
+    return batch.select("path").union(files.unrecorded(empty, rejects))
 
 
 class WorkbookIngest(StreamJob):

@@ -1,10 +1,19 @@
-"""Counting the rows that Spark reads from files."""
+"""Counting the rows that Spark reads from files or broadcasts."""
 
 from collections.abc import Callable
 
 
 def rows_scanned(spark, action: Callable[[], object], below: str = "") -> int:
     """How many rows the Parquet scans of an action yield, in folders whose path has `below`."""
+    return _rows_yielded(spark, action, "Scan parquet", below)
+
+
+def rows_broadcast(spark, action: Callable[[], object]) -> int:
+    """How many rows an action gathers in the session to hand them to all tasks."""
+    return _rows_yielded(spark, action, "BroadcastExchange")
+
+
+def _rows_yielded(spark, action: Callable[[], object], kind: str, below: str = "") -> int:
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
 
     def latest_execution() -> int:
@@ -26,7 +35,7 @@ def rows_scanned(spark, action: Callable[[], object], below: str = "") -> int:
             if entry
         )
         for node in items(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and below in node.desc():
+            if node.name().startswith(kind) and below in node.desc():
                 for metric in items(node.metrics()):
                     id = str(metric.accumulatorId())
                     if metric.name() == "number of output rows" and id in values:

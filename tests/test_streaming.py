@@ -19,6 +19,7 @@ from chronoshelf.streaming.replay import FileFeed, replay
 from tests.support.frames import assert_same_rows, frame, rows_of, table_rows
 from tests.support.handmade import workbook_of
 from tests.support.job_runs import expected_rows
+from tests.support.scans import rows_broadcast
 
 
 def scrambled(rows, count=3):
@@ -177,6 +178,18 @@ def test_the_session_does_not_track_arriving_catalogues_one_by_one(spark, tmp_pa
     assert batches == 3 and ".csv" not in tracked
 
 
+def test_the_paths_of_seen_and_rejected_files_stay_out_of_the_session(spark, tmp_path):
+    # The broken records are made up for the test.
+    text = "id,category_id,title,price\n1,,tea,5\n1,oops\n2,oops"
+    rows = [(id, datetime(2025, 1, 1 + id), text if id % 3 else "") for id in range(12)]
+    delivered = frame(spark, "file_id LONG, delivered_at TIMESTAMP_NTZ, csv_text STRING", rows)
+    feed = delivered, deliveries.unpack_catalogs, csv_files.PATTERN, tmp_path
+    assert rows_broadcast(spark, lambda: replay_files(ingest.CatalogUpsert, *feed)) == 0
+    job = ingest.CatalogUpsert(spark, str(tmp_path / "state"), str(tmp_path / "inbox"))
+    assert_same_rows(job.result(), [(1, None, "tea", 5, 11)])
+    assert_same_rows(job.quarantined().select("raw"), zip(["1,oops", "2,oops"] * 8 + [None] * 4))
+
+
 def test_landing_completes_a_half_written_batch_in_one_folder_per_day(spark, odd_dir, tmp_path):
     changes = sorted(set(table_rows(odd_dir, "price_changes")))[:20]
     job = ingest.ChangeLanding(spark, str(tmp_path))
