@@ -1,12 +1,14 @@
 from itertools import combinations
 
-from chronoshelf.llm import crowded_buckets
+from chronoshelf.llm import crowded_buckets, line_dedup
 from chronoshelf.llm.crowded_buckets import crowded_pairs
 from chronoshelf.llm.line_dedup import dedupe_lines
 from chronoshelf.llm.minhash import MinHash
+from chronoshelf.session import overriding
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, edited, prose
 from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.scans import rows_shuffled
 
 
 def similarity(a: set, b: set) -> float:
@@ -109,6 +111,33 @@ def test_a_family_of_several_templates_gives_each_link_between_sets_once(spark,
     assert_same_rows([sorted(pair) for pair in rows_of(pairs)], links)
 
 
+def test_each_band_is_shuffled_once_to_find_the_shared_buckets(spark):
+    texts = [prose(number, 30) for number in range(200)]
+    lines = frame(spark, "line LONG, text STRING", list(enumerate([*texts, texts[0]])))
+    minhash, found = MinHash(), []
+
+    def find_members():
+        found.extend(rows_of(line_dedup._bucket_members(lines, minhash).select("line")))
+
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert rows_shuffled(spark, find_members, by="bucket") == 201 * minhash.bands
+    assert_same_rows(found, [(0,), (200,)] * minhash.bands)
+
+
+def test_hot_and_small_buckets_keep_all_their_lines(spark, either_plan):
+    shared = [(0, line) for line in range(500)] + [(1, 7), (1, 8)]
+    alone = [(2 + line, line) for line in range(100)]
+    members = frame(spark, "bucket LONG, line LONG", shared + alone)
+    assert_same_rows(line_dedup._accompanied(members), shared)
+
+
+def test_only_lines_of_ascii_spacing_may_repeat(spark):
+    blank, worded = ["", " \t\v\f\r"], ["\x00", "\x1c", "\x85", "\xa0", "\u3000", " \ta"]
+    docs = frame(spark, TEXTS, corpus.numbered(["\n".join(blank + worded)] * 2))
+    expected = [(0, "\n".join(blank + worded), 8, 0), (1, "\n".join(blank), 8, 6)]
+    assert_same_rows(dedupe_lines(docs), expected)
+
+
 def test_repetitive_lines_and_lines_without_spaces_are_found(spark):
     unspaced = "".join(chr(0x4E00 + number * 7) for number in range(200))
     texts = ["=" * 40, "=" * 4000, "buy now " * 5, "buy now " * 900, unspaced, unspaced[3:] + "😀"]

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads from files or broadcasts."""
+"""Counting the rows that Spark reads from files, broadcasts or shuffles."""
 
 from collections.abc import Callable
 
@@ -13,7 +13,19 @@ def rows_broadcast(spark, action: Callable[[], object]) -> int:
     return _rows_yielded(spark, action, "BroadcastExchange")
 
 
-def _rows_yielded(spark, action: Callable[[], object], kind: str, below: str = "") -> int:
+def rows_shuffled(spark, action: Callable[[], object], by: str) -> int:
+    """How many rows an action writes to shuffles whose first key is a column."""
+    keyed = f"hashpartitioning({by}#"
+    return _rows_yielded(spark, action, "Exchange", keyed, "shuffle records written")
+
+
+def _rows_yielded(
+    spark,
+    action: Callable[[], object],
+    kind: str,
+    detail: str = "",
+    counter: str = "number of output rows",
+) -> int:
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
 
     def latest_execution() -> int:
@@ -35,9 +47,9 @@ def _rows_yielded(spark, action: Callable[[], object], kind: str, below: str = "
             if entry
         )
         for node in items(store.planGraph(execution).allNodes()):
-            if node.name().startswith(kind) and below in node.desc():
+            if node.name().startswith(kind) and detail in node.desc():
                 for metric in items(node.metrics()):
                     id = str(metric.accumulatorId())
-                    if metric.name() == "number of output rows" and id in values:
+                    if metric.name() == counter and id in values:
                         counts[id] = int(values[id].replace(",", ""))
     return sum(counts.values())
