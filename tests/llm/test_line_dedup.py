@@ -8,7 +8,7 @@ from chronoshelf.session import overriding
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, edited, prose
 from tests.support.frames import assert_same_rows, frame, rows_of
-from tests.support.scans import rows_shuffled
+from tests.support.scans import all_rows_shuffled, rows_shuffled
 
 
 def similarity(a: set, b: set) -> float:
@@ -124,6 +124,33 @@ def test_each_band_is_shuffled_once_to_find_the_shared_buckets(spark):
     assert_same_rows(found, [(0,), (200,)] * minhash.bands)
 
 
+def test_members_are_not_shuffled_again_under_other_names(spark):
+    members = frame(spark, "bucket LONG, line LONG", [(line % 290, line) for line in range(300)])
+    found = []
+
+    def find_members():
+        found.extend(rows_of(line_dedup._accompanied(members)))
+
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert all_rows_shuffled(spark, find_members) == 300
+    assert_same_rows(found, [(bucket, bucket + gap) for bucket in range(10) for gap in (0, 290)])
+
+
+def test_no_pair_of_lines_is_verified_twice(spark, monkeypatch):
+    verify, verified = line_dedup._verify, []
+
+    def recording(pairs, *others):
+        verified.extend({frozenset(pair) for pair in rows_of(pairs) if pair[0] != pair[1]})
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verify", recording)
+    lines = [prose(number, 40) for number in range(8)]
+    rows = corpus.numbered([edited(line, (line, n), n) for line in lines for n in (0, 1, 4, 6)])
+    result = dedupe_lines(frame(spark, TEXTS, rows), MinHash(bands=10, rows=1))
+    assert_same_rows(result, compare_all_lines(rows))
+    assert len(verified) == len(set(verified)) > len(rows)
+
+
 def test_hot_and_small_buckets_keep_all_their_lines(spark, either_plan):
     shared = [(0, line) for line in range(500)] + [(1, 7), (1, 8)]
     alone = [(2 + line, line) for line in range(100)]

@@ -19,6 +19,11 @@ def rows_shuffled(spark, action: Callable[[], object], by: str) -> int:
     return _rows_yielded(spark, action, "Exchange", keyed, "shuffle records written")
 
 
+def all_rows_shuffled(spark, action: Callable[[], object]) -> int:
+    """How many rows an action writes to shuffles, whatever their keys are called."""
+    return _rows_yielded(spark, action, "Exchange", counter="shuffle records written")
+
+
 def _rows_yielded(
     spark,
     action: Callable[[], object],
