@@ -1,4 +1,7 @@
 from itertools import combinations
+from random import Random
+
+from pyspark.sql import functions as F
 
 from chronoshelf.llm import crowded_buckets, line_dedup
 from chronoshelf.llm.crowded_buckets import crowded_pairs
@@ -8,7 +11,7 @@ from chronoshelf.session import overriding
 from tests.llm import corpus
 from tests.llm.corpus import TEXTS, edited, prose
 from tests.support.frames import assert_same_rows, frame, rows_of
-from tests.support.scans import all_rows_shuffled, rows_shuffled
+from tests.support.scans import all_rows_shuffled, rows_scanned, rows_shuffled
 
 
 def similarity(a: set, b: set) -> float:
@@ -136,6 +139,51 @@ def test_members_are_not_shuffled_again_under_other_names(spark):
     assert_same_rows(found, [(bucket, bucket + gap) for bucket in range(10) for gap in (0, 290)])
 
 
+def test_copies_of_a_line_are_signed_once_and_documents_read_twice(spark, workspace, monkeypatch):
+    sign, signed, found = MinHash.sign, [], []
+
+    def recording(minhash, lines):
+        signed.append(lines)
+        return sign(minhash, lines)
+
+    monkeypatch.setattr(MinHash, "sign", recording)
+    rows = corpus.numbered([f"Accept all cookies\n{prose(id % 10, 20)}" for id in range(30)])
+    docs = workspace.store("documents", frame(spark, TEXTS, rows))
+    scanned = rows_scanned(spark, lambda: found.extend(rows_of(dedupe_lines(docs))), "doc_id")
+    assert [lines.count() for lines in signed] == [11]
+    assert scanned == 2 * len(rows)
+    assert_same_rows(found, compare_all_lines(rows))
+
+
+def test_signatures_are_least_unsigned_products_also_in_ansi_mode(spark):
+    lines = frame(spark, TEXTS, corpus.numbered([prose(number, 20) for number in range(20)]))
+    minhash, factor = MinHash(bands=1, rows=1, bins=1), Random(0).getrandbits(31) | 1
+    bands = F.expr(f"array(xxhash64(min(((shingle & 4294967295) * {factor}) & 4294967295)))")
+    with overriding(spark, "spark.sql.ansi.enabled", "true"):
+        expected = rows_of(minhash.each_shingle(lines).groupBy("doc_id").agg(bands[0]))
+        assert_same_rows(minhash.sign(lines).select("doc_id", F.explode("bands")), expected)
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_two_lines_with_one_hash_each_stay_once(spark, monkeypatch):
+    each_line = line_dedup._each_line
+
+    def hashed_by_length(rows, text):
+        return each_line(rows, text).withColumn("line", F.xxhash64(F.length("text")))
+
+    monkeypatch.setattr(line_dedup, "_each_line", hashed_by_length)
+    rows = corpus.numbered(["one\nthree", "two\none", "three\ntwo"])
+    assert_same_rows(dedupe_lines(frame(spark, TEXTS, rows)), compare_all_lines(rows))
+
+
+def test_buckets_found_hot_in_a_sample_of_documents_keep_their_lines(spark, split_hot_keys):
+    variants = [f"{prose('template', 60)} {number}" for number in range(40)]
+    docs = frame(spark, "document LONG, text STRING", corpus.numbered([*variants, "all alone"]))
+    with overriding(spark, "spark.sql.shuffle.partitions", 20):
+        lines = line_dedup._lines_with_buckets(docs, F.col("text"), MinHash())
+    assert_same_rows(lines.select("text"), [(text,) for text in [*variants, None]])
+
+
 def test_no_pair_of_lines_is_verified_twice(spark, monkeypatch):
     verify, verified = line_dedup._verify, []
 
